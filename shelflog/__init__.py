@@ -3,7 +3,7 @@
 from shelflog.model import BRAND, CATEGORY, ENTITIES, PRODUCT, Entity
 from shelflog.operators.changelog import live_rows
 from shelflog.operators.service import apply_commands, audit_commands
-from shelflog.runtime import build_session
+from shelflog.settings import build_session
 
 __all__ = [
     "BRAND",

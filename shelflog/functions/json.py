@@ -1,31 +1,42 @@
-"""Strict JSON on top of Spark's lenient parser."""
+"""Strict JSON on top of Spark's lenient parsers.
+
+Spark stops reading after the first value, so it accepts any text behind that. To tell, a text
+is parsed as the first of two array elements. The second is a seal made from the text's hash,
+and finding it in second place shows that the text is one whole value.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+LOSSLESS_JSON = {
+    "ignoreNullFields": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+}
 
+SEAL = "_seal"
 
-def is_json_object(text: str) -> Column:
-    """Whether the named column holds exactly one JSON object.
 
-    Spark stops reading after the first value, so it accepts trailing text. Here the text is
-    parsed as the first of two array elements. The second is the text's own digest, which the
-    text cannot forge, so finding it in second place proves that the text is one whole value.
-    """
-    digest = F.md5(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
-    second = F.get(F.from_json(wrapped, "array<string>", STRICT_JSON), 1)
-    return F.regexp_like(text, F.lit(r"^\s*\{")) & F.equal_null(second, digest)
+def seal_of(text: str) -> Column:
+    """The number that `sealed` puts behind the text in the named column."""
+    return F.xxhash64(text)
+
 
+def sealed(text: str) -> Column:
+    """``[text, {"_seal": number}]`` for the named column."""
+    seal = seal_of(text).cast("string")
+    return F.concat(F.lit("["), text, F.lit(f',{{"{SEAL}":'), seal, F.lit("}]"))
 
-def json_string(typed: Column, text: Column) -> Column:
-    """A member's value if it is a JSON string, given the member read as variant and as text."""
-    is_string = (F.schema_of_variant(typed) == "STRING") & (typed.cast("string") == text)
-    return F.when(is_string, text)
 
+def has_member(document: str, path: str) -> Column:
+    """Whether the named variant column has a value at this path, even a JSON null."""
+    return F.variant_get(document, path, "variant").isNotNull()
 
-def json_integer(typed: Column, text: Column) -> Column:
-    """A member's value if it is a JSON integer within 64 bits, given as for `json_string`."""
-    return F.when(F.schema_of_variant(typed) == "BIGINT", text.try_cast("bigint"))
+
+def typed_member(document: str, path: str, kind: str) -> Column:
+    """The value at a path of the named variant column if it has this type, and otherwise null.
+
+    Unlike a cast, this takes neither ``"7"`` nor ``7.0`` for a ``bigint``.
+    """
+    value = F.variant_get(document, path, "variant")
+    return F.when(F.schema_of_variant(value) == kind.upper(), value.try_cast(kind))

@@ -3,6 +3,8 @@
 Keys compare exactly and nothing in them is escaped. A null part counts as empty.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,17 +19,23 @@ def composite_key(first: Column | str, second: Column | str) -> Column:
 
 
 def name_uuid(text: Column | str) -> Column:
-    """The version-3 UUID, without a namespace, of a text's UTF-8 bytes (RFC 4122)."""
-    digest = F.md5(text)
-    variant = F.translate(F.substring(digest, 17, 1), "0123456789abcdef", "89ab89ab89ab89ab")
-    return F.concat_ws(
-        "-",
-        F.substring(digest, 1, 8),
-        F.substring(digest, 9, 4),
-        F.concat(F.lit("3"), F.substring(digest, 14, 3)),
-        F.concat(variant, F.substring(digest, 18, 3)),
-        F.substring(digest, 21, 12),
-    )
+    """The version-3 UUID, without a namespace, of a text's UTF-8 bytes (RFC 4122).
+
+    Give it a column of its own: within a condition, Spark hashes once for each piece.
+    """
+    # Bytes are cut in constant time, whereas a string is walked from its start for every piece.
+    digest = F.md5(text).cast("binary")
+    dash, version = F.lit(b"-"), F.lit(b"3")
+    digit_no = F.instr(F.lit("0123456789abcdef"), F.substring(digest, 17, 1).cast("string"))
+    variant = F.substring(F.lit(b"89ab" * 4), digit_no, 1)
+    groups = [
+        [F.substring(digest, 1, 8)],
+        [dash, F.substring(digest, 9, 4)],
+        [dash, version, F.substring(digest, 14, 3)],
+        [dash, variant, F.substring(digest, 18, 3)],
+        [dash, F.substring(digest, 21, 12)],
+    ]
+    return F.concat(*chain.from_iterable(groups)).cast("string")
 
 
 def product_id_for(name: Column | str, brand_name: Column | str) -> Column:

@@ -5,16 +5,24 @@ to the Protobuf library inside an Arrow UDF.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import compress
+from operator import attrgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StringType
 
-from shelflog.model import CREATED, ENTITIES, PENDING, REJECTED, UPDATED, Entity, struct_of
+from shelflog.model import CREATED, PENDING, REJECTED, UPDATED, Entity, struct_of
+
+try:
+    from google.protobuf import descriptor_pb2, message_factory
+    from google.protobuf.message import DecodeError
+except ImportError:
+    descriptor_pb2 = message_factory = DecodeError = None
 
 # The fields and types of each message. Fields are numbered from 1 in this order.
 MESSAGES = {
@@ -49,32 +57,31 @@ def encode_value(entity: Entity, payload: str = "payload") -> Column:
     return F.when(F.isnotnull(payload), F.concat(F.lit(header), F.expr(message)))
 
 
-def decode_value(message_type: Column, value: Column | str) -> Column:
+def decode_value(message_type: Column, value: Column | str, entities: Iterable[Entity]) -> Column:
     """Decode values whose message type is an entity's name.
 
-    Gives a struct with the payload under that name, or a ``fault``: ``bad_header`` or
-    ``bad_message``. A null type or value gives null.
+    Gives a struct with a ``fault``, ``bad_header`` or ``bad_message``, or else the payload under
+    its entity's name. Values of other entities than ``entities`` are only checked for faults. A
+    null type or value gives neither a fault nor a payload.
     """
-    decoded = struct_of(fault=StringType(), **{entity.name: entity.payload for entity in ENTITIES})
-    arrow_type = to_arrow_type(decoded)
+    payloads = {entity.name: entity.payload for entity in entities}
 
-    @F.arrow_udf(decoded)
+    @F.arrow_udf(struct_of(fault=StringType(), **payloads))
     def decode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         classes = message_classes()
         for kinds, values in batches:
-            rows = _decode_all(classes, kinds.to_pylist(), values.to_pylist())
-            yield pa.array(rows, arrow_type)
+            results = list(map(_parse, map(classes.get, _as_objects(kinds)), _as_objects(values)))
+            faults = pa.array([r if type(r) is str else None for r in results], pa.utf8())
+            columns = [_payload_column(name, classes[name], results) for name in payloads]
+            yield pa.StructArray.from_arrays([faults, *columns], ["fault", *payloads])
 
     return decode(message_type, value)
 
 
 def message_classes() -> dict[str, type]:
     """Protobuf classes for `MESSAGES`."""
-    try:
-        from google.protobuf import descriptor_pb2, message_factory
-    except ImportError as error:
-        raise ImportError("decoding records needs the protobuf package on executors") from error
-
+    if message_factory is None:
+        raise ImportError("decoding records needs the protobuf package, on executors too")
     types = descriptor_pb2.FieldDescriptorProto
     file = descriptor_pb2.FileDescriptorProto(name="catalog.proto", syntax="proto3")
     statuses = file.enum_type.add(name="status")
@@ -96,19 +103,21 @@ def message_classes() -> dict[str, type]:
     return message_factory.GetMessages([file])
 
 
-def _decode_all(classes: dict[str, type], kinds: list, values: list) -> Iterator[dict | None]:
-    from google.protobuf.message import DecodeError
+def _as_objects(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False)
 
-    for kind, value in zip(kinds, values):
-        if kind is None or value is None:
-            yield None
-        elif (start := _message_start(value)) is None:
-            yield {"fault": "bad_header"}
-        else:
-            try:
-                yield {kind: _as_payload(kind, classes[kind].FromString(value[start:]))}
-            except DecodeError:
-                yield {"fault": "bad_message"}
+
+def _parse(message_class: type | None, value: bytes | None):
+    """The message in a value, or the name of the fault that hides it."""
+    if message_class is None or value is None:
+        return None
+    start = _message_start(value)
+    if start is None:
+        return "bad_header"
+    try:
+        return message_class.FromString(value[start:])
+    except DecodeError:
+        return "bad_message"
 
 
 def _message_start(value: bytes) -> int | None:
@@ -135,19 +144,29 @@ def _read_varint(data: bytes, position: int) -> tuple[int, int]:
     return number | data[position] << shift, position + 1
 
 
-def _as_payload(message_type: str, message) -> dict:
-    payload = {}
-    for name, kind in MESSAGES[message_type].items():
-        value = getattr(message, name)
+def _payload_column(message_type: str, message_class: type, results: list) -> pa.Array:
+    """The results that are messages of this class as payloads, and all others as null."""
+    is_own = np.array([type(result) is message_class for result in results], dtype=bool)
+    payloads = _as_structs(message_type, list(compress(results, is_own)))
+    return payloads.take(pa.array(is_own.cumsum() - 1, mask=~is_own))
+
+
+def _as_structs(message_type: str, messages: list) -> pa.Array:
+    """Convert messages field by field, which is several times faster than one by one."""
+
+    def column(name: str, kind: str) -> pa.Array:
+        values = list(map(attrgetter(name), messages))
         if kind == "string":
-            payload[name] = value
-        elif kind == "status":
-            payload[name] = STATUSES.get(value)
-        elif kind == "optional int64":
-            payload[name] = value if message.HasField(name) else None
-        else:
-            payload[name] = _as_payload(kind, value)
-    return payload
+            return pa.array(values, pa.utf8())
+        if kind == "status":
+            return pa.array(map(STATUSES.get, values), pa.utf8())
+        if kind == "optional int64":
+            is_absent = np.array([not message.HasField(name) for message in messages], dtype=bool)
+            return pa.array(values, pa.int64(), mask=is_absent)
+        return _as_structs(kind, values)
+
+    fields = MESSAGES[message_type]
+    return pa.StructArray.from_arrays([column(*field) for field in fields.items()], list(fields))
 
 
 def _message_sql(message_type: str, struct: str) -> str:

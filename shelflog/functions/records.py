@@ -21,6 +21,9 @@ PRODUCT_FIELDS = (
 )
 ANY_ENTITY_FIELDS = ("id", "name", "picture", "parent", *PRODUCT_FIELDS[1:])
 
+# The second test changes nothing, but naming one field keeps the scan from reading all of them.
+_NO_PAYLOAD = f"payload IS NULL AND NOT payload.status <=> '{PENDING}'"
+
 
 def has_payload() -> Column:
     """True also for a payload whose fields are all null."""
@@ -28,11 +31,11 @@ def has_payload() -> Column:
 
 
 def is_tombstone() -> Column:
-    return F.expr("payload IS NULL AND record_key IS NOT NULL")
+    return F.expr(f"{_NO_PAYLOAD} AND record_key IS NOT NULL")
 
 
 def is_empty_record() -> Column:
-    return F.expr("payload IS NULL AND record_key IS NULL")
+    return F.expr(f"{_NO_PAYLOAD} AND record_key IS NULL")
 
 
 def is_pending(payload: str = "payload") -> Column:
@@ -40,9 +43,10 @@ def is_pending(payload: str = "payload") -> Column:
     return F.equal_null(f"{payload}.status", F.lit(PENDING))
 
 
-def with_status(payload: Column, status: str) -> Column:
+def with_status(payload: Column, status: Column | str) -> Column:
     """The payload with this status and every other field unchanged. Null stays null."""
-    return payload.withField("status", F.lit(status))
+    # The condition keeps the field nullable, so that changes have the schema of their commands.
+    return payload.withField("status", F.when(F.isnotnull(payload), status))
 
 
 def differs(left: Column | str, right: Column | str) -> Column:
@@ -50,6 +54,11 @@ def differs(left: Column | str, right: Column | str) -> Column:
     return ~F.equal_null(left, right)
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as a generated column, which Spark does not copy into later filters."""
+    return F.explode_outer(F.array(value))
+
+
 def field_paths(schema: StructType) -> dict[str, str]:
     """The dotted path of each leaf field by its flat name."""
     paths = {}

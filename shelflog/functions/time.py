@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 SECOND_US = 1_000_000
 MINUTE_US = 60 * SECOND_US
 HOUR_US = 60 * MINUTE_US
-DAY_US = 24 * HOUR_US
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 

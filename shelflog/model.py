@@ -94,6 +94,10 @@ ENTITIES = (BRAND, CATEGORY, PRODUCT)
 Logs = dict[Entity, DataFrame]
 
 
+def schemas_of(logs: Logs) -> dict[Entity, StructType]:
+    return {entity: rows.schema for entity, rows in logs.items()}
+
+
 def stack(frames: Logs) -> DataFrame:
     """Union per-entity frames under a leading ``entity`` column; missing columns are null."""
     tagged = [rows.select(F.lit(e.name).alias("entity"), "*") for e, rows in frames.items()]

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from shelflog.functions.records import has_payload
 from shelflog.model import union_all
-from shelflog.operators.ordered import look_back, nearest
-from shelflog.runtime import is_small
+from shelflog.operators.ordered import adjacent, look_back
 
 RECORD_KEY = ("record_key",)
 
@@ -19,7 +18,10 @@ def last_changes(
     keys: Sequence[str] = RECORD_KEY,
     order: Column | str = "seq",
 ) -> DataFrame:
-    """Each key's last row, tombstones included, with any further ``aggregates`` over the key."""
+    """Each key's last row, tombstones included, with any further ``aggregates`` over the key.
+
+    This is an aggregate, so a hot key shrinks to one row per task before the shuffle.
+    """
     others = [column for column in changelog.columns if column not in keys]
     last = F.max_by(F.struct(*others), order).alias("_last")
     grouped = changelog.groupBy(*keys).agg(last, *aggregates)
@@ -46,9 +48,17 @@ def live_values(changelog: DataFrame, **fields: Column) -> DataFrame:
     return live.select("record_key", "seq", *[f"payload.{name}" for name in fields])
 
 
-def live_keys(changelog: DataFrame, name: str = "record_key") -> DataFrame:
+def key_states(changelog: DataFrame, order: Column | str = "seq") -> DataFrame:
+    """Every ``record_key`` that a changelog mentions, and whether it ``is_live``."""
+    is_live = F.max_by(has_payload(), order).alias("is_live")
+    return narrowed(changelog).groupBy("record_key").agg(is_live)
+
+
+def live_keys(
+    changelog: DataFrame, name: str = "record_key", order: Column | str = "seq"
+) -> DataFrame:
     """The live keys, in one column called ``name``."""
-    return live_values(changelog).select(F.col("record_key").alias(name))
+    return key_states(changelog, order).where("is_live").selectExpr(f"record_key AS {name}")
 
 
 def on_top_of(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -58,24 +68,7 @@ def on_top_of(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 def with_previous(changelog: DataFrame) -> DataFrame:
     """Add ``previous``: the ``(seq, payload)`` of the key's preceding row, or null."""
-    return look_back(changelog, RECORD_KEY, ["seq"], previous=nearest(F.struct("seq", "payload")))
-
-
-def restricted_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """At least the rows of ``table`` that match the columns of ``keys``.
-
-    A large table is filtered at the scan, ahead of any shuffle: always by the range of the
-    first key column, and by the broadcast keys themselves if their size allows.
-    """
-    if is_small(table):
-        return table
-    leading = keys.columns[0]
-    bounds = keys.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
-    low, high = (F.lit(bound).cast(keys.schema[0].dataType) for bound in bounds)
-    table = table.where(F.col(leading).between(low, high))
-    if not is_small(keys):
-        return table
-    return table.join(F.broadcast(keys.distinct()), keys.columns, "left_semi").select(table.columns)
+    return look_back(changelog, RECORD_KEY, ["seq"], previous=adjacent("seq", "payload"))
 
 
 def merge_into(table: DataFrame, changes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelflog.functions.keys import category_key, composite_key, or_empty
 from shelflog.functions.text import word_set
 from shelflog.operators.changelog import live_values
-from shelflog.operators.skew import spread_join
+from shelflog.operators.joins import lookup_join
 from shelflog.runtime import reusable
 
 _EVERY_PRODUCT = "any"
@@ -54,7 +54,7 @@ def predict(model: DataFrame, feed: DataFrame) -> DataFrame:
     rows = reusable(
         feed.select("row_id", "product_name", "brand_name", stated.alias("stated_key")).distinct()
     )
-    fired = spread_join(rows.select("row_id", _features()), model, ["feature"], "row_id")
+    fired = lookup_join(rows.select("row_id", _features()), model, ["feature"], "row_id")
     feature = F.col("feature")
     baseline_rank = F.when(feature.startswith("brand "), 0).when(feature == _EVERY_PRODUCT, 1)
     votes = (
@@ -74,8 +74,8 @@ def accuracy(predictions: DataFrame, examples: DataFrame) -> DataFrame:
     """One row that compares model and baseline on unseen names with a known stated category."""
     labels = examples.selectExpr("label AS stated_key").distinct()
     names = examples.select("product_name").distinct()
-    known = reusable(spread_join(predictions, labels, ["stated_key"], "row_id", "left_semi"))
-    return spread_join(known, names, ["product_name"], "row_id", "left_anti").selectExpr(
+    known = reusable(lookup_join(predictions, labels, ["stated_key"], "row_id", "left_semi"))
+    return lookup_join(known, names, ["product_name"], "row_id", "left_anti").selectExpr(
         "count(*) AS rows",
         "avg(int(suggested_key = stated_key)) AS accuracy",
         "avg(int(baseline_key = stated_key)) AS baseline_accuracy",

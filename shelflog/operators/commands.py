@@ -10,6 +10,11 @@ from shelflog.functions.time import from_micros
 from shelflog.model import ENTITIES, Entity, Logs
 
 
+def entity_rank(order: Sequence[Entity]) -> Column:
+    """The place of a row's ``entity`` in the order in which commands should be sent."""
+    return F.array_position(F.lit([entity.name for entity in order]), F.col("entity"))
+
+
 def nested_payload(entity: Entity, columns: list[str], extra_fields: Sequence[str] = ()) -> Column:
     """The entity's payload built from flat ``columns``; fields without a column are null."""
 

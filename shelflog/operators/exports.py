@@ -3,71 +3,68 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflog.functions.json import STRICT_JSON, is_json_object, json_integer, json_string
+from shelflog.functions.json import SEAL, has_member, seal_of, sealed, typed_member
 from shelflog.functions.keys import or_empty
 from shelflog.model import PENDING, union_all
 from shelflog.operators.changelog import last_changes
-from shelflog.operators.skew import spread_join
-from shelflog.runtime import materialize, reusable
-
-# The columns that each entity's shape fills, besides ``source_id`` and ``name``.
-SHAPE_COLUMNS = {
-    "brand": ("picture",),
-    "category": ("parent_id",),
-    "product": ("brand_id", "category_id"),
+from shelflog.operators.joins import lookup_join
+from shelflog.runtime import across_cores, materialize, reusable
+from shelflog.settings import session_setting
+
+# The columns of a parsed line: where each is found in its JSON object, and with which type.
+MEMBERS = {
+    "source_id": ("id", "bigint"),
+    "name": ("name", "string"),
+    "picture": ("picture", "string"),
+    "parent_id": ("parent", "bigint"),
+    "brand_id": ("brand.id", "bigint"),
+    "category_id": ("category.id", "bigint"),
+}
+# The columns that each entity's shape has.
+SHAPES = {
+    "brand": ("source_id", "name", "picture"),
+    "category": ("source_id", "name", "parent_id"),
+    "product": ("source_id", "name", "brand_id", "category_id"),
 }
 ROOT_PARENT_ID = -1
 
-_MEMBERS = ("id", "name", "picture", "parent", "brand", "category")
-
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Give each line that is not blank its ``shape`` and that shape's typed columns.
 
     The shape is an entity's name, told by which members are present, or else ``malformed``,
-    ``no_id`` or ``unknown``. A member of the wrong JSON type reads as null.
+    ``no_id`` or ``unknown``; only those lines keep their ``line_text``. A member of the wrong
+    JSON type reads as null, and of repeated members the last counts. Materializes the result.
     """
-    parsed = lines.where(F.trim("line_text") != "").select(
-        "line_no",
-        "line_text",
-        is_json_object("line_text").alias("is_object"),
-        _members("line_text", "variant").alias("typed"),
-        _members("line_text", "string").alias("text"),
-    )
 
-    def member(name: str) -> tuple[Column, Column]:
-        return F.col(f"typed.{name}"), F.col(f"text.{name}")
+    def has(member: str) -> Column:
+        return has_member("elements", f"$[0].{member}")
 
-    def has(name: str) -> Column:
-        return F.isnotnull(f"typed.{name}") | F.isnotnull(f"text.{name}")
+    def value(column: str) -> Column:
+        member, kind = MEMBERS[column]
+        return typed_member("elements", f"$[0].{member}", kind)
 
-    def linked_id(name: str) -> Column:
-        inner = [_members(f"text.{name}", kind, ("id",))["id"] for kind in ("variant", "string")]
-        return F.when(json_string(*member(name)).isNull(), json_integer(*inner))
+    def value_if_in_shape(column: str) -> Column:
+        shapes = [shape for shape, columns in SHAPES.items() if column in columns]
+        return F.when(F.col("shape").isin(shapes), value(column)).alias(column)
 
+    is_whole = seal_of("line_text").eqNullSafe(typed_member("elements", f"$[1].{SEAL}", "bigint"))
     shape = (
-        F.when(~F.col("is_object"), "malformed")
-        .when(json_integer(*member("id")).isNull(), "no_id")
+        F.when(~is_whole | ~F.col("line_text").rlike(r"^\s*\{"), "malformed")
+        .when(value("source_id").isNull(), "no_id")
         .when(has("brand") | has("category"), "product")
         .when(has("parent"), "category")
         .when(has("picture"), "brand")
         .otherwise("unknown")
     )
-    values = {
-        "source_id": json_integer(*member("id")),
-        "name": json_string(*member("name")),
-        "picture": json_string(*member("picture")),
-        "parent_id": json_integer(*member("parent")),
-        "brand_id": linked_id("brand"),
-        "category_id": linked_id("category"),
-    }
-
-    def filled(column: str) -> Column:
-        shapes = [name for name, own in SHAPE_COLUMNS.items() if column in own] or SHAPE_COLUMNS
-        return F.when(F.col("shape").isin(*shapes), values[column]).alias(column)
-
-    shaped = parsed.withColumn("shape", shape)
-    return shaped.select("line_no", "line_text", "shape", *map(filled, values))
+    kept_text = F.when(~F.col("shape").isin(*SHAPES), F.col("line_text")).alias("line_text")
+    with session_setting(lines.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return materialize(
+            across_cores(lines.where(F.trim("line_text") != ""), "line_no")
+            .withColumn("elements", F.try_parse_json(sealed("line_text")))
+            .withColumn("shape", shape)
+            .select("line_no", kept_text, "shape", *map(value_if_in_shape, MEMBERS))
+        )
 
 
 def resolve_ids(parsed: DataFrame) -> DataFrame:
@@ -76,17 +73,17 @@ def resolve_ids(parsed: DataFrame) -> DataFrame:
     One flat pending row per ``entity`` and ``source_id``. ``resolved`` is false for a category
     whose parent is missing and for a product without its brand or a resolved category.
     """
-    entities = materialize(parsed.drop("line_text")).where(F.isnotnull("source_id"))
+    entities = parsed.drop("line_text").where(F.isnotnull("source_id"))
     latest = reusable(
         last_changes(entities, keys=("shape", "source_id"), order="line_no")
         .withColumnRenamed("shape", "entity")
         .withColumn("name", or_empty("name"))
     )
-    brands, categories, products = (latest.where(F.col("entity") == e) for e in SHAPE_COLUMNS)
+    brands, categories, products = (latest.where(F.col("entity") == shape) for shape in SHAPES)
 
     def linked(rows: DataFrame, targets: DataFrame, link: str, *names: str) -> DataFrame:
         named = targets.selectExpr(f"source_id AS {link}", *names)
-        return reusable(spread_join(rows, named, [link], "source_id", "left"))
+        return lookup_join(rows, named, [link], "source_id", "left")
 
     is_root = F.coalesce("parent_id", F.lit(ROOT_PARENT_ID)) == ROOT_PARENT_ID
     categories = linked(categories, categories, "parent_id", "name AS parent").withColumn(
@@ -101,7 +98,3 @@ def resolve_ids(parsed: DataFrame) -> DataFrame:
         categories.withColumn("resolved", F.isnotnull("parent")),
         products.withColumn("resolved", F.isnotnull("brand_name") & F.isnotnull("category_parent")),
     ).withColumn("status", F.lit(PENDING))
-
-
-def _members(text: str, kind: str, names: tuple[str, ...] = _MEMBERS) -> Column:
-    return F.from_json(text, ", ".join(f"{name} {kind}" for name in names), STRICT_JSON)

@@ -8,9 +8,8 @@ from shelflog.functions.records import differs, field_paths
 from shelflog.model import BRAND, CATEGORY, ENTITIES, PENDING, PRODUCT, Logs, union_all
 from shelflog.operators.changelog import last_changes, live_keys, live_values
 from shelflog.operators.commands import as_command_log
+from shelflog.operators.joins import lookup_join
 from shelflog.operators.ordered import look_back, nearest, number_rows
-from shelflog.operators.skew import spread_join
-from shelflog.runtime import reusable
 
 _TEXT_FIELDS = ("name", "brand_name", "category_name", "category_parent")
 # The flat product fields that a feed states.
@@ -23,7 +22,7 @@ def feed_products(feed: DataFrame) -> DataFrame:
     return named.select("row_id", *FEED_FIELDS).fillna("", list(_TEXT_FIELDS))
 
 
-def bulk_commands(feed: DataFrame, retired: DataFrame) -> DataFrame:
+def bulk_commands(feed: DataFrame, retired: DataFrame, first_seq: int = 1) -> DataFrame:
     """Numbered flat commands: a pending product per feed row, then a delete per retired key."""
     requests = feed_products(feed).withColumns(
         {"entity": F.lit(PRODUCT.name), "status": F.lit(PENDING)}
@@ -31,7 +30,8 @@ def bulk_commands(feed: DataFrame, retired: DataFrame) -> DataFrame:
     is_valid = F.isnotnull("record_key") & F.col("entity").isin([e.name for e in ENTITIES])
     deletes = retired.where(is_valid).select("entity", "record_key")
     order = [F.asc_nulls_last("row_id"), "entity", "record_key"]
-    return number_rows(union_all(requests, deletes).distinct(), order, "seq").drop("row_id")
+    numbered = number_rows(union_all(requests, deletes).distinct(), "seq", order, first_seq)
+    return numbered.drop("row_id")
 
 
 def master_commands(master: DataFrame, extra_fields: list[str]) -> Logs:
@@ -67,8 +67,8 @@ def precheck(feed: DataFrame, changelogs: Logs) -> DataFrame:
     brands = live_values(changelogs[BRAND], stored_brand=or_empty("payload.name"))
     brands = brands.selectExpr("record_key AS brand_key", "stored_brand")
     categories = live_keys(changelogs[CATEGORY], "category_key").withColumn("known", F.lit(True))
-    rows = spread_join(reusable(rows), brands, ["brand_key"], "row_id", "left")
-    rows = spread_join(reusable(rows), categories, ["category_key"], "row_id", "left")
+    rows = lookup_join(rows, brands, ["brand_key"], "row_id", "left")
+    rows = lookup_join(rows, categories, ["category_key"], "row_id", "left")
     checked = rows.select(
         "row_id",
         "brand_key",
@@ -80,7 +80,7 @@ def precheck(feed: DataFrame, changelogs: Logs) -> DataFrame:
     )
     # Stored products have no row_id, so they come before the feed rows with their id.
     scanned = look_back(
-        reusable(union_all(checked, live_keys(changelogs[PRODUCT], "product_id"))),
+        union_all(checked, live_keys(changelogs[PRODUCT], "product_id")),
         ["product_id"],
         ["row_id"],
         stored=nearest(F.when(F.isnull("row_id"), "exists")),
@@ -108,9 +108,9 @@ def sync_actions(feed: DataFrame, changelog: DataFrame) -> DataFrame:
         stored=F.struct(*texts, "payload.price_cents"),
         description=F.col("payload.description"),
     )
-    stored = reusable(stored.withColumn("brand_key", F.col("stored.brand_name")))
+    stored = stored.withColumn("brand_key", F.col("stored.brand_name"))
     sellers = listed.selectExpr("brand_name AS brand_key", "true AS brand_listed").distinct()
-    stored = spread_join(stored, sellers, ["brand_key"], "record_key", "left")
+    stored = lookup_join(stored, sellers, ["brand_key"], "record_key", "left")
 
     action = (
         F.when(F.isnull("stored"), "create")

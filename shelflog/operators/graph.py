@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelflog.functions.records import differs
 from shelflog.model import union_all
-from shelflog.operators.skew import spread_join
+from shelflog.operators.joins import lookup_join
 from shelflog.runtime import materialize, materialize_counting, reusable
 
 
@@ -35,7 +35,7 @@ def with_onward(edges: DataFrame, *fields: Column | str) -> DataFrame:
     leaving = edges.groupBy(F.col("source").alias("node")).agg(
         F.count("*").alias("ways"), F.min(F.struct(*fields)).alias("onward")
     )
-    return spread_join(edges, leaving.withColumnRenamed("node", "target"), ["target"], "edge", "left")
+    return lookup_join(edges, leaving.withColumnRenamed("node", "target"), ["target"], "edge", "left")
 
 
 def least_reachable(edges: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
     while longest:
         first_legs = routes.where(F.col("distance") == reach).selectExpr("source", "target AS via")
         second_legs = routes.selectExpr("source AS via", "target", f"distance + {reach} AS distance")
-        extended = spread_join(first_legs, second_legs, ["via"], "source").drop("via")
+        extended = lookup_join(first_legs, second_legs, ["via"], "source").drop("via")
         shortest = (
             union_all(routes, extended.where("source <> target"))
             .groupBy("source", "target")
@@ -124,13 +124,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     totals = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return spread_join(members, totals, ["leader"], "node").drop("leader")
+    return lookup_join(members, totals, ["leader"], "node").drop("leader")
 
 
 def _renamed(rows: DataFrame, column: str, leaders: DataFrame, spread_by: str) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     lookup = leaders.selectExpr(f"node AS {column}", "leader AS _leader")
-    joined = spread_join(rows, lookup, [column], spread_by, "left")
+    joined = lookup_join(rows, lookup, [column], spread_by, "left")
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 

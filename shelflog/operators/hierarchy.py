@@ -13,7 +13,7 @@ from shelflog.functions.records import differs
 from shelflog.model import BRAND, CATEGORY, PRODUCT, Entity, Logs, stack, union_all
 from shelflog.operators import graph
 from shelflog.operators.changelog import live_keys, live_values
-from shelflog.operators.skew import spread_join
+from shelflog.operators.joins import lookup_join
 from shelflog.runtime import materialize, reusable, together
 
 PATH_SEPARATOR = " > "
@@ -69,7 +69,7 @@ def paths(edges: DataFrame) -> DataFrame:
 def ancestors(edges: DataFrame) -> DataFrame:
     """Every category with itself and each of its ancestors, and the fewest steps between them."""
     bearers = edges.selectExpr("source AS name", "edge AS ancestor_key")
-    pairs = spread_join(reusable(_names_above(edges)), bearers, ["name"], "category_key")
+    pairs = lookup_join(reusable(_names_above(edges)), bearers, ["name"], "category_key")
     return union_all(
         edges.selectExpr("edge AS category_key", "edge AS ancestor_key", "0 AS distance"),
         pairs.where("category_key <> ancestor_key").drop("name"),
@@ -85,7 +85,7 @@ def faults(edges: DataFrame) -> DataFrame:
         lambda: _at_or_below(edges.withColumn("marked", F.isnull("target"))),
     )
     bearers = edges.groupBy(F.col("source").alias("target")).agg(F.count("*").alias("parents"))
-    rows = spread_join(children, bearers, ["target"], "edge", "left").fillna({"parents": 0})
+    rows = lookup_join(children, bearers, ["target"], "edge", "left").fillna({"parents": 0})
     for flag, members in (("cyclic", cyclic), ("rooted", rooted)):
         rows = rows.join(members.withColumn(flag, F.lit(True)), "edge", "left")
     rules = {
@@ -114,7 +114,7 @@ def subtree_counts(edges: DataFrame, product_changelog: DataFrame) -> DataFrame:
     categories = edges.selectExpr("edge AS category_key", "source AS name")
 
     stock_below = reusable(
-        spread_join(stock, below, ["category_key"], "brand_key")
+        lookup_join(stock, below, ["category_key"], "brand_key")
         .groupBy("name", "brand_key")
         .agg(F.sum("count").alias("products"))
     )
@@ -127,9 +127,9 @@ def subtree_counts(edges: DataFrame, product_changelog: DataFrame) -> DataFrame:
             F.count("brand_key").alias("brands_below"),
         )
     )
-    named_stock = reusable(spread_join(stock, categories, ["category_key"], "brand_key"))
+    named_stock = reusable(lookup_join(stock, categories, ["category_key"], "brand_key"))
     own = (
-        spread_join(named_stock, stock_below, ["name", "brand_key"], "category_key", "left")
+        lookup_join(named_stock, stock_below, ["name", "brand_key"], "category_key", "left")
         .groupBy("category_key")
         .agg(
             F.sum("count").alias("direct_products"),
@@ -137,7 +137,7 @@ def subtree_counts(edges: DataFrame, product_changelog: DataFrame) -> DataFrame:
         )
     )
     rows = (
-        spread_join(categories, totals_below, ["name"], "category_key", "left")
+        lookup_join(categories, totals_below, ["name"], "category_key", "left")
         .join(below.withColumn("cyclic", F.lit(1)), ["category_key", "name"], "left")
         .join(own, "category_key", "left")
     )
@@ -173,7 +173,7 @@ def cascading_deletes(retired: DataFrame, changelogs: Logs) -> DataFrame:
     for entity, gone in deletes.items():
         key = f"{entity.name}_key"
         causes = gone.selectExpr(f"record_key AS {key}", f"'{entity.name}' AS by_{entity.name}")
-        products = spread_join(reusable(products), causes, [key], "record_key", "left")
+        products = lookup_join(products, causes, [key], "record_key", "left")
     products = products.selectExpr(
         "record_key", "if(marked, 'listed', coalesce(by_brand, by_category)) AS cause"
     )
@@ -190,10 +190,10 @@ def _names_above(edges: DataFrame) -> DataFrame:
     """``category_key``, each ``name`` that parent steps lead to, and the fewest such steps."""
     children = edges.where(F.isnotnull("target"))
     parents = children.selectExpr("target AS source").distinct()
-    inner = spread_join(children, parents, ["source"], "edge", "left_semi")
+    inner = lookup_join(children, parents, ["source"], "edge", "left_semi")
     routes = union_all(
         graph.shortest_distances(inner),
         parents.selectExpr("source", "source AS target", "0 AS distance"),
     ).selectExpr("source AS parent", "target AS name", "distance + 1 AS distance")
     starts = children.selectExpr("edge AS category_key", "target AS parent")
-    return spread_join(starts, routes, ["parent"], "category_key").drop("parent")
+    return lookup_join(starts, routes, ["parent"], "category_key").drop("parent")

@@ -10,7 +10,7 @@ from shelflog.functions.records import PRODUCT_FIELDS, content, differs, field_p
 from shelflog.functions.time import to_micros
 from shelflog.model import PRODUCT, Logs, stack
 from shelflog.operators.changelog import RECORD_KEY, last_changes, narrowed, with_previous
-from shelflog.operators.ordered import Timeline, look_back, nearest, total
+from shelflog.operators.ordered import Timeline, adjacent, look_back, nearest, total
 
 ENTITY_KEY = ("entity", "record_key")
 
@@ -35,13 +35,19 @@ def compact(changelog: DataFrame, retention: timedelta) -> DataFrame:
 
 def product_versions(changelog: DataFrame) -> DataFrame:
     """One row per distinct version of a product, with the ``seq`` range it was valid in."""
-    timeline = Timeline(changelog, RECORD_KEY, ["seq"])
-    value = F.when(has_payload(), content(PRODUCT, "payload"))
-    compared = timeline.look_back(changelog, previous=nearest(F.struct(value.alias("value"))))
-    turns = compared.where(differs(value, "previous.value")).drop("previous")
-    numbered = timeline.look_back(turns, earlier=total(has_payload()))
+
+    def version(payload: str) -> Column:
+        return F.when(F.isnotnull(payload), content(PRODUCT, payload))
+
     ending = F.struct("seq", F.when(has_payload(), "replaced").otherwise("deleted").alias("cause"))
-    closed = timeline.look_ahead(numbered, ending=nearest(ending))
+    closed = (
+        Timeline.of(changelog, RECORD_KEY, ["seq"])
+        .look_back(previous=adjacent("payload"))
+        .where(differs(version("payload"), version("previous.payload")))
+        .look_back(earlier=total(has_payload()))
+        .look_ahead(ending=nearest(ending))
+        .rows()
+    )
     return closed.where(has_payload()).selectExpr(
         "record_key",
         "coalesce(earlier, 0) + 1 AS version_no",
@@ -54,12 +60,15 @@ def product_versions(changelog: DataFrame) -> DataFrame:
 
 def lifespans(changelogs: Logs) -> DataFrame:
     """One row per period in which a key existed; the end is null while it lasts."""
-    log = presence_log(changelogs)
-    timeline = Timeline(log, ENTITY_KEY, ["seq"])
     existed = F.coalesce("existed", F.lit(False))
     starts = has_payload() & ~existed
-    rows = timeline.look_back(log, existed=nearest(has_payload())).where(has_payload() | existed)
-    rows = timeline.look_back(rows, earlier=total(starts))
+    rows = (
+        Timeline.of(presence_log(changelogs), ENTITY_KEY, ["seq"])
+        .look_back(existed=nearest(has_payload()))
+        .where(has_payload() | existed)
+        .look_back(earlier=total(starts))
+        .rows()
+    )
     life_no = F.coalesce("earlier", F.lit(0)) + starts.cast("long")
 
     def value_at(condition: Column, column: str) -> Column:

@@ -3,8 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflog.functions.keys import composite_key, derived_id, or_empty, reference_keys
-from shelflog.functions.records import content, differs, has_payload
+from shelflog.functions.keys import (
+    composite_key,
+    derived_id,
+    or_empty,
+    product_id_for,
+    reference_keys,
+)
+from shelflog.functions.records import content, differs, has_payload, is_tombstone
 from shelflog.model import (
     CATEGORY,
     CREATED,
@@ -16,16 +22,10 @@ from shelflog.model import (
     stack,
     union_all,
 )
-from shelflog.operators.changelog import (
-    RECORD_KEY,
-    last_changes,
-    live_rows,
-    live_values,
-    narrowed,
-    with_previous,
-)
-from shelflog.operators.ordered import as_of_join, look_back, nearest, total
-from shelflog.operators.skew import spread_join
+from shelflog.operators.changelog import RECORD_KEY, key_states, live_rows, live_values, narrowed
+from shelflog.operators.history import ENTITY_KEY
+from shelflog.operators.joins import Lookup, as_of_join, lookup_join
+from shelflog.operators.ordered import Timeline, adjacent, greatest, look_back, nearest, total
 from shelflog.runtime import reusable
 
 
@@ -67,7 +67,7 @@ def stale_references(entity: Entity, products: DataFrame, changelog: DataFrame)
         .when(F.isnull("stored.payload"), "deleted")
         .when(differs("copy", content(entity, "stored.payload")), "copy_differs")
     )
-    checked = as_of_join(copies, "reference_key", changelog, "stored").withColumns(
+    checked = as_of_join(copies, stored=Lookup("reference_key", changelog)).withColumns(
         {"finding": finding, "reference_seq": F.col("stored.seq")}
     )
     return checked.where(F.isnotnull("finding")).drop("copy", "stored")
@@ -78,10 +78,10 @@ def orphans(changelogs: Logs) -> DataFrame:
     rows = live_values(changelogs[PRODUCT], name=F.col("payload.name"), **reference_keys())
     for entity in REFERENCES:
         key, state = f"{entity.name}_key", f"{entity.name}_state"
-        states = last_changes(narrowed(changelogs[entity])).selectExpr(
-            f"record_key AS {key}", f"if(payload IS NULL, 'deleted', 'live') AS {state}"
+        states = key_states(changelogs[entity]).selectExpr(
+            f"record_key AS {key}", f"if(is_live, 'live', 'deleted') AS {state}"
         )
-        rows = spread_join(reusable(rows), states, [key], "record_key", "left")
+        rows = lookup_join(rows, states, [key], "record_key", "left")
         rows = rows.fillna({state: "never_stored"})
     return rows.where("brand_state <> 'live' OR category_state <> 'live'").select(
         "record_key", "name", "brand_key", "category_key", "brand_state", "category_state"
@@ -93,9 +93,11 @@ def refresh_copies(changelogs: Logs) -> DataFrame:
     rows = live_rows(changelogs[PRODUCT]).withColumns(reference_keys())
     for entity in REFERENCES:
         key, embedded = f"{entity.name}_key", f"payload.{entity.name}"
-        current = live_rows(changelogs[entity]).selectExpr(f"record_key AS {key}", "payload AS live")
+        current = live_rows(changelogs[entity]).selectExpr(
+            f"record_key AS {key}", "payload AS live"
+        )
         changed = differs(content(entity, "live"), content(entity, embedded))
-        rows = spread_join(reusable(rows), current, [key], "record_key", "left").withColumns(
+        rows = lookup_join(rows, current, [key], "record_key", "left").withColumns(
             {
                 f"{entity.name}_refreshed": F.isnotnull("live") & changed,
                 "payload": F.col("payload").withField(entity.name, F.coalesce("live", embedded)),
@@ -108,9 +110,9 @@ def refresh_copies(changelogs: Logs) -> DataFrame:
 def reference_shifts(changes: DataFrame, entities: tuple[Entity, ...] = REFERENCES) -> DataFrame:
     """How product changes alter the number of products that refer to each brand and category.
 
-    ``changes`` has payloads narrowed to the reference keys, and `with_previous`. A change that
-    takes up or gives up a reference yields a row with ``entity``, ``reference_key`` and a
-    ``shift`` of 1 or -1.
+    ``changes`` has payloads narrowed to the reference keys, and each product's ``previous``
+    change. A change is repeated for each reference that it takes up or gives up, with ``entity``,
+    ``reference_key`` and a ``shift`` of 1 or -1.
     """
 
     def shift(entity: Entity, side: str, other: str, amount: int) -> Column:
@@ -122,7 +124,7 @@ def reference_shifts(changes: DataFrame, entities: tuple[Entity, ...] = REFERENC
 
     gained = [shift(entity, "payload", "previous.payload", 1) for entity in entities]
     lost = [shift(entity, "previous.payload", "payload", -1) for entity in entities]
-    shifts = changes.select("seq", "record_key", F.inline(F.array(*gained, *lost)))
+    shifts = changes.select("*", F.inline(F.array(*gained, *lost)))
     return shifts.where(F.isnotnull("reference_key"))
 
 
@@ -131,23 +133,30 @@ def stranded_by_deletes(changelogs: Logs) -> DataFrame:
 
     Running sums of `reference_shifts` give both counts without pairing deletes with products.
     """
-    placed = narrowed(changelogs[PRODUCT], **reference_keys())
-    final = live_values(changelogs[PRODUCT], **reference_keys()).drop("seq")
-    shifts = reusable(reference_shifts(with_previous(placed)))
-    shifts = spread_join(shifts, final, RECORD_KEY, "seq", "left").selectExpr(
+    placed = narrowed(changelogs[PRODUCT].select("seq", "record_key", "payload"), **reference_keys())
+    changes = (
+        Timeline.of(placed, RECORD_KEY, ["seq"])
+        .look_back(previous=adjacent("payload"))
+        .look_ahead(last=greatest(F.struct("seq", "payload")))
+        .with_columns(final=F.expr("if(last IS NULL, payload, last.payload)"))
+        .rows()
+    )
+    final_key = "if(entity = 'brand', final.brand_key, final.category_key)"
+    shifts = reference_shifts(changes).selectExpr(
         "entity",
         "seq",
         "reference_key AS record_key",
         "shift",
-        "if(reference_key = if(entity = 'brand', brand_key, category_key), shift, 0) AS lasting",
+        f"if(reference_key = {final_key}, shift, 0) AS lasting",
     )
     tombstones = stack(
-        {e: changelogs[e].where(~has_payload()).select("seq", "record_key") for e in REFERENCES}
+        {e: changelogs[e].where(is_tombstone()).select("seq", "record_key") for e in REFERENCES}
     )
+    deleted = tombstones.select(*ENTITY_KEY).distinct()
     # A tombstone has a null shift, which puts it before a product change with the same seq.
     counted = look_back(
-        reusable(union_all(shifts, tombstones)),
-        ["entity", "record_key"],
+        union_all(tombstones, lookup_join(shifts, deleted, ENTITY_KEY, "seq", "left_semi")),
+        ENTITY_KEY,
         ["seq", "shift"],
         products_then=total(F.col("shift")),
         products_still=total(F.col("lasting")),
@@ -160,14 +169,14 @@ def rename_twins(changelog: DataFrame) -> DataFrame:
 
     The survivor is the product stored under the derived id, or else the one written last.
     """
-    names = live_values(changelog, name=F.col("payload.name"), brand=F.struct("payload.brand.name"))
-    products = names.select("record_key", "seq", F.struct("name", "brand").alias("payload"))
-    products = reusable(products.select("record_key", "seq", derived_id().alias("derived_id")))
+    names = live_values(changelog, name=F.col("payload.name"), brand=F.col("payload.brand.name"))
+    identity = product_id_for("name", "brand").alias("derived_id")
+    products = reusable(names.select("record_key", "seq", identity))
     claim = F.struct(F.col("record_key") == F.col("derived_id"), "seq")
     groups = products.groupBy("derived_id").agg(
         F.count("*").alias("group_size"), F.max_by("record_key", claim).alias("survivor_key")
     )
-    twins = spread_join(products, groups.where("group_size > 1"), ["derived_id"], "record_key")
+    twins = lookup_join(products, groups.where("group_size > 1"), ["derived_id"], "record_key")
     return twins.select("record_key", "derived_id", "group_size", "survivor_key").withColumn(
         "is_survivor", F.col("record_key") == F.col("survivor_key")
     )

@@ -1,47 +1,48 @@
-"""What the service discards without a word: rejections, dropped products and ignored edits."""
+"""What the service discards without a word: deleted payloads, dropped products, ignored edits."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflog.functions.keys import derived_id, or_empty, product_id_for
+from shelflog.functions.keys import or_empty, product_id_for
 from shelflog.functions.records import has_payload, is_pending
-from shelflog.model import BRAND, REFERENCES, Entity, Logs, union_all
+from shelflog.model import BRAND, PRODUCT, REFERENCES, Entity, Logs, union_all
 from shelflog.operators import products
-from shelflog.operators.changelog import RECORD_KEY, narrowed, on_top_of, with_previous
-from shelflog.operators.history import lifespans
-from shelflog.operators.ordered import (
-    as_of_join,
-    least,
-    look_ahead,
-    look_back,
-    nearest,
-    next_change_join,
-)
+from shelflog.operators.changelog import narrowed, with_previous
+from shelflog.operators.history import ENTITY_KEY, lifespans
+from shelflog.operators.joins import Lookup, as_of_join, lookup_join
+from shelflog.operators.ordered import least, look_ahead, nearest
 from shelflog.operators.references import with_creation_in_force
-from shelflog.operators.skew import spread_join
-from shelflog.runtime import materialize, reusable, together
+from shelflog.operators.service import apply_reference_commands, reference_history
+from shelflog.runtime import materialize, together
 
 _PAIR = ("brand_key", "category_key")
-_NEVER = 2**63 - 1
 
 
-def rejected_attempts(judged: DataFrame) -> DataFrame:
-    """The attempts that failed, marked as rejected, with their id's ``last_change_seq``."""
-    # A rejection sorts before its own command's other attempt, so it sees only earlier changes.
-    scanned = look_back(
-        reusable(judged),
-        RECORD_KEY,
-        ["seq", "accepted"],
-        last_change_seq=nearest(F.when(F.col("accepted"), F.col("seq"))),
-    )
-    rejected = products.with_rejections_marked(scanned).where("NOT accepted")
-    return rejected.withColumn("attempt", products.attempt_name()).drop("existed", "accepted")
-
+def removed_payloads(commands: Logs, stored: Logs) -> Logs:
+    """Each tombstone among the commands, with the payload it removed, or null.
 
-def removed_payloads(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The tombstones among ``changes``, each with the payload it removed, or null."""
-    log = with_previous(reusable(on_top_of(stored, changes)))
-    return log.where(~has_payload()).select("seq", "ts", "record_key", "previous.payload")
+    ``stored`` holds the live rows, with their payloads, that precede the commands.
+    """
+    references = reference_history(stored, apply_reference_commands(commands, stored))
+    before = {
+        entity: with_previous(log).where(~has_payload()).withColumn("gone", F.col("previous.payload"))
+        for entity, log in references.items()
+    }
+
+    valid = products.valid_products(commands[PRODUCT], references)
+    start = stored[PRODUCT].select("record_key", "payload")
+    written = F.when(F.isnull("seq"), F.col("payload")).when(
+        products.is_change(), products.stored_payload()
+    )
+    before[PRODUCT] = (
+        products.judge_attempts(valid, commands[PRODUCT], start)
+        .look_back(gone=nearest(written))
+        .where(products.is_delete())
+        .with_columns(gone=F.when(F.col("existed"), F.col("gone")))
+        .rows()
+    )
+    columns = "seq", "ts", "record_key", "gone AS payload"
+    return {entity: rows.selectExpr(*columns) for entity, rows in before.items()}
 
 
 def ignored_picture_edits(commands: DataFrame) -> DataFrame:
@@ -65,9 +66,9 @@ def missed_keys(entity: Entity, commands: DataFrame, changes: DataFrame) -> Data
         "payload.name",
         F.col("payload.brand.name").alias("brand_name"),
     )
-    checked = as_of_join(asked, "missing_key", narrowed(changes), "stored")
     missed = (
-        checked.where(F.isnull("stored.payload"))
+        as_of_join(asked, stored=Lookup("missing_key", narrowed(changes)))
+        .where(F.isnull("stored.payload"))
         .groupBy("missing_key")
         .agg(
             F.count("*").alias("commands"),
@@ -88,30 +89,20 @@ def dropped_products(commands: DataFrame, references: Logs) -> DataFrame:
     Adds ``reason``, both reference keys, ``ready_seq``, the first moment at which both exist,
     and ``superseded``, whether the product's derived id has changed since.
     """
-    looked_up = products.with_references(commands.where(is_pending()), references)
-    checked, lives = together(
+
+    def refused() -> DataFrame:
+        judged = products.judge_all(commands, references)
+        scanned = judged.look_ahead(changed=nearest(F.when(products.is_change(), True))).rows()
+        return scanned.where(is_pending("refused.payload")).selectExpr(
+            "refused.*", "refusal AS reason", *_PAIR, "changed IS TRUE AS superseded"
+        )
+
+    dropped, lives = together(
         commands.sparkSession,
-        lambda: materialize(
-            looked_up.select(*commands.columns, *_PAIR, products.unknown_reference().alias("reason"))
-        ),
+        lambda: materialize(refused()),
         lambda: materialize(lifespans(references)),
     )
-
-    valid = checked.where(F.isnull("reason")).select("seq", "payload")
-    judged = products.judge_attempts(products.attempts_from(valid, commands))
-    last_change = (
-        judged.where("accepted")
-        .groupBy(F.col("record_key").alias("derived_id"))
-        .agg(F.max("seq").alias("last_change_seq"))
-    )
-    dropped = checked.where(F.isnotnull("reason")).withColumn("derived_id", derived_id())
-    ready = _first_moment_with_both(dropped.select("seq", *_PAIR), lives)
-    superseded = F.coalesce(F.col("last_change_seq") > F.col("seq"), F.lit(False))
-    return (
-        spread_join(dropped, last_change, ["derived_id"], "seq", "left")
-        .join(ready, "seq")
-        .select(*commands.columns, "reason", *_PAIR, "ready_seq", superseded.alias("superseded"))
-    )
+    return dropped.join(_first_moment_with_both(dropped.select("seq", *_PAIR), lives), "seq")
 
 
 def _first_moment_with_both(waiting: DataFrame, lives: DataFrame) -> DataFrame:
@@ -119,39 +110,47 @@ def _first_moment_with_both(waiting: DataFrame, lives: DataFrame) -> DataFrame:
 
     A probe at some moment takes each key's current or next lifespan and succeeds if the two
     overlap. It is enough to probe at the command itself and at every creation of one of the two
-    keys. Each pair uses the key with fewer lifespans, so a key that is deleted and created over
-    and over is not multiplied by its partners.
+    keys; the first probe to succeed gives the answer.
     """
-    spans = {entity: lives.where(F.col("entity") == entity.name) for entity in REFERENCES}
-    pairs = waiting.groupBy(*_PAIR).agg(F.min("seq").alias("since"))
-    for entity, key in zip(REFERENCES, _PAIR):
-        counts = spans[entity].groupBy(F.col("record_key").alias(key))
-        counts = counts.agg(F.count("*").alias(f"{entity.name}_lives"))
-        pairs = spread_join(reusable(pairs), counts, [key], "since")
-    pairs = pairs.selectExpr(
-        *_PAIR,
-        "since",
-        "if(brand_lives <= category_lives, 'brand', 'category') AS entity",
-        "if(brand_lives <= category_lives, brand_key, category_key) AS record_key",
-    )
-    creations = spread_join(reusable(pairs), lives, ["entity", "record_key"], "since")
-    creations = creations.where("start_seq > since").selectExpr(
-        "start_seq AS seq", *_PAIR, "true AS is_creation"
-    )
+    probes = union_all(waiting, _later_creations(waiting, lives)).withColumnRenamed("seq", "moment")
 
-    probes = reusable(union_all(waiting, creations))
-    for entity, key in zip(REFERENCES, _PAIR):
-        endings = spans[entity].selectExpr(
-            "record_key",
-            f"coalesce(end_seq, {_NEVER}) AS seq",
-            "struct(start_seq, end_seq) AS payload",
+    # With time running backwards, the lifespan that ends next is the change in force.
+    def lifespans_by_end(entity: Entity) -> Lookup:
+        ends = lives.where(F.col("entity") == entity.name).selectExpr(
+            "record_key", "-end_seq AS seq", "struct(start_seq, end_seq) AS payload"
         )
-        probes = next_change_join(probes, key, endings, entity.name)
+        return Lookup(f"{entity.name}_key", ends)
+
+    spans = as_of_join(
+        probes.withColumn("seq", -1 - F.col("moment")),
+        **{entity.name: lifespans_by_end(entity) for entity in REFERENCES},
+    )
     start = F.greatest("brand.payload.start_seq", "category.payload.start_seq")
     end = F.least("brand.payload.end_seq", "category.payload.end_seq")
     overlaps = F.isnotnull("brand") & F.isnotnull("category") & (end.isNull() | (start < end))
-    probed = probes.select("seq", *_PAIR, "is_creation", F.when(overlaps, start).alias("found"))
-    scanned = look_ahead(reusable(probed), _PAIR, ["seq", "is_creation"], later=least(F.col("found")))
+    probed = spans.select("moment", *_PAIR, "is_creation", F.when(overlaps, start).alias("found"))
+    scanned = look_ahead(probed, _PAIR, ["moment", "is_creation"], later=least(F.col("found")))
     return scanned.where(F.isnull("is_creation")).selectExpr(
-        "seq", "coalesce(found, later) AS ready_seq"
+        "moment AS seq", "coalesce(found, later) AS ready_seq"
+    )
+
+
+def _later_creations(waiting: DataFrame, lives: DataFrame) -> DataFrame:
+    """For each awaited pair of keys, the later creations of one of the two.
+
+    Each pair uses its key with fewer lifespans, so a key that is deleted and created over and
+    over is not multiplied by its partners.
+    """
+    pairs = waiting.groupBy(*_PAIR).agg(F.min("seq").alias("since"))
+    for entity, key in zip(REFERENCES, _PAIR):
+        by_key = lives.where(F.col("entity") == entity.name).groupBy(F.col("record_key").alias(key))
+        counts = by_key.agg(F.count("*").alias(f"{entity.name}_lives"))
+        pairs = lookup_join(pairs, counts, [key], "since")
+    watched = pairs.selectExpr(
+        *_PAIR,
+        "since",
+        "if(brand_lives <= category_lives, 'brand', 'category') AS entity",
+        "if(brand_lives <= category_lives, brand_key, category_key) AS record_key",
     )
+    creations = lookup_join(watched, lives, ENTITY_KEY, "since").where("start_seq > since")
+    return creations.selectExpr("start_seq AS seq", *_PAIR, "true AS is_creation")

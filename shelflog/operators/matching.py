@@ -21,9 +21,9 @@ from shelflog.functions.text import normal_form, word_set
 from shelflog.model import union_all
 from shelflog.operators.changelog import live_rows, live_values, with_previous
 from shelflog.operators.graph import connected_components
+from shelflog.operators.joins import lookup_join
 from shelflog.operators.ordered import look_back, nearest
 from shelflog.operators.similarity import jaccard, set_id, similar_sets
-from shelflog.operators.skew import spread_join
 from shelflog.runtime import materialize, reusable
 
 FEATURES = ("word_overlap", "name_contained", "brand", "category", "price", "description")
@@ -54,7 +54,7 @@ def product_profiles(product_changelog: DataFrame, brand_changelog: DataFrame) -
         .join(stored.withColumnRenamed("record_key", "brand_key"), "brand_key", "left")
         .select("brand_key", normal_form(F.coalesce("stored_name", "brand_key")).alias("block"))
     )
-    rows = spread_join(versions, brands, ["brand_key"], "seq")
+    rows = lookup_join(versions, brands, ["brand_key"], "seq")
     profile = F.struct(
         set_id().alias("listing"),
         "payload.name",
@@ -108,11 +108,15 @@ def train(examples: DataFrame) -> MatchModel:
 
 
 def held_out_quality(model: MatchModel, examples: DataFrame, threshold: float) -> DataFrame:
-    """One row with the precision and recall on the brands that training did not see."""
+    """One row that says how well the model finds the renames of brands that it never saw.
+
+    Only a lower bound on the precision is known, since a pair that no rename connects may be one
+    article all the same.
+    """
     judged = examples.where("held_out").withColumn("matched", model.probability() >= threshold)
     return judged.selectExpr(
         "count(*) AS pairs",
-        "try_divide(count_if(matched AND label = 1), count_if(matched)) AS precision",
+        "try_divide(count_if(matched AND label = 1), count_if(matched)) AS least_precision",
         "try_divide(count_if(matched AND label = 1), count_if(label = 1)) AS recall",
     )
 
@@ -123,11 +127,11 @@ def candidate_pairs(profiles: DataFrame, listings: DataFrame) -> DataFrame:
     similar = similar_sets(sets, _SIMILAR_NAMES).selectExpr("left_id AS source", "right_id AS target")
     former = profiles.selectExpr("record_key", "payload.listing AS source").distinct()
     current = live_values(profiles, target=F.col("payload.listing")).drop("seq")
-    renamed = spread_join(reusable(former), current, ["record_key"], "source").drop("record_key")
+    renamed = lookup_join(former, current, ["record_key"], "source").drop("record_key")
     pairs = union_all(similar, renamed.where("source <> target")).distinct()
     for end, opposite, side in (("source", "target", "one"), ("target", "source", "other")):
         described = listings.selectExpr(f"listing AS {end}", f"profile AS {side}")
-        pairs = spread_join(reusable(pairs), described, [end], opposite)
+        pairs = lookup_join(pairs, described, [end], opposite)
     return materialize(pairs.select("source", "target", *_features()))
 
 
@@ -137,14 +141,14 @@ def article_groups(profiles: DataFrame, matches: DataFrame) -> DataFrame:
     products = live_rows(profiles).select(
         "record_key", "seq", "payload.name", "payload.brand_key", "payload.listing"
     )
-    products = spread_join(reusable(products), articles, ["listing"], "record_key", "left")
+    products = lookup_join(products, articles, ["listing"], "record_key", "left")
     products = materialize(products.withColumn("article", F.coalesce("component", "listing")))
     groups = products.groupBy("article").agg(
         F.min("record_key").alias("group_id"),
         F.count("*").alias("group_size"),
         F.max_by("record_key", "seq").alias("survivor_key"),
     )
-    return spread_join(products, groups.where("group_size > 1"), ["article"], "record_key").select(
+    return lookup_join(products, groups.where("group_size > 1"), ["article"], "record_key").select(
         "record_key", "name", "brand_key", "group_id", "group_size", "survivor_key"
     )
 

@@ -1,116 +1,163 @@
-"""Running values, as-of joins and numbering that never put a hot key in one task.
+"""Running values and row numbers that never put a hot key, or a whole table, in one task.
 
 Nearly every catalog rule asks what happened to a key before a row. A plain window answers that
-for ordinary keys. Hot keys are cut into slices along their order: each slice is summarised by
-an aggregate, and the summary of everything before it enters the slice as one extra leading row.
-The same window then runs on all slices in parallel.
+for ordinary keys. A hot key is cut into slices along its order, and the window runs on each
+slice by itself. An aggregate sums up every slice, and each row then merges its own value with
+the summary of the slices before its own.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import accumulate
+from operator import or_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelflog.model import union_all
 from shelflog.operators.skew import SLICE, Slices, find_slices
-from shelflog.runtime import materialize
+from shelflog.runtime import materialize, reusable
 
 _CARRIED = "_carried"
-_IS_PROBE = "_is_probe"
 # monotonically_increasing_id keeps the partition number above this many bits.
 _ROW_BITS = 33
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A value to gather from the other rows of a key. Rows where it is null are skipped."""
+    """A value to gather from the other rows of a key. Rows where it is null are skipped.
+
+    ``merge`` combines the result for nearer rows with that for farther ones. Without an
+    ``aggregate``, the nearest value wins. ``columns`` are set if the value is just their struct.
+    """
 
     value: Column
-    aggregate: Callable[[str], Column] | None = None
+    merge: Callable[[Column, Column], Column] = F.coalesce
+    aggregate: Callable[[Column], Column] | None = None
+    columns: Sequence[str] = ()
+
+    def gather(self, values: Column) -> Column:
+        """The window function that gathers these values."""
+        return self.aggregate(values) if self.aggregate else F.last(values, ignorenulls=True)
+
+    def before_row(self, window: WindowSpec) -> Column:
+        """The measure over the rows that precede the current one in a window."""
+        if not self.columns:
+            return self.gather(self.value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        # Building the struct last keeps a second copy of the columns out of the shuffle.
+        lagged = [F.lag(column).over(window).alias(column) for column in self.columns]
+        return F.when(F.row_number().over(window) > 1, F.struct(*lagged))
+
+
+def adjacent(*columns: str) -> Measure:
+    """A struct of these columns of the very next row, even if they are null there."""
+    return Measure(F.struct(*columns), columns=columns)
 
 
 def nearest(value: Column) -> Measure:
-    """The closest value that is not null. Wrap it in a struct to see the very next row."""
+    """The closest value that is not null."""
     return Measure(value)
 
 
 def total(value: Column) -> Measure:
     """The sum of an integer, or how often a condition holds."""
-    return Measure(value.cast("long"), F.sum)
+    return Measure(value.cast("long"), lambda near, far: F.coalesce(near + far, near, far), F.sum)
 
 
 def greatest(value: Column) -> Measure:
-    return Measure(value, F.max)
+    return Measure(value, F.greatest, F.max)
 
 
 def least(value: Column) -> Measure:
-    return Measure(value, F.min)
+    return Measure(value, F.least, F.min)
 
 
+@dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in ``order``, with nulls first.
+    """The rows of each key in order, for a chain of scans that share one shuffle.
 
-    Hot keys are looked for once, in ``rows``. Further scans may take any frame derived from
-    those; without hot keys they all share one shuffle. A large ``rows`` is read more than once,
-    so make a costly one `reusable` first. See `find_slices` for the types ``order`` may have.
+    Keys must not be null. Nulls in the order come first; see `find_slices` for its types.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._rows = rows
-        self._keys = list(keys)
-        self._order = list(order)
-        self._slices = find_slices(rows, keys, F.struct(*order))
+    _rows: DataFrame
+    _keys: Sequence[str]
+    _order: Sequence[str]
+    _slices: Slices | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """A timeline that searches ``rows`` for hot keys."""
+        rows = reusable(rows)
+        return cls.cut(rows, keys, order, find_slices(rows, keys, _as_one_value(order)))
 
-    def look_back(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+    @classmethod
+    def cut(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Slices | None
+    ) -> Self:
+        """A timeline whose hot keys were found elsewhere, and cut along the start of ``order``.
+
+        With ``slices``, each scan reads the hot keys' rows once more.
+        """
+        return cls(slices.assign(rows) if slices else rows, keys, order, slices)
+
+    def look_back(self, **measures: Measure) -> Self:
         """Add a column per measure, taken over the key's earlier rows; null if there are none."""
-        return self._scan(rows, measures, ahead=False)
+        return replace(self, _rows=self._scan(measures, ahead=False))
 
-    def look_ahead(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+    def look_ahead(self, **measures: Measure) -> Self:
         """Add a column per measure, taken over the key's later rows; null if there are none."""
-        return self._scan(rows, measures, ahead=True)
-
-    def _scan(self, rows: DataFrame, measures: dict[str, Measure], ahead: bool) -> DataFrame:
-        sorting = [F.desc(column) for column in self._order] if ahead else self._order
-        values = {name: measure.value for name, measure in measures.items()}
-        if self._slices is None:
-            window = Window.partitionBy(*self._keys).orderBy(*sorting)
-            return _running(rows.withColumns(values), window, measures, until=-1)
-
-        slices = self._slices.reversed() if ahead else self._slices
-        settled = rows if rows is self._rows else materialize(rows)
-        sliced = settled.withColumns({**values, SLICE: slices.of_row})
-        carried = self._carried_rows(sliced, measures, slices, ahead)
-        window = Window.partitionBy(*self._keys, SLICE).orderBy(F.desc(_CARRIED), *sorting)
-        scanned = _running(union_all(sliced, carried), window, measures, until=-1)
-        return scanned.where(F.isnull(_CARRIED)).drop(SLICE, _CARRIED)
-
-    def _carried_rows(
-        self, sliced: DataFrame, measures: dict[str, Measure], slices: Slices, ahead: bool
-    ) -> DataFrame:
-        """One row per slice of a hot key, holding the measures over all slices before it."""
-        scanned_last = F.min_by if ahead else F.max_by
-
-        def summary(name: str, measure: Measure) -> Column:
+        return replace(self, _rows=self._scan(measures, ahead=True))
+
+    def where(self, condition: Column) -> Self:
+        return replace(self, _rows=self._rows.where(condition))
+
+    def with_columns(self, **columns: Column) -> Self:
+        """Add or replace columns other than the keys and the order."""
+        return replace(self, _rows=self._rows.withColumns(columns))
+
+    def rows(self) -> DataFrame:
+        return self._rows.drop(SLICE) if self._slices else self._rows
+
+    def _scan(self, measures: dict[str, Measure], ahead: bool) -> DataFrame:
+        direction = F.desc if ahead else F.asc
+        parts = [*self._keys, SLICE] if self._slices else list(self._keys)
+        window = Window.partitionBy(*parts).orderBy(*map(direction, self._order))
+        scanned = self._rows.withColumns({n: m.before_row(window) for n, m in measures.items()})
+        if not self._slices:
+            return scanned
+
+        # At most one row per slice, so about `MAX_SLICES` rows however large the input is.
+        carried = F.broadcast(self._carried(measures, ahead))
+        merged = {n: m.merge(F.col(n), F.col(f"{_CARRIED}.{n}")) for n, m in measures.items()}
+        return scanned.join(carried, parts, "left").withColumns(merged).select(scanned.columns)
+
+    def _carried(self, measures: dict[str, Measure], ahead: bool) -> DataFrame:
+        """For each slice of a hot key, the measures over all slices that are scanned before it."""
+        slices = self._slices
+        step, end, closest = (-1, slices.first, F.min_by) if ahead else (1, slices.last, F.max_by)
+
+        def summary(measure: Measure) -> Column:
             if measure.aggregate:
-                return measure.aggregate(name)
-            return scanned_last(name, F.when(F.isnotnull(name), F.struct(*self._order)))
+                return measure.aggregate(measure.value)
+            position = F.when(measure.value.isNotNull(), _as_one_value(self._order))
+            return closest(measure.value, position)
 
+        has_value = reduce(or_, [measure.value.isNotNull() for measure in measures.values()])
         summaries = (
-            sliced.where(slices.is_hot)
-            .where(" OR ".join(f"{name} IS NOT NULL" for name in measures))
+            self._rows.where(slices.is_hot & has_value)
             .groupBy(*self._keys, SLICE)
-            .agg(*[summary(name, measure).alias(name) for name, measure in measures.items()])
+            .agg(*[summary(measure).alias(name) for name, measure in measures.items()])
         )
+        window = Window.partitionBy(*self._keys).orderBy(F.col(SLICE) * step)
+        so_far = [m.gather(F.col(n)).over(window).alias(n) for n, m in measures.items()]
         # A slice without values has no summary, so each summary serves all slices up to the next.
-        window = Window.partitionBy(*self._keys).orderBy(SLICE)
+        reach = F.coalesce(F.lead(SLICE).over(window), end)
+        served = F.explode(F.sequence(F.col(SLICE) + step, "_reach"))
         return (
-            _running(summaries, window, measures, until=0)
-            .withColumn("_reach", F.coalesce(F.lead(SLICE).over(window), slices.last))
-            .where(F.col(SLICE) < F.col("_reach"))
-            .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, "_reach")))
-            .select(*self._keys, SLICE, *measures, F.lit(True).alias(_CARRIED))
+            summaries.withColumns({_CARRIED: F.struct(*so_far), "_reach": reach})
+            .where(F.col(SLICE) != F.col("_reach"))
+            .select(*self._keys, served.alias(SLICE), _CARRIED)
         )
 
 
@@ -118,60 +165,33 @@ def look_back(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
     """A single `Timeline.look_back`."""
-    return Timeline(rows, keys, order).look_back(rows, **measures)
+    return Timeline.of(rows, keys, order).look_back(**measures).rows()
 
 
 def look_ahead(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
     """A single `Timeline.look_ahead`."""
-    return Timeline(rows, keys, order).look_ahead(rows, **measures)
-
-
-def as_of_join(probes: DataFrame, key: str, changes: DataFrame, name: str) -> DataFrame:
-    """Add ``name``: the ``(seq, payload)`` of the change in force for each probe, or null.
-
-    That is the last change whose ``record_key`` equals the probe's ``key`` and whose ``seq`` is
-    at most the probe's; a null ``seq`` precedes all others. Both sides are merged into one
-    ordered scan, so the cost stays linear however many versions and probes a key has.
-    """
-    return _nearest_change(look_back, probes, key, changes, name)
-
-
-def next_change_join(probes: DataFrame, key: str, changes: DataFrame, name: str) -> DataFrame:
-    """As `as_of_join`, for the first change whose ``seq`` is greater than the probe's."""
-    return _nearest_change(look_ahead, probes, key, changes, name)
+    return Timeline.of(rows, keys, order).look_ahead(**measures).rows()
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in a total ``order``. The result is materialized.
+def number_rows(
+    rows: DataFrame, name: str, order: Sequence[Column | str] = (), start: int = 1
+) -> DataFrame:
+    """Number all rows without gaps, in a total ``order`` or else in any. Materializes them.
 
-    Each range partition numbers its own rows; only the partition sizes are collected.
+    Each partition numbers its own rows; only the partitions' sizes are collected.
     """
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
+    if order:
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(stored.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
-    start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})")[partition]
-    return stored.withColumn(name, start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
-
-
-def _nearest_change(
-    scan: Callable[..., DataFrame], probes: DataFrame, key: str, changes: DataFrame, name: str
-) -> DataFrame:
-    versions = changes.selectExpr(f"record_key AS {key}", "seq", f"struct(seq, payload) AS {name}")
-    merged = union_all(probes.withColumn(_IS_PROBE, F.lit(True)), versions)
-    scanned = scan(merged, [key], ["seq", _IS_PROBE], **{name: nearest(F.col(name))})
-    return scanned.where(_IS_PROBE).drop(_IS_PROBE)
-
-
-def _running(
-    rows: DataFrame, window: WindowSpec, measures: dict[str, Measure], until: int
-) -> DataFrame:
-    frame = window.rowsBetween(Window.unboundedPreceding, until)
+    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
+    first = F.expr(f"array({', '.join(f'{number}L' for number in firsts)})")[partition]
+    return stored.withColumn(name, first + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
 
-    def gathered(name: str, measure: Measure) -> Column:
-        return measure.aggregate(name) if measure.aggregate else F.last(name, ignorenulls=True)
 
-    return rows.withColumns({n: gathered(n, m).over(frame) for n, m in measures.items()})
+def _as_one_value(columns: Sequence[str]) -> Column:
+    """A plain number keeps an aggregate in a hash table, whereas a struct makes it sort."""
+    return F.col(columns[0]) if len(columns) == 1 else F.struct(*columns)

@@ -14,23 +14,26 @@ from pyspark.sql import functions as F
 from shelflog.functions.keys import derived_id, product_key, reference_keys
 from shelflog.functions.records import has_payload, is_pending, is_tombstone, with_status
 from shelflog.model import CREATED, REFERENCES, REJECTED, UPDATED, Entity, Logs, union_all
-from shelflog.operators.ordered import as_of_join, look_back, nearest
+from shelflog.operators.changelog import RECORD_KEY, narrowed
+from shelflog.operators.joins import Lookup, as_of_join, restricted_to
+from shelflog.operators.ordered import Timeline, nearest
+from shelflog.operators.skew import find_slices
 from shelflog.runtime import reusable
+from shelflog.sizes import is_small
 
-# Kinds of attempt. An update sorts first, so it cannot see its own command's creation.
-UPDATE, CREATE, DELETE = 0, 1, 2
+# Kinds of ``attempt`` on one id. Most commands carry their own derived id; their two attempts
+# travel as one upsert, which halves the shuffle.
+UPDATE, CREATE, UPSERT, DELETE = range(4)
 
 
 def with_references(products: DataFrame, references: Logs) -> DataFrame:
-    """Look up each product's brand and category as of its ``seq``.
+    """Look up each product's brand and category in their changelogs, as of its ``seq``.
 
     Adds ``brand_key`` and ``category_key``, and ``stored_brand`` and ``stored_category``: the
     ``(seq, payload)`` of the change then in force. A key exists if that payload is not null.
     """
-    rows = products.withColumns(reference_keys())
-    for entity, changes in references.items():
-        rows = as_of_join(rows, f"{entity.name}_key", changes, f"stored_{entity.name}")
-    return rows
+    lookups = {f"stored_{e.name}": Lookup(f"{e.name}_key", log) for e, log in references.items()}
+    return as_of_join(products.withColumns(reference_keys()), **lookups)
 
 
 def unknown_reference() -> Column:
@@ -54,98 +57,190 @@ def enrich(commands: DataFrame, references: Logs) -> DataFrame:
     return checked.where(F.isnull(unknown_reference())).withColumn("payload", embedded_payload())
 
 
-def fan_out(products: DataFrame) -> DataFrame:
-    """Two rows per product, one per ``attempt``, with the id it addresses as ``record_key``."""
-    # An array position is the attempt's kind. The ids are projected first to hash only once.
-    ids = products.withColumn("record_key", F.array(product_key("payload"), derived_id()))
-    others = [column for column in products.columns if column != "record_key"]
-    return ids.select(*others, F.posexplode_outer("record_key").alias("attempt", "record_key"))
+def valid_products(commands: DataFrame, references: Logs) -> DataFrame:
+    """The pending commands that pass `enrich`, which are the ones that make attempts."""
+    return enrich(commands.where(is_pending()), references).select(*commands.columns)
 
 
-def attempts_of(commands: DataFrame, references: Logs) -> DataFrame:
-    """The update and create attempts of all valid commands, and a delete for each tombstone."""
-    valid = enrich(commands.where(is_pending()), references).select(*commands.columns)
-    return attempts_from(reusable(valid), commands)
+def fan_out(products: DataFrame, blank_id: bool) -> DataFrame:
+    """One row per id that a product addresses, as ``record_key``, with the kind of ``attempt``.
 
+    Every product sent without an id tries to update the empty id, which the service never
+    creates. Those attempts are left out unless ``blank_id``; see `blank_id_matters`.
+    """
+    only_derived = "_sent = _derived" if blank_id else "_sent IN (_derived, '')"
+    targets = F.expr(f"if({only_derived}, array(_derived), array(_sent, _derived))")
+    kind = F.expr(f"if(_sent = _derived, {UPSERT}, if(record_key = _sent, {UPDATE}, {CREATE}))")
+    return (
+        products.withColumns({"_sent": product_key("payload"), "_derived": derived_id()})
+        .withColumn("record_key", F.explode_outer(targets))
+        .withColumn("attempt", kind)
+        .drop("_sent", "_derived")
+    )
 
-def attempts_from(products: DataFrame, commands: DataFrame) -> DataFrame:
-    """Both attempts of each of ``products``, and a delete for each tombstone in ``commands``."""
-    # Naming one field lets the scan tell a null payload without reading all the others.
-    tombstones = commands.where(is_tombstone() & F.isnull("payload.status")).drop("payload")
-    return union_all(fan_out(products), tombstones.withColumn("attempt", F.lit(DELETE)))
 
+def blank_id_matters(commands: DataFrame, changes: DataFrame | None) -> bool:
+    """Whether ``changes`` may have a row for the empty id. Few commands are not worth a look."""
+    if changes is None:
+        return False
+    return is_small(commands) or not changes.where("record_key = ''").isEmpty()
 
-def judge_attempts(
-    attempts: DataFrame, stored: DataFrame | None = None, counts: Column | None = None
-) -> DataFrame:
-    """Add ``existed``, whether the id was live just before the command, and ``accepted``.
 
-    The keys of ``stored`` exist at the start. Attempts for which ``counts`` is false leave the
-    state as it is.
+def judge_attempts(
+    products: DataFrame,
+    commands: DataFrame,
+    stored: DataFrame | None = None,
+    is_valid: Column | None = None,
+    blank_id: bool = False,
+) -> Timeline:
+    """Each id's attempts in order, with ``existed``: whether it was live just before.
+
+    The attempts are the `fan_out` of ``products``, which stem from ``commands``, and a delete
+    for each tombstone among the commands. Where ``is_valid`` is false, ``attempt`` is null and has
+    no effect. The rows of ``stored`` exist at the start, as creations with a null ``seq``.
     """
-    attempt, existed = F.col("attempt"), F.coalesce("existed", F.lit(False))
-    decides = attempt != UPDATE if counts is None else (attempt != UPDATE) & counts
+    blank_id = blank_id or blank_id_matters(commands, stored)
+    attempts = fan_out(products, blank_id)
+    if is_valid is not None:
+        attempts = attempts.withColumn("attempt", F.when(is_valid, F.col("attempt")))
+    attempts = union_all(attempts, _deletes(commands))
     if stored is not None:
-        attempts = union_all(attempts, stored.select("record_key", F.lit(CREATE).alias("attempt")))
-    judged = look_back(
-        attempts,
-        ["record_key"],
-        ["seq", "attempt"],
-        existed=nearest(F.when(decides, attempt == CREATE)),
-    )
-    accepted = F.when(attempt == UPDATE, existed).when(attempt == CREATE, ~existed).otherwise(True)
-    return judged.where(F.isnotnull("seq")).withColumns({"existed": existed, "accepted": accepted})
+        touched = restricted_to(stored, attempts.select("record_key"))
+        attempts = union_all(attempts, reusable(touched).withColumn("attempt", F.lit(CREATE)))
 
+    # The raw commands show the hot ids without any lookup.
+    def unchecked_attempts(sample: DataFrame) -> DataFrame:
+        marked = sample.withColumn("deleted", F.when(is_tombstone(), F.col("record_key")))
+        rows = fan_out(marked, blank_id)
+        return rows.withColumn("record_key", F.coalesce("deleted", "record_key"))
 
-def accepted_changes(judged: DataFrame) -> DataFrame:
-    """The changelog rows of the accepted attempts. A creation takes its derived id."""
-    payload = F.col("payload")
-    created = with_status(payload.withField("id", F.col("record_key")), CREATED)
-    stored = F.when(F.col("attempt") == CREATE, created).otherwise(with_status(payload, UPDATED))
-    accepted = judged.where("accepted").withColumn("payload", stored)
-    return accepted.drop("attempt", "existed", "accepted")
+    slices = find_slices(identities(commands), RECORD_KEY, F.col("seq"), unchecked_attempts)
+    timeline = Timeline.cut(reusable(attempts) if slices else attempts, RECORD_KEY, ["seq"], slices)
+    leaves_present = F.expr(f"CASE WHEN attempt <> {UPDATE} THEN attempt <> {DELETE} END")
+    judged = timeline.look_back(existed=nearest(leaves_present))
+    return judged.with_columns(existed=F.expr("existed IS TRUE"))
+
+
+def is_update() -> Column:
+    """Whether a judged attempt replaces a live product."""
+    return F.expr(f"(attempt IN ({UPDATE}, {UPSERT}) AND existed) IS TRUE")
 
 
-def with_rejections_marked(judged: DataFrame) -> DataFrame:
-    """Give failed attempts the status ``REJECTED``, which never reaches a changelog."""
+def is_creation() -> Column:
+    """Whether a judged attempt creates its id."""
+    return F.expr(f"(attempt IN ({CREATE}, {UPSERT}) AND NOT existed) IS TRUE")
+
+
+def is_delete() -> Column:
+    return F.expr(f"attempt <=> {DELETE}")
+
+
+def is_change() -> Column:
+    """Whether a judged attempt reaches the changelog. A delete does even if its id is absent."""
+    return is_update() | is_creation() | is_delete()
+
+
+def stored_payload() -> Column:
+    """What a successful attempt stores: its payload with a status, and if created, its new id."""
+    identified = F.col("payload").withField("id", F.expr("if(existed, payload.id, record_key)"))
+    return with_status(identified, F.expr(f"if(existed, '{UPDATED}', '{CREATED}')"))
+
+
+def product_changes(
+    commands: DataFrame, references: Logs, stored_ids: DataFrame | None = None
+) -> DataFrame:
+    """The changelog rows that product commands emit, with the commands' columns."""
+    judged = judge_attempts(valid_products(commands, references), commands, stored_ids).rows()
+    changes = judged.where(F.isnotnull("seq") & is_change())
+    return changes.withColumn("payload", stored_payload()).select(*commands.columns)
+
+
+def verdicts(commands: DataFrame, references: Logs) -> DataFrame:
+    """Both attempts of each valid command from empty state, as rows of their own.
+
+    ``attempt`` is ``update`` or ``create``. One that is not ``accepted`` gets the status
+    ``REJECTED``. ``last_change_seq`` is the latest earlier change to the id it addresses.
+    """
+    blank_id = blank_id_matters(commands, _deletes(commands))
+    judged = (
+        judge_attempts(valid_products(commands, references), commands, blank_id=blank_id)
+        .look_back(last_change_seq=nearest(F.when(is_change(), F.col("seq"))))
+        .rows()
+    )
+    update = "struct('update' AS attempt, record_key, existed AS accepted, last_change_seq)"
+    create = "struct('create' AS attempt, record_key, NOT existed AS accepted, last_change_seq)"
+    left_out = (
+        "struct('update' AS attempt, '' AS record_key, false AS accepted, NULL AS last_change_seq)"
+    )
+    attempts = F.expr(
+        f"""CASE WHEN attempt = {UPSERT} THEN array({update}, {create})
+                 WHEN attempt = {UPDATE} THEN array({update})
+                 WHEN {blank_id} OR payload.id <> '' THEN array({create})
+                 ELSE array({left_out}, {create}) END"""
+    )
+    carried = [column for column in commands.columns if column != "record_key"]
+    rows = judged.where(~is_delete()).select(*carried, F.inline(attempts))
     payload = F.col("payload")
     marked = F.when(F.col("accepted"), payload).otherwise(with_status(payload, REJECTED))
-    return judged.withColumn("payload", marked)
+    return rows.withColumn("payload", marked)
 
 
-def attempt_name() -> Column:
-    return F.lit(["update", "create", "delete"])[F.col("attempt")]
+def judge_all(commands: DataFrame, references: Logs) -> Timeline:
+    """As `judge_attempts` from empty state, but keeping invalid commands.
+
+    The rows also have both reference keys and ``refusal``, which says why a command is invalid.
+    Such a command has one row, under its derived id, and ``refused`` holds it as it was sent.
+    """
+    presence = {entity: narrowed(changes) for entity, changes in references.items()}
+    checked = with_references(commands.where(has_payload()), presence)
+    is_valid = F.isnull("refusal")
+    # From empty state a stored brand's name is its key, so ids need no embedded copies.
+    identity = F.struct(
+        F.when(is_valid, F.col("payload.id")).alias("id"),
+        "payload.name",
+        F.struct("payload.brand.name").alias("brand"),
+    )
+    screened = (
+        checked.withColumn("refusal", unknown_reference().when(~is_pending(), "not_pending"))
+        .withColumn("refused", F.when(~is_valid, F.struct(*commands.columns)))
+        .withColumn("payload", identity)
+        .drop("stored_brand", "stored_category")
+    )
+    return judge_attempts(screened, commands, is_valid=is_valid)
+
+
+def identities(commands: DataFrame) -> DataFrame:
+    """The commands with just the fields that the rules read, for jobs that store no payloads."""
+    return narrowed(
+        commands,
+        id=F.col("payload.id"),
+        name=F.col("payload.name"),
+        brand=F.struct("payload.brand.name"),
+        category=F.struct("payload.category.name", "payload.category.parent"),
+        status=F.col("payload.status"),
+    )
 
 
-def judge_products(commands: DataFrame, references: Logs) -> DataFrame:
-    """All attempts from empty state, including those of invalid commands.
+def outcomes(judged: DataFrame, label: str, *aggregates: Column) -> DataFrame:
+    """One row per command of `judge_all`: ``seq``, a ``label`` column and its ``outcome``.
 
-    ``refusal`` says why a command is invalid; its attempts are never accepted.
+    Any ``aggregates`` are taken over the command's attempts.
     """
-    checked = with_references(commands.where(has_payload()), references)
-    refusal = unknown_reference().when(~is_pending(), "not_pending")
-    # From empty state a stored brand's name is its key, so ids need no embedded copies.
-    identity = F.struct("payload.id", "payload.name", F.struct("payload.brand.name").alias("brand"))
-    screened = checked.select("seq", "ts", identity.alias("payload"), refusal.alias("refusal"))
-    judged = judge_attempts(attempts_from(reusable(screened), commands), counts=F.isnull("refusal"))
-    return judged.withColumn("accepted", F.col("accepted") & F.isnull("refusal"))
-
-
-def product_outcomes(judged: DataFrame, *labels: Column | str) -> DataFrame:
-    """One row per command of `judge_products`: ``seq``, the ``labels`` and its ``outcome``."""
-    attempt, accepted = F.col("attempt"), F.col("accepted")
-    commands = judged.groupBy("seq", *labels, "refusal").agg(
-        F.bool_or(accepted & (attempt == UPDATE)).alias("updated"),
-        F.bool_or(accepted & (attempt == CREATE)).alias("created"),
-        F.bool_or(F.when(attempt == DELETE, F.col("existed"))).alias("removed"),
+    deletion = F.when(F.col("existed"), "deleted").otherwise("deleted_absent")
+    settled = F.when(is_delete(), deletion).otherwise(F.col("refusal")).alias("settled")
+    commands = judged.groupBy("seq", label, settled).agg(
+        F.bool_or(is_update()).alias("updated"),
+        F.bool_or(is_creation()).alias("created"),
+        *aggregates,
     )
-    updated, created, removed = F.col("updated"), F.col("created"), F.col("removed")
-    outcome = (
-        F.when(removed, "deleted")
-        .when(~removed, "deleted_absent")
-        .when(updated & created, "updated_and_created")
-        .when(updated, "updated")
-        .when(created, "created")
-        .otherwise(F.coalesce("refusal", F.lit("duplicate")))
+    outcome = F.expr(
+        """CASE WHEN updated AND created THEN 'updated_and_created'
+                WHEN updated THEN 'updated'
+                WHEN created THEN 'created'
+                ELSE coalesce(settled, 'duplicate') END"""
     )
-    return commands.withColumn("outcome", outcome).drop("refusal", "updated", "created", "removed")
+    return commands.withColumn("outcome", outcome).drop("settled", "updated", "created")
+
+
+def _deletes(commands: DataFrame) -> DataFrame:
+    return commands.where(is_tombstone()).drop("payload").withColumn("attempt", F.lit(DELETE))

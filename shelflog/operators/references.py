@@ -69,13 +69,16 @@ def with_creation_in_force(entity: Entity, commands: DataFrame) -> DataFrame:
 
     That is the ``(seq, payload)`` under which the key existed just before the command, or null.
     """
-    rows = addressed(entity, commands)
-    timeline = Timeline(rows, RECORD_KEY, ["seq"])
-    judged = timeline.look_back(rows, existed=_existence()).withColumn("outcome", _outcome())
     change = F.struct("seq", with_status(F.col("payload"), CREATED).alias("payload"))
-    creation = F.when(F.col("outcome") == "created", change)
-    scanned = timeline.look_back(judged, stored=nearest(creation))
-    return scanned.withColumn("stored", F.when(F.col("existed"), F.col("stored"))).drop("existed")
+    return (
+        Timeline.of(addressed(entity, commands), RECORD_KEY, ["seq"])
+        .look_back(existed=_existence())
+        .with_columns(outcome=_outcome())
+        .look_back(stored=nearest(F.when(F.col("outcome") == "created", change)))
+        .with_columns(stored=F.when(F.col("existed"), F.col("stored")))
+        .rows()
+        .drop("existed")
+    )
 
 
 def _existence() -> Measure:

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflog.functions.keys import brand_key, or_empty, reference_keys
-from shelflog.functions.records import content, differs, has_payload
+from shelflog.functions.keys import or_empty, reference_keys
+from shelflog.functions.records import content, differs
 from shelflog.functions.time import HOUR_US, MINUTE_US, to_micros
 from shelflog.model import ENTITIES, PRODUCT, UPDATED, Logs, stack
 from shelflog.operators import graph, products
 from shelflog.operators.changelog import live_values
-from shelflog.operators.ordered import greatest, look_back
+from shelflog.operators.ordered import Timeline, greatest, look_back, nearest
 from shelflog.runtime import materialize, reusable
 
 ALL_KEYS = "*"
@@ -27,48 +27,41 @@ def daily_outcomes(audit: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("commands") / that_day)
 
 
-def brand_scores(judged: DataFrame) -> DataFrame:
-    """Per brand: its commands' outcomes and its live products, from `products.judge_products`."""
-    brand = F.when(has_payload(), brand_key("payload.brand"))
-    attempts = materialize(judged.withColumn("brand_key", brand).drop("ts", "payload"))
+def brand_scores(judged: Timeline) -> DataFrame:
+    """Per brand: its commands' outcomes and its live products, from `products.judge_all`."""
+    attempts = judged.look_ahead(changed_later=nearest(F.when(products.is_change(), True))).rows()
+    left_live = F.count_if(products.is_change() & F.isnull("changed_later")).alias("left_live")
     outcome = F.col("outcome")
-    scores = (
-        products.product_outcomes(attempts.where(F.isnotnull("brand_key")), "brand_key")
+    accepted = F.count_if(outcome.isin(*_ACCEPTED))
+    return (
+        products.outcomes(attempts.where(~products.is_delete()), "brand_key", left_live)
         .groupBy("brand_key")
         .agg(
             F.count("*").alias("commands"),
-            F.count_if(outcome.isin(*_ACCEPTED)).alias("accepted"),
+            accepted.alias("accepted"),
             *[F.count_if(outcome == failure).alias(failure) for failure in _FAILURES],
+            (accepted / F.count("*")).alias("accepted_share"),
+            F.sum("left_live").alias("live_products"),
         )
-        .withColumn("accepted_share", F.col("accepted") / F.col("commands"))
-    )
-    live = (
-        attempts.where("accepted")
-        .groupBy("record_key")
-        .agg(F.max_by("brand_key", "seq").alias("brand_key"))
-        .groupBy("brand_key")
-        .agg(F.count("*").alias("live_products"))
     )
-    return scores.join(live, "brand_key", "left").fillna({"live_products": 0})
 
 
-def product_families(judged: DataFrame) -> DataFrame:
+def product_families(judged: Timeline) -> DataFrame:
     """Ids linked by commands that updated one and created another, grouped into families."""
-    changes = materialize(judged.where("accepted").select("seq", "record_key", "attempt"))
+    changes = materialize(
+        judged.rows().where(products.is_change()).select("seq", "record_key", "attempt", "existed")
+    )
 
-    def on(attempt: int, column: str) -> Column:
-        return F.when(F.col("attempt") == attempt, F.col(column))
+    def ends(attempt: int, name: str) -> DataFrame:
+        return changes.where(F.col("attempt") == attempt).selectExpr("seq", f"record_key AS {name}")
 
-    links = changes.groupBy("seq").agg(
-        F.max(on(products.UPDATE, "record_key")).alias("source"),
-        F.max(on(products.CREATE, "record_key")).alias("target"),
-    )
+    links = ends(products.UPDATE, "source").join(ends(products.CREATE, "target"), "seq")
     families = graph.connected_components(links).selectExpr(
         "node AS product_id", "component AS family_id", "size AS family_size"
     )
     facts = changes.groupBy(F.col("record_key").alias("product_id")).agg(
-        F.min(on(products.CREATE, "seq")).alias("first_created_seq"),
-        (F.max_by("attempt", "seq") != products.DELETE).alias("is_live"),
+        F.min(F.when(products.is_creation(), F.col("seq"))).alias("first_created_seq"),
+        F.max_by(~products.is_delete(), "seq").alias("is_live"),
     )
     return families.join(facts, "product_id")
 
@@ -101,10 +94,9 @@ def top_brands(changelog: DataFrame, places: int) -> DataFrame:
     ranking = Window.partitionBy("category_key").orderBy(F.desc("products"), "brand_key")
     ranked = counts.withColumn("brand_rank", F.row_number().over(ranking))
     totals = counts.groupBy("category_key").agg(F.sum("products").alias("total"))
-    return (
-        ranked.where(F.col("brand_rank") <= places)
-        .join(totals, "category_key")
-        .selectExpr("category_key", "brand_rank", "brand_key", "products", "products / total AS share")
+    best = ranked.where(F.col("brand_rank") <= places).join(totals, "category_key")
+    return best.selectExpr(
+        "category_key", "brand_rank", "brand_key", "products", "products / total AS share"
     )
 
 
@@ -132,7 +124,9 @@ def in_sent_order(commands: Logs) -> Logs:
     return {e: commands[e].withColumn("seq", order(rank)) for rank, e in enumerate(ENTITIES)}
 
 
-def compare_catalogs(sides: dict[str, DataFrame], aspects: dict[str, list[str] | None]) -> DataFrame:
+def compare_catalogs(
+    sides: dict[str, DataFrame], aspects: dict[str, list[str] | None]
+) -> DataFrame:
     """The product ids on which two product tables disagree.
 
     Each side's row is a struct column of that side's name. ``difference`` is ``only_<side>``,

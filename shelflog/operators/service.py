@@ -14,7 +14,9 @@ from shelflog.functions.keys import reference_keys
 from shelflog.functions.records import is_empty_record
 from shelflog.model import BRAND, ENTITIES, PRODUCT, REFERENCES, Entity, Logs, stack, union_all
 from shelflog.operators import products
-from shelflog.operators.changelog import live_rows, narrowed, on_top_of, restricted_to
+from shelflog.operators.changelog import live_keys, live_rows, narrowed, on_top_of
+from shelflog.operators.joins import restricted_to
+from shelflog.operators.ordered import Timeline
 from shelflog.operators.references import addressed, judge_references, reference_changes
 from shelflog.runtime import concurrently, reusable
 
@@ -30,17 +32,13 @@ def apply_commands(commands: Logs, stored: Logs | None = None, sink: Sink | None
     one entity's changes and returns them as read back, so that products are checked against
     the written brands and categories instead of computing them again.
     """
-    if stored is None:
-        changes = apply_reference_commands(commands, sink=sink)
-        judged = products.judge_attempts(products.attempts_of(commands[PRODUCT], changes))
-    else:
-        before = _stored_references(commands, stored)
-        changes = apply_reference_commands(commands, before, sink)
-        known = {entity: on_top_of(before[entity], changes[entity]) for entity in REFERENCES}
-        attempts = products.attempts_of(commands[PRODUCT], known)
-        existing = restricted_to(stored[PRODUCT], attempts.select("record_key"))
-        judged = products.judge_attempts(attempts, existing)
-    emitted = products.accepted_changes(judged)
+    before = stored and _touched_references(commands, stored)
+    changes = apply_reference_commands(commands, before, sink)
+    emitted = products.product_changes(
+        commands[PRODUCT],
+        reference_history(before, changes),
+        stored and stored[PRODUCT].select("record_key"),
+    )
     return {**changes, PRODUCT: sink(PRODUCT, emitted) if sink else emitted}
 
 
@@ -56,25 +54,44 @@ def apply_reference_commands(
     return concurrently(commands[BRAND].sparkSession, changes_of, REFERENCES)
 
 
+def reference_history(stored: Logs | None, changes: Logs) -> Logs:
+    """The brands and categories that products are checked against: stored ones, then changes."""
+    return {e: on_top_of(stored[e], changes[e]) if stored else changes[e] for e in REFERENCES}
+
+
 def starting_state(changelogs: Logs, order: Column | str = "seq") -> Logs:
     """What `apply_commands` needs of stored changelogs. Of products that is only the live ids."""
-    needed = {**changelogs, PRODUCT: narrowed(changelogs[PRODUCT])}
-    return {entity: live_rows(changelog, order=order) for entity, changelog in needed.items()}
+    references = {entity: live_rows(changelogs[entity], order=order) for entity in REFERENCES}
+    return {**references, PRODUCT: live_keys(changelogs[PRODUCT], order=order)}
+
+
+def judge_product_commands(commands: Logs) -> Timeline:
+    """The attempts of `products.judge_all`, for reports that need no payloads."""
+    references = apply_reference_commands(commands)
+    return products.judge_all(products.identities(commands[PRODUCT]), references)
 
 
 def audit_commands(commands: Logs) -> DataFrame:
     """What becomes of each command from empty state.
 
     One row per command: ``entity``, ``seq``, ``ts``, ``outcome`` and ``changes``, the number of
-    changelog rows it emits.
+    changelog rows it emits. The outcomes are:
+
+    - ``created``, ``updated`` or ``updated_and_created`` for an accepted payload;
+    - ``unknown_brand``, ``unknown_category``, ``not_pending`` or ``duplicate``, whichever applies
+      first, for a dropped one;
+    - ``deleted`` or ``deleted_absent`` for a tombstone, which is forwarded either way;
+    - ``empty`` for a record with neither key nor payload.
     """
     judged = {entity: judge_references(entity, commands[entity]) for entity in REFERENCES}
-    attempts = products.judge_products(commands[PRODUCT], apply_reference_commands(commands))
-    judged[PRODUCT] = products.product_outcomes(attempts, "ts")
+    judged[PRODUCT] = products.outcomes(judge_product_commands(commands).rows(), "ts")
 
     def outcomes(entity: Entity) -> DataFrame:
-        empty = commands[entity].where(is_empty_record()).withColumn("outcome", F.lit("empty"))
-        return union_all(*[rows.select("seq", "ts", "outcome") for rows in (judged[entity], empty)])
+        empty = narrowed(commands[entity]).where(is_empty_record())
+        return union_all(
+            judged[entity].select("seq", "ts", "outcome"),
+            empty.selectExpr("seq", "ts", "'empty' AS outcome"),
+        )
 
     outcome = F.col("outcome")
     changes = F.when(outcome == "updated_and_created", 2).when(outcome.isin(*_CHANGING_OUTCOMES), 1)
@@ -82,12 +99,13 @@ def audit_commands(commands: Logs) -> DataFrame:
     return audit.withColumn("changes", changes.otherwise(0))
 
 
-def _stored_references(commands: Logs, stored: Logs) -> Logs:
+def _touched_references(commands: Logs, stored: Logs) -> Logs:
     """The stored brands and categories that the commands can touch."""
     referred = commands[PRODUCT].withColumns(reference_keys())
 
     def touched(entity: Entity) -> DataFrame:
         own = addressed(entity, commands[entity]).select("record_key")
-        return own.union(referred.select(f"{entity.name}_key"))
+        keys = own.union(referred.select(f"{entity.name}_key"))
+        return reusable(restricted_to(stored[entity], keys))
 
-    return {e: reusable(restricted_to(stored[e], touched(e))) for e in REFERENCES}
+    return concurrently(referred.sparkSession, touched, REFERENCES)

@@ -10,7 +10,7 @@ from shelflog.functions.keys import brand_key
 from shelflog.functions.text import normal_form, word_set
 from shelflog.model import union_all
 from shelflog.operators.changelog import live_keys, live_values
-from shelflog.operators.skew import spread_join
+from shelflog.operators.joins import lookup_join
 from shelflog.runtime import materialize, reusable
 
 # Kinds of one-edit signature. A replacement is marked by its position, counted from 1.
@@ -27,7 +27,7 @@ def spelling_variants(brand_changelog: DataFrame, product_changelog: DataFrame)
         F.count("*").alias("spellings"),
         F.min(F.struct(-F.col("products"), "brand_key"))["brand_key"].alias("preferred_key"),
     )
-    variants = spread_join(brands, groups.where("spellings > 1"), ["normal_form"], "brand_key")
+    variants = lookup_join(brands, groups.where("spellings > 1"), ["normal_form"], "brand_key")
     return variants.select("brand_key", "normal_form", "products", "preferred_key")
 
 
@@ -50,7 +50,7 @@ def typo_suggestions(commands: DataFrame, brand_changelog: DataFrame) -> DataFra
     weight = F.when(is_same, 1 - F.length(F.lower("text"))).otherwise(1)
     match = F.struct((~is_same).cast("int").alias("distance"), "first_key")
     return (
-        spread_join(asked, known, ["kind", "digest"], "text", "left")
+        lookup_join(asked, known, ["kind", "digest"], "text", "left")
         .groupBy("text", "count")
         .agg(
             F.sum(F.col("keys") * weight).alias("candidates"),
@@ -79,9 +79,9 @@ def similar_names(changelog: DataFrame, threshold: Fraction) -> DataFrame:
 
     left = members.selectExpr("set_id AS left_id", "record_key AS one", "block AS brand_key")
     right = members.selectExpr("set_id AS right_id", "record_key AS other")
-    halves = reusable(spread_join(left, links, ["left_id"], "one"))
+    halves = reusable(lookup_join(left, links, ["left_id"], "one"))
     return (
-        spread_join(halves, right, ["right_id"], "one")
+        lookup_join(halves, right, ["right_id"], "one")
         .where("left_id <> right_id OR one < other")
         .selectExpr(
             "least(one, other) AS left_key",
@@ -122,13 +122,13 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .select(F.col("set_id").alias("left_id"), set_id().alias("right_id"), "similarity")
     )
     existing = sets.selectExpr("set_id AS right_id")
-    small = spread_join(shortened, existing, ["right_id"], "left_id", "left_semi")
+    small = lookup_join(shortened, existing, ["right_id"], "left_id", "left_semi")
 
     prefixes = reusable(_rarest_words(sets.where(size >= math.ceil(threshold * can_swap_word)), threshold))
     larger = prefixes.where(size >= can_swap_word).withColumnRenamed("set_id", "left_id")
     smaller = prefixes.selectExpr("block", "word", "set_id AS right_id", "words AS others")
     large = (
-        spread_join(larger, smaller, ["block", "word"], "left_id")
+        lookup_join(larger, smaller, ["block", "word"], "left_id")
         .where("size(others) < size(words) OR size(others) = size(words) AND right_id < left_id")
         .where(F.size("others") / size >= float(threshold))
         .select("left_id", "right_id", jaccard("words", "others").alias("similarity"))
@@ -140,7 +140,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _rarest_words(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """A row per ``word`` among a set's rarest; similar sets must have one of those in common."""
     words = sets.select("set_id", "block", F.explode("words").alias("word"))
-    counted = spread_join(words, words.groupBy("block", "word").count(), ["block", "word"], "set_id")
+    counted = lookup_join(words, words.groupBy("block", "word").count(), ["block", "word"], "set_id")
     ranked = counted.groupBy("set_id", "block").agg(
         F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words")
     )

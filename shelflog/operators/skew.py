@@ -1,11 +1,12 @@
-"""Finding hot keys and spreading their rows over many tasks.
+"""Finding hot keys and cutting them into slices that different tasks can work on.
 
 One brand or one looping sender can own a third of a log. Aggregates survive that, because
 Spark combines rows before it shuffles them, but windows and joins send a whole key to one task.
-This module cuts such keys into slices of similar size, using a sample of bounded size. The
-sample only decides where the cuts fall: results are exact wherever that is.
+A sample of bounded size shows which keys are hot and where to cut them. It decides nothing
+else: every row is processed, and results are the same wherever the cuts fall.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,101 +14,111 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from shelflog.runtime import is_small
-
-# No key with fewer rows than this is worth splitting.
-MIN_SLICE_SETTING = "spark.shelflog.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
+from shelflog.settings import MIN_HOT_KEY_ROWS
+from shelflog.sizes import is_small
 
 SLICE = "_slice"
 
-_SLICES_PER_PARTITION = 4
-_MAX_SLICES = 65_536
-_SAMPLES_PER_SLICE = 24
+# A slice is an eighth of an average shuffle partition, and a key is hot from four slices on.
+_SLICES_PER_PARTITION = 8
+_MIN_SLICES_PER_KEY = 4
+_SAMPLES_PER_SLICE = 16
+# Bounds the sample, the list of cuts and anything else that has one row per slice.
+MAX_SLICES = 65_536
 
 
 @dataclass(frozen=True)
 class Slices:
-    """Column expressions that place a row in a slice of its key.
+    """The slices of all hot keys, numbered from 1 so that each key's follow its order.
 
-    A key's slices are numbered from ``first`` to ``last`` and follow the order they were cut
-    in. A key that is not hot has the single slice 0.
+    ``cuts`` is the sorted array of the ``count`` points at which a slice starts, and ``point``
+    a row's own key and position. ``first`` and ``last`` are the slices of a hot row's key.
     """
 
+    cuts: Column
+    count: int
+    point: Column
     is_hot: Column
-    of_row: Column
     first: Column
     last: Column
 
-    def reversed(self) -> "Slices":
-        return Slices(self.is_hot, -self.of_row, -self.last, -self.first)
-
-
-def find_slices(rows: DataFrame, keys: Sequence[str], position: Column) -> Slices | None:
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `SLICE`, which is 0 unless its key is hot."""
+        found = F.col(SLICE)
+        rows = rows.withColumn(SLICE, F.when(self.is_hot, 0))
+        # A binary search for the number of cuts up to the row, with one projection per step.
+        for bit in reversed(range(self.count.bit_length())):
+            further = found + (1 << bit)
+            is_reached = F.try_element_at(self.cuts, further) <= self.point
+            rows = rows.withColumn(SLICE, F.when(is_reached, further).otherwise(found))
+        return rows.withColumn(SLICE, F.coalesce(found, F.lit(0)))
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row once per `SLICE` of its key."""
+        numbers = F.when(self.is_hot, F.sequence(self.first, self.last)).otherwise(F.lit([0]))
+        return rows.withColumn(SLICE, F.explode(numbers))
+
+
+def find_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: Column,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
+) -> Slices | None:
     """Cut each hot key into ranges of ``position``; ``None`` if no key is hot.
 
-    A slice is about a quarter of an average shuffle partition. ``position`` may be a number, a
-    string or a struct of these. An input that fits one task as a whole is not examined.
+    ``position`` may be a number, a string or a struct of these. If the keys are costly to
+    compute, ``derive`` can add them to the sample alone.
     """
-    if is_small(rows):
-        return None
-    conf = rows.sparkSession.conf
-    smallest = int(conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    wanted = min(_SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
-    total = rows.count()
-    slice_rows = max(total // wanted, smallest, 2)
-    if total <= slice_rows:
-        return None
-
     key = F.xxhash64(*keys)
-    point = F.struct(key.alias("key"), position.alias("position"))
-    step = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(point.alias("point")).sample(step / slice_rows, seed=0)
-    rank = F.row_number().over(Window.partitionBy("point.key").orderBy("point.position"))
-    chosen = sample.withColumn("rank", rank).where(F.col("rank") % step == 0)
-    cut_count, cuts_json, hot_keys = chosen.agg(
-        F.count("*"), F.to_json(F.collect_list("point")), F.collect_set("point.key")
-    ).first()
-    if not cut_count:
+    sample = _sample(rows, key)
+    if sample is None:
+        return None
+    fields = key.alias("key"), position.alias("position")
+    points = (derive(sample) if derive else sample).select(*fields)
+    cuts_json, cut_keys = _choose_cuts(points)
+    if not cut_keys:
         return None
 
-    # About ``wanted`` cuts at most, which the optimizer folds into one array literal.
-    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(sample.schema[0].dataType)))
-    is_hot = key.isin(hot_keys)
+    ranges: dict[int, dict[str, int]] = {}
+    for number, cut_key in enumerate(cut_keys, start=1):
+        ranges.setdefault(cut_key, {"first": number})["last"] = number
+    # The optimizer folds each of these JSON texts into one literal.
+    cuts = F.from_json(F.lit(cuts_json), ArrayType(points.schema))
+    by_key = F.from_json(F.lit(json.dumps(ranges)), "map<string, struct<first: int, last: int>>")
+    own = by_key[key.cast("string")]
+    is_hot = key.isin(*ranges)
+    return Slices(cuts, len(cut_keys), F.struct(*fields), is_hot, own["first"], own["last"])
 
-    def cuts_where(holds: Callable[[Column], Column]) -> Column:
-        return F.when(is_hot, _count_leading(cuts, cut_count, holds)).otherwise(0)
 
-    return Slices(
-        is_hot=is_hot,
-        of_row=cuts_where(lambda cut: cut <= point),
-        first=cuts_where(lambda cut: cut["key"] < key),
-        last=cuts_where(lambda cut: cut["key"] <= key),
+def _sample(rows: DataFrame, key: Column) -> DataFrame | None:
+    """About `_SAMPLES_PER_SLICE` rows per slice; ``None`` if there are too few for a hot key."""
+    if is_small(rows):
+        return None
+    spark = rows.sparkSession
+    # Using the key narrows the scan to its fields. A bare count reads each tested struct whole.
+    total, _ = rows.agg(F.count("*"), F.max(key)).first()
+    min_hot_rows = MIN_HOT_KEY_ROWS.of(spark)
+    if total <= min_hot_rows:
+        return None
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(_SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    slice_rows = max(total / slices, min_hot_rows / _MIN_SLICES_PER_KEY)
+    return rows.sample(withReplacement=True, fraction=_SAMPLES_PER_SLICE / slice_rows, seed=0)
+
+
+def _choose_cuts(points: DataFrame) -> tuple[str, list[int]]:
+    """The sorted cuts as JSON, and the key of each. A key's first cut precedes all its rows."""
+    same_key = Window.partitionBy("key")
+    ranked = points.withColumns(
+        {
+            "rank": F.row_number().over(same_key.orderBy("position")) - 1,
+            "samples": F.count("*").over(same_key),
+        }
     )
-
-
-def spread_join(
-    facts: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join on ``keys`` when some of them may be hot in ``facts``.
-
-    Hot keys are salted by ``spread_by``, a column that tells their rows apart, and only their
-    rows of ``other`` are repeated per salt. Unlike adaptive skew handling, this also works when
-    ``other`` is an aggregate on the same keys. ``how`` is inner, left, left_semi or left_anti.
-    """
-    slices = find_slices(facts, keys, F.xxhash64(spread_by))
-    if slices is None:
-        return facts.join(other, list(keys), how)
-    salted = facts.withColumn(SLICE, slices.of_row)
-    repeated = other.withColumn(SLICE, F.explode(F.sequence(slices.first, slices.last)))
-    return salted.join(repeated, [*keys, SLICE], how).drop(SLICE)
-
-
-def _count_leading(items: Column, size: int, holds: Callable[[Column], Column]) -> Column:
-    """Binary search for how many leading elements of a sorted array satisfy ``holds``."""
-    steps = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(holds(F.get(items, found + step - 1)), found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    chosen = ranked.where(
+        f"samples >= {_MIN_SLICES_PER_KEY * _SAMPLES_PER_SLICE} AND rank % {_SAMPLES_PER_SLICE} = 0"
+    )
+    cut = F.expr("struct(key, if(rank = 0, NULL, position) AS position)")
+    cuts = F.sort_array(F.collect_list(cut))
+    return chosen.agg(F.to_json(cuts), cuts["key"]).first()

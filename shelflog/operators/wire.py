@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflog.functions.protobuf import decode_value, encode_value
+from shelflog.functions.records import computed_once
 from shelflog.functions.time import to_micros
 from shelflog.model import ENTITIES, Entity, Logs
 from shelflog.operators.ordered import greatest, look_ahead, look_back, nearest, total
-from shelflog.runtime import reusable
 
 Topics = dict[str, Entity]
 
@@ -18,25 +18,30 @@ PARTITION = ("topic", "partition_no")
 RECORD_ID = (*PARTITION, "log_offset")
 
 
-def decode(records: DataFrame, topics: Topics = COMMAND_TOPICS, strict: bool = False) -> DataFrame:
+class UndecodableRecord(ValueError):
+    """A record cannot be decoded, and the job was told not to set such records aside."""
+
+
+def decode(records: DataFrame, topics: Topics = COMMAND_TOPICS, payloads: bool = True) -> DataFrame:
     """Decode each record with its topic's message schema.
 
     Adds ``record_key``, ``message`` (see `typed_logs`) and ``reason``, which says why a record
-    cannot be decoded. Only such records keep their bytes. With ``strict`` they fail the job.
+    cannot be decoded. Only such records keep their bytes. Without ``payloads``, messages are
+    checked but not converted.
     """
     pairs = ", ".join(f"'{topic}', '{entity.name}'" for topic, entity in topics.items())
     message_type = F.expr(f"try_element_at(map({pairs}), topic)")
+    wanted = [entity for entity in ENTITIES if payloads and entity in topics.values()]
+    message = decode_value(message_type, "value_bytes", wanted)
     key = F.col("key_bytes").cast("string")
     reason = (
         F.when(message_type.isNull(), "unknown_topic")
         .when(~F.is_valid_utf8(key), "bad_key")
         .otherwise(F.col("message.fault"))
     )
-    if strict:
-        complaint = F.concat_ws(" ", F.lit("undecodable record:"), *RECORD_ID, reason)
-        reason = F.when(reason.isNotNull(), F.raise_error(complaint)).cast("string")
-    decoded = records.withColumn("message", decode_value(message_type, "value_bytes"))
-    judged = decoded.withColumns({"record_key": F.try_validate_utf8(key), "reason": reason})
+    judged = records.withColumn("message", computed_once(message)).withColumns(
+        {"record_key": F.try_validate_utf8(key), "reason": reason}
+    )
     return judged.withColumns(
         {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("key_bytes", "value_bytes")}
     )
@@ -52,10 +57,10 @@ def typed_logs(decoded: DataFrame, topics: Topics = COMMAND_TOPICS) -> Logs:
     }
 
 
-def decode_changelog(entity: Entity, records: DataFrame) -> DataFrame:
-    """The sound records of one changelog topic as changelog rows."""
-    topics = {entity.changelog_topic: entity}
-    return typed_logs(decode(records, topics), topics)[entity]
+def decode_topic(records: DataFrame, topic: str, entity: Entity) -> DataFrame:
+    """The sound records of one topic as log rows."""
+    decoded = decode(records.where(F.col("topic") == topic), {topic: entity})
+    return typed_logs(decoded, {topic: entity})[entity]
 
 
 def faulty(decoded: DataFrame) -> DataFrame:
@@ -65,6 +70,15 @@ def faulty(decoded: DataFrame) -> DataFrame:
     )
 
 
+def fail_on_faults(decoded: DataFrame) -> None:
+    """Raise `UndecodableRecord` if any record could not be decoded."""
+    if fault := faulty(decoded).select(*RECORD_ID, "reason").first():
+        raise UndecodableRecord(
+            f"{fault.reason} at offset {fault.log_offset}"
+            f" of partition {fault.partition_no} of topic {fault.topic}"
+        )
+
+
 def encode(entity: Entity, changes: DataFrame) -> DataFrame:
     """A changelog as records for the entity's topic. Tombstones get a null value."""
     return changes.select(
@@ -78,7 +92,7 @@ def encode(entity: Entity, changes: DataFrame) -> DataFrame:
 
 def with_effective_ts(records: DataFrame) -> DataFrame:
     """Add the latest sender time seen so far in the record's partition. It never runs back."""
-    scanned = look_back(reusable(records), PARTITION, ["log_offset"], seen=greatest(F.col("ts")))
+    scanned = look_back(records, PARTITION, ["log_offset"], seen=greatest(F.col("ts")))
     return scanned.withColumn("effective_ts", F.greatest("ts", "seen")).drop("seen")
 
 
@@ -100,7 +114,7 @@ def sequenced(records: DataFrame) -> DataFrame:
 
 def offset_runs(records: DataFrame) -> DataFrame:
     """Each partition's runs of consecutive offsets, with their repeats and the gap that follows."""
-    offsets = reusable(records.groupBy(*RECORD_ID).agg((F.count("*") - 1).alias("repeats")))
+    offsets = records.groupBy(*RECORD_ID).agg((F.count("*") - 1).alias("repeats"))
     offset = F.col("log_offset")
     scanned = look_ahead(
         offsets, PARTITION, ["log_offset"], later=total(F.lit(1)), following=nearest(offset)

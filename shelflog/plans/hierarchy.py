@@ -1,43 +1,70 @@
-"""Jobs on the category hierarchy: paths, ancestors, faults, roll-ups and cascading deletes."""
+"""Jobs on the category hierarchy: paths, ancestors, faults, roll-ups and cascading deletes.
+
+A category gives only its parent's name, so every live category of that name is its parent, and
+one without a parent name is a root. Routes of any length are followed, cycles included.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from shelflog.model import BRAND, CATEGORY, PRODUCT
 from shelflog.operators import hierarchy
-from shelflog.operators.commands import as_command_logs
+from shelflog.operators.commands import as_command_logs, entity_rank
 from shelflog.operators.ordered import number_rows
 from shelflog.sources.output import OutputFolder
 from shelflog.sources.tables import read_changelogs, read_table
 
 
 def category_paths(spark: SparkSession, source: str) -> DataFrame:
-    """Give every live category its depth, root and breadcrumb path."""
+    """Give every live category its depth, root and breadcrumb path.
+
+    Of several parents, the one nearest to a root is taken, then the one with the least key. A
+    category that reaches no root has nulls.
+    """
     return hierarchy.paths(_categories(spark, source))
 
 
 def category_ancestors(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write every category's ancestors, so that any subtree can be selected directly."""
+    """Write every category's ancestors, so that any subtree can be selected directly.
+
+    Writes ``category_ancestors`` and lists it: each pair once, with the fewest steps between
+    the two, and each category with itself at distance 0.
+    """
     pairs = hierarchy.ancestors(_categories(spark, source))
     return OutputFolder(spark, output).publish("category_ancestors", pairs)
 
 
 def category_faults(spark: SparkSession, source: str) -> DataFrame:
-    """Find missing parents, ambiguous parents, cycles and categories that reach no root."""
+    """Find missing parents, ambiguous parents, cycles and categories that reach no root.
+
+    The service accepts any parent name. One row per category and ``fault``:
+    ``missing_parent``, ``ambiguous_parent``, ``on_cycle`` or ``unrooted``.
+    """
     return hierarchy.faults(_categories(spark, source))
 
 
 def category_subtree_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Roll live products and their brands up the category hierarchy."""
+    """Roll live products and their brands up the category hierarchy.
+
+    A category, product or brand counts once per subtree, however many routes lead to it.
+    """
     products = read_table(spark, source, "product_changelog")
     return hierarchy.subtree_counts(_categories(spark, source), products)
 
 
-def cascade_retirement(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write the deletes that retired keys entail: subcategories and the products that need them."""
+def cascade_retirement(
+    spark: SparkSession, source: str, output: str | None = None, first_seq: int = 1
+) -> DataFrame:
+    """Write the deletes that retired keys entail: subcategories and the products that need them.
+
+    The service deletes only the key it is given. Writes tombstones to ``<entity>_commands``,
+    numbered from ``first_seq``, and lists each with its ``cause``: it is ``listed`` itself, or
+    goes with an ``ancestor``, its ``brand`` or its ``category``.
+    """
     retired = read_table(spark, source, "retired_keys")
     deletes = hierarchy.cascading_deletes(retired, read_changelogs(spark, source))
     # Products go first, so that none is an orphan while the deletes are being applied.
-    deletes = number_rows(deletes, [F.desc("entity"), "record_key"], "seq")
+    order = [entity_rank([PRODUCT, CATEGORY, BRAND]), "record_key"]
+    deletes = number_rows(deletes, "seq", order, first_seq)
     OutputFolder(spark, output).publish_per_entity("commands", as_command_logs(deletes))
     return deletes.drop("seq")
 

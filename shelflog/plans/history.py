@@ -3,13 +3,13 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelflog.functions.records import PRODUCT_FIELDS, flat_fields
-from shelflog.model import PRODUCT, Entity, stack
+from shelflog.model import PRODUCT, stack
 from shelflog.operators import history
-from shelflog.operators.changelog import live_rows
+from shelflog.operators.changelog import live_rows, narrowed
 from shelflog.plans.layout import flatten, tombstone_flag
-from shelflog.runtime import concurrently, reusable
 from shelflog.sources.output import OutputFolder
 from shelflog.sources.tables import read_changelogs, read_table
 
@@ -19,53 +19,87 @@ DEFAULT_CUTOFF = datetime(2025, 3, 1)
 def changelog_compaction(
     spark: SparkSession, source: str, output: str | None = None, retention_days: float = 7.0
 ) -> DataFrame:
-    """Shrink the changelogs to the last change per key; recent tombstones stay for slow readers."""
-    folder = OutputFolder(spark, output)
-    changelogs = read_changelogs(spark, source)
+    """Shrink the changelogs to the last change per key; recent tombstones stay for slow readers.
+
+    Writes ``<entity>_changelog`` with the original schema, which restore the same state, and
+    leaves the source untouched. Lists the kept rows with the number of rows each replaces.
+    """
+    changelogs, retention = read_changelogs(spark, source), timedelta(days=retention_days)
+    compacted = {e: history.compact(log, retention) for e, log in changelogs.items()}
+    OutputFolder(spark, output).publish_per_entity(
+        "changelog", {entity: rows.drop("rows_removed") for entity, rows in compacted.items()}
+    )
 
-    def compacted(entity: Entity) -> DataFrame:
-        kept = reusable(history.compact(changelogs[entity], timedelta(days=retention_days)))
-        folder.publish(f"{entity.name}_changelog", kept.drop("rows_removed"))
-        summary = flat_fields(entity, ("name", "status"))
-        return kept.select("record_key", "seq", "ts", tombstone_flag(), *summary, "rows_removed")
+    def summary(changelog: DataFrame) -> DataFrame:
+        slim = narrowed(changelog, name=F.col("payload.name"), status=F.col("payload.status"))
+        return history.compact(slim, retention).select(
+            "record_key", "seq", "ts", tombstone_flag(), "payload.*", "rows_removed"
+        )
 
-    return stack(concurrently(spark, compacted, changelogs))
+    return stack({entity: summary(log) for entity, log in changelogs.items()})
 
 
 def product_versions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write the product history table, with a validity range for each version."""
+    """Write the product history table, with a validity range for each version.
+
+    A rewrite that changes no field opens no version. ``valid_to_seq`` is null for a current
+    version; otherwise ``ended_by`` says whether it was replaced or deleted. Writes
+    ``product_versions`` and lists it.
+    """
     versions = history.product_versions(read_table(spark, source, "product_changelog"))
     written = OutputFolder(spark, output).publish("product_versions", versions)
     return written.select("*", *flat_fields(PRODUCT, PRODUCT_FIELDS)).drop("payload")
 
 
 def catalog_as_of(spark: SparkSession, source: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Reconstruct the brands, categories and products from the changes sent before a moment."""
+    """Reconstruct the brands, categories and products from the changes sent before a moment.
+
+    ``cutoff`` is in UTC. Among the changes before it, the last one written wins, not the one
+    with the latest time.
+    """
     changelogs = read_changelogs(spark, source)
     then = {e: live_rows(log.where(history.sent_before(cutoff))) for e, log in changelogs.items()}
     return flatten(then, "record_key", "seq", "ts")
 
 
 def catalog_diff(spark: SparkSession, source: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """List the net product changes since a moment, for systems that last exported then."""
+    """List the net product changes since a moment, for systems that last exported then.
+
+    A product is ``added``, ``removed`` or ``changed``. One that came and went, or returned to
+    its old values, is not listed.
+    """
     return history.net_changes(read_table(spark, source, "product_changelog"), cutoff)
 
 
 def product_field_changes(spark: SparkSession, source: str) -> DataFrame:
-    """Explain each whole-product replacement as the fields it changed, before and after."""
+    """Explain each whole-product replacement as the fields it changed, before and after.
+
+    An update carries the whole product, so the changelog itself does not say what was edited.
+    One row per changed field, with both values as text.
+    """
     return history.field_changes(read_table(spark, source, "product_changelog"))
 
 
 def entity_lifespans(spark: SparkSession, source: str) -> DataFrame:
-    """List each period in which a brand, category or product existed."""
+    """List each period in which a brand, category or product existed.
+
+    A key that is deleted and created again has several, numbered by ``life_no``. The end is
+    null while one lasts, and ``writes`` counts its changes.
+    """
     return history.lifespans(read_changelogs(spark, source))
 
 
 def catalog_size_daily(spark: SparkSession, source: str) -> DataFrame:
-    """Track daily additions, rewrites and removals, and the running size of the catalog."""
+    """Track daily additions, rewrites and removals, and the running size of the catalog.
+
+    One row per entity and date with changes. A late change counts on the date it was sent.
+    """
     return history.daily_sizes(read_changelogs(spark, source))
 
 
 def category_moves(spark: SparkSession, source: str) -> DataFrame:
-    """Count product moves between categories, which reveal overlapping or misused ones."""
+    """Count product moves between categories, which reveal overlapping or misused ones.
+
+    One row per direction. Many ``reverse_moves`` mean that sellers cannot tell the two apart.
+    """
     return history.category_moves(read_table(spark, source, "product_changelog"))

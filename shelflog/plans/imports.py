@@ -1,17 +1,20 @@
-"""Bringing outside data in: JSON exports, seller feeds, retired keys and product masters."""
+"""Bringing outside data in: JSON exports, seller feeds, retired keys and product masters.
+
+Jobs that write commands number them from ``first_seq``. To send those to a running catalog,
+start beyond the last ``seq`` that it has applied.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflog.catalog import Catalog
 from shelflog.functions.keys import derived_id
 from shelflog.functions.records import flat_fields
-from shelflog.model import PRODUCT
+from shelflog.model import ENTITIES, PRODUCT, schemas_of
 from shelflog.operators import exports, feeds
-from shelflog.operators.commands import as_command_logs
+from shelflog.operators.commands import as_command_logs, entity_rank
 from shelflog.operators.ordered import number_rows
-from shelflog.operators.service import apply_commands
 from shelflog.plans.layout import flatten, tombstone_flag
-from shelflog.runtime import materialize
 from shelflog.sources.output import OutputFolder
 from shelflog.sources.tables import read_changelogs, read_table
 
@@ -19,25 +22,34 @@ _REFERENCE_NAMES = ("brand_name", "category_name", "category_parent")
 
 
 def load_json_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Load a mixed JSON-lines export into one typed table per entity, setting bad lines aside."""
-    parsed = materialize(exports.parse_lines(read_table(spark, source, "catalog_lines")))
+    """Load a mixed JSON-lines export into one typed table per entity, setting bad lines aside.
+
+    A line's members tell whether it is a brand, a category or a product. Writes
+    ``<entity>_lines``, and all other lines with their text to ``quarantine``. Lists every line
+    that is not blank.
+    """
+    parsed = exports.parse_lines(read_table(spark, source, "catalog_lines"))
     shape = F.col("shape")
     tables = {
-        f"{name}_lines": parsed.where(shape == name).select("line_no", "source_id", "name", *own)
-        for name, own in exports.SHAPE_COLUMNS.items()
+        f"{name}_lines": parsed.where(shape == name).select("line_no", *columns)
+        for name, columns in exports.SHAPES.items()
     }
-    bad = parsed.where(~shape.isin(*exports.SHAPE_COLUMNS)).select("line_no", "shape", "line_text")
+    bad = parsed.where(~shape.isin(*exports.SHAPES)).select("line_no", "shape", "line_text")
     OutputFolder(spark, output).publish_all(tables | {"quarantine": bad})
     return parsed.drop("line_text")
 
 
 def json_lines_to_commands(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, first_seq: int = 1
 ) -> DataFrame:
-    """Turn an export that links by numeric ids into commands that link by name."""
+    """Turn an export that links by numeric ids into commands that link by name.
+
+    Writes ``<entity>_commands``, with brands and categories ahead of the products that need
+    them, and rows whose links lead nowhere to ``quarantine``. Lists the resolved rows.
+    """
     rows = exports.resolve_ids(exports.parse_lines(read_table(spark, source, "catalog_lines")))
-    # The entity names happen to sort in the order that the service needs them.
-    rows = number_rows(rows, [F.desc("resolved"), "entity", "source_id"], "seq")
+    order = [F.desc("resolved"), entity_rank(ENTITIES), "source_id"]
+    rows = number_rows(rows, "seq", order, first_seq)
     resolved = rows.where("resolved")
     tables = {f"{e.name}_commands": log for e, log in as_command_logs(resolved).items()}
     unresolved = rows.where("NOT resolved").drop("resolved", "seq", "status")
@@ -47,10 +59,16 @@ def json_lines_to_commands(
     )
 
 
-def commands_from_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write pending product commands for a flat feed, then tombstones for a list of keys."""
+def commands_from_table(
+    spark: SparkSession, source: str, output: str | None = None, first_seq: int = 1
+) -> DataFrame:
+    """Write pending product commands for a flat feed, then tombstones for a list of keys.
+
+    Rows delivered twice give one command. Nothing is validated: that is the service's job, and
+    `feed_precheck` predicts its answer. Writes ``<entity>_commands`` and lists them.
+    """
     feed, retired = (read_table(spark, source, name) for name in ("product_feed", "retired_keys"))
-    logs = as_command_logs(feeds.bulk_commands(feed, retired))
+    logs = as_command_logs(feeds.bulk_commands(feed, retired, first_seq))
     written = OutputFolder(spark, output).publish_per_entity("commands", logs)
     fields = ("name", *_REFERENCE_NAMES, "status", "price_cents")
     flat = flatten(written, "seq", "record_key", tombstone_flag(), fields=fields)
@@ -58,17 +76,19 @@ def commands_from_table(spark: SparkSession, source: str, output: str | None = N
 
 
 def bulk_load_parts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Load a table of parts into an empty catalog, carrying its extra fields into the products."""
+    """Load a table of parts into an empty catalog, carrying its extra fields into the products.
+
+    Of parts with one name and brand, the one with the least key becomes the product, and
+    ``duplicates`` counts the others. Writes ``<entity>_changelog`` and lists the products.
+    """
     parts = read_table(spark, source, "part")
     names = {"p_name": "name", "p_brand": "brand_name", "p_type": "category_name"}
     master = parts.withColumnsRenamed(names).withColumn("seq", F.col("p_partkey"))
     commands = feeds.master_commands(master, [c for c in parts.columns if c not in names])
-    folder = OutputFolder(spark, output)
-    changes = apply_commands(
-        commands, sink=lambda entity, rows: folder.publish(f"{entity.name}_changelog", rows)
-    )
+    changes = Catalog(OutputFolder(spark, output), schemas_of(commands)).rebuild(commands)
     repeats = commands[PRODUCT].groupBy(derived_id().alias("record_key")).count()
-    return changes[PRODUCT].join(repeats, "record_key").select(
+    created = changes[PRODUCT].join(repeats, "record_key")
+    return created.select(
         F.col("record_key").alias("product_id"),
         "payload.p_partkey",
         *flat_fields(PRODUCT, ("name", "brand_name", "category_name", "status")),
@@ -79,13 +99,23 @@ def bulk_load_parts(spark: SparkSession, source: str, output: str | None = None)
 
 
 def feed_precheck(spark: SparkSession, source: str) -> DataFrame:
-    """Dry-run a seller feed: give each row its product id and say whether it would be created."""
+    """Dry-run a seller feed: give each row its product id and say whether it would be created.
+
+    The ``verdict`` is ``new``, or why not: ``unknown_brand``, ``unknown_category``, ``exists``
+    in the stored catalog, or ``repeated`` within the feed. Nothing is changed.
+    """
     return feeds.precheck(read_table(spark, source, "product_feed"), read_changelogs(spark, source))
 
 
-def feed_sync_commands(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write the commands that bring the stored products in line with the sellers' full lists."""
+def feed_sync_commands(
+    spark: SparkSession, source: str, output: str | None = None, first_seq: int = 1
+) -> DataFrame:
+    """Write the commands that bring the stored products in line with the sellers' full lists.
+
+    A product that the feed no longer lists is deleted only if the feed still covers its brand.
+    Writes ``product_commands`` and lists each product's ``action``: create, update or delete.
+    """
     feed, stored = (read_table(spark, source, t) for t in ("product_feed", "product_changelog"))
-    actions = number_rows(feeds.sync_actions(feed, stored), ["product_id"], "seq")
+    actions = number_rows(feeds.sync_actions(feed, stored), "seq", start=first_seq)
     OutputFolder(spark, output).publish("product_commands", feeds.sync_commands(actions))
     return actions.select("product_id", "action", *feeds.FEED_FIELDS)

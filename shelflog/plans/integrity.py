@@ -7,34 +7,53 @@ from shelflog.model import CATEGORY, PRODUCT, REFERENCES, stack
 from shelflog.operators import integrity
 from shelflog.operators.commands import as_command_log
 from shelflog.operators.ordered import number_rows
+from shelflog.runtime import concurrently
 from shelflog.sources.output import OutputFolder
 from shelflog.sources.tables import read_changelogs, read_commands, read_table
 
 
 def changelog_validation(spark: SparkSession, source: str) -> DataFrame:
-    """Check stored changelogs against the service's rules, exposing races and outside writers."""
-    changelogs = read_changelogs(spark, source)
-    return stack({e: integrity.rule_violations(e, log) for e, log in changelogs.items()})
+    """Check stored changelogs against the service's rules, exposing races and outside writers.
+
+    One row per change and ``violation``: ``key_mismatch``, ``bad_status``, ``double_create``,
+    ``update_of_absent`` or ``wrong_id``. Changelogs from a replay have none.
+    """
+    logs = read_changelogs(spark, source)
+    return stack(concurrently(spark, lambda e: integrity.rule_violations(e, logs[e]), logs))
 
 
 def historic_reference_check(spark: SparkSession, source: str) -> DataFrame:
-    """Find product changes that did not embed the brand and category in force at the time."""
+    """Find product changes that did not embed the brand and category in force at the time.
+
+    The ``finding`` says whether the reference was ``not_yet_stored`` or ``deleted``, or whether
+    the embedded ``copy_differs`` from it.
+    """
     logs = read_changelogs(spark, source)
-    findings = stack({e: integrity.stale_references(e, logs[PRODUCT], logs[e]) for e in REFERENCES})
-    return findings.select(
+    findings = concurrently(
+        spark, lambda e: integrity.stale_references(e, logs[PRODUCT], logs[e]), REFERENCES
+    )
+    return stack(findings).select(
         "seq", "entity", "record_key", "reference_key", "finding", "reference_seq"
     )
 
 
 def orphan_products(spark: SparkSession, source: str) -> DataFrame:
-    """Find live products whose brand or category no longer exists, as deletes do not cascade."""
+    """Find live products whose brand or category no longer exists, as deletes do not cascade.
+
+    Such products can no longer be updated. Each reference is ``live``, ``deleted`` or
+    ``never_stored``.
+    """
     return integrity.orphans(read_changelogs(spark, source))
 
 
 def refresh_embedded_copies(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Write the product table with the current brand and category in place of old copies."""
+    """Write the product table with the current brand and category in place of old copies.
+
+    A copy whose original is gone stays as it is. Writes ``product_table`` and lists it, with a
+    flag for each copy that changed.
+    """
     refreshed = integrity.refresh_copies(read_changelogs(spark, source))
     written = OutputFolder(spark, output).publish("product_table", refreshed)
     return written.select(
@@ -43,14 +62,25 @@ def refresh_embedded_copies(
 
 
 def delete_impact(spark: SparkSession, source: str) -> DataFrame:
-    """Count the products that each brand or category delete left stranded, then and now."""
+    """Count the products that each brand or category delete left stranded, then and now.
+
+    ``products_then`` referred to the key when it was deleted, and ``products_still`` are those
+    of them that refer to it today.
+    """
     return integrity.stranded_by_deletes(read_changelogs(spark, source))
 
 
-def merge_rename_twins(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Choose a survivor among live products of one name and brand; delete and redirect the rest."""
+def merge_rename_twins(
+    spark: SparkSession, source: str, output: str | None = None, first_seq: int = 1
+) -> DataFrame:
+    """Choose a survivor among live products of one name and brand; delete and redirect the rest.
+
+    A rename both updates the old id and creates a new one, which leaves such twins. Writes
+    tombstones to ``product_commands``, numbered from ``first_seq`` on, and the ids they free to
+    ``product_redirects``. Lists every twin with its group's survivor.
+    """
     twins = integrity.rename_twins(read_table(spark, source, "product_changelog"))
-    twins = number_rows(twins, ["is_survivor", "record_key"], "seq")
+    twins = number_rows(twins, "seq", start=first_seq)
     losers = twins.where("NOT is_survivor")
     OutputFolder(spark, output).publish_all(
         {
@@ -62,5 +92,9 @@ def merge_rename_twins(spark: SparkSession, source: str, output: str | None = No
 
 
 def key_collisions(spark: SparkSession, source: str) -> DataFrame:
-    """Find different categories or products that share a key because colons are not escaped."""
+    """Find different categories or products that share a key because colons are not escaped.
+
+    The service takes ``a:b`` under ``c`` for a duplicate of ``a`` under ``b:c``. One row per
+    pair of texts that has such a rival.
+    """
     return integrity.key_collisions(read_commands(spark, source, (CATEGORY, PRODUCT)))

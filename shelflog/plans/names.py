@@ -10,13 +10,21 @@ from shelflog.sources.tables import read_changelogs, read_table
 
 
 def brand_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
-    """Group live brands that differ only in case, spacing or Unicode form, and pick a spelling."""
+    """Group live brands that differ only in case, spacing or Unicode form, and pick a spelling.
+
+    The service compares names exactly, so each spelling is a brand of its own. One row per
+    spelling; ``preferred_key`` is the one that the most live products use.
+    """
     logs = read_changelogs(spark, source, (BRAND, PRODUCT))
     return similarity.spelling_variants(logs[BRAND], logs[PRODUCT])
 
 
 def brand_typo_suggestions(spark: SparkSession, source: str) -> DataFrame:
-    """Suggest the stored brand that a seller probably meant by each unknown brand name."""
+    """Suggest the stored brand that a seller probably meant by each unknown brand name.
+
+    Candidates are the live brands at most one inserted, deleted or replaced character away,
+    ignoring case. One row per unknown name, with their number and the nearest.
+    """
     commands = read_table(spark, source, "product_commands")
     return similarity.typo_suggestions(commands, read_table(spark, source, "brand_changelog"))
 
@@ -24,5 +32,9 @@ def brand_typo_suggestions(spark: SparkSession, source: str) -> DataFrame:
 def similar_products(
     spark: SparkSession, source: str, threshold: Fraction = Fraction(4, 5)
 ) -> DataFrame:
-    """Find live products of one brand whose names share nearly all their words."""
+    """Find live products of one brand whose names share nearly all their words.
+
+    The exact duplicate check lets these through. Lists every pair in which the shared words are
+    at least ``threshold`` of all their words; case, order and repeats do not matter.
+    """
     return similarity.similar_names(read_table(spark, source, "product_changelog"), threshold)

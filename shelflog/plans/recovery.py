@@ -9,16 +9,20 @@ from shelflog.operators import losses, products, reports
 from shelflog.operators.changelog import live_rows, merge_into
 from shelflog.operators.service import apply_commands, apply_reference_commands, starting_state
 from shelflog.plans.layout import flatten
-from shelflog.runtime import concurrently, materialize
+from shelflog.runtime import concurrently, materialize, together
 from shelflog.sources.output import OutputFolder
 from shelflog.sources.tables import read_changelogs, read_commands, read_table
 
 
 def rejected_attempts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Keep the product updates and creations that the service rejects in a dead-letter table."""
+    """Keep the product updates and creations that the service rejects in a dead-letter table.
+
+    An update fails if its id is absent, and a creation if its id exists; ``last_change_seq``
+    points to the change that made it so. Writes ``rejected_attempts`` with whole payloads.
+    """
     commands = read_commands(spark, source)
-    attempts = products.attempts_of(commands[PRODUCT], apply_reference_commands(commands))
-    rejected = losses.rejected_attempts(products.judge_attempts(attempts))
+    attempts = products.verdicts(commands[PRODUCT], apply_reference_commands(commands))
+    rejected = attempts.where("NOT accepted").drop("accepted")
     written = OutputFolder(spark, output).publish("rejected_attempts", rejected)
     return written.select(
         "seq",
@@ -30,10 +34,13 @@ def rejected_attempts(spark: SparkSession, source: str, output: str | None = Non
 
 
 def entity_deletes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Archive what each delete command removes from the stored catalog, so it can be undone."""
-    changelogs = read_changelogs(spark, source)
-    changes = apply_commands(read_commands(spark, source), starting_state(changelogs))
-    removed = {e: losses.removed_payloads(live_rows(changelogs[e]), changes[e]) for e in changes}
+    """Archive what each delete command removes from the stored catalog, so it can be undone.
+
+    A tombstone keeps nothing of what it deletes. Writes ``<entity>_archive`` with the removed
+    payloads and lists them; ``existed`` is false where a delete found nothing.
+    """
+    stored = {entity: live_rows(log) for entity, log in read_changelogs(spark, source).items()}
+    removed = losses.removed_payloads(read_commands(spark, source), stored)
     archive = OutputFolder(spark, output).publish_per_entity("archive", removed)
     return flatten(archive, "seq", "record_key", has_payload().alias("existed"))
 
@@ -41,7 +48,12 @@ def entity_deletes(spark: SparkSession, source: str, output: str | None = None)
 def redrive_dropped_products(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Find products dropped for an unknown reference, and queue those worth sending again."""
+    """Find products dropped for an unknown reference, and queue those worth sending again.
+
+    ``ready_seq`` is the first later moment at which brand and category both exist, and
+    ``superseded`` says whether the product has changed since. Commands that became ready and
+    are not superseded are written to ``product_resubmissions``; nothing is applied.
+    """
     commands = read_commands(spark, source)
     references = apply_reference_commands(commands)
     dropped = materialize(losses.dropped_products(commands[PRODUCT], references))
@@ -53,22 +65,35 @@ def redrive_dropped_products(
 
 
 def missing_references(spark: SparkSession, source: str) -> DataFrame:
-    """Show which unknown brands and categories block product commands, and how many."""
+    """Show which unknown brands and categories block product commands, and how many.
+
+    ``ever_created`` tells a key that came too late, or was deleted, from one never sent.
+    """
     commands = read_commands(spark, source)
     changes = apply_reference_commands(commands)
-    return stack({e: losses.missed_keys(e, commands[PRODUCT], changes[e]) for e in REFERENCES})
+    missed = concurrently(
+        spark, lambda e: losses.missed_keys(e, commands[PRODUCT], changes[e]), REFERENCES
+    )
+    return stack(missed)
 
 
 def ignored_brand_edits(spark: SparkSession, source: str) -> DataFrame:
-    """List brand picture changes that were lost because a stored brand is never updated."""
+    """List brand picture changes that were lost because a stored brand is never updated.
+
+    Each row sets the sent picture beside the stored one. Null and empty pictures are the same.
+    """
     return losses.ignored_picture_edits(read_table(spark, source, "brand_commands"))
 
 
 def event_time_replay_diff(spark: SparkSession, source: str) -> DataFrame:
-    """Show the products that would end differently had commands applied in the order sent."""
+    """Show the products that would end differently had commands applied in the order sent.
+
+    This measures the damage that late commands do. A product is live ``only_arrival`` or
+    ``only_event_time``, or differs in its ``payload``.
+    """
     commands = read_commands(spark, source)
     orders = {"arrival": commands, "event_time": reports.in_sent_order(commands)}
-    sides = concurrently(spark, lambda side: live_rows(apply_commands(orders[side])[PRODUCT]), orders)
+    sides = concurrently(spark, lambda s: live_rows(apply_commands(orders[s])[PRODUCT]), orders)
     return reports.compare_catalogs(sides, {"payload": None}).selectExpr(
         "product_id",
         "difference",
@@ -78,17 +103,26 @@ def event_time_replay_diff(spark: SparkSession, source: str) -> DataFrame:
 
 
 def rebuild_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Show how a catalog rebuilt from the commands alone would differ from the resumed one."""
+    """Show how a catalog rebuilt from the commands alone would differ from the resumed one.
+
+    Run it before resetting the service. A product is live ``only_resumed`` or ``only_rebuilt``,
+    or differs in its ``content`` or just in its brand's ``picture``. Status is ignored.
+    """
     commands, changelogs = read_commands(spark, source), read_changelogs(spark, source)
-    starts = {"resumed": starting_state(changelogs), "rebuilt": None}
-    changes = concurrently(spark, lambda side: apply_commands(commands, starts[side])[PRODUCT], starts)
+    resumed, rebuilt = together(
+        spark,
+        lambda: apply_commands(commands, starting_state(changelogs))[PRODUCT],
+        lambda: apply_commands(commands)[PRODUCT],
+    )
     sides = {
-        "resumed": merge_into(live_rows(changelogs[PRODUCT]), changes["resumed"]),
-        "rebuilt": live_rows(changes["rebuilt"]),
+        "resumed": merge_into(live_rows(changelogs[PRODUCT]), resumed),
+        "rebuilt": live_rows(rebuilt),
+    }
+    aspects = {
+        "content": [name for name in PRODUCT_FIELDS if name not in ("brand_picture", "status")],
+        "picture": ["brand_picture"],
     }
-    content = [name for name in PRODUCT_FIELDS if name not in ("brand_picture", "status")]
-    differences = reports.compare_catalogs(sides, {"content": content, "picture": ["brand_picture"]})
-    return differences.selectExpr(
+    return reports.compare_catalogs(sides, aspects).selectExpr(
         "product_id",
         "difference",
         "resumed.payload.name AS resumed_name",

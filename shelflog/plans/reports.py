@@ -2,62 +2,90 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflog.model import PRODUCT
-from shelflog.operators import history, products, reports, sketches
-from shelflog.operators.service import apply_reference_commands, audit_commands
+from shelflog.operators import history, reports, sketches
+from shelflog.operators.service import audit_commands, judge_product_commands
 from shelflog.sources.tables import read_changelogs, read_commands, read_table
 
 GAP_PERCENTILES = (25, 50, 75, 90, 99)
 
 
 def outcome_counts_daily(spark: SparkSession, source: str) -> DataFrame:
-    """Report per day and entity what became of the commands."""
+    """Report per day and entity what became of the commands.
+
+    Commands are judged in arrival order but counted on the date they were sent. ``share`` is
+    the outcome's part of that date's commands for the entity.
+    """
     return reports.daily_outcomes(audit_commands(read_commands(spark, source)))
 
 
 def brand_scorecard(spark: SparkSession, source: str) -> DataFrame:
-    """Show per brand how many product commands were accepted, why others failed, and what lives."""
-    return reports.brand_scores(_judged_products(spark, source))
+    """Show per brand how many product commands were accepted, why others failed, and what lives.
+
+    Every brand name that a product command carries gets a row, stored or not, so a seller's
+    misspelling shows as a brand with nothing accepted.
+    """
+    return reports.brand_scores(judge_product_commands(read_commands(spark, source)))
 
 
 def product_lineage(spark: SparkSession, source: str) -> DataFrame:
-    """Group the product ids that stem from one another through renames and brand changes."""
-    return reports.product_families(_judged_products(spark, source))
+    """Group the product ids that stem from one another through renames and brand changes.
+
+    A command that updates one id and creates another links the two. One row per linked id, with
+    its family, which is named after its least id.
+    """
+    return reports.product_families(judge_product_commands(read_commands(spark, source)))
 
 
 def catalog_facet_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Count live products by brand, by category, by both and in total."""
+    """Count live products by brand, by category, by both and in total.
+
+    ``facet`` names the level, and a key that the level does not group by is ``*``.
+    """
     return reports.facet_counts(read_table(spark, source, "product_changelog"))
 
 
 def top_brands_per_category(spark: SparkSession, source: str, places: int = 3) -> DataFrame:
-    """Rank the brands with the most live products in each category."""
+    """Rank the brands with the most live products in each category.
+
+    Lists the first ``places`` with their share of the category. Ties go to the lesser key.
+    """
     return reports.top_brands(read_table(spark, source, "product_changelog"), places)
 
 
 def command_lateness(spark: SparkSession, source: str) -> DataFrame:
-    """Measure per day how far out of time order commands arrive in each log."""
+    """Measure per day how far out of time order commands arrive in each log.
+
+    A command is late by how far its time lags the latest time that arrived before it. This
+    shows what a downstream watermark would drop.
+    """
     return reports.daily_lateness(read_commands(spark, source))
 
 
 def approx_distinct_products(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate the distinct products that commands touch per brand, per day and overall."""
+    """Estimate the distinct products that commands touch per brand, per day and overall.
+
+    This sizes the service's state. Command counts are exact; the estimates come from
+    HyperLogLog sketches with a standard error below one percent.
+    """
     return sketches.distinct_products(read_table(spark, source, "product_commands"))
 
 
 def approx_hot_keys(
     spark: SparkSession, source: str, share: float = 0.005, tolerance: float = 0.001
 ) -> DataFrame:
-    """Find the brands, categories and products that dominate the product commands."""
+    """Find the brands, categories and products that dominate the product commands.
+
+    Lists every key with at least ``share`` of the commands, such as a sender stuck in a loop.
+    Counts may be too high by up to ``tolerance`` of the total.
+    """
     return sketches.hot_keys(read_table(spark, source, "product_commands"), share, tolerance)
 
 
 def approx_change_gaps(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate percentiles of the time between changes to one key."""
+    """Estimate percentiles of the time between changes to one key.
+
+    This tells how long a cached brand, category or product stays right. One row per entity and
+    percentile, with the gap in microseconds.
+    """
     gaps = history.change_gaps(read_changelogs(spark, source))
     return sketches.gap_percentiles(gaps, GAP_PERCENTILES)
-
-
-def _judged_products(spark: SparkSession, source: str) -> DataFrame:
-    commands = read_commands(spark, source)
-    return products.judge_products(commands[PRODUCT], apply_reference_commands(commands))

@@ -1,7 +1,13 @@
 """The exact results of `shelflog.plans.reports` in DuckDB SQL."""
 
 from shelflog.model import BRAND
-from shelflog.plans.common_sql import ALL_OUTCOMES, LIVE_PRODUCTS, per_entity, reference_key, service
+from shelflog.plans.common_sql import (
+    ALL_OUTCOMES,
+    LIVE_PRODUCTS,
+    per_entity,
+    reference_key,
+    service,
+)
 
 OUTCOME_COUNTS_DAILY = f"""{service()}
 SELECT *, commands / sum(commands) OVER (PARTITION BY command_date, entity) AS share

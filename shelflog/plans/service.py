@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelflog.catalog import Catalog
 from shelflog.functions.records import PRODUCT_FIELDS, flat_fields
-from shelflog.model import BRAND, CATEGORY, PRODUCT, Entity
+from shelflog.model import BRAND, CATEGORY, PRODUCT, Entity, schemas_of
 from shelflog.operators.changelog import live_rows, merge_into
 from shelflog.operators.products import enrich
 from shelflog.operators.references import reference_changes
@@ -21,27 +21,57 @@ from shelflog.sources.tables import read_changelogs, read_commands, read_table
 
 
 def catalog_replay(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Run the whole service from empty state: three command logs in, three changelogs out."""
-    folder = OutputFolder(spark, output)
-    changes = apply_commands(
-        read_commands(spark, source),
-        sink=lambda entity, rows: folder.publish(f"{entity.name}_changelog", rows),
-    )
-    return flat_changes(changes)
+    """Run the whole service from empty state: three command logs in, three changelogs out.
+
+    Commands apply in ``seq`` order, each seeing every change before it. Writes
+    ``<entity>_changelog`` with nested payloads, and ``progress``, from which `catalog_resume`
+    can go on in the same folder. A rerun replaces the changelogs. Lists them as read back.
+    """
+    commands = read_commands(spark, source)
+    catalog = Catalog(OutputFolder(spark, output), schemas_of(commands))
+    return flat_changes(catalog.rebuild(commands))
+
+
+def catalog_resume(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Continue from stored changelogs, appending the changes of the commands not applied yet.
+
+    The first run into ``output`` takes over the changelogs of ``source`` unchanged; later runs
+    need only the commands. ``progress`` records how far each command log was applied, so a run
+    without new commands appends nothing. Lists all that commands have appended so far.
+    """
+    commands = read_commands(spark, source)
+    catalog = Catalog(OutputFolder(spark, output), schemas_of(commands))
+    if not catalog.has_progress():
+        catalog.adopt(read_changelogs(spark, source))
+    catalog.catch_up(commands)
+    return flat_changes(catalog.appended())
 
 
 def brand_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write the brand changelog: create a name when it is absent, and forward deletes."""
+    """Write the brand changelog: create a name when it is absent, and forward deletes.
+
+    A brand is never updated: the first pending command for a name wins until a delete. Writes
+    ``brand_changelog`` and lists it.
+    """
     return _reference_changelog(spark, source, output, BRAND)
 
 
 def category_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write the category changelog: create a name and parent when absent, and forward deletes."""
+    """Write the category changelog: create a name and parent when absent, and forward deletes.
+
+    The key is ``name:parent``, and the parent need not exist. Writes ``category_changelog`` and
+    lists it.
+    """
     return _reference_changelog(spark, source, output, CATEGORY)
 
 
 def product_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write the product changelog: check and embed references, then create, update or delete."""
+    """Write the product changelog: check and embed references, then create, update or delete.
+
+    A product whose brand or category does not exist on arrival is dropped for good. One command
+    can both update the id it carries and create the id of its name and brand. Writes
+    ``product_changelog`` and lists it.
+    """
     changes = apply_commands(read_commands(spark, source))[PRODUCT]
     written = OutputFolder(spark, output).publish("product_changelog", changes)
     return written.select(
@@ -50,7 +80,11 @@ def product_changes(spark: SparkSession, source: str, output: str | None = None)
 
 
 def current_catalog(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Publish the brands, categories and products that the commands leave; list the products."""
+    """Publish the brands, categories and products that the commands leave; list the products.
+
+    Writes ``<entity>_table`` in place of earlier ones. A product shows the brand and category
+    that its last change embedded, even if those have been deleted since.
+    """
     changes = apply_commands(read_commands(spark, source))
     live = {entity: live_rows(rows) for entity, rows in changes.items()}
     products = OutputFolder(spark, output).publish_per_entity("table", live)[PRODUCT]
@@ -62,7 +96,11 @@ def current_catalog(spark: SparkSession, source: str, output: str | None = None)
 
 
 def enrich_products(spark: SparkSession, source: str) -> DataFrame:
-    """List the product commands whose references exist on arrival, with those copies embedded."""
+    """List the product commands whose references exist on arrival, with those copies embedded.
+
+    Commands of any status are checked. ``brand_seq`` and ``category_seq`` name the creations
+    that supplied the copies.
+    """
     commands = read_commands(spark, source)
     return enrich(commands[PRODUCT], apply_reference_commands(commands)).select(
         "seq",
@@ -73,33 +111,32 @@ def enrich_products(spark: SparkSession, source: str) -> DataFrame:
 
 
 def command_audit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Record what happened to every command, including why it was dropped."""
+    """Record what happened to every command, including why it was dropped.
+
+    The service itself answers no sender, so this is the only trace of a command that changed
+    nothing. Writes ``command_audit`` and lists it; `audit_commands` explains the outcomes.
+    """
     audit = audit_commands(read_commands(spark, source))
     return OutputFolder(spark, output).publish("command_audit", audit).drop("ts")
 
 
 def restore_state(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Publish the current brand, category and product tables from their stored changelogs."""
+    """Publish the current brand, category and product tables from their stored changelogs.
+
+    Each key's last change by ``seq`` counts, unless it is a tombstone. Writes ``<entity>_table``
+    with nested payloads and lists the three together.
+    """
     live = {entity: live_rows(log) for entity, log in read_changelogs(spark, source).items()}
     tables = OutputFolder(spark, output).publish_per_entity("table", live)
     return flatten(tables, "record_key", "seq", "ts")
 
 
-def catalog_resume(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Continue from the stored changelogs, appending the changes of commands not applied yet.
+def catalog_table_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Publish the stored product table, then merge the new commands' changes into it.
 
-    The stored changelogs stay where they are and count as the start of those in ``output``.
-    Returns everything appended so far, by this run and earlier ones.
+    The merged ``product_table`` replaces the earlier one only once it is complete. Lists it as
+    read back; ``merge_action`` says whether a product was kept, replaced or inserted.
     """
-    commands = read_commands(spark, source)
-    schemas = {entity: rows.schema for entity, rows in commands.items()}
-    catalog = Catalog(OutputFolder(spark, output), schemas, read_changelogs(spark, source))
-    catalog.catch_up(commands)
-    return flat_changes(catalog.appended())
-
-
-def catalog_table_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Publish the stored product table, then merge the new commands' changes into it."""
     folder = OutputFolder(spark, output)
     changelogs = read_changelogs(spark, source)
     table = folder.publish("product_table", live_rows(changelogs[PRODUCT]))

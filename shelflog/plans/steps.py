@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from shelflog.functions import keys
 from shelflog.functions.records import flat_fields, has_payload, is_pending, is_tombstone
-from shelflog.model import BRAND, CATEGORY, CREATED, PRODUCT, UPDATED, Entity, stack
+from shelflog.model import BRAND, CATEGORY, CREATED, PENDING, PRODUCT, UPDATED, Entity, stack
 from shelflog.operators import products
 from shelflog.operators.references import addressed, reference_changes, with_creation_in_force
 from shelflog.operators.service import apply_commands, apply_reference_commands
 from shelflog.plans.layout import flat_changes, flatten
-from shelflog.runtime import reusable
 from shelflog.sources.tables import read_commands, read_table
 
 
@@ -113,36 +112,39 @@ def products_with_category(spark: SparkSession, source: str) -> DataFrame:
 
 def product_attempts(spark: SparkSession, source: str) -> DataFrame:
     """List the update and the create attempt that each valid product command makes."""
-    return _described(_attempts(spark, source))
+    return _verdicts(spark, source).drop("accepted").withColumn("status", F.lit(PENDING))
 
 
 def creation_keys(spark: SparkSession, source: str) -> DataFrame:
     """Show the id that each valid product command tries to create."""
-    return _described(_attempts(spark, source).where(_is_create())).drop("attempt")
+    commands = read_commands(spark, source)
+    valid = products.valid_products(commands[PRODUCT], apply_reference_commands(commands))
+    return valid.select("seq", keys.derived_id().alias("record_key"), *_attempt_fields())
 
 
 def attempt_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """List all update and create attempts; those that fail have the status ``REJECTED``."""
-    judged = products.judge_attempts(_attempts(spark, source))
-    return _described(products.with_rejections_marked(judged))
+    return _verdicts(spark, source).drop("accepted")
 
 
 def updates_of_present(spark: SparkSession, source: str) -> DataFrame:
     """List the update attempts whose id exists on arrival."""
-    judged = products.judge_attempts(_attempts(spark, source))
-    return _described(judged.where(~_is_create() & F.col("existed"))).drop("attempt")
+    updates = _verdicts(spark, source).where("accepted AND attempt = 'update'")
+    return updates.drop("accepted", "attempt")
 
 
 def creations_of_absent(spark: SparkSession, source: str) -> DataFrame:
     """List the create attempts whose derived id is free on arrival."""
-    judged = products.judge_attempts(_attempts(spark, source))
-    return _described(judged.where(_is_create() & ~F.col("existed"))).drop("attempt")
+    creations = _verdicts(spark, source).where("accepted AND attempt = 'create'")
+    return creations.drop("accepted", "attempt")
 
 
 def assigned_product_ids(spark: SparkSession, source: str) -> DataFrame:
     """Show for each created product the id it was sent with and the id it got."""
-    attempts = _attempts(spark, source).withColumn("sent_id", F.col("payload.id"))
-    created = products.accepted_changes(products.judge_attempts(attempts).where(_is_create()))
+    commands = read_commands(spark, source)
+    sent = products.identities(commands[PRODUCT]).withColumn("sent_id", F.col("payload.id"))
+    changes = apply_commands({**commands, PRODUCT: sent})[PRODUCT]
+    created = changes.where(F.col("payload.status") == CREATED)
     return created.select("seq", "sent_id", "payload.id", "payload.status")
 
 
@@ -185,26 +187,22 @@ def _lookups(spark: SparkSession, source: str, entity: Entity) -> DataFrame:
 
 def _with_reference(spark: SparkSession, source: str, entity: Entity) -> DataFrame:
     commands = read_commands(spark, source, (entity, PRODUCT))
-    changes = reusable(reference_changes(entity, commands[entity]))
+    changes = reference_changes(entity, commands[entity])
     checked = products.with_references(commands[PRODUCT].where(has_payload()), {entity: changes})
     known = checked.where(F.isnotnull(f"stored_{entity.name}.payload"))
     embedded = known.withColumn("payload", products.embedded_payload([entity]))
     return embedded.select("seq", *flat_fields(PRODUCT))
 
 
-def _attempts(spark: SparkSession, source: str) -> DataFrame:
+def _verdicts(spark: SparkSession, source: str) -> DataFrame:
     commands = read_commands(spark, source)
-    return products.attempts_of(commands[PRODUCT], apply_reference_commands(commands))
-
-
-def _is_create() -> Column:
-    return F.col("attempt") == products.CREATE
+    sent = products.identities(commands[PRODUCT])
+    attempts = products.verdicts(sent, apply_reference_commands(commands))
+    return attempts.select("seq", "attempt", "record_key", *_attempt_fields(), "accepted")
 
 
-def _described(attempts: DataFrame) -> DataFrame:
-    fields = flat_fields(PRODUCT, ("name", "brand_name", "status"))
-    named = products.attempt_name().alias("attempt")
-    return attempts.where(has_payload()).select("seq", named, "record_key", *fields)
+def _attempt_fields() -> list[Column]:
+    return flat_fields(PRODUCT, ("name", "brand_name", "status"))
 
 
 def _product_changes(spark: SparkSession, source: str, status: str) -> DataFrame:

@@ -1,10 +1,14 @@
-"""Jobs on serialised records: decode, quarantine, order, check, encode and export."""
+"""Jobs on serialised records: decode, quarantine, order, check, encode and export.
+
+A capture may hold a record several times. Rows with the same topic, partition and offset are
+one record to all of these jobs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflog.functions.records import field_paths, flat_fields, has_payload
-from shelflog.model import PRODUCT, Entity, union_all
+from shelflog.model import ENTITIES, PRODUCT, Entity, union_all
 from shelflog.operators import wire
 from shelflog.operators.ordered import number_rows
 from shelflog.operators.service import apply_commands
@@ -20,12 +24,15 @@ def decode_records(
 ) -> DataFrame:
     """Decode captured records into one typed command table per topic, keeping tombstones.
 
-    Undecodable records are left out, or fail the job if ``strict``.
+    Writes ``<entity>_records`` and lists the three together. An undecodable record is left out,
+    never taken for a delete; if ``strict``, it fails the job before anything is written.
     """
-    decoded = materialize(wire.decode(read_wire_records(spark, source).distinct(), strict=strict))
-    tables = OutputFolder(spark, output).publish_per_entity("records", wire.typed_logs(decoded))
+    records = read_wire_records(spark, source)
+    if strict:
+        wire.fail_on_faults(wire.decode(records, payloads=False))
+    typed = {e: wire.decode_topic(records.distinct(), e.command_topic, e) for e in ENTITIES}
     return flatten(
-        tables,
+        OutputFolder(spark, output).publish_per_entity("records", typed),
         *wire.RECORD_ID,
         "ts",
         "record_key",
@@ -35,15 +42,23 @@ def decode_records(
 
 
 def undecodable_records(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Quarantine the captured records that cannot be decoded, with their bytes and the reason."""
+    """Quarantine the captured records that cannot be decoded, with their bytes and the reason.
+
+    The reason is ``unknown_topic``, ``bad_key``, ``bad_header`` or ``bad_message``, whichever
+    applies first. Writes ``quarantine`` and lists it.
+    """
     # Faults are rare, so dropping repeats after decoding shuffles almost nothing.
-    faulty = wire.faulty(wire.decode(read_wire_records(spark, source))).distinct()
+    faulty = wire.faulty(wire.decode(read_wire_records(spark, source), payloads=False)).distinct()
     written = OutputFolder(spark, output).publish("quarantine", faulty)
     return written.select(*wire.RECORD_ID, F.length("value_bytes").alias("value_length"), "reason")
 
 
 def encode_records(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Serialise the three changelogs as key and value records ready for publishing."""
+    """Serialise the three changelogs as key and value records ready for publishing.
+
+    Writes binary records to ``<entity>_topic`` and lists them in hexadecimal. A tombstone gets
+    a null value, and equal payloads get equal bytes.
+    """
     records = {e: wire.encode(e, log) for e, log in read_changelogs(spark, source).items()}
     written = OutputFolder(spark, output).publish_per_entity("topic", records)
     return union_all(*written.values()).selectExpr(
@@ -52,15 +67,23 @@ def encode_records(spark: SparkSession, source: str, output: str | None = None)
 
 
 def order_wire_commands(spark: SparkSession, source: str) -> DataFrame:
-    """Number the records of the three command topics in one order that keeps offset order."""
+    """Number the records of the three command topics in one order that keeps offset order.
+
+    Topics have no common order, and sender times alone would reorder a partition. Records are
+    merged by ``effective_ts``, the latest time seen so far in their partition.
+    """
     records = read_wire_records(spark, source).select(*wire.RECORD_ID, "ts")
     commands = records.where(F.col("topic").isin(*wire.COMMAND_TOPICS)).distinct()
     timed = wire.with_effective_ts(commands).drop("ts")
-    return number_rows(timed, wire.arrival_order(), "command_no")
+    return number_rows(timed, "command_no", wire.arrival_order())
 
 
 def offset_coverage(spark: SparkSession, source: str) -> DataFrame:
-    """Show each partition's runs of offsets, to reveal lost and redelivered records."""
+    """Show each partition's runs of offsets, to reveal lost and redelivered records.
+
+    A complete capture has one run per partition. ``missing_after`` counts the offsets lost
+    before the next run, and ``repeated_rows`` the surplus copies within this one.
+    """
     return wire.offset_runs(read_wire_records(spark, source))
 
 
@@ -69,23 +92,30 @@ def catalog_wire_service(
 ) -> DataFrame:
     """Run the service from serialised commands to serialised changes; list those, decoded again.
 
-    Undecodable records go to a quarantine table, or fail the job if ``strict``.
+    Commands apply in the order of `order_wire_commands`. Writes ``<entity>_topic``, and
+    undecodable records to ``quarantine``; if ``strict``, they fail the job instead.
     """
-    decoded = materialize(wire.decode(wire.sequenced(read_wire_records(spark, source)), strict=strict))
+    decoded = materialize(wire.decode(wire.sequenced(read_wire_records(spark, source))))
+    if strict:
+        wire.fail_on_faults(decoded)
     changes = apply_commands(wire.typed_logs(decoded))
 
     def table(entity: Entity) -> str:
         return f"{entity.name}_topic"
 
-    records = {table(entity): wire.encode(entity, rows) for entity, rows in changes.items()}
-    written = OutputFolder(spark, output).publish_all(records | {"quarantine": wire.faulty(decoded)})
-    logs = {entity: wire.decode_changelog(entity, written[table(entity)]) for entity in changes}
+    tables = {table(entity): wire.encode(entity, rows) for entity, rows in changes.items()}
+    written = OutputFolder(spark, output).publish_all(tables | {"quarantine": wire.faulty(decoded)})
+    logs = {e: wire.decode_topic(written[table(e)], e.changelog_topic, e) for e in changes}
     origin = "topic", "seq.partition_no", "seq.log_offset"
     return flatten(logs, *origin, "record_key", tombstone_flag()).drop("entity")
 
 
 def changelog_json_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Export the product changelog as JSON lines, and list it as loaded again."""
+    """Export the product changelog as JSON lines, and list it as loaded again.
+
+    Writes ``product_changelog_json``. Nulls are spelt out, so tombstones, empty texts and null
+    structs all survive, and an unreadable line fails the load rather than deleting a product.
+    """
     changelog = read_table(spark, source, "product_changelog")
     folder = OutputFolder(spark, output).table("product_changelog_json").new_attempt()
     write_json_lines(changelog, folder)

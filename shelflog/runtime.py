@@ -1,4 +1,4 @@
-"""Session settings, scratch space and small helpers for running jobs."""
+"""Shared scratch space for intermediate tables, and running Spark actions side by side."""
 
 import tempfile
 import uuid
@@ -12,41 +12,28 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelflog.sizes import input_bytes, is_small, needs_shuffle
 from shelflog.sources import filesystem
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Inputs up to this many stored bytes fit one task, so they are not searched for hot keys.
-SMALL_INPUT_SETTING = "spark.shelflog.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = 32 * 1024 * 1024
+# Intermediate tables are read whole and soon, so dictionaries and statistics do not pay off.
+QUICK_PARQUET = {"parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
 
-SESSION_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every Column costs several JVM round trips each.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
+# The usual size of a Parquet row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 * 1024**2
+_MIN_TASK_BYTES = 256 * 1024
+_MAX_CONCURRENT_ACTIONS = 12
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-def build_session(
-    master: str | None = None, settings: dict[str, str] | None = None
-) -> SparkSession:
-    """A session tuned for these jobs. Their results are the same on any other session."""
-    builder = SparkSession.builder.appName("shelflog")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
-
-
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir``, the cluster's shared scratch space.
 
-    It lasts until the enclosing `scratch_scope` ends, or else until the application does.
+    It lasts until the enclosing `scratch_scope` ends, or else until the application does. Only
+    a single-machine session may leave the setting out.
     """
     name = f"shelflog-{uuid.uuid4().hex}"
     if scope := _scope.get():
@@ -81,28 +68,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**QUICK_PARQUET).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize rows and, in the same pass, count them, or those that meet ``condition``."""
+def materialize_observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize rows and compute aggregates over all of them in the same pass."""
     observation = Observation()
-    counter = F.count("*") if condition is None else F.count_if(condition)
-    stored = materialize(rows.observe(observation, counter.alias("rows")))
-    return stored, observation.get["rows"]
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` reads is known to be small. Runs no Spark job."""
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(n).stats().sizeInBytes() for n in range(inputs.size())) <= limit
+def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Materialize rows and count them, or those that meet ``condition``, in the same pass."""
+    counter = F.count("*") if condition is None else F.count_if(condition)
+    stored, observed = materialize_observing(rows, matches=counter)
+    return stored, observed["matches"]
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """Prepare rows for several readers: materialize them, unless recomputing is cheaper."""
-    return rows if is_small(rows) else materialize(rows)
+    """Prepare rows for several readers: materialize them if each would repeat a large shuffle."""
+    return materialize(rows) if not is_small(rows) and needs_shuffle(rows) else rows
+
+
+def across_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread a table by a unique ``key`` if it may have too few row groups to keep all cores busy.
+
+    This pays off ahead of costly work on each row, such as parsing.
+    """
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks, key) if tasks > 1 and size < _ROW_GROUP_BYTES else rows
 
 
 def concurrently(
@@ -110,7 +106,9 @@ def concurrently(
 ) -> dict[Item, Result]:
     """Run an independent Spark action per item side by side, in the caller's job group."""
     items = list(items)
-    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+    if len(items) < 2:
+        return {item: action(item) for item in items}
+    with ThreadPoolExecutor(max_workers=_MAX_CONCURRENT_ACTIONS) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
             for item in items

@@ -19,6 +19,17 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in system.globStatus(location) or []]
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    return glob(spark, f"{path}/*")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that must not exist yet."""
+    system, location = _locate(spark, source)
+    if exists(spark, target) or not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)

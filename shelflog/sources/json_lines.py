@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from shelflog.functions.json import LOSSLESS_JSON, STRICT_JSON, is_json_object
+from shelflog.functions.json import LOSSLESS_JSON, SEAL, STRICT_JSON, seal_of, sealed
+from shelflog.functions.records import computed_once
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
@@ -13,16 +14,26 @@ def write_json_lines(rows: DataFrame, path: str) -> None:
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read JSON lines strictly. Blank lines are skipped.
+    """Read JSON lines strictly; see `parse_json_lines`."""
+    return parse_json_lines(spark.read.text(path), schema)
 
-    A lenient reader turns a damaged line into nulls, and a null payload is a delete. The read
+
+def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Parse the text column ``value`` of a table or stream. Blank lines are skipped.
+
+    A lenient reader turns a damaged line into nulls, and a null payload is a delete. The job
     therefore fails unless a line is one JSON object that states every column with its type.
     """
-    lines = spark.read.text(path).where(F.trim("value") != "")
+    elements = ArrayType(StructType([*schema, StructField(SEAL, LongType())]))
+    options = {"mode": "FAILFAST", **STRICT_JSON, **LOSSLESS_JSON}
+    parsed = lines.where(F.trim("value") != "").withColumn(
+        "elements", computed_once(F.from_json(sealed("value"), elements, options))
+    )
+    row, is_whole = F.get("elements", 0), F.get("elements", 1)[SEAL] == seal_of("value")
+    # Only a line that gave a null is read again, to tell a stated null from a missing member.
+    has_nulls = F.array_contains(F.array(*[row[name].isNull() for name in schema.names]), True)
     missing = F.array_except(F.lit(schema.names), F.json_object_keys("value"))
-    checked = F.when(is_json_object("value") & (F.size(missing) == 0), F.col("value")).otherwise(
+    checked = F.when(is_whole & (~has_nulls | (F.array_size(missing) == 0)), row).otherwise(
         F.raise_error(F.concat(F.lit("unreadable JSON line: "), "value"))
     )
-    options = {"mode": "FAILFAST", **STRICT_JSON, **LOSSLESS_JSON}
-    # A generator parses each whole line once, whichever columns the caller goes on to use.
-    return lines.select(F.inline(F.array(F.from_json(checked, schema, options))))
+    return parsed.select(F.inline(F.array(checked))).drop(SEAL)

@@ -29,8 +29,7 @@ class Table:
         """Write one batch and return it as read back."""
         folder = self.new_attempt(batch)
         rows.write.parquet(folder)
-        self.schema = rows.schema
-        return self.spark.read.schema(self.schema).parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def read(self, since: int = 0, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those from ``since`` up to but without ``before``."""
@@ -50,7 +49,7 @@ class Table:
         markers = filesystem.glob(self.spark, f"{self.path}/batch-{numbers}/attempt-*/_SUCCESS")
         finished = [_FINISHED_ATTEMPT.fullmatch(marker) for marker in markers]
         attempts = sorted((int(found[2]), int(found[3]), found[1]) for found in finished)
-        return {batch: folder for batch, _, folder in attempts}
+        return {batch: folder for batch, _, folder in attempts if batch >= since}
 
     def new_attempt(self, batch: int = 0) -> str:
         """The unused folder that the next write of ``batch`` goes to."""

@@ -6,13 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shelflog.model import union_all
 from shelflog.operators.changelog import RECORD_KEY, last_changes, live_rows
+from shelflog.settings import BATCHES_PER_SNAPSHOT
 from shelflog.sources.output import OutputFolder
 
-SNAPSHOT_INTERVAL_SETTING = "spark.shelflog.batchesPerSnapshot"
-DEFAULT_SNAPSHOT_INTERVAL = 16
-
 BATCH = "batch_no"
 
 
@@ -24,7 +21,6 @@ class KeyedTable:
     never sees its own first attempt.
 
     Per key the row that is greatest in ``order`` wins; ``batch_no`` is available there.
-    ``inherited`` is a changelog that precedes batch 0. It is read in place and never changed.
     """
 
     def __init__(
@@ -34,16 +30,14 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str] = RECORD_KEY,
         order: Sequence[str] = (BATCH,),
-        inherited: DataFrame | None = None,
     ):
-        stored = StructType([*schema, StructField(BATCH, LongType())])
+        fields = [field for field in schema if field.name != BATCH]
+        stored = StructType([*fields, StructField(BATCH, LongType())])
         self._changes = output.table(name, stored)
         self._snapshots = output.table(f"{name}_snapshots", stored)
         self._keys = keys
         self._order = order
-        self._inherited = [] if inherited is None else [_in_batch(inherited, -1)]
-        interval = output.spark.conf.get(SNAPSHOT_INTERVAL_SETTING, str(DEFAULT_SNAPSHOT_INTERVAL))
-        self._interval = int(interval)
+        self._interval = BATCHES_PER_SNAPSHOT.of(output.spark)
 
     @property
     def order(self) -> Column:
@@ -52,36 +46,39 @@ class KeyedTable:
     def apply(self, changes: DataFrame, batch: int) -> DataFrame:
         """Store one batch of upserts and tombstones, and return them as read back."""
         if batch and batch % self._interval == 0:
-            self.snapshot(batch)
-        return self._changes.write(_in_batch(changes, batch), batch).drop(BATCH)
+            self._save_snapshot(batch)
+        numbered = changes.withColumn(BATCH, F.lit(batch).cast("long"))
+        return self._changes.write(numbered, batch).drop(BATCH)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The live rows, now or as they were before a batch."""
         return live_rows(self.recent_history(before), self._keys, self.order).drop(BATCH)
 
-    def appended(self) -> DataFrame:
-        """Every change that was applied."""
-        return self._changes.read()
-
-    def history(self) -> DataFrame:
-        """The whole changelog: the inherited rows as batch -1, then the appended ones."""
-        return union_all(self.appended(), *self._inherited)
+    def history(self, since: int = 0) -> DataFrame:
+        """Every change that was applied, or those from a batch on."""
+        return self._changes.read(since)
 
     def recent_history(self, before: int | None = None) -> DataFrame:
         """The shortest stored changelog that gives the state before a batch."""
         taken = [n for n in self._snapshots.batches() if before is None or n <= before]
-        base = [self._snapshots.read(taken[-1], taken[-1] + 1)] if taken else self._inherited
-        return union_all(self._changes.read(max(taken, default=0), before), *base)
+        if not taken:
+            return self._changes.read(0, before)
+        latest = max(taken)
+        return self._snapshots.read(latest, latest + 1).union(self._changes.read(latest, before))
+
+    def batches(self) -> list[int]:
+        return list(self._changes.batches())
 
-    def snapshot(self, before: int) -> None:
-        """Save the state before a batch, unless that was done. Earlier batches must be final."""
+    def is_unused(self, before: int) -> bool:
+        """Whether nothing was applied before a batch. Batches start at 0 or 1 and leave no gaps."""
+        return not self._changes.batches(0, min(before, 2))
+
+    def _save_snapshot(self, before: int) -> None:
+        """Save the state before a batch, unless an earlier attempt of that batch did."""
         if self._snapshots.batches(before, before + 1):
             return
         # Tombstones matter only as long as a later batch can bring an older row.
         compact = live_rows if self._order[0] == BATCH else last_changes
         rows = compact(self.recent_history(before), keys=self._keys, order=self.order)
-        self._snapshots.write(rows, before)
-
-
-def _in_batch(rows: DataFrame, batch: int) -> DataFrame:
-    return rows.withColumn(BATCH, F.lit(batch).cast("long"))
+        # Sorted files let a reader skip the row groups and pages outside a range of keys.
+        self._snapshots.write(rows.sortWithinPartitions(*self._keys), before)

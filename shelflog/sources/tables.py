@@ -11,14 +11,11 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructType, Time
 
 from shelflog.model import ENTITIES, Entity, Logs, struct_of
 from shelflog.runtime import concurrently
+from shelflog.settings import MAX_BATCH_BYTES
 from shelflog.sources import filesystem
 from shelflog.sources.json_lines import read_json_lines
 from shelflog.sources.output import Table
 
-# A stream takes in at most about this many stored bytes of a table per micro-batch.
-BATCH_BYTES_SETTING = "spark.shelflog.maxBatchBytes"
-DEFAULT_BATCH_BYTES = 64 * 1024**3
-
 WIRE_RECORDS = struct_of(
     log_offset=LongType(),
     topic=StringType(),
@@ -69,7 +66,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read a Parquet table as a stream of its files, from the oldest on."""
     reader = spark.readStream.schema(read_table(spark, source, name).schema)
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    batch_bytes = MAX_BATCH_BYTES.of(spark)
     # As a pattern, the path may be a single file as well as a folder.
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{source}/{{{name}}}.parquet")
 

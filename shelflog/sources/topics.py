@@ -13,6 +13,9 @@ from shelflog.runtime import reusable
 from shelflog.sources import filesystem
 from shelflog.sources.tables import WIRE_RECORDS
 
+_KAFKA_SCHEME = "kafka://"
+_KAFKA_SETTINGS = "spark.shelflog.kafka."
+
 
 class Broker(Protocol):
     """Where topics live."""
@@ -30,7 +33,9 @@ class KafkaBroker:
     ``client_options`` are Kafka client settings, such as ``security.protocol``.
     """
 
-    def __init__(self, spark: SparkSession, servers: str, client_options: dict[str, str] | None = None):
+    def __init__(
+        self, spark: SparkSession, servers: str, client_options: dict[str, str] | None = None
+    ):
         settings = {"bootstrap.servers": servers, **(client_options or {})}
         self._spark = spark
         self._options = {f"kafka.{name}": value for name, value in settings.items()}
@@ -79,6 +84,21 @@ class FolderBroker:
         appended.write.parquet(self.folder(topic), "append")
 
 
+def open_broker(spark: SparkSession, address: str) -> Broker:
+    """The broker at ``kafka://host:port``, or else in the folder of that name.
+
+    Session settings ``spark.shelflog.kafka.*`` go to the Kafka client.
+    """
+    if not address.startswith(_KAFKA_SCHEME):
+        return FolderBroker(spark, address)
+    options = {
+        name.removeprefix(_KAFKA_SETTINGS): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(_KAFKA_SETTINGS)
+    }
+    return KafkaBroker(spark, address.removeprefix(_KAFKA_SCHEME), options)
+
+
 def from_kafka(rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as `WIRE_RECORDS`."""
     return rows.select(

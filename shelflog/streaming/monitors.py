@@ -11,89 +11,59 @@ from shelflog.functions.keys import brand_key, derived_id
 from shelflog.functions.records import has_payload, is_empty_record, is_pending, is_tombstone
 from shelflog.functions.time import MINUTE_US, time_slot, to_micros
 from shelflog.model import Logs, stack, union_all
-from shelflog.operators.changelog import narrowed, restricted_to
+from shelflog.operators.changelog import narrowed
+from shelflog.operators.joins import lookup_join, restricted_to
 from shelflog.sources.output import OutputFolder
-from shelflog.sources.state import KeyedTable
-from shelflog.streaming.base import StreamJob, per_batch
+from shelflog.sources.state import BATCH, KeyedTable
+from shelflog.streaming.base import StreamJob, per_batch, sent_around
 
 
-class AppendingJob(StreamJob):
-    """A job that appends to Spark's Parquet sink, whose log makes each row appear once."""
+class Listener(StreamJob):
+    """An independent reader that logs every row, with chosen payload fields and all as JSON.
 
-    def __init__(self, rows: DataFrame, folder: OutputFolder, name: str):
-        super().__init__(folder, name)
-        self._rows = rows
-        self._path = f"{folder.path}/{name}"
-
-    def writer(self) -> DataStreamWriter:
-        return self._rows.writeStream.format("parquet").option("path", self._path)
-
-    def result(self) -> DataFrame:
-        return self.folder.spark.read.schema(self._rows.schema).parquet(self._path)
-
-
-class Listener(AppendingJob):
-    """An independent reader that logs every row, with chosen payload fields and all as JSON."""
+    It appends to Spark's Parquet sink, whose own log makes each row appear once.
+    """
 
     def __init__(self, log: DataFrame, folder: OutputFolder, name: str, fields: Sequence[str]):
-        reports = log.select(
+        super().__init__(folder, name)
+        self._path = f"{folder.path}/{name}"
+        self._reports = log.select(
             "seq",
             "record_key",
             has_payload().alias("has_payload"),
             *[f"payload.{field}" for field in fields],
             F.to_json("payload", LOSSLESS_JSON).alias("payload_text"),
         )
-        super().__init__(reports, folder, name)
-
 
-class DeleteRaces(AppendingJob):
-    """Pairs each product delete with the writes to that product sent shortly before it.
-
-    The join key includes a time slot, so that a busy product is spread over many tasks and a
-    delete meets only the writes of its own slot and the one before.
-    """
+    def writer(self) -> DataStreamWriter:
+        return self._reports.writeStream.format("parquet").option("path", self._path)
 
-    def __init__(self, commands: DataFrame, folder: OutputFolder, within_us: int = 10 * MINUTE_US):
-        slot = time_slot("ts", within_us)
-        writes = (
-            commands.where(is_pending())
-            .withColumn("ids", F.array_distinct(F.array("payload.id", derived_id())))
-            .select(
-                F.explode_outer("ids").alias("product_id"),
-                slot.alias("slot"),
-                F.col("seq").alias("command_seq"),
-                to_micros("ts").alias("written_us"),
-            )
-        )
-        deletes = commands.where(is_tombstone()).select(
-            F.col("record_key").alias("product_id"),
-            F.explode(F.array(slot - within_us, slot)).alias("slot"),
-            F.col("seq").alias("tombstone_seq"),
-            to_micros("ts").alias("deleted_us"),
-        )
-        pairs = deletes.join(writes, ["product_id", "slot"]).selectExpr(
-            "tombstone_seq", "command_seq", "product_id", "deleted_us - written_us AS gap_us"
-        )
-        super().__init__(pairs.where(F.col("gap_us").between(0, within_us)), folder, "delete_races")
+    def result(self) -> DataFrame:
+        return self.folder.spark.read.schema(self._reports.schema).parquet(self._path)
 
 
 class CommandRates(StreamJob):
-    """Counts commands in sliding windows. Each batch stores just the windows that it changed."""
+    """Counts commands in sliding windows. Each batch stores just the windows that it changed.
 
-    def __init__(
-        self, commands: Logs, folder: OutputFolder, length: str = "1 hour", slide: str = "15 minutes"
-    ):
+    Without a watermark no window closes, but the state is only a few counters per window.
+    """
+
+    def __init__(self, commands: Logs, folder: OutputFolder, length: str, slide: str):
         super().__init__(folder, "command_rates")
-        kinds = {"pending": is_pending(), "tombstones": is_tombstone(), "empty_records": is_empty_record()}
-        counts = [F.count_if(condition).alias(name) for name, condition in kinds.items()]
-        slim = {e: narrowed(log.select("ts", "record_key", "payload")) for e, log in commands.items()}
+        counts = F.struct(
+            F.count("*").alias("commands"),
+            F.count_if(is_pending()).alias("pending"),
+            F.count_if(is_tombstone()).alias("tombstones"),
+            F.count_if(is_empty_record()).alias("empty_records"),
+        )
         self._windows = (
-            stack(slim)
+            stack({entity: narrowed(log) for entity, log in commands.items()})
             .groupBy("entity", F.window("ts", length, slide))
-            .agg(F.struct(F.count("*").alias("commands"), *counts).alias("payload"))
+            .agg(counts.alias("payload"))
             .selectExpr("entity", "window.start AS window_start", "payload")
         )
-        self._table = KeyedTable(folder, self.name, self._windows.schema, ["entity", "window_start"])
+        keys = ["entity", "window_start"]
+        self._table = KeyedTable(folder, self.name, self._windows.schema, keys)
 
     def writer(self) -> DataStreamWriter:
         return self._windows.writeStream.outputMode("update").foreachBatch(self.handle)
@@ -105,6 +75,65 @@ class CommandRates(StreamJob):
         return self._table.read().select("entity", "window_start", "payload.*")
 
 
+class DeleteRaces(StreamJob):
+    """Pairs each product delete with the writes to that product sent shortly before it.
+
+    Either one may arrive arbitrarily late, so a stream-stream join could never drop its state.
+    Writes and deletes are kept in files instead, of which a batch reads those around its own
+    times. The join key includes a time slot, so a delete meets only the writes of its own slot
+    and the one before, however busy the product is.
+    """
+
+    def __init__(self, commands: DataFrame, folder: OutputFolder, within_minutes: float):
+        super().__init__(folder, "delete_races")
+        self._within_us = round(within_minutes * MINUTE_US)
+        ids = F.when(has_payload(), F.array("payload.id", "derived")).otherwise(F.array("record_key"))
+        self._events = (
+            commands.where(is_pending() | is_tombstone())
+            .withColumn("derived", derived_id())
+            .withColumn("product_id", F.explode(F.array_distinct(ids)))
+            .where(F.isnotnull("product_id"))
+            .selectExpr("ts", "seq", "product_id", "if(payload IS NULL, 'delete', 'write') AS payload")
+        )
+        keys = ["ts", "seq", "product_id"]
+        self._seen = KeyedTable(folder, "product_events", self._events.schema, keys)
+        self._races = folder.table(self.name, self._pairs(self._seen.recent_history(0), 0).schema)
+
+    def writer(self) -> DataStreamWriter:
+        return per_batch(self._events, self.handle)
+
+    def handle(self, events: DataFrame, batch: int) -> None:
+        stored = self._seen.apply(events, batch)
+        nearby = sent_around(self._seen.recent_history(batch + 1), stored, self._within_us)
+        self._races.write(self._pairs(nearby, batch), batch)
+
+    def result(self) -> DataFrame:
+        return self._races.read()
+
+    def _pairs(self, events: DataFrame, batch: int) -> DataFrame:
+        """The pairs that this batch completes."""
+        slot = time_slot("ts", self._within_us)
+
+        def side(kind: str) -> DataFrame:
+            event = F.struct("seq", BATCH, to_micros("ts").alias("us")).alias(kind)
+            return events.where(F.col("payload") == kind).select("product_id", "ts", "seq", event)
+
+        writes = side("write").withColumn("slot", slot)
+        slots = F.explode(F.array(slot - self._within_us, slot))
+        deletes = side("delete").withColumn("slot", slots).drop("ts", "seq")
+        return (
+            lookup_join(writes, deletes, ["product_id", "slot"], "seq")
+            .where(F.greatest(f"write.{BATCH}", f"delete.{BATCH}") == batch)
+            .selectExpr(
+                "delete.seq AS tombstone_seq",
+                "write.seq AS command_seq",
+                "product_id",
+                "delete.us - write.us AS gap_us",
+            )
+            .where(F.col("gap_us").between(0, self._within_us))
+        )
+
+
 class UploadSessions(StreamJob):
     """Groups each brand's product commands into sessions, which a longer pause separates.
 
@@ -113,54 +142,54 @@ class UploadSessions(StreamJob):
     Those rows merge with the brand's stored sessions, which a late command may extend or join.
     """
 
-    def __init__(self, commands: DataFrame, folder: OutputFolder, pause_us: int = 30 * MINUTE_US):
+    _KEYS = ["brand_key", "first_ts"]
+
+    def __init__(self, commands: DataFrame, folder: OutputFolder, pause_minutes: float):
         super().__init__(folder, "upload_sessions")
-        self._pause_us = pause_us
+        self._pause_us = round(pause_minutes * MINUTE_US)
         self._commands = commands.where(has_payload()).select(
-            brand_key("payload.brand").alias("brand_key"),
-            F.col("ts").alias("first_ts"),
-            F.expr("struct(ts AS last_ts, 1L AS commands, if(payload.id <> '', 1L, 0L) AS with_id)")
-            .alias("payload"),
+            brand_key("payload.brand").alias("brand_key"), "ts", F.expr("payload.id <> '' AS has_id")
         )
-        self._table = KeyedTable(folder, self.name, self._commands.schema, ["brand_key", "first_ts"])
+        schema = self._pieces(self._commands).drop("slot").schema
+        self._table = KeyedTable(folder, self.name, schema, self._KEYS)
 
     def writer(self) -> DataStreamWriter:
         return per_batch(self._commands, self.handle)
 
     def handle(self, commands: DataFrame, batch: int) -> None:
-        combined = [
-            F.min("first_ts").alias("first_ts"),
-            F.struct(
-                F.max("payload.last_ts").alias("last_ts"),
-                F.sum("payload.commands").alias("commands"),
-                F.sum("payload.with_id").alias("with_id"),
-            ).alias("payload"),
-        ]
-        slot = time_slot("first_ts", self._pause_us).alias("slot")
-        pieces = commands.groupBy("brand_key", slot).agg(*combined)
         stored = restricted_to(self._table.read(batch), commands.select("brand_key"))
+        parts = self._numbered(union_all(self._pieces(commands), stored))
 
-        in_order = Window.partitionBy("brand_key").orderBy("first_ts", "slot")
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        pause = to_micros("first_ts") - F.max(to_micros("payload.last_ts")).over(earlier)
-        sessions = (
-            union_all(pieces, stored)
-            .withColumn("opens", pause > self._pause_us)
-            .withColumn("session", F.count_if("opens").over(in_order))
-            .groupBy("brand_key", "session")
-            .agg(
-                *combined,
-                F.count("slot").alias("new_pieces"),
-                F.collect_list(F.when(F.isnull("slot"), F.col("first_ts"))).alias("old_starts"),
-            )
+        session = Window.partitionBy("brand_key", "session")
+        totals = F.struct(
+            F.max("payload.last_ts").over(session).alias("last_ts"),
+            F.sum("payload.commands").over(session).alias("commands"),
+            F.sum("payload.with_id").over(session).alias("with_id"),
         )
-        # A changed session is stored under its start, and its parts' other starts are deleted.
-        changes = (
-            sessions.where("new_pieces > 0")
-            .withColumn("start", F.explode(F.array_union("old_starts", F.array("first_ts"))))
-            .selectExpr("brand_key", "start", "if(start = first_ts, payload, NULL) AS payload")
+        merged = parts.withColumns(
+            {
+                "payload": F.when(F.col("opens"), totals),
+                "start": F.min("first_ts").over(session),
+                "new_pieces": F.count("slot").over(session),
+            }
         )
-        self._table.apply(changes.withColumnRenamed("start", "first_ts"), batch)
+        # A changed session is stored under its start, and the sessions it swallowed are deleted.
+        changes = merged.where("new_pieces > 0 AND (opens OR slot IS NULL AND first_ts > start)")
+        self._table.apply(changes.select(*self._KEYS, "payload"), batch)
 
     def result(self) -> DataFrame:
-        return self._table.read().select("brand_key", "first_ts", "payload.*")
+        return self._table.read().select(*self._KEYS, "payload.*")
+
+    def _pieces(self, commands: DataFrame) -> DataFrame:
+        """Each brand's commands per time ``slot``, in the form of a session."""
+        totals = F.expr("struct(max(ts) AS last_ts, count(*) AS commands, count_if(has_id) AS with_id)")
+        by_slot = commands.groupBy("brand_key", time_slot("ts", self._pause_us).alias("slot"))
+        return by_slot.agg(F.min("ts").alias("first_ts"), totals.alias("payload"))
+
+    def _numbered(self, parts: DataFrame) -> DataFrame:
+        """Add the number of each part's ``session``, and whether the part ``opens`` it."""
+        in_order = Window.partitionBy("brand_key").orderBy("first_ts", "slot")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        pause = to_micros("first_ts") - F.max(to_micros("payload.last_ts")).over(earlier)
+        marked = parts.withColumn("opens", F.coalesce(pause > self._pause_us, F.lit(True)))
+        return marked.withColumn("session", F.count_if("opens").over(in_order))

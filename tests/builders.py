@@ -18,6 +18,7 @@ from shelflog.model import BRAND, CATEGORY, ENTITIES, PENDING, PRODUCT, Entity
 from shelflog.sources.tables import SCHEMAS
 
 START = datetime(2025, 2, 28, 22, 0)
+MESSAGE_CLASSES = message_classes()
 
 _SCHEMAS = SCHEMAS | {
     "part": StructType([*SCHEMAS["part"]]).add("p_size", "integer").add("p_retailprice", "double")
@@ -52,7 +53,16 @@ def product(name, brand_name="Alder", category_name="Tea", parent="", **fields)
 
 def row(seq: int, payload: dict | None = None, key: str | None = None, minute: float = 0) -> dict:
     """A command or changelog row."""
-    return {"seq": seq, "ts": START + timedelta(minutes=minute), "record_key": key, "payload": payload}
+    sent = START + timedelta(minutes=minute)
+    return {"seq": seq, "ts": sent, "record_key": key, "payload": payload}
+
+
+def stored(entity: Entity, payloads: list[dict]) -> list[dict]:
+    """A changelog that stores these payloads under their keys, products under their derived id."""
+    if entity is PRODUCT:
+        ids = [p["id"] or product_id(p["name"], p["brand"]["name"]) for p in payloads]
+        payloads = [payload | {"id": key} for payload, key in zip(payloads, ids)]
+    return [row(seq, p, stored_key(entity, p)) for seq, p in enumerate(payloads, start=1)]
 
 
 def wire_value(entity: Entity, payload: dict | None) -> bytes | None:
@@ -67,7 +77,7 @@ def wire_value(entity: Entity, payload: dict | None) -> bytes | None:
             if name != "status" or value in ("PENDING", "CREATED", "UPDATED", "REJECTED")
         }
 
-    message = message_classes()[entity.name](**known(payload))
+    message = MESSAGE_CLASSES[entity.name](**known(payload))
     return bytes([0, 0, 0, 0, entity.schema_id, 0]) + message.SerializeToString()
 
 
@@ -90,6 +100,15 @@ def log_frame(spark: SparkSession, entity: Entity, rows: list[dict]) -> DataFram
     return spark.createDataFrame(arrow_table(f"{entity}_commands", rows), entity.log_schema)
 
 
+def add_file(source: Path, name: str, rows: list[dict]) -> None:
+    """Add one more file to a table that is a folder, as a producer would."""
+    folder = source / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    unfinished = folder / "_unfinished"
+    pq.write_table(arrow_table(name, rows), unfinished)
+    unfinished.rename(folder / f"{uuid.uuid4().hex}.parquet")
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write a source folder. Tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -108,11 +127,13 @@ class MessyTables:
     BRANDS = ["Alder"] * 5 + ["alder", "Aldér", "Aldér", " Alder", "Birch", "b:c", "c", "", None]
     CATEGORIES = ["Tea"] * 4 + ["Jam", "Oil", "a:b", "a", "", None]
     PARENTS = [""] * 4 + ["Tea", "Jam", "Oil", "b:c", "c", None]
-    NAMES = ["Green Tea 20 Bags"] * 4 + ["bags green  TEA 20", "Green Tea 20 Bags XL", "a:b", "a", "", None]
+    NAMES = ["Green Tea 20 Bags"] * 4 + ["bags green  TEA 20", "Green Tea 20 Bags XL"]
+    NAMES += ["a:b", "a", "", None]
     STATUSES = [PENDING] * 12 + ["CREATED", "UPDATED", "pending", None]
     STORED_STATUSES = ["CREATED"] * 3 + [PENDING, PENDING, "UPDATED", None]
     TEXTS = [None, "", "one.png", 'a "quoted"\ttext\\\n茶🍵']
     PRICES = [None, 0, 250, 250, -1, 2**63 - 1]
+    DAMAGED_OFFSET = 900
 
     def __init__(self, seed: int):
         self._random = random.Random(seed)
@@ -183,8 +204,8 @@ class MessyTables:
                 )
         # Deliberately damaged records.
         records.append(record("in-coupons", 1))
-        records.append(record("in-brands", 900, key=b"\xff"))
-        records.append(record("in-products", 900, value=b"", key=b"a"))
+        records.append(record("in-brands", self.DAMAGED_OFFSET, key=b"\xff"))
+        records.append(record("in-products", self.DAMAGED_OFFSET, value=b"", key=b"a"))
         return self._with_repeats(records)
 
     def _key(self, entity: Entity) -> str:

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB and with plain Python rows."""
+"""Forcing each plan on small inputs, and comparing results with DuckDB and with plain rows."""
 
 from collections import Counter
 from collections.abc import Iterable
@@ -6,7 +6,29 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from shelflog.settings import MAX_BROADCAST_BYTES, MIN_HOT_KEY_ROWS, SMALL_INPUT_BYTES, Setting
+
+# The settings under which a small input is treated as small, as large with lookup tables that
+# fit a broadcast, and as large throughout.
+PLANS = {
+    "plain": {},
+    "broadcast": {SMALL_INPUT_BYTES: -1, MIN_HOT_KEY_ROWS: 8},
+    "shuffled": {SMALL_INPUT_BYTES: -1, MIN_HOT_KEY_ROWS: 8, MAX_BROADCAST_BYTES: -1},
+}
+
+
+def session_with(spark: SparkSession, settings: dict[Setting, int]) -> SparkSession:
+    session = spark.newSession()
+    for setting, value in settings.items():
+        session.conf.set(setting.name, str(value))
+    return session
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with its details."""
+    return rows.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {rows}", rows=rows).first()[0]
 
 
 def run_sql(sql: str, source: str) -> pa.Table:
@@ -32,7 +54,8 @@ def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:
 def assert_same_rows(actual, expected) -> None:
     """Both must hold the same rows, with the same column names, equally often and in any order."""
     found, wanted = (Counter(map(_hashable, rows_of(side))) for side in (actual, expected))
-    extra, missing = (sorted(rows.elements(), key=repr) for rows in (found - wanted, wanted - found))
+    extra = sorted((found - wanted).elements(), key=repr)
+    missing = sorted((wanted - found).elements(), key=repr)
     assert not extra and not missing, (
         f"{len(extra)} unexpected rows, such as {extra[:2]}; "
         f"{len(missing)} missing rows, such as {missing[:2]}"
@@ -42,4 +65,6 @@ def assert_same_rows(actual, expected) -> None:
 def _hashable(value):
     if isinstance(value, dict):
         return tuple((name, _hashable(member)) for name, member in sorted(value.items()))
+    if isinstance(value, list):
+        return tuple(map(_hashable, value))
     return round(value, 12) if isinstance(value, float) else value
