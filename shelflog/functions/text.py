@@ -22,11 +22,19 @@ def word_set(text: Column | str) -> Column:
     return F.sort_array(F.array_distinct(words))
 
 
+def fingerprint(*values: Column) -> Column:
+    """A 128-bit hash that stands in for long values in joins."""
+    halves = [F.xxhash64(F.lit(seed), *values).alias(f"half_{seed}") for seed in (1, 2)]
+    return F.struct(*halves)
+
+
 def normal_form(text: Column | str) -> Column:
     """The text in Unicode NFC and lower case, with single spaces and none at the ends."""
 
+    # Spark has no built-in Unicode normalisation.
     @F.arrow_udf("string")
-    def composed(texts: pa.Array) -> pa.Array:
-        return pa.array([t and unicodedata.normalize("NFC", t) for t in texts.to_pylist()], pa.utf8())
+    def composed_lower_case(texts: pa.Array) -> pa.Array:
+        forms = [text and unicodedata.normalize("NFC", text).lower() for text in texts.to_pylist()]
+        return pa.array(forms, pa.utf8())
 
-    return F.trim(F.regexp_replace(F.lower(composed(text)), _WHITE_SPACE, " "))
+    return F.trim(F.regexp_replace(composed_lower_case(text), _WHITE_SPACE, " "))

@@ -1,12 +1,12 @@
 """Predicting a product's category from its name and brand.
 
 There are too many categories for a dense multi-class model, and their number grows with the
-catalog. The model is instead a table with one rule per feature (a word, a brand, or a word
-within a brand): the category seen most often with it, and how reliably. Training is a grouped
-count and prediction a join, in which the rules that agree on a category add up their evidence.
+catalog. The model is instead a table with one rule per feature (a word of the name, or the
+brand): the category seen most often with it, and how reliably. Training is a grouped count and
+prediction a join, in which the rules that agree on a category add up their evidence.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflog.functions.keys import category_key, composite_key, or_empty
@@ -15,7 +15,6 @@ from shelflog.operators.changelog import live_values
 from shelflog.operators.joins import lookup_join
 from shelflog.runtime import reusable
 
-_EVERY_PRODUCT = "any"
 # Evidence is stored in whole millionths, so that sums do not depend on the order of addition.
 _EVIDENCE_UNITS = 1_000_000
 
@@ -32,7 +31,7 @@ def labelled_products(changelog: DataFrame) -> DataFrame:
 
 def train(examples: DataFrame) -> DataFrame:
     """The model: ``feature``, ``label`` and ``evidence``."""
-    counts = examples.select("label", _features()).groupBy("feature", "label").count()
+    counts = _with_features(examples, "label").groupBy("feature", "label").count()
     rules = counts.groupBy("feature").agg(
         F.min(F.struct(-F.col("count"), "label"))["label"].alias("label"),
         F.max("count").alias("hits"),
@@ -54,13 +53,11 @@ def predict(model: DataFrame, feed: DataFrame) -> DataFrame:
     rows = reusable(
         feed.select("row_id", "product_name", "brand_name", stated.alias("stated_key")).distinct()
     )
-    fired = lookup_join(rows.select("row_id", _features()), model, ["feature"], "row_id")
-    feature = F.col("feature")
-    baseline_rank = F.when(feature.startswith("brand "), 0).when(feature == _EVERY_PRODUCT, 1)
+    fired = lookup_join(_with_features(rows, "row_id"), model, ["feature"], "row_id")
     votes = (
         fired.repartition("row_id")
         .groupBy("row_id", "label")
-        .agg(F.sum("evidence").alias("evidence"), F.min(baseline_rank).alias("baseline_rank"))
+        .agg(F.sum("evidence").alias("evidence"), F.min("baseline_rank").alias("baseline_rank"))
     )
     choices = votes.groupBy("row_id").agg(
         F.min(F.struct(-F.col("evidence"), "label"))["label"].alias("suggested_key"),
@@ -74,7 +71,7 @@ def accuracy(predictions: DataFrame, examples: DataFrame) -> DataFrame:
     """One row that compares model and baseline on unseen names with a known stated category."""
     labels = examples.selectExpr("label AS stated_key").distinct()
     names = examples.select("product_name").distinct()
-    known = reusable(lookup_join(predictions, labels, ["stated_key"], "row_id", "left_semi"))
+    known = lookup_join(predictions, labels, ["stated_key"], "row_id", "left_semi")
     return lookup_join(known, names, ["product_name"], "row_id", "left_anti").selectExpr(
         "count(*) AS rows",
         "avg(int(suggested_key = stated_key)) AS accuracy",
@@ -82,11 +79,15 @@ def accuracy(predictions: DataFrame, examples: DataFrame) -> DataFrame:
     )
 
 
-def _features() -> Column:
-    words, brand = word_set("product_name"), or_empty("brand_name")
-    features = F.concat(
-        F.array(F.lit(_EVERY_PRODUCT), F.concat(F.lit("brand "), brand)),
-        F.transform(words, lambda word: F.concat(F.lit("word "), word)),
-        F.transform(words, lambda word: F.concat(F.lit("word "), word, F.lit(" of "), brand)),
+def _with_features(products: DataFrame, column: str) -> DataFrame:
+    """One row per hashed ``feature`` of each product, with the named column.
+
+    The first two, which have a ``baseline_rank``, stand for its brand and for any product at all.
+    """
+    general = F.array(or_empty("brand_name"), F.lit(""))
+    texts = F.posexplode_outer(F.concat(general, word_set("product_name"))).alias("place", "text")
+    return products.select(column, texts).selectExpr(
+        column,
+        "xxhash64(least(place, 2), text) AS feature",
+        "if(place < 2, place, NULL) AS baseline_rank",
     )
-    return F.explode(features).alias("feature")

@@ -35,7 +35,8 @@ def with_onward(edges: DataFrame, *fields: Column | str) -> DataFrame:
     leaving = edges.groupBy(F.col("source").alias("node")).agg(
         F.count("*").alias("ways"), F.min(F.struct(*fields)).alias("onward")
     )
-    return lookup_join(edges, leaving.withColumnRenamed("node", "target"), ["target"], "edge", "left")
+    by_target = leaving.withColumnRenamed("node", "target")
+    return lookup_join(edges, by_target, ["target"], "edge", "left")
 
 
 def least_reachable(edges: DataFrame) -> DataFrame:
@@ -43,9 +44,9 @@ def least_reachable(edges: DataFrame) -> DataFrame:
 
     def step(rows: DataFrame) -> DataFrame:
         label = F.least("label", "onward.label")
-        return with_onward(rows, F.isnull("label"), "label", "target").select(
-            "edge", "source", _skipping(), label.alias("label"), differs(label, "label").alias("changed")
-        )
+        changed = differs(label, "label").alias("changed")
+        followed = with_onward(rows, F.isnull("label"), "label", "target")
+        return followed.select("edge", "source", _skipping(), label.alias("label"), changed)
 
     return until_stable(edges, step).select("edge", "label")
 
@@ -60,7 +61,9 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
     reach = 1
     while longest:
         first_legs = routes.where(F.col("distance") == reach).selectExpr("source", "target AS via")
-        second_legs = routes.selectExpr("source AS via", "target", f"distance + {reach} AS distance")
+        second_legs = routes.selectExpr(
+            "source AS via", "target", f"distance + {reach} AS distance"
+        )
         extended = lookup_join(first_legs, second_legs, ["via"], "source").drop("via")
         shortest = (
             union_all(routes, extended.where("source <> target"))

@@ -14,7 +14,7 @@ from shelflog.model import BRAND, CATEGORY, PRODUCT, Entity, Logs, stack, union_
 from shelflog.operators import graph
 from shelflog.operators.changelog import live_keys, live_values
 from shelflog.operators.joins import lookup_join
-from shelflog.runtime import materialize, reusable, together
+from shelflog.runtime import materialize, together
 
 PATH_SEPARATOR = " > "
 
@@ -69,7 +69,7 @@ def paths(edges: DataFrame) -> DataFrame:
 def ancestors(edges: DataFrame) -> DataFrame:
     """Every category with itself and each of its ancestors, and the fewest steps between them."""
     bearers = edges.selectExpr("source AS name", "edge AS ancestor_key")
-    pairs = lookup_join(reusable(_names_above(edges)), bearers, ["name"], "category_key")
+    pairs = lookup_join(_names_above(edges), bearers, ["name"], "category_key")
     return union_all(
         edges.selectExpr("edge AS category_key", "edge AS ancestor_key", "0 AS distance"),
         pairs.where("category_key <> ancestor_key").drop("name"),
@@ -113,7 +113,7 @@ def subtree_counts(edges: DataFrame, product_changelog: DataFrame) -> DataFrame:
     )
     categories = edges.selectExpr("edge AS category_key", "source AS name")
 
-    stock_below = reusable(
+    stock_below = materialize(
         lookup_join(stock, below, ["category_key"], "brand_key")
         .groupBy("name", "brand_key")
         .agg(F.sum("count").alias("products"))
@@ -127,7 +127,7 @@ def subtree_counts(edges: DataFrame, product_changelog: DataFrame) -> DataFrame:
             F.count("brand_key").alias("brands_below"),
         )
     )
-    named_stock = reusable(lookup_join(stock, categories, ["category_key"], "brand_key"))
+    named_stock = lookup_join(stock, categories, ["category_key"], "brand_key")
     own = (
         lookup_join(named_stock, stock_below, ["name", "brand_key"], "category_key", "left")
         .groupBy("category_key")

@@ -21,8 +21,8 @@ from shelflog.sizes import input_bytes, is_small, memory_bytes, needs_shuffle
 _Join = Callable[[DataFrame], DataFrame]
 
 _IS_PROBE = "_is_probe"
-# A probe finds its version through ever shorter runs of versions: about 64 comparisons each.
-_RUN_LENGTHS = (64 * 64, 64, 1)
+# A probe finds its version through ever shorter runs of versions: about 16 comparisons each.
+_RUN_LENGTHS = (16**4, 16**3, 16**2, 16, 1)
 # Filtering a table by keys pays off once it is this many times the size of the keys' source.
 _RESTRICTION_GAIN = 4
 
@@ -142,24 +142,31 @@ def _numbered_versions(changes: DataFrame) -> DataFrame:
 def _join_ranges(probes: DataFrame, key: str, versions: Measured, name: str) -> DataFrame:
     """Join probes to the broadcast version whose ``seq`` range holds them.
 
-    One join compares a probe with every version of its key. If some key has a long history, the
-    probe is therefore first placed in a long run of versions, then in a shorter run within that.
+    One join compares a probe with every version of its key. If some key has a long history, its
+    probes are therefore first placed in a long run of versions, then in a shorter run within
+    that. A probe starts out in the first run, so only the later runs need to be looked up.
     """
-    last_version = versions.metrics["last"] or 0
-    lengths = [length for length in _RUN_LENGTHS if length == 1 or length <= last_version]
     holds_probe = F.expr(
         f"{key} = _key AND _run = _within"
         " AND (_since IS NULL OR _since <= seq) AND (_until IS NULL OR seq < _until)"
     )
-    rows = probes.withColumn("_run", F.lit(0))
-    for enclosing, length in zip([last_version + 1, *lengths], lengths):
-        runs = versions.rows.where(f"version_no % {length} = 0").selectExpr(
+
+    def place(rows: DataFrame, runs: DataFrame, length: int, within: int, found: str) -> DataFrame:
+        ranges = runs.selectExpr(
             "record_key AS _key",
-            f"version_no - version_no % {enclosing} AS _within",
+            f"version_no - version_no % {within} AS _within",
             "seq AS _since",
             f"end_{length} AS _until",
-            "struct(seq, payload) AS _found" if length == 1 else "version_no AS _found",
+            f"{found} AS _found",
         )
-        placed = rows.join(F.broadcast(runs), holds_probe, "left")
-        rows = placed.select(*probes.columns, F.col("_found").alias("_run"))
-    return rows.withColumnRenamed("_run", name)
+        return rows.join(F.broadcast(ranges), holds_probe, "left")
+
+    rows, within = probes.withColumn("_run", F.lit(0)), (versions.metrics["last"] or 0) + 1
+    for length in _RUN_LENGTHS[:-1]:
+        if 2 * length < within:
+            later = versions.rows.where(f"version_no % {length} = 0 AND version_no % {within} > 0")
+            placed = place(rows, later, length, within, "version_no")
+            rows = placed.select(*probes.columns, F.coalesce("_found", "_run").alias("_run"))
+            within = length
+    placed = place(rows, versions.rows, 1, within, "struct(seq, payload)")
+    return placed.select(*probes.columns, F.col("_found").alias(name))

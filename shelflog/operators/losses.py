@@ -24,18 +24,18 @@ def removed_payloads(commands: Logs, stored: Logs) -> Logs:
     ``stored`` holds the live rows, with their payloads, that precede the commands.
     """
     references = reference_history(stored, apply_reference_commands(commands, stored))
+    gone = F.col("previous.payload")
     before = {
-        entity: with_previous(log).where(~has_payload()).withColumn("gone", F.col("previous.payload"))
+        entity: with_previous(log).where(~has_payload()).withColumn("gone", gone)
         for entity, log in references.items()
     }
 
-    valid = products.valid_products(commands[PRODUCT], references)
     start = stored[PRODUCT].select("record_key", "payload")
     written = F.when(F.isnull("seq"), F.col("payload")).when(
         products.is_change(), products.stored_payload()
     )
     before[PRODUCT] = (
-        products.judge_attempts(valid, commands[PRODUCT], start)
+        products.judge_attempts(commands[PRODUCT], references, start)
         .look_back(gone=nearest(written))
         .where(products.is_delete())
         .with_columns(gone=F.when(F.col("existed"), F.col("gone")))

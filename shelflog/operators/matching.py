@@ -9,6 +9,7 @@ brand that no rename connects show the opposite.
 
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -16,15 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflog.functions.keys import brand_key, category_key, or_empty
-from shelflog.functions.records import has_payload
-from shelflog.functions.text import normal_form, word_set
+from shelflog.functions.text import fingerprint, normal_form, word_set
 from shelflog.model import union_all
-from shelflog.operators.changelog import live_rows, live_values, with_previous
+from shelflog.operators.changelog import RECORD_KEY, live_values, narrowed
 from shelflog.operators.graph import connected_components
 from shelflog.operators.joins import lookup_join
-from shelflog.operators.ordered import look_back, nearest
-from shelflog.operators.similarity import jaccard, set_id, similar_sets
-from shelflog.runtime import materialize, reusable
+from shelflog.operators.ordered import adjacent, greatest, look_ahead, look_back
+from shelflog.operators.similarity import jaccard, similar_sets
+from shelflog.runtime import materialize
 
 FEATURES = ("word_overlap", "name_contained", "brand", "category", "price", "description")
 
@@ -32,6 +32,19 @@ _SIMILAR_NAMES = Fraction(4, 5)
 _HELD_OUT_SHARE = 0.2
 
 
+class Profiles(NamedTuple):
+    """What matching compares. A ``profile`` describes one version of a product and its listing.
+
+    ``products`` has each live product's ``record_key``, ``seq`` and ``profile``; ``listings``
+    the ``profile`` of each listing's latest product; and ``renames`` a product's ``former``
+    profile beside its present ``profile``.
+    """
+
+    products: DataFrame
+    listings: DataFrame
+    renames: DataFrame
+
+
 @dataclass(frozen=True)
 class MatchModel:
     """The log-odds that two listings match: an intercept plus a weight for each of `FEATURES`."""
@@ -44,57 +57,49 @@ class MatchModel:
         return 1 / (1 + F.exp(-odds))
 
 
-def product_profiles(product_changelog: DataFrame, brand_changelog: DataFrame) -> DataFrame:
-    """The product changelog with payloads reduced to what matching compares."""
-    versions = product_changelog.withColumn("brand_key", brand_key("payload.brand"))
-    stored = live_values(brand_changelog, stored_name=or_empty("payload.name"))
-    brands = (
-        versions.select("brand_key")
-        .distinct()
-        .join(stored.withColumnRenamed("record_key", "brand_key"), "brand_key", "left")
-        .select("brand_key", normal_form(F.coalesce("stored_name", "brand_key")).alias("block"))
-    )
-    rows = lookup_join(versions, brands, ["brand_key"], "seq")
-    profile = F.struct(
-        set_id().alias("listing"),
-        "payload.name",
-        "brand_key",
-        "block",
-        "words",
-        category_key("payload.category").alias("category"),
-        F.col("payload.price_cents").alias("price"),
-        F.md5(F.nullif("payload.description", F.lit(""))).alias("description"),
-    )
-    rows = rows.withColumn("words", word_set("payload.name"))
-    named = has_payload() & (F.size("words") > 0)
-    return materialize(rows.select("record_key", "seq", F.when(named, profile).alias("payload")))
-
-
-def live_listings(profiles: DataFrame) -> DataFrame:
-    """Each ``listing`` of live products, with the ``profile`` of its latest product."""
-    by_listing = live_rows(profiles).groupBy("payload.listing")
-    return materialize(by_listing.agg(F.max_by("payload", "seq").alias("profile")))
-
-
-def training_pairs(profiles: DataFrame, listings: DataFrame) -> DataFrame:
-    """The `FEATURES` of example pairs, their ``label``, and ``held_out`` for a share of brands."""
-    renames = reusable(
-        with_previous(profiles)
-        .where("payload.listing <> previous.payload.listing")
-        .selectExpr("previous.payload AS one", "payload AS other", "1D AS label")
-    )
-    in_order = listings.select("profile.block", "profile.name", "listing", "profile")
+def build_profiles(product_changelog: DataFrame, brand_changelog: DataFrame) -> Profiles:
+    """Profile the live products that have a name, and the names they had before."""
+    rows = _live_and_former_versions(product_changelog)
+    blocks = _brand_blocks(product_changelog, brand_changelog)
+    for version in ("profile", "former"):
+        rows = rows.withColumn("brand_key", or_empty(f"{version}.brand_key"))
+        rows = lookup_join(rows, blocks, ["brand_key"], "seq", "left")
+        profile = (
+            F.col(version)
+            .withField("block", F.col("block"))
+            .withField("words", F.col("words"))
+            .withField("listing", fingerprint(F.col("block"), F.col("words")))
+        )
+        rows = rows.withColumn("words", word_set(f"{version}.name"))
+        rows = rows.withColumn(version, F.when(F.size("words") > 0, profile))
+        rows = rows.drop("brand_key", "block", "words")
+
+    rows = materialize(rows).where(F.isnotnull("profile"))
+    products = rows.where("is_live").select("record_key", "seq", "profile")
+    listings = products.groupBy("profile.listing").agg(F.max_by("profile", "seq").alias("profile"))
+    renames = rows.where("former.listing <> profile.listing").select("former", "profile")
+    return Profiles(products, materialize(listings), renames)
+
+
+def training_pairs(profiles: Profiles) -> DataFrame:
+    """The ``count`` of example pairs per `FEATURES`, ``label`` and whether it is ``held_out``.
+
+    Whole brands are held out, so that no product is on both sides.
+    """
+    renames = profiles.renames.selectExpr("former AS one", "profile AS other", "1D AS label")
+    in_order = profiles.listings.select("profile.block", "profile.name", "profile")
     neighbours = (
-        look_back(in_order, ["block"], ["name", "listing"], one=nearest(F.col("profile")))
-        .where(F.isnotnull("one"))
-        .selectExpr("one", "profile AS other", "0D AS label")
+        look_back(in_order, ["block"], ["name"], before=adjacent("profile"))
+        .where(F.isnotnull("before"))
+        .selectExpr("before.profile AS one", "profile AS other", "0D AS label")
     )
     held_out = F.pmod(F.xxhash64("other.block"), F.lit(100)) < 100 * _HELD_OUT_SHARE
-    example = F.struct("label", held_out.alias("held_out"), *_features())
+    example = F.struct("label", held_out.alias("held_out"), *_features()).alias("example")
+    pair = fingerprint(F.sort_array(F.array("one.listing", "other.listing")))
+    described = union_all(renames, neighbours).select(pair.alias("pair"), example)
     # Each pair of listings counts once, as a match if any rename connects them.
-    pair = F.least("one.listing", "other.listing"), F.greatest("one.listing", "other.listing")
-    examples = union_all(renames, neighbours).groupBy(*pair).agg(F.max(example).alias("example"))
-    return materialize(examples.select("example.*"))
+    examples = described.groupBy("pair").agg(F.max("example").alias("example"))
+    return materialize(examples.groupBy("example").count().select("example.*", "count"))
 
 
 def train(examples: DataFrame) -> MatchModel:
@@ -102,8 +107,8 @@ def train(examples: DataFrame) -> MatchModel:
     rows = examples.where("NOT held_out")
     if rows.select("label").distinct().count() < 2:
         return MatchModel(float("-inf"), (0.0,) * len(FEATURES))
-    vectors = rows.select("label", array_to_vector(F.array(*FEATURES)).alias("features"))
-    fitted = LogisticRegression(regParam=0.01, tol=1e-4).fit(vectors)
+    vectors = rows.withColumn("features", array_to_vector(F.array(*FEATURES)))
+    fitted = LogisticRegression(regParam=0.01, tol=1e-4, weightCol="count").fit(vectors)
     return MatchModel(fitted.intercept, tuple(fitted.coefficients.tolist()))
 
 
@@ -113,36 +118,39 @@ def held_out_quality(model: MatchModel, examples: DataFrame, threshold: float) -
     Only a lower bound on the precision is known, since a pair that no rename connects may be one
     article all the same.
     """
-    judged = examples.where("held_out").withColumn("matched", model.probability() >= threshold)
-    return judged.selectExpr(
-        "count(*) AS pairs",
-        "try_divide(count_if(matched AND label = 1), count_if(matched)) AS least_precision",
-        "try_divide(count_if(matched AND label = 1), count_if(label = 1)) AS recall",
+    is_match = (model.probability() >= threshold).cast("int")
+    return (
+        examples.where("held_out")
+        .withColumn("matched", is_match * F.col("count"))
+        .selectExpr(
+            "coalesce(sum(count), 0) AS pairs",
+            "try_divide(sum(matched * label), sum(matched)) AS least_precision",
+            "try_divide(sum(matched * label), sum(count * label)) AS recall",
+        )
     )
 
 
-def candidate_pairs(profiles: DataFrame, listings: DataFrame) -> DataFrame:
+def candidate_pairs(profiles: Profiles) -> DataFrame:
     """``source`` and ``target`` listings worth judging, with their `FEATURES`."""
-    sets = listings.selectExpr("listing AS set_id", "profile.block", "profile.words")
-    similar = similar_sets(sets, _SIMILAR_NAMES).selectExpr("left_id AS source", "right_id AS target")
-    former = profiles.selectExpr("record_key", "payload.listing AS source").distinct()
-    current = live_values(profiles, target=F.col("payload.listing")).drop("seq")
-    renamed = lookup_join(former, current, ["record_key"], "source").drop("record_key")
-    pairs = union_all(similar, renamed.where("source <> target")).distinct()
+    sets = profiles.listings.selectExpr("listing AS set_id", "profile.block", "profile.words")
+    similar = similar_sets(sets, _SIMILAR_NAMES).select("left_id", "right_id")
+    renamed = profiles.renames.selectExpr("former.listing AS source", "profile.listing AS target")
+    pairs = materialize(renamed.union(similar).distinct())
     for end, opposite, side in (("source", "target", "one"), ("target", "source", "other")):
-        described = listings.selectExpr(f"listing AS {end}", f"profile AS {side}")
+        described = profiles.listings.selectExpr(f"listing AS {end}", f"profile AS {side}")
         pairs = lookup_join(pairs, described, [end], opposite)
     return materialize(pairs.select("source", "target", *_features()))
 
 
-def article_groups(profiles: DataFrame, matches: DataFrame) -> DataFrame:
+def article_groups(profiles: Profiles, matches: DataFrame) -> DataFrame:
     """The live products that share an article with another, and the latest one to merge into."""
     articles = connected_components(matches).selectExpr("node AS listing", "component")
-    products = live_rows(profiles).select(
-        "record_key", "seq", "payload.name", "payload.brand_key", "payload.listing"
+    products = profiles.products.select(
+        "record_key", "seq", "profile.name", "profile.brand_key", "profile.listing"
     )
     products = lookup_join(products, articles, ["listing"], "record_key", "left")
-    products = materialize(products.withColumn("article", F.coalesce("component", "listing")))
+    products = products.withColumn("article", F.coalesce("component", "listing"))
+    products = materialize(products.drop("component", "listing"))
     groups = products.groupBy("article").agg(
         F.min("record_key").alias("group_id"),
         F.count("*").alias("group_size"),
@@ -153,6 +161,41 @@ def article_groups(profiles: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def _live_and_former_versions(changelog: DataFrame) -> DataFrame:
+    """A row that ``is_live`` per live product, and one per ``former`` name or brand of it."""
+    description = F.col("payload.description")
+    versions = narrowed(
+        changelog.select("seq", "record_key", "payload"),
+        name=F.col("payload.name"),
+        brand_key=brand_key("payload.brand"),
+        category=F.xxhash64(category_key("payload.category")),
+        price=F.col("payload.price_cents"),
+        description=F.when(description != "", F.xxhash64(description)),
+    )
+    last = greatest(F.struct("seq", "payload"))
+    scanned = look_ahead(versions, RECORD_KEY, ["seq"], next=adjacent("payload"), last=last)
+    is_renamed = "payload.name <> next.payload.name OR payload.brand_key <> next.payload.brand_key"
+    kept = scanned.where(f"next IS NULL OR {is_renamed}").selectExpr(
+        "record_key",
+        "seq",
+        "next IS NULL AS is_live",
+        "if(next IS NULL, payload, last.payload) AS profile",
+        "if(next IS NULL, NULL, payload) AS former",
+    )
+    return kept.where(F.isnotnull("profile"))
+
+
+def _brand_blocks(product_changelog: DataFrame, brand_changelog: DataFrame) -> DataFrame:
+    """Each ``brand_key`` in use and its ``block``, which all spellings of the brand share."""
+    stored = live_values(brand_changelog, stored_name=or_empty("payload.name"))
+    return materialize(
+        product_changelog.select(brand_key("payload.brand").alias("brand_key"))
+        .distinct()
+        .join(stored.withColumnRenamed("record_key", "brand_key"), "brand_key", "left")
+        .select("brand_key", normal_form(F.coalesce("stored_name", "brand_key")).alias("block"))
+    )
+
+
 def _features() -> list[Column]:
     """How alike the profiles ``one`` and ``other`` are, each measure from 0 to 1."""
     shared = F.size(F.array_intersect("one.words", "other.words"))

@@ -6,19 +6,19 @@ existing id does both. As with brands, existence follows from the attempts alone
 if its latest create attempt or delete was a create attempt.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflog.functions.keys import derived_id, product_key, reference_keys
+from shelflog.functions.keys import derived_id, product_id_for, product_key, reference_keys
 from shelflog.functions.records import has_payload, is_pending, is_tombstone, with_status
 from shelflog.model import CREATED, REFERENCES, REJECTED, UPDATED, Entity, Logs, union_all
 from shelflog.operators.changelog import RECORD_KEY, narrowed
 from shelflog.operators.joins import Lookup, as_of_join, restricted_to
 from shelflog.operators.ordered import Timeline, nearest
-from shelflog.operators.skew import find_slices
-from shelflog.runtime import reusable
+from shelflog.operators.skew import Slices, find_slices
+from shelflog.runtime import reusable, together
 from shelflog.sizes import is_small
 
 # Kinds of ``attempt`` on one id. Most commands carry their own derived id; their two attempts
@@ -87,38 +87,38 @@ def blank_id_matters(commands: DataFrame, changes: DataFrame | None) -> bool:
 
 
 def judge_attempts(
-    products: DataFrame,
     commands: DataFrame,
+    references: Logs,
     stored: DataFrame | None = None,
-    is_valid: Column | None = None,
     blank_id: bool = False,
+    screen: Callable[[DataFrame, Logs], DataFrame] = valid_products,
 ) -> Timeline:
     """Each id's attempts in order, with ``existed``: whether it was live just before.
 
-    The attempts are the `fan_out` of ``products``, which stem from ``commands``, and a delete
-    for each tombstone among the commands. Where ``is_valid`` is false, ``attempt`` is null and has
-    no effect. The rows of ``stored`` exist at the start, as creations with a null ``seq``.
+    The attempts are the `fan_out` of the commands that pass ``screen``, and a delete for each
+    tombstone. A screen may instead give a command a ``refusal``; its ``attempt`` is then null and
+    has no effect. The rows of ``stored`` exist at the start, as creations with a null ``seq``.
     """
     blank_id = blank_id or blank_id_matters(commands, stored)
-    attempts = fan_out(products, blank_id)
-    if is_valid is not None:
-        attempts = attempts.withColumn("attempt", F.when(is_valid, F.col("attempt")))
+    products, slices = together(
+        commands.sparkSession,
+        lambda: screen(commands, references),
+        lambda: _hot_ids(commands, blank_id),
+    )
+    attempts = fan_out(reusable(products) if slices else products, blank_id)
+    if "refusal" in products.columns:
+        attempts = attempts.withColumn("attempt", F.expr("if(refusal IS NULL, attempt, NULL)"))
     attempts = union_all(attempts, _deletes(commands))
     if stored is not None:
         touched = restricted_to(stored, attempts.select("record_key"))
-        attempts = union_all(attempts, reusable(touched).withColumn("attempt", F.lit(CREATE)))
-
-    # The raw commands show the hot ids without any lookup.
-    def unchecked_attempts(sample: DataFrame) -> DataFrame:
-        marked = sample.withColumn("deleted", F.when(is_tombstone(), F.col("record_key")))
-        rows = fan_out(marked, blank_id)
-        return rows.withColumn("record_key", F.coalesce("deleted", "record_key"))
+        attempts = union_all(attempts, touched.withColumn("attempt", F.lit(CREATE)))
 
-    slices = find_slices(identities(commands), RECORD_KEY, F.col("seq"), unchecked_attempts)
-    timeline = Timeline.cut(reusable(attempts) if slices else attempts, RECORD_KEY, ["seq"], slices)
     leaves_present = F.expr(f"CASE WHEN attempt <> {UPDATE} THEN attempt <> {DELETE} END")
-    judged = timeline.look_back(existed=nearest(leaves_present))
-    return judged.with_columns(existed=F.expr("existed IS TRUE"))
+    return (
+        Timeline.cut(attempts, RECORD_KEY, ["seq"], slices)
+        .look_back(existed=nearest(leaves_present))
+        .with_columns(existed=F.expr("existed IS TRUE"))
+    )
 
 
 def is_update() -> Column:
@@ -150,7 +150,7 @@ def product_changes(
     commands: DataFrame, references: Logs, stored_ids: DataFrame | None = None
 ) -> DataFrame:
     """The changelog rows that product commands emit, with the commands' columns."""
-    judged = judge_attempts(valid_products(commands, references), commands, stored_ids).rows()
+    judged = judge_attempts(commands, references, stored_ids).rows()
     changes = judged.where(F.isnotnull("seq") & is_change())
     return changes.withColumn("payload", stored_payload()).select(*commands.columns)
 
@@ -163,7 +163,7 @@ def verdicts(commands: DataFrame, references: Logs) -> DataFrame:
     """
     blank_id = blank_id_matters(commands, _deletes(commands))
     judged = (
-        judge_attempts(valid_products(commands, references), commands, blank_id=blank_id)
+        judge_attempts(commands, references, blank_id=blank_id)
         .look_back(last_change_seq=nearest(F.when(is_change(), F.col("seq"))))
         .rows()
     )
@@ -191,22 +191,7 @@ def judge_all(commands: DataFrame, references: Logs) -> Timeline:
     The rows also have both reference keys and ``refusal``, which says why a command is invalid.
     Such a command has one row, under its derived id, and ``refused`` holds it as it was sent.
     """
-    presence = {entity: narrowed(changes) for entity, changes in references.items()}
-    checked = with_references(commands.where(has_payload()), presence)
-    is_valid = F.isnull("refusal")
-    # From empty state a stored brand's name is its key, so ids need no embedded copies.
-    identity = F.struct(
-        F.when(is_valid, F.col("payload.id")).alias("id"),
-        "payload.name",
-        F.struct("payload.brand.name").alias("brand"),
-    )
-    screened = (
-        checked.withColumn("refusal", unknown_reference().when(~is_pending(), "not_pending"))
-        .withColumn("refused", F.when(~is_valid, F.struct(*commands.columns)))
-        .withColumn("payload", identity)
-        .drop("stored_brand", "stored_category")
-    )
-    return judge_attempts(screened, commands, is_valid=is_valid)
+    return judge_attempts(commands, references, screen=_with_refusals)
 
 
 def identities(commands: DataFrame) -> DataFrame:
@@ -242,5 +227,38 @@ def outcomes(judged: DataFrame, label: str, *aggregates: Column) -> DataFrame:
     return commands.withColumn("outcome", outcome).drop("settled", "updated", "created")
 
 
+def _with_refusals(commands: DataFrame, references: Logs) -> DataFrame:
+    presence = {entity: narrowed(changes) for entity, changes in references.items()}
+    is_valid = F.isnull("refusal")
+    # From empty state a stored brand's name is its key, so ids need no embedded copies.
+    identity = F.struct(
+        F.when(is_valid, F.col("payload.id")).alias("id"),
+        "payload.name",
+        F.struct("payload.brand.name").alias("brand"),
+    )
+    return (
+        with_references(commands.where(has_payload()), presence)
+        .withColumn("refusal", unknown_reference().when(~is_pending(), "not_pending"))
+        .withColumn("refused", F.when(~is_valid, F.struct(*commands.columns)))
+        .withColumn("payload", identity)
+        .drop("stored_brand", "stored_category")
+    )
+
+
 def _deletes(commands: DataFrame) -> DataFrame:
     return commands.where(is_tombstone()).drop("payload").withColumn("attempt", F.lit(DELETE))
+
+
+def _hot_ids(commands: DataFrame, blank_id: bool) -> Slices | None:
+    """The ids that many commands address. The raw commands show them without any lookup."""
+    carried = F.when(is_tombstone(), F.col("record_key")).otherwise(product_key("payload"))
+    names = F.col("payload.name"), F.col("payload.brand.name").alias("brand_name")
+
+    def addressed(sample: DataFrame) -> DataFrame:
+        ids = F.array_distinct(F.array("id", product_id_for("name", "brand_name")))
+        rows = sample.withColumn("record_key", F.explode(ids))
+        rows = rows.where("record_key = id OR name IS NOT NULL OR brand_name IS NOT NULL")
+        return rows if blank_id else rows.where("record_key <> ''")
+
+    sent = commands.select("seq", carried.alias("id"), *names)
+    return find_slices(sent, RECORD_KEY, F.col("seq"), addressed)

@@ -7,22 +7,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflog.functions.keys import brand_key
-from shelflog.functions.text import normal_form, word_set
+from shelflog.functions.text import fingerprint, normal_form, word_set
 from shelflog.model import union_all
 from shelflog.operators.changelog import live_keys, live_values
 from shelflog.operators.joins import lookup_join
-from shelflog.runtime import materialize, reusable
+from shelflog.runtime import across_cores, materialize, reusable
 
 # Kinds of one-edit signature. A replacement is marked by its position, counted from 1.
 _SAME, _KEY_LONGER, _NAME_LONGER = 0, -1, -2
+_SIGNATURE = ("kind", "digest")
 
 
 def spelling_variants(brand_changelog: DataFrame, product_changelog: DataFrame) -> DataFrame:
     """Live brands that share a `normal_form`, and the spelling with the most live products."""
     placed = live_values(product_changelog, brand_key=brand_key("payload.brand"))
     usage = placed.groupBy("brand_key").agg(F.count("*").alias("products"))
-    brands = live_keys(brand_changelog, "brand_key").withColumn("normal_form", normal_form("brand_key"))
-    brands = reusable(brands.join(usage, "brand_key", "left").fillna({"products": 0}))
+    brands = live_keys(brand_changelog, "brand_key")
+    brands = brands.withColumn("normal_form", normal_form("brand_key"))
+    brands = materialize(brands.join(usage, "brand_key", "left").fillna({"products": 0}))
     groups = brands.groupBy("normal_form").agg(
         F.count("*").alias("spellings"),
         F.min(F.struct(-F.col("products"), "brand_key"))["brand_key"].alias("preferred_key"),
@@ -37,20 +39,22 @@ def typo_suggestions(commands: DataFrame, brand_changelog: DataFrame) -> DataFra
     Two texts one edit apart share exactly one signature, so brands are counted per signature
     before the join and no name is ever paired with its candidates.
     """
-    keys = reusable(live_keys(brand_changelog, "text"))
+    keys = materialize(live_keys(brand_changelog, "text"))
     sent = commands.groupBy(F.col("payload.brand.name").alias("text")).count().where("text <> ''")
-    unknown = reusable(sent.join(keys, "text", "left_anti"))
-    known = _one_edit_signatures(keys, shortened=_KEY_LONGER, whole=_NAME_LONGER)
-    known = known.groupBy("kind", "digest").agg(
-        F.count("*").alias("keys"), F.min("text").alias("first_key")
+    unknown = sent.join(keys, "text", "left_anti")
+    asked = materialize(_one_edit_signatures(unknown, shortened=_NAME_LONGER, whole=_KEY_LONGER))
+    offered = _one_edit_signatures(keys, shortened=_KEY_LONGER, whole=_NAME_LONGER)
+    known = (
+        lookup_join(offered, asked.select(*_SIGNATURE), _SIGNATURE, "text", "left_semi")
+        .groupBy(*_SIGNATURE)
+        .agg(F.count("*").alias("keys"), F.min("text").alias("first_key"))
     )
-    asked = _one_edit_signatures(unknown, shortened=_NAME_LONGER, whole=_KEY_LONGER)
     is_same = F.col("kind") == _SAME
     # An equal text also passes for a replacement at each of its positions.
     weight = F.when(is_same, 1 - F.length(F.lower("text"))).otherwise(1)
     match = F.struct((~is_same).cast("int").alias("distance"), "first_key")
     return (
-        lookup_join(asked, known, ["kind", "digest"], "text", "left")
+        lookup_join(asked, known, _SIGNATURE, "text", "left")
         .groupBy("text", "count")
         .agg(
             F.sum(F.col("keys") * weight).alias("candidates"),
@@ -79,7 +83,7 @@ def similar_names(changelog: DataFrame, threshold: Fraction) -> DataFrame:
 
     left = members.selectExpr("set_id AS left_id", "record_key AS one", "block AS brand_key")
     right = members.selectExpr("set_id AS right_id", "record_key AS other")
-    halves = reusable(lookup_join(left, links, ["left_id"], "one"))
+    halves = lookup_join(left, links, ["left_id"], "one")
     return (
         lookup_join(halves, right, ["right_id"], "one")
         .where("left_id <> right_id OR one < other")
@@ -93,8 +97,8 @@ def similar_names(changelog: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def set_id() -> Column:
-    """A digest that identifies a row's sorted ``words`` within its ``block``."""
-    return F.unhex(F.sha2(F.concat_ws("\n", F.concat_ws(" ", "words"), "block"), 256))
+    """The `fingerprint` of a row's sorted ``words`` within its ``block``."""
+    return fingerprint(F.col("block"), F.col("words"))
 
 
 def jaccard(left: Column | str, right: Column | str) -> Column:
@@ -117,14 +121,16 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     shortened = (
         sets.where(size.between(can_drop_word, can_swap_word - 1))
-        .select("*", F.explode("words").alias("word"))
-        .withColumns({"similarity": (size - 1) / size, "words": F.array_remove("words", F.col("word"))})
-        .select(F.col("set_id").alias("left_id"), set_id().alias("right_id"), "similarity")
+        .withColumns({"left_id": F.col("set_id"), "similarity": (size - 1) / size})
+        .withColumn("word", F.explode("words"))
+        .withColumn("words", F.array_remove("words", F.col("word")))
+        .select("left_id", set_id().alias("right_id"), "similarity")
     )
     existing = sets.selectExpr("set_id AS right_id")
     small = lookup_join(shortened, existing, ["right_id"], "left_id", "left_semi")
 
-    prefixes = reusable(_rarest_words(sets.where(size >= math.ceil(threshold * can_swap_word)), threshold))
+    long_enough = sets.where(size >= math.ceil(threshold * can_swap_word))
+    prefixes = reusable(_rarest_words(long_enough, threshold))
     larger = prefixes.where(size >= can_swap_word).withColumnRenamed("set_id", "left_id")
     smaller = prefixes.selectExpr("block", "word", "set_id AS right_id", "words AS others")
     large = (
@@ -140,7 +146,8 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _rarest_words(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """A row per ``word`` among a set's rarest; similar sets must have one of those in common."""
     words = sets.select("set_id", "block", F.explode("words").alias("word"))
-    counted = lookup_join(words, words.groupBy("block", "word").count(), ["block", "word"], "set_id")
+    frequencies = words.groupBy("block", "word").count()
+    counted = lookup_join(words, frequencies, ["block", "word"], "set_id")
     ranked = counted.groupBy("set_id", "block").agg(
         F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words")
     )
@@ -154,17 +161,13 @@ def _one_edit_signatures(rows: DataFrame, shortened: int, whole: int) -> DataFra
 
     Dropping any character of a run gives the same text, so only the first counts as a deletion.
     """
-    positions = rows.withColumn("lower", F.lower("text")).selectExpr(
-        "*", "explode(sequence(0, length(lower))) AS at"
-    )
+    lowered = across_cores(rows, "text").withColumn("lower", F.lower("text"))
+    positions = lowered.selectExpr("*", "explode_outer(sequence(0, length(lower))) AS at")
     starts_run = "at = 1 OR substr(lower, at, 1) <> substr(lower, at - 1, 1)"
-    kinds = (
+    kinds = F.expr(
         f"CASE WHEN at = 0 THEN array({_SAME}, {whole})"
         f" WHEN {starts_run} THEN array(at, {shortened}) ELSE array(at) END"
     )
-    digested = positions.selectExpr(
-        *rows.columns,
-        "unhex(sha2(if(at = 0, lower, overlay(lower, '', at, 1)), 256)) AS digest",
-        f"{kinds} AS kind",
-    )
-    return digested.withColumn("kind", F.explode("kind"))
+    rest = F.expr("if(at = 0, lower, overlay(lower, '', at, 1))")
+    digested = positions.withColumn("digest", fingerprint(rest))
+    return digested.select(*rows.columns, F.explode_outer(kinds).alias("kind"), "digest")

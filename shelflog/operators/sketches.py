@@ -75,5 +75,5 @@ def gap_percentiles(gaps: DataFrame, percentiles: Sequence[int]) -> DataFrame:
         F.percentile_approx("gap_us", [p / 100 for p in percentiles], 10_000).alias("estimates"),
     )
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
-    rows = estimates.select("entity", "gaps", F.explode(by_percentile).alias("percentile", "gap_us"))
+    rows = estimates.select("*", F.explode(by_percentile).alias("percentile", "gap_us"))
     return rows.select("entity", "percentile", "gaps", "gap_us")

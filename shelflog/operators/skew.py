@@ -7,8 +7,10 @@ else: every row is processed, and results are the same wherever the cuts fall.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,32 +33,31 @@ MAX_SLICES = 65_536
 class Slices:
     """The slices of all hot keys, numbered from 1 so that each key's follow its order.
 
-    ``cuts`` is the sorted array of the ``count`` points at which a slice starts, and ``point``
-    a row's own key and position. ``first`` and ``last`` are the slices of a hot row's key.
+    ``first`` and ``last`` give the slices of a row's key, and are 0 unless it ``is_hot``.
+    ``cuts`` is an array of the ``position`` at which each slice starts.
     """
 
-    cuts: Column
-    count: int
-    point: Column
     is_hot: Column
     first: Column
     last: Column
+    position: Column
+    cuts: Column
+    most_per_key: int
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's `SLICE`, which is 0 unless its key is hot."""
-        found = F.col(SLICE)
-        rows = rows.withColumn(SLICE, F.when(self.is_hot, 0))
-        # A binary search for the number of cuts up to the row, with one projection per step.
-        for bit in reversed(range(self.count.bit_length())):
-            further = found + (1 << bit)
-            is_reached = F.try_element_at(self.cuts, further) <= self.point
-            rows = rows.withColumn(SLICE, F.when(is_reached, further).otherwise(found))
-        return rows.withColumn(SLICE, F.coalesce(found, F.lit(0)))
+        """Add each row's `SLICE`: the last one of its key that starts at or before the row."""
+        rows = rows.withColumns({SLICE: self.first, "_last_slice": self.last})
+        # A binary search, with one projection per step.
+        for bit in reversed(range((self.most_per_key - 1).bit_length())):
+            further = f"{SLICE} + {1 << bit}"
+            start = F.get(self.cuts, F.expr(f"if({further} <= _last_slice, {further} - 1, NULL)"))
+            moved = F.when(start <= self.position, F.expr(further)).otherwise(F.col(SLICE))
+            rows = rows.withColumn(SLICE, moved)
+        return rows.drop("_last_slice")
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once per `SLICE` of its key."""
-        numbers = F.when(self.is_hot, F.sequence(self.first, self.last)).otherwise(F.lit([0]))
-        return rows.withColumn(SLICE, F.explode(numbers))
+        return rows.withColumn(SLICE, F.explode(F.sequence(self.first, self.last)))
 
 
 def find_slices(
@@ -71,33 +72,40 @@ def find_slices(
     compute, ``derive`` can add them to the sample alone.
     """
     key = F.xxhash64(*keys)
-    sample = _sample(rows, key)
+    sample = _sample(rows, position if derive else key)
     if sample is None:
         return None
-    fields = key.alias("key"), position.alias("position")
-    points = (derive(sample) if derive else sample).select(*fields)
+    keyed = derive(sample) if derive else sample
+    points = keyed.select(key.alias("key"), position.alias("position"))
     cuts_json, cut_keys = _choose_cuts(points)
     if not cut_keys:
         return None
 
-    ranges: dict[int, dict[str, int]] = {}
-    for number, cut_key in enumerate(cut_keys, start=1):
-        ranges.setdefault(cut_key, {"first": number})["last"] = number
-    # The optimizer folds each of these JSON texts into one literal.
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(points.schema))
-    by_key = F.from_json(F.lit(json.dumps(ranges)), "map<string, struct<first: int, last: int>>")
-    own = by_key[key.cast("string")]
-    is_hot = key.isin(*ranges)
-    return Slices(cuts, len(cut_keys), F.struct(*fields), is_hot, own["first"], own["last"])
+    counts = Counter(cut_keys)
+    lasts = list(accumulate(counts.values()))
+    is_hot = key.isin(*counts)
+    key_no = F.when(is_hot, F.array_position(_array_literal(counts, "bigint"), key)).otherwise(0)
+
+    def per_key(numbers: list[int]) -> Column:
+        return F.get(_array_literal([0, *numbers], "int"), key_no.cast("int"))
+
+    return Slices(
+        is_hot=is_hot,
+        first=per_key([1, *[last + 1 for last in lasts[:-1]]]),
+        last=per_key(lasts),
+        position=position,
+        cuts=F.from_json(F.lit(cuts_json), ArrayType(points.schema["position"].dataType)),
+        most_per_key=max(counts.values()),
+    )
 
 
-def _sample(rows: DataFrame, key: Column) -> DataFrame | None:
+def _sample(rows: DataFrame, needed: Column) -> DataFrame | None:
     """About `_SAMPLES_PER_SLICE` rows per slice; ``None`` if there are too few for a hot key."""
     if is_small(rows):
         return None
     spark = rows.sparkSession
-    # Using the key narrows the scan to its fields. A bare count reads each tested struct whole.
-    total, _ = rows.agg(F.count("*"), F.max(key)).first()
+    # Using a column narrows the scan to its fields. A bare count reads each tested struct whole.
+    total, _ = rows.agg(F.count("*"), F.max(needed)).first()
     min_hot_rows = MIN_HOT_KEY_ROWS.of(spark)
     if total <= min_hot_rows:
         return None
@@ -108,7 +116,7 @@ def _sample(rows: DataFrame, key: Column) -> DataFrame | None:
 
 
 def _choose_cuts(points: DataFrame) -> tuple[str, list[int]]:
-    """The sorted cuts as JSON, and the key of each. A key's first cut precedes all its rows."""
+    """Where the hot keys' slices start, as a JSON array, and the key of each of these cuts."""
     same_key = Window.partitionBy("key")
     ranked = points.withColumns(
         {
@@ -119,6 +127,10 @@ def _choose_cuts(points: DataFrame) -> tuple[str, list[int]]:
     chosen = ranked.where(
         f"samples >= {_MIN_SLICES_PER_KEY * _SAMPLES_PER_SLICE} AND rank % {_SAMPLES_PER_SLICE} = 0"
     )
-    cut = F.expr("struct(key, if(rank = 0, NULL, position) AS position)")
-    cuts = F.sort_array(F.collect_list(cut))
-    return chosen.agg(F.to_json(cuts), cuts["key"]).first()
+    cuts = F.sort_array(F.collect_list(F.struct("key", "position")))
+    return chosen.agg(F.to_json(cuts["position"]), cuts["key"]).first()
+
+
+def _array_literal(numbers: Iterable[int], kind: str) -> Column:
+    """An array that the optimizer folds into one literal, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(numbers))), f"array<{kind}>")

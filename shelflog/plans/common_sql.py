@@ -41,7 +41,7 @@ def live(table: str) -> str:
 
 def flat(entity: Entity, names: Iterable[str] | None = None, struct: str = "payload") -> str:
     paths = field_paths(entity.payload)
-    values = {name: f"{struct}.{paths[name]}" if name in paths else "NULL" for name in names or paths}
+    values = {n: f"{struct}.{paths[n]}" if n in paths else "NULL" for n in names or paths}
     return ", ".join(f"{value} AS {name}" for name, value in values.items())
 
 
@@ -71,7 +71,8 @@ def service(resumed: bool = False, order: str = "seq, rank") -> str:
     ranked = " UNION ALL ".join(
         f"SELECT {rank} AS rank, seq, ts FROM {e}_commands" for rank, e in enumerate(ENTITIES)
     )
-    tables = [f"positions AS (SELECT *, row_number() OVER (ORDER BY {order}) AS pos FROM ({ranked}))"]
+    position = f"row_number() OVER (ORDER BY {order})"
+    tables = [f"positions AS (SELECT *, {position} AS pos FROM ({ranked}))"]
     for rank, entity in enumerate(ENTITIES):
         start = live(f"{entity}_changelog") if resumed else f"{entity}_commands WHERE false"
         tables.append(f"""
@@ -79,7 +80,8 @@ def service(resumed: bool = False, order: str = "seq, rank") -> str:
         {entity}_sent AS (
             SELECT p.pos, c.* FROM {entity}_commands c
             JOIN positions p ON p.rank = {rank} AND p.seq = c.seq)""")
-    return "WITH RECURSIVE " + ",".join([*tables, *map(_reference_rules, REFERENCES), _PRODUCT_RULES])
+    rules = [*map(_reference_rules, REFERENCES), _PRODUCT_RULES]
+    return "WITH RECURSIVE " + ",".join(tables + rules)
 
 
 def _first_since_delete(entity: Entity, requests: str) -> str:
@@ -99,7 +101,8 @@ def _reference_rules(e: Entity) -> str:
     return f"""
     {e}_deletes AS (SELECT pos, seq, record_key, payload FROM {e}_sent WHERE {TOMBSTONE}),
     {e}_keyed AS (
-        SELECT pos, seq, {key_of(e)} AS record_key, payload FROM {e}_sent WHERE payload IS NOT NULL),
+        SELECT pos, seq, {key_of(e)} AS record_key, payload
+        FROM {e}_sent WHERE payload IS NOT NULL),
     {e}_created AS (
         {_first_since_delete(e, f"FROM {e}_keyed WHERE payload.status = 'PENDING'")}
         UNION ALL
@@ -114,12 +117,14 @@ def _reference_rules(e: Entity) -> str:
     {e}_log AS (FROM {e}_stored UNION ALL FROM {e}_changes)"""
 
 
+_CREATE_ATTEMPTS = "SELECT * EXCLUDE attempt FROM attempts WHERE attempt = 'create'"
 _PRODUCT_RULES = f"""
     product_deletes AS (SELECT pos, seq, record_key, payload FROM product_sent WHERE {TOMBSTONE}),
     checked AS (
         SELECT p.*, b.seq AS brand_seq, b.payload AS brand, c.seq AS category_seq,
                c.payload AS category
-        FROM (SELECT *, {reference_key(BRAND)} AS brand_key, {reference_key(CATEGORY)} AS category_key
+        FROM (SELECT *, {reference_key(BRAND)} AS brand_key,
+                     {reference_key(CATEGORY)} AS category_key
               FROM product_sent WHERE payload IS NOT NULL) p
         ASOF LEFT JOIN brand_log b ON b.record_key = p.brand_key AND p.pos > b.pos
         ASOF LEFT JOIN category_log c ON c.record_key = p.category_key AND p.pos > c.pos),
@@ -132,11 +137,12 @@ _PRODUCT_RULES = f"""
         FROM enriched WHERE payload.status = 'PENDING'),
     product_created AS (
         SELECT * REPLACE (struct_update(payload, id := record_key, status := 'CREATED') AS payload)
-        FROM ({_first_since_delete(PRODUCT, "SELECT * EXCLUDE attempt FROM attempts WHERE attempt = 'create'")})),
+        FROM ({_first_since_delete(PRODUCT, _CREATE_ATTEMPTS)})),
     product_updated AS (
         SELECT a.pos, a.seq, a.record_key, struct_update(a.payload, status := 'UPDATED') AS payload
         FROM attempts a
-        ASOF JOIN (FROM product_stored UNION ALL FROM product_created UNION ALL FROM product_deletes) s
+        ASOF JOIN (FROM product_stored UNION ALL FROM product_created
+                   UNION ALL FROM product_deletes) s
             ON s.record_key = a.record_key AND a.pos > s.pos
         WHERE attempt = 'update' AND s.payload IS NOT NULL),
     product_changes AS (

@@ -6,6 +6,7 @@ from shelflog.plans.common_sql import BY_KEY, any_differs, flat, live, per_entit
 
 _BEFORE_CUTOFF = "ts < TIMESTAMP '2025-03-01'"
 _PATHS = field_paths(PRODUCT.payload)
+_ALL_BUT_STATUS = [name for name in _PATHS if name != "status"]
 _PRODUCTS_WITH_PREVIOUS = f"""(
     SELECT *, lag(payload) OVER {BY_KEY} AS before, lag(seq) OVER {BY_KEY} AS previous_seq
     FROM product_changelog)"""
@@ -38,7 +39,7 @@ CATALOG_DIFF = f"""
 WITH log AS (SELECT *, {reference_key(CATEGORY)} AS category_key FROM product_changelog)
 SELECT record_key,
        CASE WHEN o.seq IS NULL THEN 'added' WHEN n.seq IS NULL THEN 'removed'
-            WHEN {any_differs(PRODUCT, "o.payload", "n.payload", sorted(_PATHS.keys() - {"status"}))}
+            WHEN {any_differs(PRODUCT, "o.payload", "n.payload", _ALL_BUT_STATUS)}
                 THEN 'changed' END AS change,
        o.seq AS old_seq, n.seq AS new_seq, o.payload.name AS old_name, n.payload.name AS new_name,
        o.category_key AS old_category_key, n.category_key AS new_category_key,
@@ -59,7 +60,8 @@ PRODUCT_FIELD_CHANGES = "UNION ALL".join(
 
 ENTITY_LIFESPANS = per_entity(
     lambda e: f"""
-    SELECT w.record_key, row_number() OVER (PARTITION BY w.record_key ORDER BY min(w.seq)) AS life_no,
+    SELECT w.record_key,
+           row_number() OVER (PARTITION BY w.record_key ORDER BY min(w.seq)) AS life_no,
            min(w.seq) AS start_seq, arg_min(w.ts, w.seq) AS start_ts, d.seq AS end_seq,
            d.ts AS end_ts, count(*) AS writes
     FROM {e}_changelog w

@@ -16,7 +16,7 @@ def tombstone_flag() -> Column:
 def flatten(
     frames: Logs, *leading: Column | str, fields: Sequence[str] = ANY_ENTITY_FIELDS
 ) -> DataFrame:
-    """``entity``, the ``leading`` columns and flat payload fields, null where an entity has none."""
+    """``entity``, the ``leading`` columns and flat payload fields, null if an entity lacks them."""
     rows = stack({e: rows.select(*leading, *flat_fields(e, fields)) for e, rows in frames.items()})
     return rows.select(*rows.columns[: len(leading) + 1], *fields)
 

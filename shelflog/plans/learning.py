@@ -15,7 +15,9 @@ def suggest_categories(
 ) -> DataFrame:
     """Suggest a category for each feed row from the names and brands of stored products.
 
-    Writes ``category_model``; give its path as ``model_path`` to score without training.
+    The service drops a product without a known category. Writes ``category_suggestions``, and
+    ``category_accuracy``, which sets the model beside guessing each brand's commonest category.
+    Also writes ``category_model``; give its path as ``model_path`` to score without training.
     """
     folder = OutputFolder(spark, output)
     changelog = read_table(spark, source, "product_changelog")
@@ -31,7 +33,11 @@ def suggest_categories(
 
 
 def forecast_command_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Forecast the last week of hourly product command load from the weeks before it."""
+    """Forecast the last week of hourly product command load from the weeks before it.
+
+    Lists each of those hours with its actual and forecast count, for capacity planning. Writes
+    them to ``load_forecast``, and the error beside a flat forecast's to ``load_forecast_error``.
+    """
     folder = OutputFolder(spark, output)
     hours = forecast.hold_out_forecast(read_table(spark, source, "product_commands"))
     written = folder.publish_all(
@@ -45,18 +51,19 @@ def match_same_products(
 ) -> DataFrame:
     """Group live products that are one article across spellings, renames and brand variants.
 
-    Two listings are joined if the learned probability of a match reaches ``threshold``.
+    Two listings are joined if the learned probability of a match reaches ``threshold``. Writes
+    ``product_groups`` and lists it, with the product to merge each group into. ``match_model``
+    gets the weights and their quality on held-out brands.
     """
     logs = read_changelogs(spark, source, (BRAND, PRODUCT))
-    profiles = matching.product_profiles(logs[PRODUCT], logs[BRAND])
-    listings = matching.live_listings(profiles)
+    profiles = matching.build_profiles(logs[PRODUCT], logs[BRAND])
 
     def learn() -> tuple[DataFrame, matching.MatchModel]:
-        examples = matching.training_pairs(profiles, listings)
+        examples = matching.training_pairs(profiles)
         return examples, matching.train(examples)
 
     (examples, model), candidates = together(
-        spark, learn, lambda: matching.candidate_pairs(profiles, listings)
+        spark, learn, lambda: matching.candidate_pairs(profiles)
     )
     matches = candidates.withColumn("probability", model.probability())
     matches = matches.where(F.col("probability") >= threshold)

@@ -20,7 +20,8 @@ _NAMES = flat(PRODUCT, ("name", "brand_name"))
 
 def _commands(columns: str, condition: str) -> str:
     return per_entity(
-        lambda e: f"SELECT {columns}, {flat(e, ANY_ENTITY_FIELDS)} FROM {e}_commands WHERE {condition}"
+        lambda e: f"""SELECT {columns}, {flat(e, ANY_ENTITY_FIELDS)}
+                      FROM {e}_commands WHERE {condition}"""
     )
 
 

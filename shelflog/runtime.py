@@ -40,7 +40,7 @@ def scratch_folder(spark: SparkSession) -> str:
         return f"{scope}/{name}"
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.split("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         shared = tempfile.gettempdir()
     folder = f"{shared.rstrip('/')}/{name}"

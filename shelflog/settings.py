@@ -37,6 +37,7 @@ BATCHES_PER_SNAPSHOT = Setting("spark.shelflog.batchesPerSnapshot", 16)
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

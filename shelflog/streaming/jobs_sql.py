@@ -42,11 +42,13 @@ SELECT seq, route, {flat(PRODUCT)} FROM (
     SELECT p.seq,
            CASE WHEN b.seq IS NULL THEN 'unknown_brand' WHEN c.seq IS NULL THEN 'unknown_category'
                 ELSE 'accepted' END AS route,
-           if(route = 'accepted', struct_update(p.payload, brand := b.payload, category := c.payload),
+           if(route = 'accepted',
+              struct_update(p.payload, brand := b.payload, category := c.payload),
               p.payload) AS payload
     FROM product_commands p
     LEFT JOIN {live("brand_changelog")} b ON b.record_key = {reference_key(BRAND, "p.payload")}
-    LEFT JOIN {live("category_changelog")} c ON c.record_key = {reference_key(CATEGORY, "p.payload")}
+    LEFT JOIN {live("category_changelog")} c
+        ON c.record_key = {reference_key(CATEGORY, "p.payload")}
     WHERE p.payload IS NOT NULL)"""
 
 STREAM_CATALOG_TABLE = f"""

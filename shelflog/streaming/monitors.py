@@ -87,20 +87,21 @@ class DeleteRaces(StreamJob):
     def __init__(self, commands: DataFrame, folder: OutputFolder, within_minutes: float):
         super().__init__(folder, "delete_races")
         self._within_us = round(within_minutes * MINUTE_US)
-        ids = F.when(has_payload(), F.array("payload.id", "derived")).otherwise(F.array("record_key"))
+        ids = F.expr("if(kind = 'delete', array(record_key), array(payload.id, derived))")
         self._events = (
             commands.where(is_pending() | is_tombstone())
+            .withColumn("kind", F.expr("if(payload IS NULL, 'delete', 'write')"))
             .withColumn("derived", derived_id())
             .withColumn("product_id", F.explode(F.array_distinct(ids)))
             .where(F.isnotnull("product_id"))
-            .selectExpr("ts", "seq", "product_id", "if(payload IS NULL, 'delete', 'write') AS payload")
+            .selectExpr("ts", "seq", "product_id", "kind AS payload")
         )
         keys = ["ts", "seq", "product_id"]
         self._seen = KeyedTable(folder, "product_events", self._events.schema, keys)
         self._races = folder.table(self.name, self._pairs(self._seen.recent_history(0), 0).schema)
 
     def writer(self) -> DataStreamWriter:
-        return per_batch(self._events, self.handle)
+        return per_batch(self._events, self.handle, cache=False)
 
     def handle(self, events: DataFrame, batch: int) -> None:
         stored = self._seen.apply(events, batch)
@@ -148,13 +149,15 @@ class UploadSessions(StreamJob):
         super().__init__(folder, "upload_sessions")
         self._pause_us = round(pause_minutes * MINUTE_US)
         self._commands = commands.where(has_payload()).select(
-            brand_key("payload.brand").alias("brand_key"), "ts", F.expr("payload.id <> '' AS has_id")
+            brand_key("payload.brand").alias("brand_key"),
+            "ts",
+            F.expr("payload.id <> '' AS has_id"),
         )
         schema = self._pieces(self._commands).drop("slot").schema
         self._table = KeyedTable(folder, self.name, schema, self._KEYS)
 
     def writer(self) -> DataStreamWriter:
-        return per_batch(self._commands, self.handle)
+        return per_batch(self._commands, self.handle, cache=False)
 
     def handle(self, commands: DataFrame, batch: int) -> None:
         stored = restricted_to(self._table.read(batch), commands.select("brand_key"))
@@ -182,7 +185,11 @@ class UploadSessions(StreamJob):
 
     def _pieces(self, commands: DataFrame) -> DataFrame:
         """Each brand's commands per time ``slot``, in the form of a session."""
-        totals = F.expr("struct(max(ts) AS last_ts, count(*) AS commands, count_if(has_id) AS with_id)")
+        totals = F.struct(
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("commands"),
+            F.count_if("has_id").alias("with_id"),
+        )
         by_slot = commands.groupBy("brand_key", time_slot("ts", self._pause_us).alias("slot"))
         return by_slot.agg(F.min("ts").alias("first_ts"), totals.alias("payload"))
 

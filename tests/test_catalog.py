@@ -24,7 +24,9 @@ def early_source(messy_tables, tmp_path) -> str:
     return write_tables(tmp_path / "early", **messy_tables | early)
 
 
-def test_a_second_replay_replaces_the_first(spark, early_source, messy_source, messy_tables, output):
+def test_a_second_replay_replaces_the_first(
+    spark, early_source, messy_source, messy_tables, output
+):
     service.catalog_replay(spark, early_source, output)
     service.catalog_replay(spark, messy_source, output)
     expected = CatalogModel().apply(logs_in(messy_tables, "commands"))

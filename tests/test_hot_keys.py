@@ -107,7 +107,7 @@ def test_few_keys_restrict_a_large_table(spark):
     assert_same_rows(restricted_to(table, keys), table.where("key = '5'"))
 
 
-@pytest.mark.parametrize("versions", [3, 65, 5000])
+@pytest.mark.parametrize("versions", [32, 9000])
 def test_as_of_join_finds_the_change_in_force(any_plan, versions):
     pick = random.Random(versions)
     moments = {"hot": sorted(pick.sample(range(10, 20_000), versions)), "late": [15_000]}

@@ -10,7 +10,7 @@ from tests.builders import MessyTables, brand, category, log_frame, product, pro
 from tests.model import CatalogModel, logs_in
 from tests.support import assert_same_rows, rows_of, tuples_of
 
-SENCHA, MATCHA, SENCHA_XL = (product_id(name, "Alder") for name in ("Sencha", "Matcha", "Sencha XL"))
+SENCHA, MATCHA, SENCHA_XL = (product_id(n, "Alder") for n in ("Sencha", "Matcha", "Sencha XL"))
 FIG_JAM = product_id("Fig Jam", "Birch")
 
 # Commands in order of arrival: the entity, a payload or the key to delete, and the outcome.

@@ -85,7 +85,9 @@ def test_the_recovery_drill_really_repeats_a_batch(spark, messy_source, output):
     ]
 
 
-def test_a_second_replay_delivers_only_new_rows(spark, messy_tables, messy_source, tmp_path, output):
+def test_a_second_replay_delivers_only_new_rows(
+    spark, messy_tables, messy_source, tmp_path, output
+):
     early = [change for change in messy_tables["product_changelog"] if change["seq"] < 300]
     jobs.stream_brand_counts(spark, write_tables(tmp_path, product_changelog=early), output)
     counts = jobs.stream_brand_counts(spark, messy_source, output, deliveries=2)
@@ -111,7 +113,8 @@ def test_a_running_service_applies_late_commands_when_they_arrive(spark, tmp_pat
 
 def test_a_late_command_joins_two_sessions(spark, tmp_path, output):
     def sessions_after(*minutes: int) -> list[tuple]:
-        add_file(tmp_path, "product_commands", [row(m, product("Sencha"), minute=m) for m in minutes])
+        commands = [row(minute, product("Sencha"), minute=minute) for minute in minutes]
+        add_file(tmp_path, "product_commands", commands)
         return tuples_of(jobs.stream_upload_sessions(spark, str(tmp_path), output), "commands")
 
     assert sessions_after(0, 60, 91) == [(1,), (1,), (1,)]

@@ -76,8 +76,10 @@ def test_an_undecodable_record_stops_only_a_strict_service(spark, topics, output
 
 
 def test_kafka_rows_become_records(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    rows = spark.createDataFrame([(b"k", None, "brands", 3, 7, START.replace(tzinfo=UTC))], schema)
+    rows = spark.createDataFrame(
+        [(b"k", None, "brands", 3, 7, START.replace(tzinfo=UTC))],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
     assert rows_of(from_kafka(rows)) == [record("brands", 7, key=b"k", partition=3)]
 
 

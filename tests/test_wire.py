@@ -115,7 +115,9 @@ def test_the_wire_service_gives_the_changes_of_the_model(any_plan, messy_source,
     assert_same_rows(actual, [flat_row(change, actual.columns) for change in expected])
 
 
-def test_ingest_lands_each_record_once_despite_redelivery(spark, messy_source, messy_tables, output):
+def test_ingest_lands_each_record_once_despite_redelivery(
+    spark, messy_source, messy_tables, output
+):
     stream_wire_ingest(spark, messy_source, output)
     counts = rows_of(stream_wire_ingest(spark, messy_source, output, deliveries=1))
     commands = sum(decoded_commands(messy_tables["wire_records"]).values(), [])
