@@ -1,8 +1,9 @@
 """A product catalog kept from brand, category and product command logs, on Spark."""
 
 from shelflog.model import BRAND, CATEGORY, ENTITIES, PRODUCT, Entity
+from shelflog.operators.audit import audit_commands
 from shelflog.operators.changelog import live_rows
-from shelflog.operators.service import apply_commands, audit_commands
+from shelflog.operators.service import apply_commands
 from shelflog.settings import build_session
 
 __all__ = [

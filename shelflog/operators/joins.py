@@ -34,7 +34,7 @@ class Lookup(NamedTuple):
     changes: DataFrame
 
 
-class Measured(NamedTuple):
+class SizeCheck(NamedTuple):
     """Rows that are cheap to read again, whether they may be broadcast, and if so any metrics."""
 
     rows: DataFrame
@@ -42,7 +42,7 @@ class Measured(NamedTuple):
     metrics: dict[str, Any]
 
 
-def measure(rows: DataFrame, **metrics: Column) -> Measured:
+def check_size(rows: DataFrame, **metrics: Column) -> SizeCheck:
     """Measure rows against the broadcast limit. File sizes alone prove nothing: they compress."""
     limit = MAX_BROADCAST_BYTES.of(rows.sparkSession)
     metrics["bytes"] = memory_bytes(rows.schema)
@@ -51,8 +51,8 @@ def measure(rows: DataFrame, **metrics: Column) -> Measured:
     elif input_bytes(rows) <= limit:
         values = dict(zip(metrics, rows.agg(*metrics.values()).first()))
     else:
-        return Measured(rows, False, {})
-    return Measured(rows, values["bytes"] <= limit, values)
+        return SizeCheck(rows, False, {})
+    return SizeCheck(rows, values["bytes"] <= limit, values)
 
 
 def lookup_join(
@@ -67,7 +67,7 @@ def lookup_join(
     keys = list(keys)
     if is_small(facts):
         return facts.join(table, keys, how)
-    table, fits_broadcast, _ = measure(table)
+    table, fits_broadcast, _ = check_size(table)
     if fits_broadcast:
         return facts.join(F.broadcast(table), keys, how)
 
@@ -87,7 +87,7 @@ def restricted_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     """
     if is_small(table) or input_bytes(table) < _RESTRICTION_GAIN * input_bytes(keys):
         return table
-    wanted, fits_broadcast, _ = measure(keys.distinct())
+    wanted, fits_broadcast, _ = check_size(keys.distinct())
     if not fits_broadcast:
         return table
     return table.join(F.broadcast(wanted), keys.columns, "left_semi").select(table.columns)
@@ -105,7 +105,7 @@ def as_of_join(probes: DataFrame, **lookups: Lookup) -> DataFrame:
         key, changes = lookups[name].key, reusable(lookups[name].changes)
         limit = MAX_BROADCAST_BYTES.of(probes.sparkSession)
         if not is_small(probes) and input_bytes(changes) <= limit:
-            versions = measure(_numbered_versions(changes), last=F.max("version_no"))
+            versions = check_size(_numbered_versions(changes), last=F.max("version_no"))
             if versions.fits_broadcast:
                 return lambda rows: _join_ranges(rows, key, versions, name)
         positions = probes.select(key, "seq").union(changes.select("record_key", "seq"))
@@ -139,7 +139,7 @@ def _numbered_versions(changes: DataFrame) -> DataFrame:
     )
 
 
-def _join_ranges(probes: DataFrame, key: str, versions: Measured, name: str) -> DataFrame:
+def _join_ranges(probes: DataFrame, key: str, versions: SizeCheck, name: str) -> DataFrame:
     """Join probes to the broadcast version whose ``seq`` range holds them.
 
     One join compares a probe with every version of its key. If some key has a long history, its

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelflog.functions.keys import or_empty, product_id_for
 from shelflog.functions.records import has_payload, is_pending
 from shelflog.model import BRAND, PRODUCT, REFERENCES, Entity, Logs, union_all
-from shelflog.operators import products
+from shelflog.operators import audit, products
 from shelflog.operators.changelog import narrowed, with_previous
 from shelflog.operators.history import ENTITY_KEY, lifespans
 from shelflog.operators.joins import Lookup, as_of_join, lookup_join
@@ -91,7 +91,7 @@ def dropped_products(commands: DataFrame, references: Logs) -> DataFrame:
     """
 
     def refused() -> DataFrame:
-        judged = products.judge_all(commands, references)
+        judged = audit.judge_all(commands, references)
         scanned = judged.look_ahead(changed=nearest(F.when(products.is_change(), True))).rows()
         return scanned.where(is_pending("refused.payload")).selectExpr(
             "refused.*", "refusal AS reason", *_PAIR, "changed IS TRUE AS superseded"

@@ -6,16 +6,17 @@ existing id does both. As with brands, existence follows from the attempts alone
 if its latest create attempt or delete was a create attempt.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflog.functions.keys import derived_id, product_id_for, product_key, reference_keys
-from shelflog.functions.records import has_payload, is_pending, is_tombstone, with_status
-from shelflog.model import CREATED, REFERENCES, REJECTED, UPDATED, Entity, Logs, union_all
-from shelflog.operators.changelog import RECORD_KEY, narrowed
-from shelflog.operators.joins import Lookup, as_of_join, restricted_to
+from shelflog.functions.keys import composite_key, derived_id, name_uuid, product_key
+from shelflog.functions.records import has_payload, is_tombstone, with_status
+from shelflog.model import CREATED, UPDATED, Logs, union_all
+from shelflog.operators.changelog import RECORD_KEY
+from shelflog.operators.enrichment import valid_products
+from shelflog.operators.joins import restricted_to
 from shelflog.operators.ordered import Timeline, nearest
 from shelflog.operators.skew import Slices, find_slices
 from shelflog.runtime import reusable, together
@@ -26,40 +27,13 @@ from shelflog.sizes import is_small
 UPDATE, CREATE, UPSERT, DELETE = range(4)
 
 
-def with_references(products: DataFrame, references: Logs) -> DataFrame:
-    """Look up each product's brand and category in their changelogs, as of its ``seq``.
-
-    Adds ``brand_key`` and ``category_key``, and ``stored_brand`` and ``stored_category``: the
-    ``(seq, payload)`` of the change then in force. A key exists if that payload is not null.
-    """
-    lookups = {f"stored_{e.name}": Lookup(f"{e.name}_key", log) for e, log in references.items()}
-    return as_of_join(products.withColumns(reference_keys()), **lookups)
-
-
-def unknown_reference() -> Column:
-    """``unknown_brand``, else ``unknown_category``, else null if both references exist."""
-    return F.when(F.isnull("stored_brand.payload"), "unknown_brand").when(
-        F.isnull("stored_category.payload"), "unknown_category"
-    )
-
-
-def embedded_payload(entities: Iterable[Entity] = REFERENCES) -> Column:
-    """The payload with the stored brand and category in place of its own."""
-    payload = F.col("payload")
-    for entity in entities:
-        payload = payload.withField(entity.name, F.col(f"stored_{entity.name}.payload"))
-    return payload
-
-
-def enrich(commands: DataFrame, references: Logs) -> DataFrame:
-    """The commands whose brand and category exist on arrival, with the stored copies embedded."""
-    checked = with_references(commands.where(has_payload()), references)
-    return checked.where(F.isnull(unknown_reference())).withColumn("payload", embedded_payload())
-
-
-def valid_products(commands: DataFrame, references: Logs) -> DataFrame:
-    """The pending commands that pass `enrich`, which are the ones that make attempts."""
-    return enrich(commands.where(is_pending()), references).select(*commands.columns)
+def product_changes(
+    commands: DataFrame, references: Logs, stored_ids: DataFrame | None = None
+) -> DataFrame:
+    """The changelog rows that product commands emit, with the commands' columns."""
+    judged = judge_attempts(commands, references, stored_ids).rows()
+    changes = judged.where(F.isnotnull("seq") & is_change())
+    return changes.withColumn("payload", stored_payload()).select(*commands.columns)
 
 
 def fan_out(products: DataFrame, blank_id: bool) -> DataFrame:
@@ -79,6 +53,11 @@ def fan_out(products: DataFrame, blank_id: bool) -> DataFrame:
     )
 
 
+def deletes(commands: DataFrame) -> DataFrame:
+    """A delete attempt for each tombstone among the commands."""
+    return commands.where(is_tombstone()).drop("payload").withColumn("attempt", F.lit(DELETE))
+
+
 def blank_id_matters(commands: DataFrame, changes: DataFrame | None) -> bool:
     """Whether ``changes`` may have a row for the empty id. Few commands are not worth a look."""
     if changes is None:
@@ -108,7 +87,7 @@ def judge_attempts(
     attempts = fan_out(reusable(products) if slices else products, blank_id)
     if "refusal" in products.columns:
         attempts = attempts.withColumn("attempt", F.expr("if(refusal IS NULL, attempt, NULL)"))
-    attempts = union_all(attempts, _deletes(commands))
+    attempts = union_all(attempts, deletes(commands))
     if stored is not None:
         touched = restricted_to(stored, attempts.select("record_key"))
         attempts = union_all(attempts, touched.withColumn("attempt", F.lit(CREATE)))
@@ -146,119 +125,15 @@ def stored_payload() -> Column:
     return with_status(identified, F.expr(f"if(existed, '{UPDATED}', '{CREATED}')"))
 
 
-def product_changes(
-    commands: DataFrame, references: Logs, stored_ids: DataFrame | None = None
-) -> DataFrame:
-    """The changelog rows that product commands emit, with the commands' columns."""
-    judged = judge_attempts(commands, references, stored_ids).rows()
-    changes = judged.where(F.isnotnull("seq") & is_change())
-    return changes.withColumn("payload", stored_payload()).select(*commands.columns)
-
-
-def verdicts(commands: DataFrame, references: Logs) -> DataFrame:
-    """Both attempts of each valid command from empty state, as rows of their own.
-
-    ``attempt`` is ``update`` or ``create``. One that is not ``accepted`` gets the status
-    ``REJECTED``. ``last_change_seq`` is the latest earlier change to the id it addresses.
-    """
-    blank_id = blank_id_matters(commands, _deletes(commands))
-    judged = (
-        judge_attempts(commands, references, blank_id=blank_id)
-        .look_back(last_change_seq=nearest(F.when(is_change(), F.col("seq"))))
-        .rows()
-    )
-    update = "struct('update' AS attempt, record_key, existed AS accepted, last_change_seq)"
-    create = "struct('create' AS attempt, record_key, NOT existed AS accepted, last_change_seq)"
-    left_out = (
-        "struct('update' AS attempt, '' AS record_key, false AS accepted, NULL AS last_change_seq)"
-    )
-    attempts = F.expr(
-        f"""CASE WHEN attempt = {UPSERT} THEN array({update}, {create})
-                 WHEN attempt = {UPDATE} THEN array({update})
-                 WHEN {blank_id} OR payload.id <> '' THEN array({create})
-                 ELSE array({left_out}, {create}) END"""
-    )
-    carried = [column for column in commands.columns if column != "record_key"]
-    rows = judged.where(~is_delete()).select(*carried, F.inline(attempts))
-    payload = F.col("payload")
-    marked = F.when(F.col("accepted"), payload).otherwise(with_status(payload, REJECTED))
-    return rows.withColumn("payload", marked)
-
-
-def judge_all(commands: DataFrame, references: Logs) -> Timeline:
-    """As `judge_attempts` from empty state, but keeping invalid commands.
-
-    The rows also have both reference keys and ``refusal``, which says why a command is invalid.
-    Such a command has one row, under its derived id, and ``refused`` holds it as it was sent.
-    """
-    return judge_attempts(commands, references, screen=_with_refusals)
-
-
-def identities(commands: DataFrame) -> DataFrame:
-    """The commands with just the fields that the rules read, for jobs that store no payloads."""
-    return narrowed(
-        commands,
-        id=F.col("payload.id"),
-        name=F.col("payload.name"),
-        brand=F.struct("payload.brand.name"),
-        category=F.struct("payload.category.name", "payload.category.parent"),
-        status=F.col("payload.status"),
-    )
-
-
-def outcomes(judged: DataFrame, label: str, *aggregates: Column) -> DataFrame:
-    """One row per command of `judge_all`: ``seq``, a ``label`` column and its ``outcome``.
-
-    Any ``aggregates`` are taken over the command's attempts.
-    """
-    deletion = F.when(F.col("existed"), "deleted").otherwise("deleted_absent")
-    settled = F.when(is_delete(), deletion).otherwise(F.col("refusal")).alias("settled")
-    commands = judged.groupBy("seq", label, settled).agg(
-        F.bool_or(is_update()).alias("updated"),
-        F.bool_or(is_creation()).alias("created"),
-        *aggregates,
-    )
-    outcome = F.expr(
-        """CASE WHEN updated AND created THEN 'updated_and_created'
-                WHEN updated THEN 'updated'
-                WHEN created THEN 'created'
-                ELSE coalesce(settled, 'duplicate') END"""
-    )
-    return commands.withColumn("outcome", outcome).drop("settled", "updated", "created")
-
-
-def _with_refusals(commands: DataFrame, references: Logs) -> DataFrame:
-    presence = {entity: narrowed(changes) for entity, changes in references.items()}
-    is_valid = F.isnull("refusal")
-    # From empty state a stored brand's name is its key, so ids need no embedded copies.
-    identity = F.struct(
-        F.when(is_valid, F.col("payload.id")).alias("id"),
-        "payload.name",
-        F.struct("payload.brand.name").alias("brand"),
-    )
-    return (
-        with_references(commands.where(has_payload()), presence)
-        .withColumn("refusal", unknown_reference().when(~is_pending(), "not_pending"))
-        .withColumn("refused", F.when(~is_valid, F.struct(*commands.columns)))
-        .withColumn("payload", identity)
-        .drop("stored_brand", "stored_category")
-    )
-
-
-def _deletes(commands: DataFrame) -> DataFrame:
-    return commands.where(is_tombstone()).drop("payload").withColumn("attempt", F.lit(DELETE))
-
-
 def _hot_ids(commands: DataFrame, blank_id: bool) -> Slices | None:
     """The ids that many commands address. The raw commands show them without any lookup."""
-    carried = F.when(is_tombstone(), F.col("record_key")).otherwise(product_key("payload"))
-    names = F.col("payload.name"), F.col("payload.brand.name").alias("brand_name")
+    carried = F.when(has_payload(), product_key("payload")).otherwise(F.col("record_key"))
+    identity = F.when(has_payload(), composite_key("payload.name", "payload.brand.name"))
+    sent = commands.select("seq", carried.alias("carried"), identity.alias("identity"))
 
     def addressed(sample: DataFrame) -> DataFrame:
-        ids = F.array_distinct(F.array("id", product_id_for("name", "brand_name")))
+        ids = F.array_distinct(F.array("carried", name_uuid("identity")))
         rows = sample.withColumn("record_key", F.explode(ids))
-        rows = rows.where("record_key = id OR name IS NOT NULL OR brand_name IS NOT NULL")
-        return rows if blank_id else rows.where("record_key <> ''")
+        return rows.where("record_key IS NOT NULL" if blank_id else "record_key <> ''")
 
-    sent = commands.select("seq", carried.alias("id"), *names)
     return find_slices(sent, RECORD_KEY, F.col("seq"), addressed)

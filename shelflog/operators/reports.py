@@ -7,7 +7,7 @@ from shelflog.functions.keys import or_empty, reference_keys
 from shelflog.functions.records import content, differs
 from shelflog.functions.time import HOUR_US, MINUTE_US, to_micros
 from shelflog.model import ENTITIES, PRODUCT, UPDATED, Logs, stack
-from shelflog.operators import graph, products
+from shelflog.operators import audit, graph, products
 from shelflog.operators.changelog import live_values
 from shelflog.operators.ordered import Timeline, greatest, look_back, nearest
 from shelflog.runtime import materialize, reusable
@@ -18,9 +18,9 @@ _ACCEPTED = ("created", "updated", "updated_and_created")
 _FAILURES = ("duplicate", "not_pending", "unknown_brand", "unknown_category")
 
 
-def daily_outcomes(audit: DataFrame) -> DataFrame:
+def daily_outcomes(audited: DataFrame) -> DataFrame:
     """Commands and changes per date, entity and outcome, and the outcome's share of the day."""
-    counts = audit.groupBy(F.to_date("ts").alias("command_date"), "entity", "outcome").agg(
+    counts = audited.groupBy(F.to_date("ts").alias("command_date"), "entity", "outcome").agg(
         F.count("*").alias("commands"), F.sum("changes").alias("changes")
     )
     that_day = F.sum("commands").over(Window.partitionBy("command_date", "entity"))
@@ -28,13 +28,13 @@ def daily_outcomes(audit: DataFrame) -> DataFrame:
 
 
 def brand_scores(judged: Timeline) -> DataFrame:
-    """Per brand: its commands' outcomes and its live products, from `products.judge_all`."""
+    """Per brand: its commands' outcomes and its live products, from `audit.judge_all`."""
     attempts = judged.look_ahead(changed_later=nearest(F.when(products.is_change(), True))).rows()
     left_live = F.count_if(products.is_change() & F.isnull("changed_later")).alias("left_live")
     outcome = F.col("outcome")
     accepted = F.count_if(outcome.isin(*_ACCEPTED))
     return (
-        products.outcomes(attempts.where(~products.is_delete()), "brand_key", left_live)
+        audit.product_outcomes(attempts.where(~products.is_delete()), "brand_key", left_live)
         .groupBy("brand_key")
         .agg(
             F.count("*").alias("commands"),

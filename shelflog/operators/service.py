@@ -8,22 +8,17 @@ payload fields that no rule sets are carried through unchanged.
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from shelflog.functions.keys import reference_keys
-from shelflog.functions.records import is_empty_record
-from shelflog.model import BRAND, ENTITIES, PRODUCT, REFERENCES, Entity, Logs, stack, union_all
+from shelflog.model import BRAND, PRODUCT, REFERENCES, Entity, Logs
 from shelflog.operators import products
-from shelflog.operators.changelog import live_keys, live_rows, narrowed, on_top_of
+from shelflog.operators.changelog import live_keys, live_rows, on_top_of
 from shelflog.operators.joins import restricted_to
-from shelflog.operators.ordered import Timeline
-from shelflog.operators.references import addressed, judge_references, reference_changes
+from shelflog.operators.references import addressed, reference_changes
 from shelflog.runtime import concurrently, reusable
 
 Sink = Callable[[Entity, DataFrame], DataFrame]
 
-_CHANGING_OUTCOMES = ("created", "updated", "deleted", "deleted_absent")
-
 
 def apply_commands(commands: Logs, stored: Logs | None = None, sink: Sink | None = None) -> Logs:
     """The changes that the commands emit, per entity.
@@ -65,40 +60,6 @@ def starting_state(changelogs: Logs, order: Column | str = "seq") -> Logs:
     return {**references, PRODUCT: live_keys(changelogs[PRODUCT], order=order)}
 
 
-def judge_product_commands(commands: Logs) -> Timeline:
-    """The attempts of `products.judge_all`, for reports that need no payloads."""
-    references = apply_reference_commands(commands)
-    return products.judge_all(products.identities(commands[PRODUCT]), references)
-
-
-def audit_commands(commands: Logs) -> DataFrame:
-    """What becomes of each command from empty state.
-
-    One row per command: ``entity``, ``seq``, ``ts``, ``outcome`` and ``changes``, the number of
-    changelog rows it emits. The outcomes are:
-
-    - ``created``, ``updated`` or ``updated_and_created`` for an accepted payload;
-    - ``unknown_brand``, ``unknown_category``, ``not_pending`` or ``duplicate``, whichever applies
-      first, for a dropped one;
-    - ``deleted`` or ``deleted_absent`` for a tombstone, which is forwarded either way;
-    - ``empty`` for a record with neither key nor payload.
-    """
-    judged = {entity: judge_references(entity, commands[entity]) for entity in REFERENCES}
-    judged[PRODUCT] = products.outcomes(judge_product_commands(commands).rows(), "ts")
-
-    def outcomes(entity: Entity) -> DataFrame:
-        empty = narrowed(commands[entity]).where(is_empty_record())
-        return union_all(
-            judged[entity].select("seq", "ts", "outcome"),
-            empty.selectExpr("seq", "ts", "'empty' AS outcome"),
-        )
-
-    outcome = F.col("outcome")
-    changes = F.when(outcome == "updated_and_created", 2).when(outcome.isin(*_CHANGING_OUTCOMES), 1)
-    audit = stack({entity: outcomes(entity) for entity in ENTITIES})
-    return audit.withColumn("changes", changes.otherwise(0))
-
-
 def _touched_references(commands: Logs, stored: Logs) -> Logs:
     """The stored brands and categories that the commands can touch."""
     referred = commands[PRODUCT].withColumns(reference_keys())

@@ -111,7 +111,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     ``sets`` has ``set_id``, ``block`` and ``words``. Small sets are similar only if one is the
     other plus a word, so they are looked up directly, with no false candidates. Large sets go
-    through prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
+    through prefix filtering (Chaudhuri, Ganti and Kaushik, 2006; Xiao and others, 2008).
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
@@ -132,7 +132,9 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     long_enough = sets.where(size >= math.ceil(threshold * can_swap_word))
     prefixes = reusable(_rarest_words(long_enough, threshold))
     larger = prefixes.where(size >= can_swap_word).withColumnRenamed("set_id", "left_id")
-    smaller = prefixes.selectExpr("block", "word", "set_id AS right_id", "words AS others")
+    # The smaller set of a pair shares more of its words, so fewer of its rarest are enough.
+    smaller = prefixes.where(F.col("rarity") <= _share_of_words((1 - threshold) / (1 + threshold)))
+    smaller = smaller.selectExpr("block", "word", "set_id AS right_id", "words AS others")
     large = (
         lookup_join(larger, smaller, ["block", "word"], "left_id")
         .where("size(others) < size(words) OR size(others) = size(words) AND right_id < left_id")
@@ -151,9 +153,13 @@ def _rarest_words(sets: DataFrame, threshold: Fraction) -> DataFrame:
     ranked = counted.groupBy("set_id", "block").agg(
         F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words")
     )
-    spare = 1 - threshold
-    length = F.expr(f"int(size(words) * {spare.numerator}L div {spare.denominator}) + 1")
-    return ranked.withColumn("word", F.explode(F.slice("words", 1, length)))
+    rarest = F.slice("words", 1, _share_of_words(1 - threshold) + 1)
+    return ranked.select("*", F.posexplode(rarest).alias("rarity", "word"))
+
+
+def _share_of_words(share: Fraction) -> Column:
+    """This share of the number of ``words``, rounded down exactly."""
+    return F.expr(f"int(size(words) * {share.numerator}L div {share.denominator})")
 
 
 def _one_edit_signatures(rows: DataFrame, shortened: int, whole: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelflog.functions.keys import brand_key, category_key, composite_key, derived_id
 from shelflog.functions.records import has_payload
+from shelflog.settings import shuffle_partitions
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
@@ -39,6 +40,8 @@ def hot_keys(commands: DataFrame, share: float, tolerance: float) -> DataFrame:
 
     No such key is missed, and no count is off by more than ``tolerance`` of the total.
     """
+    if not 0 < tolerance < share <= 1:
+        raise ValueError("tolerance and share must rise in this order between 0 and 1")
     keys = {
         "brand": brand_key("payload.brand"),
         "category": category_key("payload.category"),
@@ -47,8 +50,7 @@ def hot_keys(commands: DataFrame, share: float, tolerance: float) -> DataFrame:
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / tolerance)
     reported = math.ceil(1 / (share - tolerance))
     # Sketches merge in two levels, so that no task receives one from every input partition.
-    partitions = int(commands.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lane = F.spark_partition_id() % math.isqrt(partitions)
+    lane = F.spark_partition_id() % math.isqrt(shuffle_partitions(commands.sparkSession))
     sent = commands.where(has_payload()).select(
         lane.alias("lane"), *[key.alias(entity) for entity, key in keys.items()]
     )

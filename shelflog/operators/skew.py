@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from shelflog.settings import MIN_HOT_KEY_ROWS
+from shelflog.settings import MIN_HOT_KEY_ROWS, shuffle_partitions
 from shelflog.sizes import is_small
 
 SLICE = "_slice"
@@ -109,10 +109,9 @@ def _sample(rows: DataFrame, needed: Column) -> DataFrame | None:
     min_hot_rows = MIN_HOT_KEY_ROWS.of(spark)
     if total <= min_hot_rows:
         return None
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(_SLICES_PER_PARTITION * partitions, MAX_SLICES)
-    slice_rows = max(total / slices, min_hot_rows / _MIN_SLICES_PER_KEY)
-    return rows.sample(withReplacement=True, fraction=_SAMPLES_PER_SLICE / slice_rows, seed=0)
+    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
+    fraction = _SAMPLES_PER_SLICE / max(total / slices, min_hot_rows / _MIN_SLICES_PER_KEY)
+    return rows.sample(withReplacement=fraction > 1, fraction=fraction, seed=0)
 
 
 def _choose_cuts(points: DataFrame) -> tuple[str, list[int]]:

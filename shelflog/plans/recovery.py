@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelflog.functions.records import PRODUCT_FIELDS, flat_fields, has_payload
 from shelflog.model import PRODUCT, REFERENCES, stack
-from shelflog.operators import losses, products, reports
+from shelflog.operators import audit, losses, reports
 from shelflog.operators.changelog import live_rows, merge_into
 from shelflog.operators.service import apply_commands, apply_reference_commands, starting_state
 from shelflog.plans.layout import flatten
@@ -21,7 +21,7 @@ def rejected_attempts(spark: SparkSession, source: str, output: str | None = Non
     points to the change that made it so. Writes ``rejected_attempts`` with whole payloads.
     """
     commands = read_commands(spark, source)
-    attempts = products.verdicts(commands[PRODUCT], apply_reference_commands(commands))
+    attempts = audit.verdicts(commands[PRODUCT], apply_reference_commands(commands))
     rejected = attempts.where("NOT accepted").drop("accepted")
     written = OutputFolder(spark, output).publish("rejected_attempts", rejected)
     return written.select(

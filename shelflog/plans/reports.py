@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflog.operators import history, reports, sketches
-from shelflog.operators.service import audit_commands, judge_product_commands
+from shelflog.operators.audit import audit_commands, judge_product_commands
 from shelflog.sources.tables import read_changelogs, read_commands, read_table
 
 GAP_PERCENTILES = (25, 50, 75, 90, 99)

@@ -6,15 +6,11 @@ from pyspark.sql import functions as F
 from shelflog.catalog import Catalog
 from shelflog.functions.records import PRODUCT_FIELDS, flat_fields
 from shelflog.model import BRAND, CATEGORY, PRODUCT, Entity, schemas_of
+from shelflog.operators.audit import audit_commands
 from shelflog.operators.changelog import live_rows, merge_into
-from shelflog.operators.products import enrich
+from shelflog.operators.enrichment import enrich
 from shelflog.operators.references import reference_changes
-from shelflog.operators.service import (
-    apply_commands,
-    apply_reference_commands,
-    audit_commands,
-    starting_state,
-)
+from shelflog.operators.service import apply_commands, apply_reference_commands, starting_state
 from shelflog.plans.layout import flat_changes, flatten, tombstone_flag
 from shelflog.sources.output import OutputFolder
 from shelflog.sources.tables import read_changelogs, read_commands, read_table

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelflog.functions import keys
 from shelflog.functions.records import flat_fields, has_payload, is_pending, is_tombstone
 from shelflog.model import BRAND, CATEGORY, CREATED, PENDING, PRODUCT, UPDATED, Entity, stack
-from shelflog.operators import products
+from shelflog.operators import audit, enrichment
 from shelflog.operators.references import addressed, reference_changes, with_creation_in_force
 from shelflog.operators.service import apply_commands, apply_reference_commands
 from shelflog.plans.layout import flat_changes, flatten
@@ -118,7 +118,7 @@ def product_attempts(spark: SparkSession, source: str) -> DataFrame:
 def creation_keys(spark: SparkSession, source: str) -> DataFrame:
     """Show the id that each valid product command tries to create."""
     commands = read_commands(spark, source)
-    valid = products.valid_products(commands[PRODUCT], apply_reference_commands(commands))
+    valid = enrichment.valid_products(commands[PRODUCT], apply_reference_commands(commands))
     return valid.select("seq", keys.derived_id().alias("record_key"), *_attempt_fields())
 
 
@@ -142,7 +142,7 @@ def creations_of_absent(spark: SparkSession, source: str) -> DataFrame:
 def assigned_product_ids(spark: SparkSession, source: str) -> DataFrame:
     """Show for each created product the id it was sent with and the id it got."""
     commands = read_commands(spark, source)
-    sent = products.identities(commands[PRODUCT]).withColumn("sent_id", F.col("payload.id"))
+    sent = audit.identities(commands[PRODUCT]).withColumn("sent_id", F.col("payload.id"))
     changes = apply_commands({**commands, PRODUCT: sent})[PRODUCT]
     created = changes.where(F.col("payload.status") == CREATED)
     return created.select("seq", "sent_id", "payload.id", "payload.status")
@@ -188,16 +188,16 @@ def _lookups(spark: SparkSession, source: str, entity: Entity) -> DataFrame:
 def _with_reference(spark: SparkSession, source: str, entity: Entity) -> DataFrame:
     commands = read_commands(spark, source, (entity, PRODUCT))
     changes = reference_changes(entity, commands[entity])
-    checked = products.with_references(commands[PRODUCT].where(has_payload()), {entity: changes})
+    checked = enrichment.with_references(commands[PRODUCT].where(has_payload()), {entity: changes})
     known = checked.where(F.isnotnull(f"stored_{entity.name}.payload"))
-    embedded = known.withColumn("payload", products.embedded_payload([entity]))
+    embedded = known.withColumn("payload", enrichment.embedded_payload([entity]))
     return embedded.select("seq", *flat_fields(PRODUCT))
 
 
 def _verdicts(spark: SparkSession, source: str) -> DataFrame:
     commands = read_commands(spark, source)
-    sent = products.identities(commands[PRODUCT])
-    attempts = products.verdicts(sent, apply_reference_commands(commands))
+    sent = audit.identities(commands[PRODUCT])
+    attempts = audit.verdicts(sent, apply_reference_commands(commands))
     return attempts.select("seq", "attempt", "record_key", *_attempt_fields(), "accepted")
 
 

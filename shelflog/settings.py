@@ -60,6 +60,12 @@ def build_session(
     return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a session setting another value inside the block, for one thread at a time."""

@@ -69,9 +69,8 @@ class KeyedTable:
     def batches(self) -> list[int]:
         return list(self._changes.batches())
 
-    def is_unused(self, before: int) -> bool:
-        """Whether nothing was applied before a batch. Batches start at 0 or 1 and leave no gaps."""
-        return not self._changes.batches(0, min(before, 2))
+    def has_batch(self, batch: int) -> bool:
+        return bool(self._changes.batches(batch, batch + 1))
 
     def _save_snapshot(self, before: int) -> None:
         """Save the state before a batch, unless an earlier attempt of that batch did."""

@@ -13,7 +13,7 @@ from shelflog.model import ENTITIES, Entity, Logs, struct_of
 from shelflog.runtime import concurrently
 from shelflog.settings import MAX_BATCH_BYTES
 from shelflog.sources import filesystem
-from shelflog.sources.json_lines import read_json_lines
+from shelflog.sources.json_lines import parse_json_lines, read_json_lines
 from shelflog.sources.output import Table
 
 WIRE_RECORDS = struct_of(
@@ -64,11 +64,16 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read a Parquet table as a stream of its files, from the oldest on."""
-    reader = spark.readStream.schema(read_table(spark, source, name).schema)
-    batch_bytes = MAX_BATCH_BYTES.of(spark)
+    """Read a Parquet or JSON-lines table as a stream of its files, from the oldest on."""
+    schema = read_table(spark, source, name).schema
+    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES.of(spark))
     # As a pattern, the path may be a single file as well as a folder.
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{source}/{{{name}}}.parquet")
+    stem, pattern = f"{source}/{name}", f"{source}/{{{name}}}"
+    if filesystem.exists(spark, f"{stem}.parquet"):
+        return reader.schema(schema).parquet(f"{pattern}.parquet")
+    if filesystem.exists(spark, f"{stem}.jsonl"):
+        return parse_json_lines(reader.text(f"{pattern}.jsonl"), schema)
+    raise ValueError(f"the files of {stem} include superseded ones; replay it in deliveries")
 
 
 def read_commands(spark: SparkSession, source: str, entities: Iterable[Entity] = ENTITIES) -> Logs:

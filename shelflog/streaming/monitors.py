@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelflog.functions.json import LOSSLESS_JSON
 from shelflog.functions.keys import brand_key, derived_id
@@ -13,6 +13,7 @@ from shelflog.functions.time import MINUTE_US, time_slot, to_micros
 from shelflog.model import Logs, stack, union_all
 from shelflog.operators.changelog import narrowed
 from shelflog.operators.joins import lookup_join, restricted_to
+from shelflog.settings import session_setting
 from shelflog.sources.output import OutputFolder
 from shelflog.sources.state import BATCH, KeyedTable
 from shelflog.streaming.base import StreamJob, per_batch, sent_around
@@ -45,9 +46,12 @@ class Listener(StreamJob):
 class CommandRates(StreamJob):
     """Counts commands in sliding windows. Each batch stores just the windows that it changed.
 
-    Without a watermark no window closes, but the state is only a few counters per window.
+    Without a watermark no window closes, but the state is only a few counters per window. It
+    therefore gets few partitions, however many the session's shuffles have.
     """
 
+    _STATE_PARTITIONS = "4"
+
     def __init__(self, commands: Logs, folder: OutputFolder, length: str, slide: str):
         super().__init__(folder, "command_rates")
         counts = F.struct(
@@ -68,6 +72,11 @@ class CommandRates(StreamJob):
     def writer(self) -> DataStreamWriter:
         return self._windows.writeStream.outputMode("update").foreachBatch(self.handle)
 
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        spark = self.folder.spark
+        with session_setting(spark, "spark.sql.shuffle.partitions", self._STATE_PARTITIONS):
+            return super().start(interval)
+
     def handle(self, windows: DataFrame, batch: int) -> None:
         self._table.apply(windows, batch)
 

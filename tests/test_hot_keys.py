@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelflog.operators.joins import Lookup, as_of_join, lookup_join, measure, restricted_to
+from shelflog.operators.joins import Lookup, as_of_join, check_size, lookup_join, restricted_to
 from shelflog.operators.ordered import (
     Timeline,
     adjacent,
@@ -96,8 +96,8 @@ def test_the_broadcast_limit_applies_to_uncompressed_rows(spark, output):
     session.range(1000).selectExpr("id", "struct(repeat('x', 1000) AS text)").write.parquet(output)
     table = session.read.parquet(output)
     assert input_bytes(table) < 100_000
-    assert not measure(table).fits_broadcast
-    assert measure(table.select("id")).fits_broadcast
+    assert not check_size(table).fits_broadcast
+    assert check_size(table.select("id")).fits_broadcast
 
 
 def test_few_keys_restrict_a_large_table(spark):

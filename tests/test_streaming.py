@@ -1,5 +1,7 @@
 """Streams give the results of their SQL across batch cuts, restarts and repeated batches."""
 
+import json
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -7,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelflog import BRAND, CATEGORY, ENTITIES, PRODUCT
+from shelflog.plans.service import catalog_replay
 from shelflog.settings import BATCHES_PER_SNAPSHOT, SMALL_INPUT_BYTES
 from shelflog.sources.output import OutputFolder
 from shelflog.sources.tables import stream_table
@@ -57,8 +60,7 @@ def test_restarts_and_a_repeated_batch_change_nothing(
     spark, messy_tables, messy_source, tmp_path, output, monkeypatch, job, handler, batch_of
 ):
     session = session_with(spark, {BATCHES_PER_SNAPSHOT: 2})
-    options = {"deliveries": 0} if "deliveries" in job.__annotations__ else {}
-    run = partial(job, session, str(tmp_path), output, **options)
+    run = partial(job, session, str(tmp_path), output, deliveries=0)
     # The product screen copies the changelogs once, so it must find them complete.
     fixed = CHANGELOGS if handler is intake.ProductScreen else []
     for name in fixed:
@@ -139,3 +141,18 @@ def test_an_alert_is_withdrawn_when_its_key_returns(spark, tmp_path, output):
     add_file(tmp_path, "product_changelog", [row(2, product("Sencha"), "sencha")])
     assert alerts_after(row(3, key="Alder")) == [("brand", "Alder", 1, 3)]
     assert alerts_after(row(4, brand("Alder"), "Alder")) == []
+
+
+def test_a_view_follows_the_output_of_a_service_that_reads_json_lines(spark, tmp_path, output):
+    sent = {BRAND: brand("Alder"), CATEGORY: category("Tea"), PRODUCT: product("Sencha")}
+    for entity, payload in sent.items():
+        line = json.dumps(row(1, payload), default=datetime.isoformat)
+        (tmp_path / f"{entity}_commands.jsonl").write_text(line)
+    jobs.catalog_stream(spark, str(tmp_path), output, deliveries=0)
+
+    table = jobs.stream_catalog_table(spark, output, deliveries=1)
+    assert tuples_of(table, "name") == [("Sencha",)]
+    with pytest.raises(ValueError, match="deliveries"):
+        jobs.stream_catalog_table(spark, output, deliveries=0)
+    with pytest.raises(FileExistsError, match="stream"):
+        catalog_replay(spark, str(tmp_path), output)

@@ -65,14 +65,20 @@ def test_the_service_follows_its_own_and_other_writers_changes(topics):
     assert published == [("CREATED", "theirs.png"), ("UPDATED", "theirs.png")]
 
 
-def test_an_undecodable_record_stops_only_a_strict_service(spark, topics, output):
+def test_a_batch_that_a_bad_record_stopped_settles_before_later_commands(spark, topics, output):
+    topics.send("in-brands", wire_value(BRAND, brand("Alder")))
+    topics.send("in-categories", wire_value(CATEGORY, category("Tea")))
+    # A deliberately undecodable value.
     topics.send("in-products", b"not a message", "sencha")
     with pytest.raises(StreamingQueryException, match="bad_header"):
         topics.serve(strict=True)
-    topics.serve()
+
+    topics.send("in-products", wire_value(PRODUCT, product("Sencha")))
+    for _ in range(2):
+        topics.serve()
     quarantine = OutputFolder(spark, output).table("quarantine").read()
     assert tuples_of(quarantine, "value_bytes") == [(b"not a message",)]
-    assert topics.products() == []
+    assert [published["name"] for published in topics.products()] == ["Sencha"]
 
 
 def test_kafka_rows_become_records(spark):
