@@ -141,7 +141,8 @@ class Timeline:
             if measure.aggregate:
                 return measure.aggregate(measure.value)
             position = F.when(measure.value.isNotNull(), _as_one_value(self._order))
-            return closest(measure.value, position)
+            # The row with a null position comes first, so it counts only if no other has a value.
+            return F.coalesce(closest(measure.value, position), F.any_value(measure.value, True))
 
         has_value = reduce(or_, [measure.value.isNotNull() for measure in measures.values()])
         summaries = (

@@ -77,6 +77,13 @@ def test_sliced_scans_equal_plain_windows(shuffled, ahead):
     assert_same_rows(actual, expected)
 
 
+def test_a_row_without_a_position_reaches_every_slice(shuffled):
+    rows = shuffled.range(ROWS).selectExpr("'hot' AS key", "nullif(id, 0) AS seq")
+    stored = nearest(F.when(F.isnull("seq"), "stored"))
+    scanned = Timeline.of(rows, ["key"], ["seq"]).look_back(before=stored).rows()
+    assert scanned.where("before = 'stored'").count() == ROWS - 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(any_plan, how):
     facts = skewed(any_plan)
