@@ -24,9 +24,9 @@ def removed_payloads(commands: Logs, stored: Logs) -> Logs:
     ``stored`` holds the live rows, with their payloads, that precede the commands.
     """
     references = reference_history(stored, apply_reference_commands(commands, stored))
-    gone = F.col("previous.payload")
-    before = {
-        entity: with_previous(log).where(~has_payload()).withColumn("gone", gone)
+    columns = "seq", "ts", "record_key"
+    removed = {
+        entity: with_previous(log).where(~has_payload()).select(*columns, "previous.payload")
         for entity, log in references.items()
     }
 
@@ -34,15 +34,14 @@ def removed_payloads(commands: Logs, stored: Logs) -> Logs:
     written = F.when(F.isnull("seq"), F.col("payload")).when(
         products.is_change(), products.stored_payload()
     )
-    before[PRODUCT] = (
+    removed[PRODUCT] = (
         products.judge_attempts(commands[PRODUCT], references, start)
-        .look_back(gone=nearest(written))
+        .look_back(last_written=nearest(written))
         .where(products.is_delete())
-        .with_columns(gone=F.when(F.col("existed"), F.col("gone")))
         .rows()
+        .selectExpr(*columns, "if(existed, last_written, NULL) AS payload")
     )
-    columns = "seq", "ts", "record_key", "gone AS payload"
-    return {entity: rows.selectExpr(*columns) for entity, rows in before.items()}
+    return removed
 
 
 def ignored_picture_edits(commands: DataFrame) -> DataFrame:

@@ -10,9 +10,8 @@ import json
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,10 +20,11 @@ from shelflog.sizes import is_small
 
 SLICE = "_slice"
 
-# A slice is an eighth of an average shuffle partition, and a key is hot from four slices on.
-_SLICES_PER_PARTITION = 8
+# A slice is an eighth of one task's even share of the rows, and a key is hot from four slices on.
+_SLICES_PER_TASK = 8
 _MIN_SLICES_PER_KEY = 4
 _SAMPLES_PER_SLICE = 16
+_MAX_TASK_ROWS = 4_000_000
 # Bounds the sample, the list of cuts and anything else that has one row per slice.
 MAX_SLICES = 65_536
 
@@ -46,14 +46,17 @@ class Slices:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's `SLICE`: the last one of its key that starts at or before the row."""
-        rows = rows.withColumns({SLICE: self.first, "_last_slice": self.last})
-        # A binary search, with one projection per step.
-        for bit in reversed(range((self.most_per_key - 1).bit_length())):
-            further = f"{SLICE} + {1 << bit}"
-            start = F.get(self.cuts, F.expr(f"if({further} <= _last_slice, {further} - 1, NULL)"))
-            moved = F.when(start <= self.position, F.expr(further)).otherwise(F.col(SLICE))
-            rows = rows.withColumn(SLICE, moved)
-        return rows.drop("_last_slice")
+        last = F.col("_last_slice")
+
+        def advance(found: Column, step: Column) -> Column:
+            starts_before = F.get(self.cuts, found + step - 1) <= self.position
+            return F.when((found + step <= last) & starts_before, found + step).otherwise(found)
+
+        # A binary search. As a loop it stays one small expression, however many slices there are.
+        steps = [1 << bit for bit in reversed(range(self.most_per_key.bit_length()))]
+        search = F.when(last > 0, F.aggregate(_array_literal(steps, "int"), SLICE, advance))
+        bounded = rows.withColumns({SLICE: self.first, "_last_slice": self.last})
+        return bounded.withColumn(SLICE, F.coalesce(search, SLICE, F.lit(0))).drop("_last_slice")
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once per `SLICE` of its key."""
@@ -81,18 +84,19 @@ def find_slices(
     if not cut_keys:
         return None
 
-    counts = Counter(cut_keys)
-    lasts = list(accumulate(counts.values()))
-    is_hot = key.isin(*counts)
+    # The hottest keys come first, where a row's search for its key ends soonest.
+    counts = dict(Counter(cut_keys).most_common())
+    lasts = {hot_key: number for number, hot_key in enumerate(cut_keys, start=1)}
+    is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{k}L' for k in counts)})")
     key_no = F.when(is_hot, F.array_position(_array_literal(counts, "bigint"), key)).otherwise(0)
 
-    def per_key(numbers: list[int]) -> Column:
+    def per_key(numbers: Iterable[int]) -> Column:
         return F.get(_array_literal([0, *numbers], "int"), key_no.cast("int"))
 
     return Slices(
         is_hot=is_hot,
-        first=per_key([1, *[last + 1 for last in lasts[:-1]]]),
-        last=per_key(lasts),
+        first=per_key(lasts[hot_key] - count + 1 for hot_key, count in counts.items()),
+        last=per_key(lasts[hot_key] for hot_key in counts),
         position=position,
         cuts=F.from_json(F.lit(cuts_json), ArrayType(points.schema["position"].dataType)),
         most_per_key=max(counts.values()),
@@ -109,11 +113,17 @@ def _sample(rows: DataFrame, needed: Column) -> DataFrame | None:
     min_hot_rows = MIN_HOT_KEY_ROWS.of(spark)
     if total <= min_hot_rows:
         return None
-    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
+    slices = min(_SLICES_PER_TASK * _useful_tasks(spark, total), MAX_SLICES)
     fraction = _SAMPLES_PER_SLICE / max(total / slices, min_hot_rows / _MIN_SLICES_PER_KEY)
     return rows.sample(withReplacement=fraction > 1, fraction=fraction, seed=0)
 
 
+def _useful_tasks(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to keep all cores busy and each task short, if a shuffle has that many."""
+    wanted = max(spark.sparkContext.defaultParallelism, rows // _MAX_TASK_ROWS)
+    return min(wanted, shuffle_partitions(spark))
+
+
 def _choose_cuts(points: DataFrame) -> tuple[str, list[int]]:
     """Where the hot keys' slices start, as a JSON array, and the key of each of these cuts."""
     same_key = Window.partitionBy("key")

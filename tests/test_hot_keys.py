@@ -53,6 +53,15 @@ def test_hot_keys_are_cut_into_small_ordered_slices(shuffled):
         assert key != next_key or last < first
 
 
+def test_a_cluster_sized_number_of_slices_can_be_planned_and_run(shuffled, monkeypatch):
+    monkeypatch.setattr("shelflog.operators.skew._useful_tasks", lambda *_: 20_000)
+    rows = shuffled.range(50_000).selectExpr("'hot' AS key", "id AS seq")
+    slices = find_slices(rows, ["key"], F.col("seq"))
+    counted = Timeline.cut(rows, ["key"], ["seq"], slices).look_back(earlier=total(F.lit(1)))
+    assert slices.most_per_key > 20_000
+    assert counted.rows().where("coalesce(earlier, 0) = seq").count() == 50_000
+
+
 def test_even_keys_are_left_whole(shuffled):
     assert find_slices(skewed(shuffled), ["seq"], F.col("seq")) is None
 
