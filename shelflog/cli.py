@@ -51,6 +51,15 @@ JOBS: dict[str, Job] = {
 }
 
 _CONVERTERS = {int: int, float: float, Fraction: Fraction, datetime: datetime.fromisoformat}
+# Options that several jobs have. The others are explained in their job's docstring.
+_OPTION_HELP = {
+    "output": "the folder for the job's tables and its saved progress",
+    "interval": "follow new files until stopped, with a batch this often, such as '1 minute'",
+    "deliveries": "without an interval, replay stored rows in this many ordered batches;"
+    " 0 takes the files as they are",
+    "strict": "fail on a record that cannot be decoded",
+    "first_seq": "the seq from which written commands are numbered",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -93,15 +102,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = "--" + parameter.name.replace("_", "-")
+    flag, text = "--" + parameter.name.replace("_", "-"), _OPTION_HELP.get(parameter.name, "")
     if parameter.name == "output":
-        command.add_argument(flag, required=True, help="the folder for the job's tables")
+        command.add_argument(flag, required=True, help=text)
     elif parameter.annotation is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=text)
     else:
         convert = _CONVERTERS.get(parameter.annotation, str)
-        hint = None if parameter.default is None else "default: %(default)s"
-        command.add_argument(flag, type=convert, default=parameter.default, help=hint)
+        text += "" if parameter.default is None else " (default: %(default)s)"
+        command.add_argument(flag, type=convert, default=parameter.default, help=text)
 
 
 def _setting(text: str) -> tuple[str, str]:

@@ -68,8 +68,10 @@ def paths(edges: DataFrame) -> DataFrame:
 
 def ancestors(edges: DataFrame) -> DataFrame:
     """Every category with itself and each of its ancestors, and the fewest steps between them."""
+    children = edges.selectExpr("edge AS category_key", "target AS parent")
+    names = lookup_join(children, _names_above(edges), ["parent"], "category_key").drop("parent")
     bearers = edges.selectExpr("source AS name", "edge AS ancestor_key")
-    pairs = lookup_join(_names_above(edges), bearers, ["name"], "category_key")
+    pairs = lookup_join(names, bearers, ["name"], "category_key")
     return union_all(
         edges.selectExpr("edge AS category_key", "edge AS ancestor_key", "0 AS distance"),
         pairs.where("category_key <> ancestor_key").drop("name"),
@@ -102,51 +104,50 @@ def faults(edges: DataFrame) -> DataFrame:
 def subtree_counts(edges: DataFrame, product_changelog: DataFrame) -> DataFrame:
     """Per category: its own live products, and the categories, products and brands below it.
 
-    Categories that share a name share their descendants, so those are counted once per name.
-    Each category then adds itself, unless a cycle already made it its own descendant.
+    Categories that share a name share their descendants, and those that share a parent name
+    share their ancestors. Counts are therefore summed per parent name, and then passed up once
+    to each name above. Each category adds itself last, unless a cycle has already counted it.
     """
-    placed = live_values(product_changelog, **reference_keys())
-    below, stock = together(
-        edges.sparkSession,
-        lambda: materialize(_names_above(edges).select("name", "category_key")),
-        lambda: materialize(placed.groupBy("category_key", "brand_key").count()),
-    )
-    categories = edges.selectExpr("edge AS category_key", "source AS name")
+    categories = edges.selectExpr("edge AS category_key", "source AS name", "target AS parent")
 
-    stock_below = materialize(
-        lookup_join(stock, below, ["category_key"], "brand_key")
-        .groupBy("name", "brand_key")
-        .agg(F.sum("count").alias("products"))
-    )
-    totals_below = (
-        union_all(stock_below, below)
-        .groupBy("name")
-        .agg(
-            F.count("category_key").alias("categories_below"),
-            F.sum("products").alias("products_below"),
-            F.count("brand_key").alias("brands_below"),
-        )
+    def stock_per_brand() -> DataFrame:
+        placed = live_values(product_changelog, **reference_keys())
+        counts = placed.groupBy("category_key", "brand_key").agg(F.count("*").alias("products"))
+        return lookup_join(counts, categories, ["category_key"], "brand_key")
+
+    routes, stock = together(
+        edges.sparkSession,
+        lambda: materialize(_names_above(edges).drop("distance")),
+        lambda: materialize(stock_per_brand()),
     )
-    named_stock = lookup_join(stock, categories, ["category_key"], "brand_key")
+    # Rows without a brand count categories rather than products.
+    sums = [F.sum(column).alias(column) for column in ("products", "categories")]
+    contents = union_all(stock, categories.withColumn("categories", F.lit(1)))
+    per_parent = contents.groupBy("parent", "brand_key").agg(*sums)
+    passed_up = lookup_join(per_parent, routes, ["parent"], "brand_key")
+    below = materialize(passed_up.groupBy("name", "brand_key").agg(*sums))
+
+    totals_below = below.groupBy("name").agg(*sums, F.count("brand_key").alias("brands"))
+    brands_below = below.selectExpr("name", "brand_key", "true AS is_below")
     own = (
-        lookup_join(named_stock, stock_below, ["name", "brand_key"], "category_key", "left")
+        lookup_join(stock, brands_below, ["name", "brand_key"], "category_key", "left")
         .groupBy("category_key")
         .agg(
-            F.sum("count").alias("direct_products"),
-            F.count_if(F.isnull("products")).alias("further_brands"),
+            F.sum("products").alias("direct_products"),
+            F.count_if(F.isnull("is_below")).alias("further_brands"),
         )
     )
     rows = (
         lookup_join(categories, totals_below, ["name"], "category_key", "left")
-        .join(below.withColumn("cyclic", F.lit(1)), ["category_key", "name"], "left")
+        .join(routes.withColumn("cyclic", F.lit(1)), ["parent", "name"], "left")
         .join(own, "category_key", "left")
     )
     return rows.fillna(0).selectExpr(
         "category_key",
         "direct_products",
-        "categories_below + 1 - cyclic AS subtree_categories",
-        "products_below + direct_products * (1 - cyclic) AS subtree_products",
-        "brands_below + further_brands AS subtree_brands",
+        "categories + 1 - cyclic AS subtree_categories",
+        "products + direct_products * (1 - cyclic) AS subtree_products",
+        "brands + further_brands AS subtree_brands",
     )
 
 
@@ -187,13 +188,11 @@ def _at_or_below(edges: DataFrame) -> DataFrame:
 
 
 def _names_above(edges: DataFrame) -> DataFrame:
-    """``category_key``, each ``name`` that parent steps lead to, and the fewest such steps."""
+    """Each ``parent`` name, every ``name`` at or above it, and its ``distance`` from a child."""
     children = edges.where(F.isnotnull("target"))
     parents = children.selectExpr("target AS source").distinct()
     inner = lookup_join(children, parents, ["source"], "edge", "left_semi")
-    routes = union_all(
+    return union_all(
         graph.shortest_distances(inner),
         parents.selectExpr("source", "source AS target", "0 AS distance"),
     ).selectExpr("source AS parent", "target AS name", "distance + 1 AS distance")
-    starts = children.selectExpr("edge AS category_key", "target AS parent")
-    return lookup_join(starts, routes, ["parent"], "category_key").drop("parent")

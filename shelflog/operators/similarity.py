@@ -36,8 +36,10 @@ def spelling_variants(brand_changelog: DataFrame, product_changelog: DataFrame)
 def typo_suggestions(commands: DataFrame, brand_changelog: DataFrame) -> DataFrame:
     """For each unknown brand name: the live brands within one edit, ignoring case.
 
-    Two texts one edit apart share exactly one signature, so brands are counted per signature
-    before the join and no name is ever paired with its candidates.
+    Two texts are one edit apart if they agree once one drops a character, or once both drop the
+    character at the same position. What remains, with the kind of edit, is their signature. They
+    share exactly one, so brands are counted per signature before the join and no name is ever
+    paired with its candidates.
     """
     keys = materialize(live_keys(brand_changelog, "text"))
     sent = commands.groupBy(F.col("payload.brand.name").alias("text")).count().where("text <> ''")

@@ -10,6 +10,8 @@ from shelflog.runtime import concurrently, scratch_folder
 from shelflog.sources import filesystem
 
 _FINISHED_ATTEMPT = re.compile(r"(.*/batch-(\d+)/attempt-(\d+))/_SUCCESS")
+# Names and keys outgrow any dictionary in a large catalog, so the writer gives up on them early.
+_PARQUET_OPTIONS = {"parquet.dictionary.page.size": 64 * 1024}
 
 
 class Table:
@@ -28,7 +30,7 @@ class Table:
     def write(self, rows: DataFrame, batch: int = 0) -> DataFrame:
         """Write one batch and return it as read back."""
         folder = self.new_attempt(batch)
-        rows.write.parquet(folder)
+        rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def read(self, since: int = 0, before: int | None = None) -> DataFrame:
@@ -71,6 +73,10 @@ class OutputFolder:
     def checkpoint(self, name: str) -> str:
         return f"{self.path}/checkpoints/{name}"
 
+    def has_checkpoints(self) -> bool:
+        """Whether a stream has been started in this folder."""
+        return filesystem.exists(self.spark, self.checkpoint(""))
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``name`` and return it as read back."""
         return self.table(name).write(rows)

@@ -56,8 +56,10 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
         rows = spark.read.parquet(f"{stem}.parquet")
     elif filesystem.exists(spark, f"{stem}.jsonl"):
         rows = read_json_lines(spark, f"{stem}.jsonl", declared)
-    else:
+    elif filesystem.exists(spark, stem):
         rows = Table(spark, stem).read()
+    else:
+        raise FileNotFoundError(f"{source} has no {name}.parquet, {name}.jsonl or {name}")
     if problems := list(_mismatches(declared, rows.schema)):
         raise SchemaMismatch(f"table {name} in {source}: {'; '.join(problems)}")
     return rows

@@ -154,5 +154,7 @@ def test_a_view_follows_the_output_of_a_service_that_reads_json_lines(spark, tmp
     assert tuples_of(table, "name") == [("Sencha",)]
     with pytest.raises(ValueError, match="deliveries"):
         jobs.stream_catalog_table(spark, output, deliveries=0)
+    with pytest.raises(ValueError, match="must go on following files"):
+        jobs.catalog_stream(spark, str(tmp_path), output, deliveries=1)
     with pytest.raises(FileExistsError, match="stream"):
         catalog_replay(spark, str(tmp_path), output)
