@@ -26,7 +26,8 @@ from shelflog.operators.ordered import adjacent, greatest, look_ahead, look_back
 from shelflog.operators.similarity import jaccard, similar_sets
 from shelflog.runtime import materialize
 
-FEATURES = ("word_overlap", "name_contained", "brand", "category", "price", "description")
+# The brand is no feature: every counterexample is within one brand, so it would give labels away.
+FEATURES = ("word_overlap", "name_contained", "category", "price", "description")
 
 _SIMILAR_NAMES = Fraction(4, 5)
 _HELD_OUT_SHARE = 0.2
@@ -202,6 +203,6 @@ def _features() -> list[Column]:
     values = [
         jaccard("one.words", "other.words"),
         shared == F.least(F.size("one.words"), F.size("other.words")),
-        *[F.expr(f"one.{f} = other.{f}") for f in ("block", "category", "price", "description")],
+        *[F.expr(f"one.{f} = other.{f}") for f in ("category", "price", "description")],
     ]
     return [F.coalesce(v.cast("double"), F.lit(0.0)).alias(n) for n, v in zip(FEATURES, values)]
