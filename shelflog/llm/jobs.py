@@ -4,10 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflog.llm.columns import text_or_empty
+from shelflog.llm.extraction import extract_text
+from shelflog.llm.language_model import score_documents, train_language_model
 from shelflog.llm.license_notices import BASE_NOTICES
 from shelflog.llm.licenses import scan_licenses
 from shelflog.llm.line_dedup import drop_common_lines
+from shelflog.llm.minhash import Similarity
 from shelflog.llm.mixing import Mix, mix_sources
+from shelflog.llm.near_duplicates import find_near_duplicates
+from shelflog.llm.pieces import decode_pieces, encode_pieces, load_lattice
+from shelflog.llm.quality import fit_quality_model, judge_quality
 from shelflog.llm.sharding import assign_shards
 
 
@@ -15,11 +21,22 @@ def read_documents(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(f"{source}/documents.parquet")
 
 
+def read_labels(spark: SparkSession, source: str) -> DataFrame:
+    return spark.read.parquet(f"{source}/labels.parquet")
+
+
 def training_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, with sources weighing 3, 1 and 2 in turn, at most twice."""
     return mix_sources(docs, weights=(3, 1, 2), volume=1.5, max_epochs=2)
 
 
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every web page, without its site's template."""
+    extracted = extract_text(spark.read.parquet(f"{source}/pages.parquet"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
 def line_dedup(spark: SparkSession, source: str) -> DataFrame:
     """How many lines each document shares with nine others or more, and a digest of the rest."""
     cleaned = drop_common_lines(read_documents(spark, source))
@@ -69,6 +86,34 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def sampled_pieces(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
+    """A sampled segmentation of every document, and whether it decodes to the very same text."""
+    lattice = load_lattice(model)
+    encoded = encode_pieces(read_documents(spark, source), lattice)
+    lossless = F.col("decoded").eqNullSafe(F.col("text")).alias("lossless")
+    decoded = decode_pieces(encoded, lattice, "decoded")
+    return decoded.select("doc_id", "n_pieces", "piece_ids", lossless)
+
+
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's statistics, and whether the rules and the trees keep it."""
+    docs = read_documents(spark, source).select("doc_id", "text")
+    return judge_quality(docs, fit_quality_model(docs, read_labels(spark, source))).drop("text")
+
+
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group, where those with 85% of their three-word shingles alike are linked."""
+    similarity = Similarity(shingle_words=3, threshold=0.85)
+    grouped = find_near_duplicates(read_documents(spark, source), similarity)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def pseudo_likelihoods(spark: SparkSession, source: str) -> DataFrame:
+    """How predictable each document is to a language model that is trained on all of them."""
+    docs = read_documents(spark, source).select("doc_id", "text")
+    return score_documents(docs, train_language_model(docs)).drop("text")
+
+
 def stratified_shards(spark: SparkSession, source: str, shards: int = 8) -> DataFrame:
     """Each document's place in shards that have equal row counts and the same mix of sources."""
     content = text_or_empty().cast("binary")
