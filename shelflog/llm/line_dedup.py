@@ -129,8 +129,18 @@ def _lines() -> Column:
 
 
 def _merged(runs: list[DataFrame]) -> DataFrame:
-    counts = reduce(DataFrame.unionByName, runs)
-    return counts.groupBy("line_hash").agg(F.sum("documents").alias("documents"))
+    """The runs' counts added up by merge joins.
+
+    An aggregate over their union would be wrong in Spark 4.1, which can take a union of bucketed
+    tables for partitioned by hash and yet read each table's buckets apart.
+    """
+
+    def merge(counts: DataFrame, run: DataFrame) -> DataFrame:
+        other = run.withColumnRenamed("documents", "more").hint("merge")
+        total = F.zeroifnull("documents") + F.zeroifnull("more")
+        return counts.join(other, "line_hash", "full").select("line_hash", total.alias("documents"))
+
+    return reduce(merge, runs)
 
 
 def _in_batches(lines: DataFrame, batches: int) -> DataFrame:
