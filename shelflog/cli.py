@@ -54,10 +54,11 @@ _CONVERTERS = {int: int, float: float, Fraction: Fraction, datetime: datetime.fr
 # Options that several jobs have. The others are explained in their job's docstring.
 _OPTION_HELP = {
     "output": "the folder for the job's tables and its saved progress",
-    "interval": "follow new files until stopped, with a batch this often, such as '1 minute'",
+    "interval": "follow new input until stopped, looking this often, such as '1 minute'",
     "deliveries": "without an interval, replay stored rows in this many ordered batches;"
-    " 0 takes the files as they are",
+    " 0 makes as few as their size allows",
     "strict": "fail on a record that cannot be decoded",
+    "schema": "a JSON file with the records' field numbers, status numbers and schema ids",
     "first_seq": "the seq from which written commands are numbered",
 }
 

@@ -2,6 +2,10 @@
 
 Encoding is a built-in Spark expression. Decoding has to validate arbitrary bytes, which is left
 to the Protobuf library inside an Arrow UDF.
+
+A *whole* payload keeps all that is needed to write its message again: an absent brand or category
+stays null, ``unknown`` has the bytes of the fields that the schema lacks, and ``unknown_status``
+a status number that it lacks.
 """
 
 import sys
@@ -14,83 +18,96 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
-from shelflog.model import CREATED, PENDING, REJECTED, UPDATED, Entity, struct_of
+from shelflog.functions import wire_schema
+from shelflog.functions.wire_schema import MESSAGES, STANDARD_SCHEMA, WireSchema
+from shelflog.model import Entity, struct_of
 
 try:
     from google.protobuf import descriptor_pb2, message_factory
     from google.protobuf.message import DecodeError
+    from google.protobuf.unknown_fields import UnknownFieldSet
 except ImportError:
-    descriptor_pb2 = message_factory = DecodeError = None
-
-# The fields and types of each message. Fields are numbered from 1 in this order.
-MESSAGES = {
-    "brand": {"name": "string", "picture": "string", "status": "status"},
-    "category": {"name": "string", "parent": "string", "status": "status"},
-    "product": {
-        "id": "string",
-        "name": "string",
-        "brand": "brand",
-        "category": "category",
-        "status": "status",
-        "price_cents": "optional int64",
-        "description": "string",
-    },
-}
-# The status enum. Zero means unset.
-STATUSES = {1: PENDING, 2: CREATED, 3: UPDATED, 4: REJECTED}
+    descriptor_pb2 = message_factory = DecodeError = UnknownFieldSet = None
 
 _MAGIC_BYTE = b"\x00"
 _SCHEMA_ID_BYTES = 4
 _FIRST_MESSAGE_INDEX = b"\x00"
 _VARINT, _LENGTH_DELIMITED = 0, 2
+_MAX_VARINT_BYTES = 10
 
 # Executors run the decoder without having this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def encode_value(entity: Entity, payload: str = "payload") -> Column:
-    """The record value for the named payload column. A null payload gives a null value."""
-    header = _MAGIC_BYTE + entity.schema_id.to_bytes(_SCHEMA_ID_BYTES) + _FIRST_MESSAGE_INDEX
-    message = _message_sql(entity.name, payload)
-    return F.when(F.isnotnull(payload), F.concat(F.lit(header), F.expr(message)))
-
-
-def decode_value(message_type: Column, value: Column | str, entities: Iterable[Entity]) -> Column:
+cloudpickle.register_pickle_by_value(wire_schema)
+
+
+def whole_payload(payload: StructType) -> StructType:
+    """The type of a whole payload."""
+    fields = {
+        f.name: whole_payload(f.dataType) if isinstance(f.dataType, StructType) else f.dataType
+        for f in payload
+    }
+    return struct_of(**fields, unknown=BinaryType(), unknown_status=LongType())
+
+
+def encode_value(
+    entity: Entity, schema: WireSchema = STANDARD_SCHEMA, whole: bool = False
+) -> Column:
+    """The record value for the column ``payload``. A null payload gives a null value."""
+    schema_id = schema.schema_ids[entity.name].to_bytes(_SCHEMA_ID_BYTES)
+    header = F.lit(_MAGIC_BYTE + schema_id + _FIRST_MESSAGE_INDEX)
+    message = _message_sql(entity.name, "payload", schema, whole)
+    return F.when(F.isnotnull("payload"), F.concat(header, F.expr(message)))
+
+
+def decode_value(
+    message_type: Column,
+    value: Column | str,
+    entities: Iterable[Entity],
+    schema: WireSchema = STANDARD_SCHEMA,
+    whole: bool = False,
+) -> Column:
     """Decode values whose message type is an entity's name.
 
     Gives a struct with a ``fault``, ``bad_header`` or ``bad_message``, or else the payload under
     its entity's name. Values of other entities than ``entities`` are only checked for faults. A
     null type or value gives neither a fault nor a payload.
     """
-    payloads = {entity.name: entity.payload for entity in entities}
+    payloads = {e.name: whole_payload(e.payload) if whole else e.payload for e in entities}
 
     @F.arrow_udf(struct_of(fault=StringType(), **payloads))
     def decode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        classes = message_classes()
+        classes = message_classes(schema)
+        statuses = {number: name for name, number in schema.statuses.items()}
+
+        def payload_column(name: str, results: list) -> pa.Array:
+            is_own = np.array([type(result) is classes[name] for result in results], dtype=bool)
+            structs = _as_structs(name, list(compress(results, is_own)), statuses, whole)
+            return _spread(structs, is_own)
+
         for kinds, values in batches:
             results = list(map(_parse, map(classes.get, _as_objects(kinds)), _as_objects(values)))
             faults = pa.array([r if type(r) is str else None for r in results], pa.utf8())
-            columns = [_payload_column(name, classes[name], results) for name in payloads]
+            columns = [payload_column(name, results) for name in payloads]
             yield pa.StructArray.from_arrays([faults, *columns], ["fault", *payloads])
 
     return decode(message_type, value)
 
 
-def message_classes() -> dict[str, type]:
-    """Protobuf classes for `MESSAGES`."""
+def message_classes(schema: WireSchema = STANDARD_SCHEMA) -> dict[str, type]:
+    """Protobuf classes for the messages of a schema."""
     if message_factory is None:
         raise ImportError("decoding records needs the protobuf package, on executors too")
     types = descriptor_pb2.FieldDescriptorProto
     file = descriptor_pb2.FileDescriptorProto(name="catalog.proto", syntax="proto3")
     statuses = file.enum_type.add(name="status")
-    for number, name in {0: "UNSET", **STATUSES}.items():
+    for number, name in ({0: "UNSET"} | {n: name for name, n in schema.statuses.items()}).items():
         statuses.value.add(name=name, number=number)
     for message_name, fields in MESSAGES.items():
-        message = file.message_type.add(name=message_name)
-        for number, (name, kind) in enumerate(fields.items(), start=1):
-            field = message.field.add(name=name, number=number, label=types.LABEL_OPTIONAL)
+        message, numbers = file.message_type.add(name=message_name), schema.fields[message_name]
+        for name, kind in fields.items():
+            field = message.field.add(name=name, number=numbers[name], label=types.LABEL_OPTIONAL)
             if kind == "string":
                 field.type = types.TYPE_STRING
             elif kind == "optional int64":
@@ -122,36 +139,38 @@ def _parse(message_class: type | None, value: bytes | None):
 
 def _message_start(value: bytes) -> int | None:
     """The position after the header, which ends in a counted list of zigzag varints."""
+    position = len(_MAGIC_BYTE) + _SCHEMA_ID_BYTES
     if not value.startswith(_MAGIC_BYTE):
         return None
+    if value.startswith(_FIRST_MESSAGE_INDEX, position):
+        return position + len(_FIRST_MESSAGE_INDEX)
     try:
-        count, position = _read_varint(value, len(_MAGIC_BYTE) + _SCHEMA_ID_BYTES)
+        count, position = _read_varint(value, position)
         indexes, is_negative = divmod(count, 2)
-        if is_negative:
+        if is_negative or indexes > len(value) - position:
             return None
         for _ in range(indexes):
             _, position = _read_varint(value, position)
-    except IndexError:
+    except ValueError:
         return None
     return position
 
 
 def _read_varint(data: bytes, position: int) -> tuple[int, int]:
-    number = shift = 0
-    while data[position] & 0x80:
-        number |= (data[position] & 0x7F) << shift
-        position, shift = position + 1, shift + 7
-    return number | data[position] << shift, position + 1
+    number = 0
+    for count, byte in enumerate(data[position : position + _MAX_VARINT_BYTES]):
+        number |= (byte & 0x7F) << 7 * count
+        if byte < 0x80:
+            return number, position + count + 1
+    raise ValueError("a varint is cut off or too long")
 
 
-def _payload_column(message_type: str, message_class: type, results: list) -> pa.Array:
-    """The results that are messages of this class as payloads, and all others as null."""
-    is_own = np.array([type(result) is message_class for result in results], dtype=bool)
-    payloads = _as_structs(message_type, list(compress(results, is_own)))
-    return payloads.take(pa.array(is_own.cumsum() - 1, mask=~is_own))
+def _spread(values: pa.Array, is_present: np.ndarray) -> pa.Array:
+    """The values at the marked places, and nulls between them."""
+    return values.take(pa.array(is_present.cumsum() - 1, mask=~is_present))
 
 
-def _as_structs(message_type: str, messages: list) -> pa.Array:
+def _as_structs(message_type: str, messages: list, statuses: dict, whole: bool) -> pa.Array:
     """Convert messages field by field, which is several times faster than one by one."""
 
     def column(name: str, kind: str) -> pa.Array:
@@ -159,41 +178,74 @@ def _as_structs(message_type: str, messages: list) -> pa.Array:
         if kind == "string":
             return pa.array(values, pa.utf8())
         if kind == "status":
-            return pa.array(map(STATUSES.get, values), pa.utf8())
+            return pa.array(map(statuses.get, values), pa.utf8())
+        if kind in MESSAGES and not whole:
+            return _as_structs(kind, values, statuses, whole)
+        is_present = np.array([message.HasField(name) for message in messages], dtype=bool)
         if kind == "optional int64":
-            is_absent = np.array([not message.HasField(name) for message in messages], dtype=bool)
-            return pa.array(values, pa.int64(), mask=is_absent)
-        return _as_structs(kind, values)
+            return pa.array(values, pa.int64(), mask=~is_present)
+        present = list(compress(values, is_present))
+        return _spread(_as_structs(kind, present, statuses, whole), is_present)
+
+    columns = {name: column(name, kind) for name, kind in MESSAGES[message_type].items()}
+    if whole:
+        numbers = [None if m.status in statuses else m.status or None for m in messages]
+        columns["unknown"] = pa.array(map(_strip_known_fields, messages), pa.binary())
+        columns["unknown_status"] = pa.array(numbers, pa.int64())
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    fields = MESSAGES[message_type]
-    return pa.StructArray.from_arrays([column(*field) for field in fields.items()], list(fields))
 
+def _strip_known_fields(message) -> bytes:
+    """The bytes of a message's unknown fields as they were received. May empty the message."""
+    if not len(UnknownFieldSet(message)):
+        return b""
+    for field in message.DESCRIPTOR.fields:
+        message.ClearField(field.name)
+    return message.SerializeToString()
 
-def _message_sql(message_type: str, struct: str) -> str:
+
+def _message_sql(message_type: str, struct: str, schema: WireSchema, whole: bool) -> str:
     """SQL for the bytes of a message. Fields with nothing to say are left out, as in proto3."""
-    fields = enumerate(MESSAGES[message_type].items(), start=1)
-    parts = [_field_sql(number, kind, f"{struct}.{name}") for number, (name, kind) in fields]
-    return f"concat({', '.join(parts)})"
-
-
-def _field_sql(number: int, kind: str, value: str) -> str:
-    def tag(wire_type: int) -> str:
-        return f"{number << 3 | wire_type:02x}"
-
-    def delimited(body: str) -> str:
-        return f"concat(X'{tag(_LENGTH_DELIMITED)}', {_varint_sql(f'length({body})', 31)}, {body})"
-
-    if kind == "status":
-        cases = [f"WHEN '{name}' THEN X'{tag(_VARINT)}{n:02x}'" for n, name in STATUSES.items()]
-        return f"CASE {value} {' '.join(cases)} ELSE X'' END"
-    if kind == "string":
-        return f"if({value} <> '', {delimited(f'binary({value})')}, X'')"
-    if kind == "optional int64":
-        written = f"concat(X'{tag(_VARINT)}', {_varint_sql(value, 64)})"
-    else:
+    numbers = schema.fields[message_type]
+
+    def field(name: str) -> str:
+        kind, value = MESSAGES[message_type][name], f"{struct}.{name}"
+
+        def tag(wire_type: int) -> str:
+            return _varint_hex(numbers[name] << 3 | wire_type)
+
+        def delimited(body: str) -> str:
+            length = _varint_sql(f"length({body})", 31)
+            return f"concat(X'{tag(_LENGTH_DELIMITED)}', {length}, {body})"
+
+        def varint(number: str) -> str:
+            written = f"concat(X'{tag(_VARINT)}', {_varint_sql(number, 64)})"
+            return f"if({number} IS NOT NULL, {written}, X'')"
+
+        if kind == "status":
+            cases = [
+                f"WHEN '{status}' THEN X'{tag(_VARINT)}{_varint_hex(number)}'"
+                for status, number in schema.statuses.items()
+                if number
+            ]
+            otherwise = varint(f"{struct}.unknown_status") if whole else "X''"
+            return f"CASE {value} {' '.join(cases)} ELSE {otherwise} END"
+        if kind == "string":
+            return f"if({value} <> '', {delimited(f'binary({value})')}, X'')"
+        if kind == "optional int64":
+            return varint(value)
         # The lambda names the nested message, which would otherwise be built once per use.
-        written = f"transform(array({_message_sql(kind, value)}), body -> {delimited('body')})[0]"
-    return f"if({value} IS NOT NULL, {written}, X'')"
+        nested = _message_sql(kind, value, schema, whole)
+        written = f"transform(array({nested}), body -> {delimited('body')})[0]"
+        return f"if({value} IS NOT NULL, {written}, X'')"
+
+    unknown = [f"coalesce({struct}.unknown, X'')"] if whole else []
+    return f"concat({', '.join([*map(field, sorted(numbers, key=numbers.get)), *unknown])})"
+
+
+def _varint_hex(number: int) -> str:
+    rest, low = divmod(number % 2**64, 128)
+    return f"{low | 128:02x}{_varint_hex(rest)}" if rest else f"{low:02x}"
 
 
 def _varint_sql(number: str, bits: int, shift: int = 0) -> str:

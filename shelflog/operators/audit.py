@@ -51,7 +51,7 @@ def audit_commands(commands: Logs) -> DataFrame:
 def judge_product_commands(commands: Logs) -> Timeline:
     """The attempts of `judge_all`, for reports that need no payloads."""
     references = apply_reference_commands(commands)
-    return judge_all(identities(commands[PRODUCT]), references)
+    return judge_all(products.identities(commands[PRODUCT]), references)
 
 
 def judge_all(commands: DataFrame, references: Logs) -> Timeline:
@@ -114,18 +114,6 @@ def verdicts(commands: DataFrame, references: Logs) -> DataFrame:
     return rows.withColumn("payload", marked)
 
 
-def identities(commands: DataFrame) -> DataFrame:
-    """The commands with just the fields that the rules read, for jobs that store no payloads."""
-    return narrowed(
-        commands,
-        id=F.col("payload.id"),
-        name=F.col("payload.name"),
-        brand=F.struct("payload.brand.name"),
-        category=F.struct("payload.category.name", "payload.category.parent"),
-        status=F.col("payload.status"),
-    )
-
-
 def _with_refusals(commands: DataFrame, references: Logs) -> DataFrame:
     presence = {entity: narrowed(changes) for entity, changes in references.items()}
     is_valid = F.isnull("refusal")

@@ -6,7 +6,7 @@ where it is. Beyond that size it shuffles both sides, with hot keys cut into sli
 
 from collections.abc import Callable, Sequence
 from functools import reduce
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from shelflog.model import union_all
 from shelflog.operators.ordered import Timeline, nearest
 from shelflog.operators.skew import SLICE, Slices, find_slices
-from shelflog.runtime import concurrently, materialize_observing, reusable
+from shelflog.runtime import SizeCheck, check_size, concurrently, reusable
 from shelflog.settings import MAX_BROADCAST_BYTES
-from shelflog.sizes import input_bytes, is_small, memory_bytes, needs_shuffle
+from shelflog.sizes import input_bytes, is_small
 
 _Join = Callable[[DataFrame], DataFrame]
 
@@ -34,27 +34,6 @@ class Lookup(NamedTuple):
     changes: DataFrame
 
 
-class SizeCheck(NamedTuple):
-    """Rows that are cheap to read again, whether they may be broadcast, and if so any metrics."""
-
-    rows: DataFrame
-    fits_broadcast: bool
-    metrics: dict[str, Any]
-
-
-def check_size(rows: DataFrame, **metrics: Column) -> SizeCheck:
-    """Measure rows against the broadcast limit. File sizes alone prove nothing: they compress."""
-    limit = MAX_BROADCAST_BYTES.of(rows.sparkSession)
-    metrics["bytes"] = memory_bytes(rows.schema)
-    if needs_shuffle(rows):
-        rows, values = materialize_observing(rows, **metrics)
-    elif input_bytes(rows) <= limit:
-        values = dict(zip(metrics, rows.agg(*metrics.values()).first()))
-    else:
-        return SizeCheck(rows, False, {})
-    return SizeCheck(rows, values["bytes"] <= limit, values)
-
-
 def lookup_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from shelflog.functions.keys import or_empty, product_id_for
 from shelflog.functions.records import has_payload, is_pending
 from shelflog.model import BRAND, PRODUCT, REFERENCES, Entity, Logs, union_all
 from shelflog.operators import audit, products
-from shelflog.operators.changelog import narrowed, with_previous
+from shelflog.operators.changelog import RECORD_KEY, narrowed, with_previous
 from shelflog.operators.history import ENTITY_KEY, lifespans
 from shelflog.operators.joins import Lookup, as_of_join, lookup_join
 from shelflog.operators.ordered import least, look_ahead, nearest
@@ -18,11 +18,14 @@ from shelflog.runtime import materialize, together
 _PAIR = ("brand_key", "category_key")
 
 
-def removed_payloads(commands: Logs, stored: Logs) -> Logs:
+def removed_payloads(commands: Logs, changelogs: Logs) -> Logs:
     """Each tombstone among the commands, with the payload it removed, or null.
 
-    ``stored`` holds the live rows, with their payloads, that precede the commands.
+    ``changelogs`` precede the commands. Only the stored products that are deleted are shuffled.
     """
+    deleted = products.deletes(commands[PRODUCT]).select("record_key").distinct()
+    concerned = lookup_join(changelogs[PRODUCT], deleted, RECORD_KEY, "seq", "left_semi")
+    stored = {e: live_rows(log) for e, log in (changelogs | {PRODUCT: concerned}).items()}
     references = reference_history(stored, apply_reference_commands(commands, stored))
     columns = "seq", "ts", "record_key"
     removed = {

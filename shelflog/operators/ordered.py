@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelflog.operators.skew import SLICE, Slices, find_slices
-from shelflog.runtime import materialize, reusable
+from shelflog.runtime import check_size, materialize, reusable
+from shelflog.sizes import has_fixed_width
 
 _CARRIED = "_carried"
+_KEY_CHECK = "_key_check"
 # monotonically_increasing_id keeps the partition number above this many bits.
 _ROW_BITS = 33
 
@@ -128,9 +130,18 @@ class Timeline:
             return scanned
 
         # At most one row per slice, so about `MAX_SLICES` rows however large the input is.
-        carried = F.broadcast(self._carried(measures, ahead))
+        carried = self._carried(measures, ahead)
+        if has_fixed_width(carried.schema[_CARRIED].dataType):
+            # A slice belongs to one hash of the keys, so a second hash can stand in for them.
+            parts, check = [SLICE, _KEY_CHECK], {_KEY_CHECK: F.xxhash64(F.lit(1), *self._keys)}
+            carried = F.broadcast(carried.withColumns(check).drop(*self._keys))
+            joined = scanned.withColumns(check).join(carried, parts, "left")
+        else:
+            carried, fits_broadcast, _ = check_size(carried)
+            carried = carried.hint("broadcast" if fits_broadcast else "merge")
+            joined = scanned.join(carried, parts, "left")
         merged = {n: m.merge(F.col(n), F.col(f"{_CARRIED}.{n}")) for n, m in measures.items()}
-        return scanned.join(carried, parts, "left").withColumns(merged).select(scanned.columns)
+        return joined.withColumns(merged).select(scanned.columns)
 
     def _carried(self, measures: dict[str, Measure], ahead: bool) -> DataFrame:
         """For each slice of a hot key, the measures over all slices that are scanned before it."""

@@ -12,15 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflog.functions.keys import composite_key, derived_id, name_uuid, product_key
-from shelflog.functions.records import has_payload, is_tombstone, with_status
+from shelflog.functions.records import has_payload, is_pending, is_tombstone, with_status
 from shelflog.model import CREATED, UPDATED, Logs, union_all
-from shelflog.operators.changelog import RECORD_KEY
+from shelflog.operators.changelog import RECORD_KEY, narrowed
 from shelflog.operators.enrichment import valid_products
 from shelflog.operators.joins import restricted_to
 from shelflog.operators.ordered import Timeline, nearest
 from shelflog.operators.skew import Slices, find_slices
-from shelflog.runtime import reusable, together
-from shelflog.sizes import is_small
+from shelflog.runtime import materialize, reusable, together
+from shelflog.sizes import is_small, likely_fits_broadcast
 
 # Kinds of ``attempt`` on one id. Most commands carry their own derived id; their two attempts
 # travel as one upsert, which halves the shuffle.
@@ -30,10 +30,36 @@ UPDATE, CREATE, UPSERT, DELETE = range(4)
 def product_changes(
     commands: DataFrame, references: Logs, stored_ids: DataFrame | None = None
 ) -> DataFrame:
-    """The changelog rows that product commands emit, with the commands' columns."""
-    judged = judge_attempts(commands, references, stored_ids).rows()
-    changes = judged.where(F.isnotnull("seq") & is_change())
-    return changes.withColumn("payload", stored_payload()).select(*commands.columns)
+    """The changelog rows that product commands emit, with the commands' columns.
+
+    With broadcast references, commands are shuffled once. Larger references take a shuffle each,
+    so then only the `identities` are judged, and the rest of each payload is joined on at the end.
+    """
+    if is_small(commands) or all(map(likely_fits_broadcast, references.values())):
+        return _judged_changes(commands, references, stored_ids)
+
+    # The digest tells apart commands that two producers gave the same number.
+    sent = commands.withColumn("_digest", F.xxhash64("payload"))
+    slim = materialize(identities(sent))
+    changes = _judged_changes(slim, references, stored_ids)
+    payloads = sent.where(is_pending()).selectExpr("seq", "_digest", "payload AS _sent")
+    payload = F.when(has_payload(), F.col("_sent"))
+    for name in slim.schema["payload"].dataType.names:
+        payload = payload.withField(name, F.col(f"payload.{name}"))
+    joined = changes.join(payloads.hint("merge"), ["seq", "_digest"], "left")
+    return joined.withColumn("payload", payload).select(*commands.columns)
+
+
+def identities(commands: DataFrame) -> DataFrame:
+    """The commands with just the payload fields that the rules read."""
+    return narrowed(
+        commands,
+        id=F.col("payload.id"),
+        name=F.col("payload.name"),
+        brand=F.struct("payload.brand.name"),
+        category=F.struct("payload.category.name", "payload.category.parent"),
+        status=F.col("payload.status"),
+    )
 
 
 def fan_out(products: DataFrame, blank_id: bool) -> DataFrame:
@@ -125,6 +151,12 @@ def stored_payload() -> Column:
     return with_status(identified, F.expr(f"if(existed, '{UPDATED}', '{CREATED}')"))
 
 
+def _judged_changes(commands: DataFrame, references: Logs, stored: DataFrame | None) -> DataFrame:
+    judged = judge_attempts(commands, references, stored).rows()
+    changes = judged.where(F.isnotnull("seq") & is_change())
+    return changes.withColumn("payload", stored_payload()).select(*commands.columns)
+
+
 def _hot_ids(commands: DataFrame, blank_id: bool) -> Slices | None:
     """The ids that many commands address. The raw commands show them without any lookup."""
     carried = F.when(has_payload(), product_key("payload")).otherwise(F.col("record_key"))

@@ -132,31 +132,52 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     small = lookup_join(shortened, existing, ["right_id"], "left_id", "left_semi")
 
     long_enough = sets.where(size >= math.ceil(threshold * can_swap_word))
-    prefixes = reusable(_rarest_words(long_enough, threshold))
-    larger = prefixes.where(size >= can_swap_word).withColumnRenamed("set_id", "left_id")
+    pairs = candidate_sets(long_enough, threshold, can_swap_word).distinct()
+    for side, other in (("left", "right"), ("right", "left")):
+        words = long_enough.selectExpr(f"set_id AS {side}_id", f"words AS {side}_words")
+        pairs = lookup_join(pairs, words, [f"{side}_id"], f"{other}_id")
+    similarity = jaccard("left_words", "right_words").alias("similarity")
+    large = pairs.select("left_id", "right_id", similarity)
+    return union_all(small, large.where(F.col("similarity") >= float(threshold)))
+
+
+def candidate_sets(sets: DataFrame, threshold: Fraction, min_larger_size: int) -> DataFrame:
+    """The ``left_id`` and smaller ``right_id`` of sets, once per pair of rare words they share.
+
+    Similar sets share two of their rarest words, if one word more counts as rare than it takes to
+    share one (Wang, Li and Feng, 2012). Two words seldom come together by chance.
+    """
+    ranked, size = reusable(_rarest_first(sets)), F.size("words")
+
+    def word_pairs(rows: DataFrame, unshared: Fraction, side: str) -> DataFrame:
+        # Every set gets the empty word as its commonest, so that any overlap makes a pair.
+        rare = F.slice(F.array_append("words", ""), 1, _share_of_words(unshared) + 2)
+        keys = "block", F.struct(size.alias("size"), "set_id").alias(side)
+        return (
+            rows.select(*keys, rare.alias("rare"))
+            .selectExpr("*", "posexplode(rare) AS (rarity, word)")
+            .selectExpr("block", side, "word", "explode(slice(rare, 1, rarity)) AS rarer_word")
+        )
+
+    larger = word_pairs(ranked.where(size >= min_larger_size), 1 - threshold, "larger")
     # The smaller set of a pair shares more of its words, so fewer of its rarest are enough.
-    smaller = prefixes.where(F.col("rarity") <= _share_of_words((1 - threshold) / (1 + threshold)))
-    smaller = smaller.selectExpr("block", "word", "set_id AS right_id", "words AS others")
-    large = (
-        lookup_join(larger, smaller, ["block", "word"], "left_id")
-        .where("size(others) < size(words) OR size(others) = size(words) AND right_id < left_id")
-        .where(F.size("others") / size >= float(threshold))
-        .select("left_id", "right_id", jaccard("words", "others").alias("similarity"))
-        .where(F.col("similarity") >= float(threshold))
+    smaller = word_pairs(ranked, (1 - threshold) / (1 + threshold), "smaller")
+    return (
+        lookup_join(larger, smaller, ["block", "word", "rarer_word"], "larger")
+        .where(F.col("smaller") < F.col("larger"))
+        .where(F.col("smaller.size") / F.col("larger.size") >= float(threshold))
+        .selectExpr("larger.set_id AS left_id", "smaller.set_id AS right_id")
     )
-    return union_all(small, large.distinct())
 
 
-def _rarest_words(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """A row per ``word`` among a set's rarest; similar sets must have one of those in common."""
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """The sets with their ``words`` in order of how many sets of the block have them."""
     words = sets.select("set_id", "block", F.explode("words").alias("word"))
     frequencies = words.groupBy("block", "word").count()
     counted = lookup_join(words, frequencies, ["block", "word"], "set_id")
-    ranked = counted.groupBy("set_id", "block").agg(
+    return counted.groupBy("set_id", "block").agg(
         F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words")
     )
-    rarest = F.slice("words", 1, _share_of_words(1 - threshold) + 1)
-    return ranked.select("*", F.posexplode(rarest).alias("rarity", "word"))
 
 
 def _share_of_words(share: Fraction) -> Column:

@@ -6,7 +6,6 @@ A sample of bounded size shows which keys are hot and where to cut them. It deci
 else: every row is processed, and results are the same wherever the cuts fall.
 """
 
-import json
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -15,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from shelflog.functions.ranges import array_literal
 from shelflog.settings import MIN_HOT_KEY_ROWS, shuffle_partitions
 from shelflog.sizes import is_small
 
@@ -54,7 +54,7 @@ class Slices:
 
         # A binary search. As a loop it stays one small expression, however many slices there are.
         steps = [1 << bit for bit in reversed(range(self.most_per_key.bit_length()))]
-        search = F.when(last > 0, F.aggregate(_array_literal(steps, "int"), SLICE, advance))
+        search = F.when(last > 0, F.aggregate(array_literal(steps, "int"), SLICE, advance))
         bounded = rows.withColumns({SLICE: self.first, "_last_slice": self.last})
         return bounded.withColumn(SLICE, F.coalesce(search, SLICE, F.lit(0))).drop("_last_slice")
 
@@ -88,10 +88,10 @@ def find_slices(
     counts = dict(Counter(cut_keys).most_common())
     lasts = {hot_key: number for number, hot_key in enumerate(cut_keys, start=1)}
     is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{k}L' for k in counts)})")
-    key_no = F.when(is_hot, F.array_position(_array_literal(counts, "bigint"), key)).otherwise(0)
+    key_no = F.when(is_hot, F.array_position(array_literal(counts, "bigint"), key)).otherwise(0)
 
     def per_key(numbers: Iterable[int]) -> Column:
-        return F.get(_array_literal([0, *numbers], "int"), key_no.cast("int"))
+        return F.get(array_literal([0, *numbers], "int"), key_no.cast("int"))
 
     return Slices(
         is_hot=is_hot,
@@ -138,8 +138,3 @@ def _choose_cuts(points: DataFrame) -> tuple[str, list[int]]:
     )
     cuts = F.sort_array(F.collect_list(F.struct("key", "position")))
     return chosen.agg(F.to_json(cuts["position"]), cuts["key"]).first()
-
-
-def _array_literal(numbers: Iterable[int], kind: str) -> Column:
-    """An array that the optimizer folds into one literal, however long it is."""
-    return F.from_json(F.lit(json.dumps(list(numbers))), f"array<{kind}>")

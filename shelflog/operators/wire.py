@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflog.functions.protobuf import decode_value, encode_value
-from shelflog.functions.records import computed_once
+from shelflog.functions.records import computed_once, differs
 from shelflog.functions.time import to_micros
+from shelflog.functions.wire_schema import STANDARD_SCHEMA, WireSchema
 from shelflog.model import ENTITIES, Entity, Logs
 from shelflog.operators.ordered import greatest, look_ahead, look_back, nearest, total
 
@@ -22,17 +23,23 @@ class UndecodableRecord(ValueError):
     """A record cannot be decoded, and the job was told not to set such records aside."""
 
 
-def decode(records: DataFrame, topics: Topics = COMMAND_TOPICS, payloads: bool = True) -> DataFrame:
+def decode(
+    records: DataFrame,
+    topics: Topics = COMMAND_TOPICS,
+    payloads: bool = True,
+    schema: WireSchema = STANDARD_SCHEMA,
+    whole: bool = False,
+) -> DataFrame:
     """Decode each record with its topic's message schema.
 
     Adds ``record_key``, ``message`` (see `typed_logs`) and ``reason``, which says why a record
     cannot be decoded. Only such records keep their bytes. Without ``payloads``, messages are
-    checked but not converted.
+    checked but not converted. With ``whole``, payloads keep what the schema does not know.
     """
     pairs = ", ".join(f"'{topic}', '{entity.name}'" for topic, entity in topics.items())
     message_type = F.expr(f"try_element_at(map({pairs}), topic)")
     wanted = [entity for entity in ENTITIES if payloads and entity in topics.values()]
-    message = decode_value(message_type, "value_bytes", wanted)
+    message = decode_value(message_type, "value_bytes", wanted, schema, whole)
     key = F.col("key_bytes").cast("string")
     reason = (
         F.when(message_type.isNull(), "unknown_topic")
@@ -57,9 +64,9 @@ def typed_logs(decoded: DataFrame, topics: Topics = COMMAND_TOPICS) -> Logs:
     }
 
 
-def decode_topic(records: DataFrame, topic: str, entity: Entity) -> DataFrame:
-    """The sound records of one topic as log rows."""
-    decoded = decode(records.where(F.col("topic") == topic), {topic: entity})
+def decode_topic(records: DataFrame, topic: str, entity: Entity, **options) -> DataFrame:
+    """The sound records of one topic as log rows. The ``options`` are those of `decode`."""
+    decoded = decode(records.where(F.col("topic") == topic), {topic: entity}, **options)
     return typed_logs(decoded, {topic: entity})[entity]
 
 
@@ -79,21 +86,30 @@ def fail_on_faults(decoded: DataFrame) -> None:
         )
 
 
-def encode(entity: Entity, changes: DataFrame) -> DataFrame:
+def encode(
+    entity: Entity,
+    changes: DataFrame,
+    *carried: str,
+    schema: WireSchema = STANDARD_SCHEMA,
+    whole: bool = False,
+) -> DataFrame:
     """A changelog as records for the entity's topic. Tombstones get a null value."""
-    return changes.select(
-        F.lit(entity.changelog_topic).alias("topic"),
-        "seq",
-        "ts",
-        F.col("record_key").cast("binary").alias("key_bytes"),
-        encode_value(entity).alias("value_bytes"),
-    )
+    topic = F.lit(entity.changelog_topic).alias("topic")
+    return changes.select(topic, "seq", "ts", *carried, *record_bytes(entity, schema, whole))
+
+
+def record_bytes(entity: Entity, schema: WireSchema, whole: bool) -> list[Column]:
+    """``key_bytes`` and ``value_bytes`` of a log row."""
+    key = F.col("record_key").cast("binary").alias("key_bytes")
+    return [key, encode_value(entity, schema, whole).alias("value_bytes")]
 
 
 def with_effective_ts(records: DataFrame) -> DataFrame:
-    """Add the latest sender time seen so far in the record's partition. It never runs back."""
-    scanned = look_back(records, PARTITION, ["log_offset"], seen=greatest(F.col("ts")))
-    return scanned.withColumn("effective_ts", F.greatest("ts", "seen")).drop("seen")
+    """Each record once, with the latest sender time so far in its partition, in one shuffle."""
+    measures = {"seen": greatest(F.col("ts")), "previous": nearest(F.col("log_offset"))}
+    scanned = look_back(records, PARTITION, ["log_offset"], **measures)
+    distinct = scanned.where(differs("log_offset", "previous"))
+    return distinct.withColumn("effective_ts", F.greatest("ts", "seen")).drop(*measures)
 
 
 def arrival_order() -> list[Column]:
@@ -108,7 +124,7 @@ def arrival_order() -> list[Column]:
 
 def sequenced(records: DataFrame) -> DataFrame:
     """The distinct command records with their `arrival_order` as ``seq``."""
-    timed = with_effective_ts(records.distinct())
+    timed = with_effective_ts(records)
     return timed.withColumn("seq", F.struct(*arrival_order())).drop("effective_ts")
 
 

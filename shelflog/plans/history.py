@@ -3,13 +3,13 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelflog.functions.records import PRODUCT_FIELDS, flat_fields
 from shelflog.model import PRODUCT, stack
 from shelflog.operators import history
-from shelflog.operators.changelog import live_rows, narrowed
+from shelflog.operators.changelog import live_rows
 from shelflog.plans.layout import flatten, tombstone_flag
+from shelflog.runtime import concurrently, materialize
 from shelflog.sources.output import OutputFolder
 from shelflog.sources.tables import read_changelogs, read_table
 
@@ -25,18 +25,14 @@ def changelog_compaction(
     leaves the source untouched. Lists the kept rows with the number of rows each replaces.
     """
     changelogs, retention = read_changelogs(spark, source), timedelta(days=retention_days)
-    compacted = {e: history.compact(log, retention) for e, log in changelogs.items()}
+    compacted = concurrently(
+        spark, lambda e: materialize(history.compact(changelogs[e], retention)), changelogs
+    )
     OutputFolder(spark, output).publish_per_entity(
         "changelog", {entity: rows.drop("rows_removed") for entity, rows in compacted.items()}
     )
-
-    def summary(changelog: DataFrame) -> DataFrame:
-        slim = narrowed(changelog, name=F.col("payload.name"), status=F.col("payload.status"))
-        return history.compact(slim, retention).select(
-            "record_key", "seq", "ts", tombstone_flag(), "payload.*", "rows_removed"
-        )
-
-    return stack({entity: summary(log) for entity, log in changelogs.items()})
+    columns = "seq", "ts", tombstone_flag(), "payload.name", "payload.status", "rows_removed"
+    return stack({e: rows.select("record_key", *columns) for e, rows in compacted.items()})
 
 
 def product_versions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

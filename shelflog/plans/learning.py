@@ -17,18 +17,20 @@ def suggest_categories(
 
     The service drops a product without a known category. Writes ``category_suggestions``, and
     ``category_accuracy``, which sets the model beside guessing each brand's commonest category.
-    Also writes ``category_model``; give its path as ``model_path`` to score without training.
+    Also writes ``category_model``. Give its path as ``model_path`` to write only suggestions, for
+    which no stored products are needed.
     """
     folder = OutputFolder(spark, output)
-    changelog = read_table(spark, source, "product_changelog")
-    examples = materialize(classifier.labelled_products(changelog))
     if model_path:
         model = Table(spark, model_path).read()
     else:
+        changelog = read_table(spark, source, "product_changelog")
+        examples = materialize(classifier.labelled_products(changelog))
         model = folder.publish("category_model", classifier.train(examples))
     predictions = classifier.predict(model, read_table(spark, source, "product_feed"))
     written = folder.publish("category_suggestions", predictions)
-    folder.publish("category_accuracy", classifier.accuracy(written, examples))
+    if not model_path:
+        folder.publish("category_accuracy", classifier.accuracy(written, examples))
     return written.select("row_id", "stated_key", "suggested_key", "confidence")
 
 

@@ -5,7 +5,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflog.model import BRAND, PRODUCT
-from shelflog.operators import similarity
+from shelflog.operators import brand_merges, similarity
+from shelflog.operators.commands import as_command_logs
+from shelflog.operators.ordered import number_rows
+from shelflog.runtime import materialize
+from shelflog.sources.output import OutputFolder
 from shelflog.sources.tables import read_changelogs, read_table
 
 
@@ -19,6 +23,27 @@ def brand_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
     return similarity.spelling_variants(logs[BRAND], logs[PRODUCT])
 
 
+def merge_brand_variants(
+    spark: SparkSession, source: str, output: str | None = None, first_seq: int = 1
+) -> DataFrame:
+    """Write the commands that fold each brand's spelling variants into the preferred one.
+
+    Lists each live product of a variant with its ``action``. It is ``blocked`` and stays if its
+    category is gone, ``merged`` if another product has or takes its new id, and else ``moved``.
+    Writes ``<entity>_commands``, numbered from ``first_seq``, which also delete the emptied
+    brands, and ``product_redirects`` from each deleted id to its new one.
+    """
+    changelogs = read_changelogs(spark, source)
+    variants = brand_merges.variant_brands(changelogs)
+    moves = materialize(brand_merges.planned_moves(variants, changelogs))
+    commands = brand_merges.merge_commands(variants, moves, changelogs[PRODUCT])
+    logs = as_command_logs(number_rows(commands, "seq", ["step", "subject"], first_seq))
+    redirects = moves.where("action <> 'blocked'").selectExpr("record_key AS old_id", "new_id")
+    tables = {f"{entity}_commands": log for entity, log in logs.items()}
+    OutputFolder(spark, output).publish_all(tables | {"product_redirects": redirects})
+    return moves.drop("seq")
+
+
 def brand_typo_suggestions(spark: SparkSession, source: str) -> DataFrame:
     """Suggest the stored brand that a seller probably meant by each unknown brand name.
 

@@ -1,6 +1,6 @@
 """The results of `shelflog.plans.names`, with its default parameters, in DuckDB SQL."""
 
-from shelflog.plans.common_sql import LIVE_PRODUCTS, live
+from shelflog.plans.common_sql import LIVE_PRODUCTS, live, uuid_of
 
 BRAND_SPELLING_VARIANTS = rf"""
 SELECT *, first_value(brand_key) OVER (PARTITION BY normal_form ORDER BY products DESC, brand_key)
@@ -12,6 +12,23 @@ FROM (SELECT record_key AS brand_key,
       FROM {live("brand_changelog")} b)
 QUALIFY count(*) OVER (PARTITION BY normal_form) > 1"""
 
+MERGE_BRAND_VARIANTS = f"""
+WITH affected AS (
+    SELECT p.seq, p.record_key, brand_key, preferred_key,
+           {uuid_of("p.payload.name", "b.payload.name")} AS new_id,
+           category_key IN (SELECT record_key FROM {live("category_changelog")}) AS can_move
+    FROM {LIVE_PRODUCTS} p JOIN ({BRAND_SPELLING_VARIANTS}) v USING (brand_key)
+    JOIN {live("brand_changelog")} b ON b.record_key = preferred_key
+    WHERE brand_key <> preferred_key),
+staying AS (
+    SELECT record_key FROM {LIVE_PRODUCTS} EXCEPT SELECT record_key FROM affected WHERE can_move)
+SELECT record_key, brand_key, preferred_key, new_id,
+       CASE WHEN NOT can_move THEN 'blocked'
+            WHEN new_id IN (FROM staying) THEN 'merged'
+            WHEN seq < max(seq) FILTER (can_move) OVER (PARTITION BY new_id) THEN 'merged'
+            ELSE 'moved' END AS action
+FROM affected"""
+
 # DuckDB's levenshtein counts bytes, so it only narrows the pairs whose characters are compared.
 BRAND_TYPO_SUGGESTIONS = f"""
 WITH brands AS (SELECT record_key, lower(record_key) AS b FROM {live("brand_changelog")}),

@@ -39,8 +39,7 @@ def entity_deletes(spark: SparkSession, source: str, output: str | None = None)
     A tombstone keeps nothing of what it deletes. Writes ``<entity>_archive`` with the removed
     payloads and lists them; ``existed`` is false where a delete found nothing.
     """
-    stored = {entity: live_rows(log) for entity, log in read_changelogs(spark, source).items()}
-    removed = losses.removed_payloads(read_commands(spark, source), stored)
+    removed = losses.removed_payloads(read_commands(spark, source), read_changelogs(spark, source))
     archive = OutputFolder(spark, output).publish_per_entity("archive", removed)
     return flatten(archive, "seq", "record_key", has_payload().alias("existed"))
 

@@ -13,7 +13,7 @@ from shelflog.operators.references import reference_changes
 from shelflog.operators.service import apply_commands, apply_reference_commands, starting_state
 from shelflog.plans.layout import flat_changes, flatten, tombstone_flag
 from shelflog.sources.output import OutputFolder
-from shelflog.sources.tables import read_changelogs, read_commands, read_table
+from shelflog.sources.tables import command_tables, read_changelogs, read_commands, read_table
 
 
 def catalog_replay(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -23,7 +23,7 @@ def catalog_replay(spark: SparkSession, source: str, output: str | None = None)
     ``<entity>_changelog`` with nested payloads, and ``progress``, from which `catalog_resume`
     can go on in the same folder. A rerun replaces the changelogs. Lists them as read back.
     """
-    commands = read_commands(spark, source)
+    commands = command_tables(spark, source)
     catalog = Catalog(OutputFolder(spark, output), schemas_of(commands))
     return flat_changes(catalog.rebuild(commands))
 
@@ -31,14 +31,14 @@ def catalog_replay(spark: SparkSession, source: str, output: str | None = None)
 def catalog_resume(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Continue from stored changelogs, appending the changes of the commands not applied yet.
 
-    The first run into ``output`` takes over the changelogs of ``source`` unchanged; later runs
-    need only the commands. ``progress`` records how far each command log was applied, so a run
-    without new commands appends nothing. Lists all that commands have appended so far.
+    The first run into ``output`` takes over the changelogs of ``source`` where they lie; later
+    runs need only commands, from any source. ``progress`` records which were applied, so each
+    applies once, even if it comes late or its ``seq`` was used before. Lists all that commands
+    have appended so far.
     """
-    commands = read_commands(spark, source)
+    commands = command_tables(spark, source)
     catalog = Catalog(OutputFolder(spark, output), schemas_of(commands))
-    if not catalog.has_progress():
-        catalog.adopt(read_changelogs(spark, source))
+    catalog.adopt(source)
     catalog.catch_up(commands)
     return flat_changes(catalog.appended())
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shelflog.functions import keys
 from shelflog.functions.records import flat_fields, has_payload, is_pending, is_tombstone
-from shelflog.model import BRAND, CATEGORY, CREATED, PENDING, PRODUCT, UPDATED, Entity, stack
-from shelflog.operators import audit, enrichment
+from shelflog.model import BRAND, CATEGORY, CREATED, PRODUCT, UPDATED, Entity, stack
+from shelflog.operators import audit, enrichment, products
 from shelflog.operators.references import addressed, reference_changes, with_creation_in_force
 from shelflog.operators.service import apply_commands, apply_reference_commands
 from shelflog.plans.layout import flat_changes, flatten
@@ -112,13 +112,15 @@ def products_with_category(spark: SparkSession, source: str) -> DataFrame:
 
 def product_attempts(spark: SparkSession, source: str) -> DataFrame:
     """List the update and the create attempt that each valid product command makes."""
-    return _verdicts(spark, source).drop("accepted").withColumn("status", F.lit(PENDING))
+    ids = {"update": keys.product_key("payload"), "create": keys.derived_id()}
+    attempts = F.create_map(*[part for kind, key in ids.items() for part in (F.lit(kind), key)])
+    exploded = F.explode(attempts).alias("attempt", "record_key")
+    return _valid_products(spark, source).select("seq", exploded, *_attempt_fields())
 
 
 def creation_keys(spark: SparkSession, source: str) -> DataFrame:
     """Show the id that each valid product command tries to create."""
-    commands = read_commands(spark, source)
-    valid = enrichment.valid_products(commands[PRODUCT], apply_reference_commands(commands))
+    valid = _valid_products(spark, source)
     return valid.select("seq", keys.derived_id().alias("record_key"), *_attempt_fields())
 
 
@@ -142,7 +144,7 @@ def creations_of_absent(spark: SparkSession, source: str) -> DataFrame:
 def assigned_product_ids(spark: SparkSession, source: str) -> DataFrame:
     """Show for each created product the id it was sent with and the id it got."""
     commands = read_commands(spark, source)
-    sent = audit.identities(commands[PRODUCT]).withColumn("sent_id", F.col("payload.id"))
+    sent = products.identities(commands[PRODUCT]).withColumn("sent_id", F.col("payload.id"))
     changes = apply_commands({**commands, PRODUCT: sent})[PRODUCT]
     created = changes.where(F.col("payload.status") == CREATED)
     return created.select("seq", "sent_id", "payload.id", "payload.status")
@@ -194,9 +196,15 @@ def _with_reference(spark: SparkSession, source: str, entity: Entity) -> DataFra
     return embedded.select("seq", *flat_fields(PRODUCT))
 
 
+def _valid_products(spark: SparkSession, source: str) -> DataFrame:
+    commands = read_commands(spark, source)
+    sent = products.identities(commands[PRODUCT])
+    return enrichment.valid_products(sent, apply_reference_commands(commands))
+
+
 def _verdicts(spark: SparkSession, source: str) -> DataFrame:
     commands = read_commands(spark, source)
-    sent = audit.identities(commands[PRODUCT])
+    sent = products.identities(commands[PRODUCT])
     attempts = audit.verdicts(sent, apply_reference_commands(commands))
     return attempts.select("seq", "attempt", "record_key", *_attempt_fields(), "accepted")
 

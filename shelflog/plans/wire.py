@@ -1,36 +1,57 @@
-"""Jobs on serialised records: decode, quarantine, order, check, encode and export.
+"""Jobs on serialised records: decode, quarantine, order, check, apply, migrate and export.
 
 A capture may hold a record several times. Rows with the same topic, partition and offset are
-one record to all of these jobs.
+one record to all of these jobs. Their ``schema`` is the caller's own numbering of the messages,
+if it is not the standard one; see `load_wire_schema`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
+from shelflog.catalog import Catalog
+from shelflog.functions.protobuf import whole_payload
 from shelflog.functions.records import field_paths, flat_fields, has_payload
-from shelflog.model import ENTITIES, PRODUCT, Entity, union_all
+from shelflog.functions.wire_schema import ROTATED_SCHEMA, WireSchema
+from shelflog.model import ENTITIES, PRODUCT, REFERENCES, Entity, stack, struct_of, union_all
 from shelflog.operators import wire
 from shelflog.operators.ordered import number_rows
 from shelflog.operators.service import apply_commands
 from shelflog.plans.layout import flatten, tombstone_flag
-from shelflog.runtime import materialize
+from shelflog.runtime import concurrently, materialize
 from shelflog.sources.json_lines import read_json_lines, write_json_lines
 from shelflog.sources.output import OutputFolder
-from shelflog.sources.tables import read_changelogs, read_table, read_wire_records
+from shelflog.sources.schema_files import load_wire_schema
+from shelflog.sources.tables import (
+    WIRE_RECORDS,
+    InputTable,
+    read_changelogs,
+    read_table,
+    read_wire_records,
+)
+
+Schema = WireSchema | str | None
+
+_ORIGIN = ("partition_no", "log_offset")
 
 
 def decode_records(
-    spark: SparkSession, source: str, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    strict: bool = False,
+    schema: Schema = None,
 ) -> DataFrame:
     """Decode captured records into one typed command table per topic, keeping tombstones.
 
     Writes ``<entity>_records`` and lists the three together. An undecodable record is left out,
     never taken for a delete; if ``strict``, it fails the job before anything is written.
     """
-    records = read_wire_records(spark, source)
+    records, schema = read_wire_records(spark, source), load_wire_schema(spark, schema)
     if strict:
-        wire.fail_on_faults(wire.decode(records, payloads=False))
-    typed = {e: wire.decode_topic(records.distinct(), e.command_topic, e) for e in ENTITIES}
+        wire.fail_on_faults(wire.decode(records, payloads=False, schema=schema))
+    records = records.distinct()
+    typed = {e: wire.decode_topic(records, e.command_topic, e, schema=schema) for e in ENTITIES}
     return flatten(
         OutputFolder(spark, output).publish_per_entity("records", typed),
         *wire.RECORD_ID,
@@ -41,25 +62,31 @@ def decode_records(
     ).drop("entity")
 
 
-def undecodable_records(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def undecodable_records(
+    spark: SparkSession, source: str, output: str | None = None, schema: Schema = None
+) -> DataFrame:
     """Quarantine the captured records that cannot be decoded, with their bytes and the reason.
 
     The reason is ``unknown_topic``, ``bad_key``, ``bad_header`` or ``bad_message``, whichever
     applies first. Writes ``quarantine`` and lists it.
     """
+    records, schema = read_wire_records(spark, source), load_wire_schema(spark, schema)
     # Faults are rare, so dropping repeats after decoding shuffles almost nothing.
-    faulty = wire.faulty(wire.decode(read_wire_records(spark, source), payloads=False)).distinct()
+    faulty = wire.faulty(wire.decode(records, payloads=False, schema=schema)).distinct()
     written = OutputFolder(spark, output).publish("quarantine", faulty)
     return written.select(*wire.RECORD_ID, F.length("value_bytes").alias("value_length"), "reason")
 
 
-def encode_records(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def encode_records(
+    spark: SparkSession, source: str, output: str | None = None, schema: Schema = None
+) -> DataFrame:
     """Serialise the three changelogs as key and value records ready for publishing.
 
     Writes binary records to ``<entity>_topic`` and lists them in hexadecimal. A tombstone gets
     a null value, and equal payloads get equal bytes.
     """
-    records = {e: wire.encode(e, log) for e, log in read_changelogs(spark, source).items()}
+    changelogs, schema = read_changelogs(spark, source), load_wire_schema(spark, schema)
+    records = {e: wire.encode(e, log, schema=schema) for e, log in changelogs.items()}
     written = OutputFolder(spark, output).publish_per_entity("topic", records)
     return union_all(*written.values()).selectExpr(
         "topic", "seq", "lower(hex(key_bytes)) AS key_hex", "lower(hex(value_bytes)) AS value_hex"
@@ -73,7 +100,7 @@ def order_wire_commands(spark: SparkSession, source: str) -> DataFrame:
     merged by ``effective_ts``, the latest time seen so far in their partition.
     """
     records = read_wire_records(spark, source).select(*wire.RECORD_ID, "ts")
-    commands = records.where(F.col("topic").isin(*wire.COMMAND_TOPICS)).distinct()
+    commands = records.where(F.col("topic").isin(*wire.COMMAND_TOPICS))
     timed = wire.with_effective_ts(commands).drop("ts")
     return number_rows(timed, "command_no", wire.arrival_order())
 
@@ -88,28 +115,117 @@ def offset_coverage(spark: SparkSession, source: str) -> DataFrame:
 
 
 def catalog_wire_service(
-    spark: SparkSession, source: str, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    strict: bool = False,
+    schema: Schema = None,
 ) -> DataFrame:
     """Run the service from serialised commands to serialised changes; list those, decoded again.
 
     Commands apply in the order of `order_wire_commands`. Writes ``<entity>_topic``, and
     undecodable records to ``quarantine``; if ``strict``, they fail the job instead.
     """
-    decoded = materialize(wire.decode(wire.sequenced(read_wire_records(spark, source))))
+    records, schema = read_wire_records(spark, source), load_wire_schema(spark, schema)
+    decoded = materialize(wire.decode(wire.sequenced(records), schema=schema))
     if strict:
         wire.fail_on_faults(decoded)
     changes = apply_commands(wire.typed_logs(decoded))
-
-    def table(entity: Entity) -> str:
-        return f"{entity.name}_topic"
-
-    tables = {table(entity): wire.encode(entity, rows) for entity, rows in changes.items()}
+    tables = {f"{e}_topic": wire.encode(e, rows, schema=schema) for e, rows in changes.items()}
     written = OutputFolder(spark, output).publish_all(tables | {"quarantine": wire.faulty(decoded)})
-    logs = {e: wire.decode_topic(written[table(e)], e.changelog_topic, e) for e in changes}
+    logs = {
+        entity: wire.decode_topic(rows, entity.changelog_topic, entity, schema=schema)
+        for entity, rows in zip(changes, written.values())
+    }
     origin = "topic", "seq.partition_no", "seq.log_offset"
     return flatten(logs, *origin, "record_key", tombstone_flag()).drop("entity")
 
 
+def catalog_wire_resume(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    strict: bool = False,
+    schema: Schema = None,
+) -> DataFrame:
+    """Apply serialised commands to the stored catalog, keeping the fields that it does not know.
+
+    As in `catalog_resume`, the first run takes over the source's changelogs, and ``progress``
+    makes each record apply once. A run appends to ``<entity>_changelog``, to ``<entity>_topic``
+    and to ``quarantine``; if ``strict``, an undecodable record fails it instead. Lists all
+    records written so far, decoded again, with their unknown fields in hexadecimal.
+    """
+    folder = OutputFolder(spark, output)
+    codec = {"schema": load_wire_schema(spark, schema), "whole": True}
+    schemas = {entity: _whole_log_schema(entity) for entity in ENTITIES}
+    catalog = Catalog(folder, schemas)
+    topics = {entity: folder.table(f"{entity}_topic") for entity in ENTITIES}
+
+    def apply_records(inputs: dict[str, DataFrame], batch: int) -> None:
+        timed = wire.with_effective_ts(inputs["records"].select(*WIRE_RECORDS.names))
+        decoded = materialize(wire.decode(number_rows(timed, "seq", wire.arrival_order()), **codec))
+        if strict:
+            wire.fail_on_faults(decoded)
+        commands = {e: log.select(schemas[e].names) for e, log in wire.typed_logs(decoded).items()}
+        catalog.adopt(source)
+        writes = {
+            topics[entity]: wire.encode(entity, changes, *_ORIGIN, **codec)
+            for entity, changes in catalog.apply(commands, batch).items()
+        }
+        writes[folder.table("quarantine")] = wire.faulty(decoded)
+        number = F.lit(batch).cast("long").alias("batch_no")
+        concurrently(spark, lambda t: t.write(writes[t].select("*", number), batch), writes)
+
+    def listed(entity: Entity) -> DataFrame:
+        rows = wire.decode_topic(topics[entity].read(), entity.changelog_topic, entity, **codec)
+        copies = [f"{e}." for e in REFERENCES if entity is PRODUCT]
+        unknown = [
+            F.lower(F.hex(f"payload.{path}unknown")).alias(f"{path.replace('.', '_')}unknown_hex")
+            for path in ["", *copies]
+        ]
+        return rows.select(*leading, tombstone_flag(), *flat_fields(entity), *unknown)
+
+    catalog.catch_up({"records": InputTable(spark, source, "wire_records")}, apply_records)
+    leading = "topic", *_ORIGIN, "record_key"
+    fields = dict.fromkeys(["id", "name", "picture", "parent", *field_paths(PRODUCT.payload)])
+    unknown = "unknown_hex", "brand_unknown_hex", "category_unknown_hex"
+    changes = stack({entity: listed(entity) for entity in ENTITIES})
+    return changes.select(*leading, "is_tombstone", *fields, *unknown)
+
+
+def migrate_record_schema(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    strict: bool = False,
+    schema: Schema = None,
+    target_schema: Schema = None,
+) -> DataFrame:
+    """Rewrite captured records under other field numbers, status numbers and schema ids.
+
+    Fields and statuses are matched by name, and unknown ones are kept as they came. The default
+    ``target_schema`` is `ROTATED_SCHEMA`. Writes ``<entity>_topic``, and undecodable records to
+    ``quarantine``; if ``strict``, they fail the job instead. Lists the written records in
+    hexadecimal, and fails if one of them cannot be read under the target schema.
+    """
+    records, schema = read_wire_records(spark, source), load_wire_schema(spark, schema)
+    target = load_wire_schema(spark, target_schema or ROTATED_SCHEMA)
+    decoded = materialize(wire.decode(records.distinct(), schema=schema, whole=True))
+    if strict:
+        wire.fail_on_faults(decoded)
+    tables = {
+        f"{e}_topic": log.select(*wire.RECORD_ID, "ts", *wire.record_bytes(e, target, whole=True))
+        for e, log in wire.typed_logs(decoded).items()
+    }
+    written = OutputFolder(spark, output).publish_all(tables | {"quarantine": wire.faulty(decoded)})
+
+    migrated = union_all(*map(written.get, tables)).withColumn("value", F.col("value_bytes"))
+    unreadable = F.raise_error(F.concat_ws(" ", F.lit("cannot read back"), *wire.RECORD_ID))
+    value_hex = F.when(F.isnull("reason"), F.lower(F.hex("value"))).otherwise(unreadable)
+    read_back = wire.decode(migrated, payloads=False, schema=target)
+    return read_back.select(*wire.RECORD_ID, "record_key", value_hex.alias("value_hex"))
+
+
 def changelog_json_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export the product changelog as JSON lines, and list it as loaded again.
 
@@ -117,8 +233,8 @@ def changelog_json_export(spark: SparkSession, source: str, output: str | None =
     structs all survive, and an unreadable line fails the load rather than deleting a product.
     """
     changelog = read_table(spark, source, "product_changelog")
-    folder = OutputFolder(spark, output).table("product_changelog_json").new_attempt()
-    write_json_lines(changelog, folder)
+    with OutputFolder(spark, output).table("product_changelog_json").attempt() as folder:
+        write_json_lines(changelog, folder)
     return read_json_lines(spark, folder, changelog.schema).select(
         "seq",
         "ts",
@@ -128,3 +244,10 @@ def changelog_json_export(spark: SparkSession, source: str, output: str | None =
         F.isnotnull("payload.category").alias("has_category"),
         *flat_fields(PRODUCT),
     )
+
+
+def _whole_log_schema(entity: Entity) -> StructType:
+    """A log with whole payloads, whose rows name the record that they came from."""
+    columns = {field.name: field.dataType for field in entity.log_schema}
+    columns |= {"payload": whole_payload(entity.payload), **dict.fromkeys(_ORIGIN, LongType())}
+    return struct_of(**columns)

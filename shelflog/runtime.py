@@ -6,13 +6,14 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from typing import Any, TypeVar
+from typing import Any, NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelflog.sizes import input_bytes, is_small, needs_shuffle
+from shelflog.settings import MAX_BROADCAST_BYTES
+from shelflog.sizes import input_bytes, is_small, memory_bytes, needs_shuffle
 from shelflog.sources import filesystem
 
 Item = TypeVar("Item")
@@ -91,6 +92,27 @@ def reusable(rows: DataFrame) -> DataFrame:
     return materialize(rows) if not is_small(rows) and needs_shuffle(rows) else rows
 
 
+class SizeCheck(NamedTuple):
+    """Rows that are cheap to read again, whether they may be broadcast, and if so any metrics."""
+
+    rows: DataFrame
+    fits_broadcast: bool
+    metrics: dict[str, Any]
+
+
+def check_size(rows: DataFrame, **metrics: Column) -> SizeCheck:
+    """Measure rows against the broadcast limit. File sizes alone prove nothing: they compress."""
+    limit = MAX_BROADCAST_BYTES.of(rows.sparkSession)
+    metrics["bytes"] = memory_bytes(rows.schema)
+    if needs_shuffle(rows):
+        rows, values = materialize_observing(rows, **metrics)
+    elif input_bytes(rows) <= limit:
+        values = dict(zip(metrics, rows.agg(*metrics.values()).first()))
+    else:
+        return SizeCheck(rows, False, {})
+    return SizeCheck(rows, values["bytes"] <= limit, values)
+
+
 def across_cores(rows: DataFrame, key: str) -> DataFrame:
     """Spread a table by a unique ``key`` if it may have too few row groups to keep all cores busy.
 
@@ -102,9 +124,15 @@ def across_cores(rows: DataFrame, key: str) -> DataFrame:
 
 
 def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    on_interrupt: Callable[[], None] = lambda: None,
 ) -> dict[Item, Result]:
-    """Run an independent Spark action per item side by side, in the caller's job group."""
+    """Run an independent Spark action per item side by side, in the caller's job group.
+
+    All actions are waited for, so endless ones need an ``on_interrupt`` that makes them return.
+    """
     items = list(items)
     if len(items) < 2:
         return {item: action(item) for item in items}
@@ -113,7 +141,11 @@ def concurrently(
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
             for item in items
         ]
-        return {item: future.result() for item, future in zip(items, running)}
+        try:
+            return {item: future.result() for item, future in zip(items, running)}
+        except KeyboardInterrupt:
+            on_interrupt()
+            raise
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

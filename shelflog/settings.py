@@ -30,7 +30,7 @@ SMALL_INPUT_BYTES = Setting("spark.shelflog.smallInputBytes", 8 * _MIB)
 MAX_BROADCAST_BYTES = Setting("spark.shelflog.maxBroadcastBytes", 128 * _MIB)
 # No key with fewer rows than this counts as hot.
 MIN_HOT_KEY_ROWS = Setting("spark.shelflog.minHotKeyRows", 50_000)
-# A stream takes in about this many stored bytes of a table per micro-batch, at most.
+# A stream takes in about this many stored bytes per micro-batch, at most.
 MAX_BATCH_BYTES = Setting("spark.shelflog.maxBatchBytes", 64 * 1024 * _MIB)
 # Stream state is compacted into a snapshot after this many batches.
 BATCHES_PER_SNAPSHOT = Setting("spark.shelflog.batchesPerSnapshot", 16)

@@ -12,10 +12,11 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from shelflog.settings import SMALL_INPUT_BYTES
+from shelflog.settings import MAX_BROADCAST_BYTES, SMALL_INPUT_BYTES
 
 # What a value takes in a row besides its own bytes: an offset or slot, and padding.
 _VALUE_OVERHEAD = 12
+_USUAL_COMPRESSION = 8
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -29,6 +30,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
+def likely_fits_broadcast(rows: DataFrame) -> bool:
+    """A guess from stored sizes, for choosing a plan. A broadcast itself is always measured."""
+    return _USUAL_COMPRESSION * input_bytes(rows) <= MAX_BROADCAST_BYTES.of(rows.sparkSession)
+
+
 def needs_shuffle(rows: DataFrame) -> bool:
     """Whether computing ``rows`` takes more than scans and broadcast lookups."""
     plan = rows._jdf.queryExecution().executedPlan().toString()
@@ -40,6 +46,13 @@ def memory_bytes(schema: StructType) -> Column:
     return F.expr(f"coalesce(sum({_struct_bytes('', schema)}), 0)")
 
 
+def has_fixed_width(kind: DataType) -> bool:
+    """Whether every value of a type takes the same number of bytes."""
+    if isinstance(kind, StructType):
+        return all(has_fixed_width(field.dataType) for field in kind)
+    return _value_bytes("", kind) is None
+
+
 def _struct_bytes(prefix: str, schema: StructType) -> str:
     values = [_value_bytes(f"{prefix}`{field.name}`", field.dataType) for field in schema]
     return " + ".join([f"{_VALUE_OVERHEAD * len(schema)}L", *filter(None, values)])

@@ -1,8 +1,24 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
+from contextlib import closing
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """One version of a file: rewriting it changes its size or its time."""
+
+    path: str
+    size: int
+    modified: int
+
+    @property
+    def is_in_partition(self) -> bool:
+        """Whether the name of the file's folder holds one of its columns."""
+        return "=" in self.path.split("/")[-2]
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -19,12 +35,39 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in system.globStatus(location) or []]
 
 
-def list_folder(spark: SparkSession, path: str) -> list[str]:
-    return glob(spark, f"{path}/*")
+def data_files(spark: SparkSession, path: str) -> list[File]:
+    """The file at a path, or those below it, without the hidden ones that Spark skips."""
+    system, location = _locate(spark, path)
+    found, entries = [], list(system.listStatus(location))
+    while entries:
+        entry = entries.pop()
+        full = entry.getPath().toString()
+        name = full.rpartition("/")[2]
+        if name[0] == "." or (name[0] == "_" and "=" not in name) or name.endswith("._COPYING_"):
+            continue
+        if entry.isDirectory():
+            entries.extend(system.listStatus(entry.getPath()))
+        else:
+            found.append(File(full, entry.getLen(), entry.getModificationTime()))
+    return sorted(found)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which appears whole or not at all."""
+    system, location = _locate(spark, unfinished := f"{path}.partial")
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+    move(spark, unfinished, path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a path that must not exist yet."""
+    """Rename a file or folder to a path that must not exist yet."""
     system, location = _locate(spark, source)
     if exists(spark, target) or not system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"cannot move {source} to {target}")
@@ -49,3 +92,9 @@ def release_temporary_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     if system.cancelDeleteOnExit(location):
         system.delete(location, True)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself made in this run, under a name it generated."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)

@@ -1,6 +1,9 @@
 """Parquet output that a failed or repeated write can neither damage nor double."""
 
+import json
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,7 +12,9 @@ from shelflog.model import Logs
 from shelflog.runtime import concurrently, scratch_folder
 from shelflog.sources import filesystem
 
-_FINISHED_ATTEMPT = re.compile(r"(.*/batch-(\d+)/attempt-(\d+))/_SUCCESS")
+# Hadoop's own success marker is optional, so a table must not depend on it.
+_MARKER = "_FINISHED"
+_FINISHED_ATTEMPT = re.compile(rf"(.*/batch-(\d+)/attempt-(\d+))/{_MARKER}")
 # Names and keys outgrow any dictionary in a large catalog, so the writer gives up on them early.
 _PARQUET_OPTIONS = {"parquet.dictionary.page.size": 64 * 1024}
 
@@ -17,9 +22,10 @@ _PARQUET_OPTIONS = {"parquet.dictionary.page.size": 64 * 1024}
 class Table:
     """A table written in numbered batches, each to ``batch-N/attempt-M`` under its path.
 
-    Every write goes to a new folder, and readers see only the last finished attempt of each
-    batch. Writing a new batch therefore appends, and writing a batch again replaces it in one
-    step. Nothing is overwritten or deleted. A table has one writer at a time.
+    Every write goes to a new folder and ends with a marker file, which can hold a small note.
+    Readers see only the last finished attempt of each batch. Writing a new batch therefore
+    appends, and writing a batch again replaces it in one step. Nothing is overwritten or deleted.
+    A table has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
@@ -27,37 +33,60 @@ class Table:
         self.path = path
         self.schema = schema
 
-    def write(self, rows: DataFrame, batch: int = 0) -> DataFrame:
+    def write(self, rows: DataFrame, batch: int = 0, **note) -> DataFrame:
         """Write one batch and return it as read back."""
-        folder = self.new_attempt(batch)
-        rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
+        with self.attempt(batch, **note) as folder:
+            rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def start_with(self, files: list[str]) -> None:
+        """Make Parquet files that lie elsewhere the table's batch 0, without copying them."""
+        with self.attempt(0, files=files) as folder:
+            filesystem.make_folder(self.spark, folder)
+
+    @contextmanager
+    def attempt(self, batch: int = 0, **note) -> Iterator[str]:
+        """An unused folder for a batch, which readers see once the block has ended well."""
+        prefix = f"{self.path}/batch-{batch}/attempt-"
+        taken = [int(path.rpartition("-")[2]) for path in filesystem.glob(self.spark, prefix + "*")]
+        number = max(taken, default=-1) + 1
+        yield f"{prefix}{number}"
+        filesystem.write_bytes(self.spark, f"{prefix}{number}/{_MARKER}", json.dumps(note).encode())
+        if not self.batches(batch, batch + 1).get(batch, "").endswith(f"-{number}"):
+            raise OSError(f"{prefix}{number} was written, but readers cannot find it")
+
     def read(self, since: int = 0, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those from ``since`` up to but without ``before``."""
-        folders = list(self.batches(since, before).values())
-        if self.schema is None:
-            if not folders:
-                raise FileNotFoundError(f"no finished batch in {self.path}")
-            return self.spark.read.parquet(*folders)
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        return rows if folders else rows.limit(0)
+        paths = self.paths(since, before)
+        if self.schema is None and not paths:
+            raise FileNotFoundError(f"no finished batch in {self.path}")
+        schema = self.schema or self.spark.read.parquet(paths[-1]).schema
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows if paths else rows.limit(0)
+
+    def paths(self, since: int = 0, before: int | None = None) -> list[str]:
+        """The files and folders that hold the batches in the range."""
+        folders = self.batches(since, before)
+        first = folders.pop(0, None)
+        start = self._note(first).get("files", [first]) if first else []
+        return [*start, *folders.values()]
+
+    def notes(self, since: int = 0, before: int | None = None) -> dict[int, dict]:
+        """The note of each finished batch in the range."""
+        return {batch: self._note(path) for batch, path in self.batches(since, before).items()}
 
     def batches(self, since: int = 0, before: int | None = None) -> dict[int, str]:
         """The folder of each finished batch in the range, by ascending batch number."""
         if before is not None and before <= since:
             return {}
         numbers = "*" if before is None else "{" + ",".join(map(str, range(since, before))) + "}"
-        markers = filesystem.glob(self.spark, f"{self.path}/batch-{numbers}/attempt-*/_SUCCESS")
+        markers = filesystem.glob(self.spark, f"{self.path}/batch-{numbers}/attempt-*/{_MARKER}")
         finished = [_FINISHED_ATTEMPT.fullmatch(marker) for marker in markers]
         attempts = sorted((int(found[2]), int(found[3]), found[1]) for found in finished)
         return {batch: folder for batch, _, folder in attempts if batch >= since}
 
-    def new_attempt(self, batch: int = 0) -> str:
-        """The unused folder that the next write of ``batch`` goes to."""
-        prefix = f"{self.path}/batch-{batch}/attempt-"
-        taken = [int(path.rpartition("-")[2]) for path in filesystem.glob(self.spark, prefix + "*")]
-        return f"{prefix}{max(taken, default=-1) + 1}"
+    def _note(self, folder: str) -> dict:
+        return json.loads(filesystem.read_bytes(self.spark, f"{folder}/{_MARKER}"))
 
 
 class OutputFolder:

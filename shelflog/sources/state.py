@@ -1,4 +1,4 @@
-"""State that outlives a run: keyed tables that are changed batch by batch."""
+"""State that outlives a run: keyed tables that change batch by batch, and logs that only grow."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from shelflog.functions.time import DAY_US, time_slot
 from shelflog.operators.changelog import RECORD_KEY, last_changes, live_rows
 from shelflog.settings import BATCHES_PER_SNAPSHOT
+from shelflog.sources import filesystem
 from shelflog.sources.output import OutputFolder
+from shelflog.sources.tables import InputTable
 
 BATCH = "batch_no"
 
@@ -43,20 +46,28 @@ class KeyedTable:
     def order(self) -> Column:
         return F.struct(*self._order)
 
-    def apply(self, changes: DataFrame, batch: int) -> DataFrame:
+    def start_from(self, table: InputTable) -> None:
+        """Make an input table batch 0, by reference if its Parquet files hold whole rows."""
+        rows, files = table.read(), table.files()
+        if table.is_json or not files or any(file.is_in_partition for file in files):
+            self.apply(rows, 0)
+        else:
+            self._changes.start_with([file.path for file in files])
+
+    def apply(self, changes: DataFrame, batch: int, **note) -> DataFrame:
         """Store one batch of upserts and tombstones, and return them as read back."""
         if batch and batch % self._interval == 0:
             self._save_snapshot(batch)
         numbered = changes.withColumn(BATCH, F.lit(batch).cast("long"))
-        return self._changes.write(numbered, batch).drop(BATCH)
+        return self._changes.write(numbered, batch, **note).drop(BATCH)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The live rows, now or as they were before a batch."""
         return live_rows(self.recent_history(before), self._keys, self.order).drop(BATCH)
 
-    def history(self, since: int = 0) -> DataFrame:
-        """Every change that was applied, or those from a batch on."""
-        return self._changes.read(since)
+    def history(self, since: int = 0, before: int | None = None) -> DataFrame:
+        """Every change that was applied, or those of a range of batches."""
+        return self._changes.read(since, before)
 
     def recent_history(self, before: int | None = None) -> DataFrame:
         """The shortest stored changelog that gives the state before a batch."""
@@ -72,6 +83,9 @@ class KeyedTable:
     def has_batch(self, batch: int) -> bool:
         return bool(self._changes.batches(batch, batch + 1))
 
+    def note(self, batch: int) -> dict:
+        return self._changes.notes(batch, batch + 1)[batch]
+
     def _save_snapshot(self, before: int) -> None:
         """Save the state before a batch, unless an earlier attempt of that batch did."""
         if self._snapshots.batches(before, before + 1):
@@ -81,3 +95,36 @@ class KeyedTable:
         rows = compact(self.recent_history(before), keys=self._keys, order=self.order)
         # Sorted files let a reader skip the row groups and pages outside a range of keys.
         self._snapshots.write(rows.sortWithinPartitions(*self._keys), before)
+
+
+class DailyLog:
+    """Rows that are never changed, stored by the day of their ``ts`` and never rewritten.
+
+    A batch reads only the days that it concerns, so its cost does not grow with the log's age.
+    """
+
+    def __init__(self, output: OutputFolder, name: str, schema: StructType):
+        self._spark = output.spark
+        self._table = output.table(name, StructType([*schema, StructField(BATCH, LongType())]))
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store one batch, with its number as ``batch_no``, and return it as read back."""
+        dated = rows.withColumns({BATCH: F.lit(batch).cast("long"), "day": time_slot("ts", DAY_US)})
+        with self._table.attempt(batch) as folder:
+            dated.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+        return self._read([folder])
+
+    def around(self, rows: DataFrame, before: int, margin_us: int = 0) -> DataFrame:
+        """At least the rows of earlier batches whose time is within a margin of one of these."""
+        if not (folders := self._table.batches(0, before).values()):
+            return self._read([])
+        reach = -(-margin_us // DAY_US)
+        days = rows.select(time_slot("ts", DAY_US)).distinct().collect()
+        wanted = {str(day + n * DAY_US) for (day,) in days for n in range(-reach, reach + 1)}
+        stored = [day for path in folders for day in filesystem.glob(self._spark, f"{path}/day=*")]
+        return self._read([path for path in stored if path.rpartition("=")[2] in wanted])
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(self._table.schema)
+        rows = reader.parquet(*folders, recursiveFileLookup=True)
+        return rows if folders else rows.limit(0)

@@ -5,14 +5,23 @@ A table ``name`` in a source folder is the first of these that exists: Parquet a
 """
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType, LongType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    LongType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+)
 
 from shelflog.model import ENTITIES, Entity, Logs, struct_of
 from shelflog.runtime import concurrently
 from shelflog.settings import MAX_BATCH_BYTES
 from shelflog.sources import filesystem
+from shelflog.sources.filesystem import File
 from shelflog.sources.json_lines import parse_json_lines, read_json_lines
 from shelflog.sources.output import Table
 
@@ -39,6 +48,13 @@ SCHEMAS = {
         price_cents=LongType(),
     ),
     "retired_keys": struct_of(entity=StringType(), record_key=StringType()),
+    "pair_reviews": struct_of(
+        review_id=LongType(),
+        left_key=StringType(),
+        right_key=StringType(),
+        same_article=BooleanType(),
+        held_out=BooleanType(),
+    ),
     "part": struct_of(
         p_partkey=LongType(), p_name=StringType(), p_brand=StringType(), p_type=StringType()
     ),
@@ -49,33 +65,73 @@ class SchemaMismatch(ValueError):
     """A table lacks a declared field or stores it with another type."""
 
 
+class InputTable:
+    """A table of a source folder. It must fit its declared schema, and may have more fields."""
+
+    def __init__(self, spark: SparkSession, source: str, name: str):
+        self._spark, self._name, stem = spark, name, f"{source}/{name}"
+        endings = (e for e in (".parquet", ".jsonl", "") if filesystem.exists(spark, stem + e))
+        if (ending := next(endings, None)) is None:
+            raise FileNotFoundError(f"{source} has no {name}.parquet, {name}.jsonl or {name}")
+        self._path = stem + ending
+        # As a pattern, a stream's path may be a single file as well as a folder.
+        self._pattern = f"{source}/{{{name}}}{ending}"
+        self.is_json, self.is_output = ending == ".jsonl", not ending
+
+    @cached_property
+    def schema(self) -> StructType:
+        return self.read().schema
+
+    def read(self) -> DataFrame:
+        declared = SCHEMAS[self._name]
+        if self.is_json:
+            rows = read_json_lines(self._spark, self._path, declared)
+        elif self.is_output:
+            rows = Table(self._spark, self._path).read()
+        else:
+            rows = self._spark.read.parquet(self._path)
+        if problems := list(_mismatches(declared, rows.schema)):
+            raise SchemaMismatch(f"table {self._path}: {'; '.join(problems)}")
+        return rows
+
+    def next_batch(self) -> int | None:
+        """For another job's output, the number of the first batch that it has not finished."""
+        return max(Table(self._spark, self._path).batches()) + 1 if self.is_output else None
+
+    def files(self, before: int | None = None) -> list[File]:
+        """The files that hold the rows now; of another job's output, only earlier batches."""
+        paths = Table(self._spark, self._path).paths(0, before) if self.is_output else [self._path]
+        return [file for path in paths for file in filesystem.data_files(self._spark, path)]
+
+    def read_files(self, files: list[File]) -> DataFrame:
+        """The rows in some of the table's `files`."""
+        paths, reader = [file.path for file in files], self._spark.read.schema(self.schema)
+        if not paths:
+            return reader.parquet().limit(0)
+        if self.is_json:
+            return parse_json_lines(self._spark.read.text(paths), self.schema)
+        if any(file.is_in_partition for file in files):
+            reader = reader.option("basePath", self._path)
+        return reader.parquet(*paths)
+
+    def stream(self) -> DataFrame:
+        """A stream of the table's files, in no order that a job could rely on."""
+        if self.is_output:
+            raise ValueError(f"the files of {self._path} include superseded ones; replay it")
+        limit = MAX_BATCH_BYTES.of(self._spark)
+        # By default, Spark ignores a file whose time is a week behind that of the newest.
+        reader = self._spark.readStream.options(maxBytesPerTrigger=limit, maxFileAge="36500d")
+        if self.is_json:
+            return parse_json_lines(reader.text(self._pattern), self.schema)
+        return reader.schema(self.schema).parquet(self._pattern)
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read a table that must fit its declared schema. Further Parquet fields are kept."""
-    declared, stem = SCHEMAS[name], f"{source}/{name}"
-    if filesystem.exists(spark, f"{stem}.parquet"):
-        rows = spark.read.parquet(f"{stem}.parquet")
-    elif filesystem.exists(spark, f"{stem}.jsonl"):
-        rows = read_json_lines(spark, f"{stem}.jsonl", declared)
-    elif filesystem.exists(spark, stem):
-        rows = Table(spark, stem).read()
-    else:
-        raise FileNotFoundError(f"{source} has no {name}.parquet, {name}.jsonl or {name}")
-    if problems := list(_mismatches(declared, rows.schema)):
-        raise SchemaMismatch(f"table {name} in {source}: {'; '.join(problems)}")
-    return rows
-
-
-def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read a Parquet or JSON-lines table as a stream of its files, from the oldest on."""
-    schema = read_table(spark, source, name).schema
-    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES.of(spark))
-    # As a pattern, the path may be a single file as well as a folder.
-    stem, pattern = f"{source}/{name}", f"{source}/{{{name}}}"
-    if filesystem.exists(spark, f"{stem}.parquet"):
-        return reader.schema(schema).parquet(f"{pattern}.parquet")
-    if filesystem.exists(spark, f"{stem}.jsonl"):
-        return parse_json_lines(reader.text(f"{pattern}.jsonl"), schema)
-    raise ValueError(f"the files of {stem} include superseded ones; replay it in deliveries")
+    return InputTable(spark, source, name).read()
+
+
+def command_tables(spark: SparkSession, source: str) -> dict[Entity, InputTable]:
+    return {entity: InputTable(spark, source, f"{entity.name}_commands") for entity in ENTITIES}
 
 
 def read_commands(spark: SparkSession, source: str, entities: Iterable[Entity] = ENTITIES) -> Logs:

@@ -1,102 +1,40 @@
-"""Topics of serialised records, on Kafka or in shared folders."""
+"""Topics of serialised records on Kafka."""
 
 from collections.abc import Iterable
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflog.functions.time import from_micros
-from shelflog.model import union_all
-from shelflog.operators.ordered import look_back, total
-from shelflog.runtime import reusable
-from shelflog.sources import filesystem
-from shelflog.sources.tables import WIRE_RECORDS
 
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_SETTINGS = "spark.shelflog.kafka."
 
 
-class Broker(Protocol):
-    """Where topics live."""
-
-    def subscribe(self, topics: Iterable[str]) -> DataFrame:
-        """A stream of `WIRE_RECORDS` from the earliest on. Each batch reads to the topics' end."""
-
-    def publish(self, topic: str, records: DataFrame) -> None:
-        """Append ``ts``, ``key_bytes`` and ``value_bytes``, each key's records in ``seq`` order."""
-
-
 class KafkaBroker:
-    """Topics on Kafka. Needs the ``spark-sql-kafka-0-10`` package on the cluster.
+    """The topics at ``kafka://host:port``. Needs the ``spark-sql-kafka-0-10`` package.
 
-    ``client_options`` are Kafka client settings, such as ``security.protocol``.
+    Session settings ``spark.shelflog.kafka.*``, such as ``security.protocol``, go to the client.
     """
 
-    def __init__(
-        self, spark: SparkSession, servers: str, client_options: dict[str, str] | None = None
-    ):
-        settings = {"bootstrap.servers": servers, **(client_options or {})}
+    def __init__(self, spark: SparkSession, address: str):
+        if not address.startswith(_KAFKA_SCHEME):
+            raise ValueError(f"expected {_KAFKA_SCHEME}host:port, not {address}")
         self._spark = spark
-        self._options = {f"kafka.{name}": value for name, value in settings.items()}
+        self.options = {"kafka.bootstrap.servers": address.removeprefix(_KAFKA_SCHEME)} | {
+            f"kafka.{name.removeprefix(_KAFKA_SETTINGS)}": value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(_KAFKA_SETTINGS)
+        }
 
     def subscribe(self, topics: Iterable[str]) -> DataFrame:
-        reader = self._spark.readStream.format("kafka").options(**self._options)
+        """A stream of records from the earliest on. Each batch reads to the topics' end."""
+        reader = self._spark.readStream.format("kafka").options(**self.options)
         return from_kafka(reader.load(subscribe=",".join(topics), startingOffsets="earliest"))
 
     def publish(self, topic: str, records: DataFrame) -> None:
-        to_kafka(records).write.format("kafka").options(**self._options).save(topic=topic)
-
-
-class FolderBroker:
-    """Topics as Parquet folders of `WIRE_RECORDS`, for sites that exchange files instead."""
-
-    def __init__(self, spark: SparkSession, path: str, partitions: int = 16):
-        self._spark = spark
-        self._path = path
-        self._partitions = partitions
-
-    def folder(self, topic: str) -> str:
-        """The folder that holds a topic; producers add Parquet files to it."""
-        folder = f"{self._path}/{topic}"
-        filesystem.make_folder(self._spark, folder)
-        return folder
-
-    def read(self, topic: str) -> DataFrame:
-        return self._spark.read.schema(WIRE_RECORDS).parquet(self.folder(topic))
-
-    def subscribe(self, topics: Iterable[str]) -> DataFrame:
-        folders = map(self.folder, topics)
-        return union_all(*[self._spark.readStream.schema(WIRE_RECORDS).parquet(f) for f in folders])
-
-    def publish(self, topic: str, records: DataFrame) -> None:
-        partition = F.pmod(F.xxhash64("key_bytes"), F.lit(self._partitions))
-        placed = reusable(records).withColumns({"partition_no": partition, "size": F.lit(1)})
-        ends = self.read(topic).groupBy("partition_no").agg(F.expr("max(log_offset) + 1 AS size"))
-        numbered = look_back(
-            union_all(placed, ends),
-            ["partition_no"],
-            ["seq", "key_bytes"],
-            log_offset=total(F.col("size")),
-        )
-        appended = numbered.where(F.isnotnull("seq")).fillna({"log_offset": 0})
-        appended = appended.withColumn("topic", F.lit(topic)).select(WIRE_RECORDS.names)
-        appended.write.parquet(self.folder(topic), "append")
-
-
-def open_broker(spark: SparkSession, address: str) -> Broker:
-    """The broker at ``kafka://host:port``, or else in the folder of that name.
-
-    Session settings ``spark.shelflog.kafka.*`` go to the Kafka client.
-    """
-    if not address.startswith(_KAFKA_SCHEME):
-        return FolderBroker(spark, address)
-    options = {
-        name.removeprefix(_KAFKA_SETTINGS): value
-        for name, value in spark.conf.getAll.items()
-        if name.startswith(_KAFKA_SETTINGS)
-    }
-    return KafkaBroker(spark, address.removeprefix(_KAFKA_SCHEME), options)
+        """Append ``key_bytes`` and ``value_bytes``, each key's records in ``seq`` order."""
+        to_kafka(records).write.format("kafka").options(**self.options).save(topic=topic)
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from shelflog.plans.common_sql import (
     live,
     per_entity,
     reference_key,
+    service,
     uuid_of,
 )
 from shelflog.plans.service_sql import CATALOG_REPLAY, CATALOG_RESUME
@@ -19,6 +20,13 @@ CATALOG_STREAM = CATALOG_REPLAY
 
 CATALOG_STREAM_RESTART = CATALOG_RESUME
 
+_WITHOUT_RETRIES = """
+WITH product_commands AS (
+    SELECT min(seq) AS seq, ts, record_key, payload FROM main.product_commands GROUP BY ALL)"""
+
+STREAM_SERVICE_CHAIN = f"""{_WITHOUT_RETRIES}
+FROM ({service()} SELECT record_key, seq, {flat(PRODUCT, PRODUCT_FIELDS)} FROM product_table)"""
+
 BRAND_LISTENER = f"""
 SELECT seq, record_key, payload IS NOT NULL AS has_payload, {flat(BRAND)},
        to_json(payload)::VARCHAR AS brand_text

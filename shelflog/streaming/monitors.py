@@ -15,8 +15,8 @@ from shelflog.operators.changelog import narrowed
 from shelflog.operators.joins import lookup_join, restricted_to
 from shelflog.settings import session_setting
 from shelflog.sources.output import OutputFolder
-from shelflog.sources.state import BATCH, KeyedTable
-from shelflog.streaming.base import StreamJob, per_batch, sent_around
+from shelflog.sources.state import BATCH, DailyLog, KeyedTable
+from shelflog.streaming.base import StreamJob, per_batch
 
 
 class Listener(StreamJob):
@@ -103,18 +103,17 @@ class DeleteRaces(StreamJob):
             .withColumn("derived", derived_id())
             .withColumn("product_id", F.explode(F.array_distinct(ids)))
             .where(F.isnotnull("product_id"))
-            .selectExpr("ts", "seq", "product_id", "kind AS payload")
+            .select("ts", "seq", "product_id", "kind")
         )
-        keys = ["ts", "seq", "product_id"]
-        self._seen = KeyedTable(folder, "product_events", self._events.schema, keys)
-        self._races = folder.table(self.name, self._pairs(self._seen.recent_history(0), 0).schema)
+        self._seen = DailyLog(folder, "product_events", self._events.schema)
+        no_events = self._seen.around(self._events, before=0)
+        self._races = folder.table(self.name, self._pairs(no_events, 0).schema)
 
     def writer(self) -> DataStreamWriter:
         return per_batch(self._events, self.handle, cache=False)
 
     def handle(self, events: DataFrame, batch: int) -> None:
-        stored = self._seen.apply(events, batch)
-        nearby = sent_around(self._seen.recent_history(batch + 1), stored, self._within_us)
+        nearby = self._seen.around(self._seen.append(events, batch), batch + 1, self._within_us)
         self._races.write(self._pairs(nearby, batch), batch)
 
     def result(self) -> DataFrame:
@@ -126,7 +125,7 @@ class DeleteRaces(StreamJob):
 
         def side(kind: str) -> DataFrame:
             event = F.struct("seq", BATCH, to_micros("ts").alias("us")).alias(kind)
-            return events.where(F.col("payload") == kind).select("product_id", "ts", "seq", event)
+            return events.where(F.col("kind") == kind).select("product_id", "ts", "seq", event)
 
         writes = side("write").withColumn("slot", slot)
         slots = F.explode(F.array(slot - self._within_us, slot))

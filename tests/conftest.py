@@ -22,6 +22,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.extraJavaOptions": " ".join(_JAVA_OPTIONS),
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[8]", settings)
@@ -37,6 +38,8 @@ def any_plan(request, spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_source() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -1,6 +1,6 @@
 """The service's rules applied one command at a time, as a check on their set-based form."""
 
-from shelflog.functions.protobuf import STATUSES
+from shelflog.functions.wire_schema import STATUSES
 from shelflog.model import CREATED, ENTITIES, PENDING, PRODUCT, REFERENCES, UPDATED, Entity
 from tests.builders import MESSAGE_CLASSES, MessyTables, product_id, stored_key
 

@@ -1,7 +1,8 @@
 """Forcing each plan on small inputs, and comparing results with DuckDB and with plain rows."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -31,6 +32,35 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {rows}", rows=rows).first()[0]
 
 
+def shuffled_schemas(rows: DataFrame) -> list[str]:
+    """The schema of the rows in each shuffle of the physical plan."""
+    nodes, schemas = [rows._jdf.queryExecution().executedPlan().initialPlan()], []
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            schemas.append(node.schema().toDDL())
+    return schemas
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that gets the nodes of each query that ran in the block, as text, at its end."""
+
+    def executions() -> list[int]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        known = store.executionsList()
+        return [known.apply(n).executionId() for n in range(known.size())]
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+    earlier = set(executions())
+    yield plans
+    for execution in set(executions()) - earlier:
+        nodes = store.planGraph(execution).allNodes()
+        plans.append("\n".join(nodes.apply(n).desc() for n in range(nodes.size())))
+
+
 def run_sql(sql: str, source: str) -> pa.Table:
     """Run DuckDB SQL with a view for each Parquet table in ``source``."""
     with duckdb.connect() as connection:

@@ -1,17 +1,19 @@
 """Stored output: reruns, resuming, interrupted writes and the tables that jobs leave behind."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from shelflog import BRAND, ENTITIES, PRODUCT
+from shelflog import BRAND, ENTITIES, PRODUCT, live_rows
 from shelflog.catalog import FIRST_COMMAND_BATCH, Catalog
 from shelflog.model import schemas_of
-from shelflog.plans import history, integrity, service, service_sql
+from shelflog.plans import hierarchy, history, integrity, service, service_sql
 from shelflog.sources.output import OutputFolder
 from shelflog.sources.tables import SchemaMismatch, read_changelogs, read_commands, read_table
-from tests.builders import write_tables
+from tests.builders import add_file, brand, row, write_tables
 from tests.model import CatalogModel, logs_in
-from tests.support import assert_same_rows, run_sql, tuples_of
+from tests.support import assert_same_rows, rows_of, run_sql, tuples_of
 
 
 @pytest.fixture
@@ -31,7 +33,7 @@ def test_a_second_replay_replaces_the_first(
     service.catalog_replay(spark, messy_source, output)
     expected = CatalogModel().apply(logs_in(messy_tables, "commands"))
     for entity, changelog in read_changelogs(spark, output).items():
-        assert_same_rows(changelog.drop("batch_no"), expected[entity])
+        assert_same_rows(changelog.drop("batch_no", "command_seq"), expected[entity])
     assert integrity.changelog_validation(spark, output).isEmpty()
 
 
@@ -41,14 +43,52 @@ def test_resuming_appends_each_change_once(spark, early_source, messy_source, me
     assert_same_rows(appended, run_sql(service_sql.CATALOG_RESUME, messy_source))
 
     stored = logs_in(messy_tables, "changelog")
-    changes = CatalogModel(stored).apply(logs_in(messy_tables, "commands"))
+    model = CatalogModel(stored)
+    changes = model.apply(logs_in(messy_tables, "commands"))
     for entity, changelog in read_changelogs(spark, output).items():
-        assert_same_rows(changelog.drop("batch_no"), stored[entity] + changes[entity])
+        as_sent = changelog.withColumn("seq", F.coalesce("command_seq", "seq"))
+        assert_same_rows(as_sent.drop("batch_no", "command_seq"), stored[entity] + changes[entity])
+        live = {row["record_key"]: row["payload"] for row in rows_of(live_rows(changelog))}
+        assert live == model.live[entity]
     assert list(OutputFolder(spark, output).table("product_changelog").batches()) == [0, 1, 2]
     with pytest.raises(FileExistsError):
         service.catalog_replay(spark, messy_source, output)
 
 
+@pytest.mark.parametrize("running", [False, True])
+def test_retired_keys_go_although_their_deletes_are_numbered_from_one(
+    spark, messy_source, tmp_path, output, running
+):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    deletes = str(tmp_path / "deletes")
+    retired = hierarchy.cascade_retirement(session, messy_source, deletes)
+    retired = tuples_of(retired, "entity", "record_key")
+    earlier = service.catalog_resume(session, messy_source, output).count() if running else 0
+    for entity in ENTITIES:
+        name = f"{entity}_changelog.parquet"
+        Path(deletes, name).symlink_to(Path(messy_source, name))
+
+    for _ in range(2):
+        assert service.catalog_resume(session, deletes, output).count() == earlier + len(retired)
+    live = tuples_of(service.restore_state(session, output), "entity", "record_key")
+    assert retired and live and not set(live) & set(retired)
+    assert not list(Path(output).rglob("_SUCCESS"))
+
+
+def test_late_commands_are_stored_after_an_empty_batch_and_all_before_it(spark, tmp_path, output):
+    for name in [f"{entity}_{kind}" for entity in ENTITIES for kind in ("commands", "changelog")]:
+        add_file(tmp_path, name, [])
+    for command in (row(50, brand("Elm")), row(60), row(50, key="Elm")):
+        add_file(tmp_path, "brand_commands", [command])
+        service.catalog_resume(spark, str(tmp_path), output)
+    changelog = read_table(spark, output, "brand_changelog")
+    assert tuples_of(changelog, "seq", "command_seq", "payload.name") == [
+        (50, 50, "Elm"),
+        (51, 50, None),
+    ]
+
+
 def test_an_interrupted_batch_is_repeated_as_a_whole(spark, early_source, messy_source, output):
     service.catalog_replay(spark, early_source, output)
     commands = read_commands(spark, messy_source)

@@ -4,12 +4,17 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
-from shelflog import BRAND, PRODUCT
+from shelflog import BRAND, CATEGORY, PRODUCT
+from shelflog.operators.similarity import candidate_sets
 from shelflog.plans import names, names_sql
-from tests.builders import brand, product, row, stored, write_tables
-from tests.support import assert_same_rows, run_sql, tuples_of
+from shelflog.sources.output import OutputFolder
+from shelflog.sources.tables import read_changelogs, read_commands
+from tests.builders import brand, category, product, product_id, row, stored, write_tables
+from tests.model import CatalogModel
+from tests.support import assert_same_rows, rows_of, run_sql, tuples_of
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
@@ -60,3 +65,38 @@ def test_spellings_ignore_case_spacing_and_unicode_form_but_not_accents(spark, t
         (spellings[0], "café elm", 0, spellings[1]),
         (spellings[1], "café elm", 1, spellings[1]),
     ]
+
+
+def test_a_hot_brand_of_long_names_has_few_candidates(spark):
+    pick = random.Random(9)
+    words = [sorted(f"w{n}" for n in pick.sample(range(500), 10)) for _ in range(10_000)]
+    table = pa.table({"set_id": range(10_000), "block": ["Alder"] * 10_000, "words": words})
+    assert candidate_sets(spark.createDataFrame(table), Fraction(4, 5), 9).count() < 100_000
+
+
+def test_merge_commands_create_exactly_the_moved_products(spark, tmp_path, output):
+    names_by_brand = {"Alder": ["Sencha", "Assam", "Bancha", "Oolong"], "ALDER": ["Sencha", "Mate"]}
+    products = [product(name, key) for key, sold in names_by_brand.items() for name in sold]
+    products += [product("Mate", "alder", price_cents=5), product("Fig", "alder", "Gone")]
+    source = write_tables(
+        tmp_path / "source",
+        brand_changelog=stored(BRAND, [brand(name) for name in ("Alder", "ALDER", "alder")]),
+        category_changelog=stored(CATEGORY, [category("Tea")]),
+        product_changelog=stored(PRODUCT, products),
+    )
+    moves = names.merge_brand_variants(spark, source, output)
+    assert tuples_of(moves, "brand_key", "action", "new_id") == sorted(
+        [
+            ("ALDER", "merged", product_id("Sencha", "Alder")),
+            ("ALDER", "merged", product_id("Mate", "Alder")),
+            ("alder", "moved", product_id("Mate", "Alder")),
+            ("alder", "blocked", product_id("Fig", "Alder")),
+        ]
+    )
+    assert OutputFolder(spark, output).table("product_redirects").read().count() == 3
+
+    model = CatalogModel({e: rows_of(log) for e, log in read_changelogs(spark, source).items()})
+    changes = model.apply({e: rows_of(log) for e, log in read_commands(spark, output).items()})
+    created = [change["payload"] for change in changes[PRODUCT] if change["payload"]]
+    assert [(p["id"], p["price_cents"]) for p in created] == [(product_id("Mate", "Alder"), 5)]
+    assert set(model.live[BRAND]) == {"Alder", "alder"} and len(model.live[PRODUCT]) == 6

@@ -8,12 +8,19 @@ from urllib.parse import urlparse
 import pytest
 
 from shelflog import PRODUCT, apply_commands
-from shelflog.plans import history, reports
+from shelflog.plans import history, reports, service, steps
 from shelflog.runtime import materialize, scratch_folder, scratch_scope
 from shelflog.settings import SMALL_INPUT_BYTES
 from shelflog.sources.filesystem import release_temporary_folder
 from shelflog.sources.tables import read_commands
-from tests.support import assert_same_rows, plan_of, session_with
+from tests.support import (
+    PLANS,
+    assert_same_rows,
+    executed_plans,
+    plan_of,
+    session_with,
+    shuffled_schemas,
+)
 
 
 def test_the_service_needs_no_python_no_cross_join_and_no_single_task(any_plan, messy_source):
@@ -27,6 +34,21 @@ def test_with_broadcast_references_products_are_shuffled_once(spark, sample_sour
     assert len(re.findall(r"\) Exchange\n", plan)) == 1
 
 
+def test_without_broadcasts_descriptions_are_still_shuffled_once(spark, messy_source):
+    session = session_with(spark, PLANS["shuffled"])
+    with executed_plans(session) as plans:
+        service.catalog_replay(session, messy_source)
+    assert 1 <= sum(len(re.findall("FileScan.*product_commands", plan)) for plan in plans) <= 3
+
+    changes = apply_commands(read_commands(session, messy_source))[PRODUCT]
+    assert sum("description" in schema for schema in shuffled_schemas(changes)) == 1
+
+
+def test_listing_attempts_needs_no_window_over_products(spark, sample_source):
+    session = session_with(spark, {SMALL_INPUT_BYTES: -1})
+    assert "Window" not in plan_of(steps.product_attempts(session, sample_source))
+
+
 @pytest.mark.parametrize(
     "job",
     [

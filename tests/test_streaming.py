@@ -1,6 +1,7 @@
 """Streams give the results of their SQL across batch cuts, restarts and repeated batches."""
 
 import json
+import time
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -10,11 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from shelflog import BRAND, CATEGORY, ENTITIES, PRODUCT
 from shelflog.plans.service import catalog_replay
-from shelflog.settings import BATCHES_PER_SNAPSHOT, SMALL_INPUT_BYTES
+from shelflog.settings import BATCHES_PER_SNAPSHOT, MAX_BATCH_BYTES, SMALL_INPUT_BYTES
 from shelflog.sources.output import OutputFolder
-from shelflog.sources.tables import stream_table
+from shelflog.sources.state import DailyLog
+from shelflog.sources.tables import command_tables
 from shelflog.streaming import intake, jobs, jobs_sql, monitors, service, views
-from tests.builders import add_file, brand, category, product, row, write_tables
+from tests.builders import add_file, brand, category, log_frame, product, row, write_tables
+from tests.model import CatalogModel, flat_row, logs_in
 from tests.support import assert_same_rows, run_sql, session_with, tuples_of
 
 COMMAND_LOGS = [f"{entity}_commands" for entity in ENTITIES]
@@ -60,7 +63,9 @@ def test_restarts_and_a_repeated_batch_change_nothing(
     spark, messy_tables, messy_source, tmp_path, output, monkeypatch, job, handler, batch_of
 ):
     session = session_with(spark, {BATCHES_PER_SNAPSHOT: 2})
-    run = partial(job, session, str(tmp_path), output, deliveries=0)
+    run = partial(job, session, str(tmp_path), output)
+    if batch_of is in_order:
+        run = partial(run, deliveries=0)
     # The product screen copies the changelogs once, so it must find them complete.
     fixed = CHANGELOGS if handler is intake.ProductScreen else []
     for name in fixed:
@@ -76,6 +81,68 @@ def test_restarts_and_a_repeated_batch_change_nothing(
     assert_same_rows(result, run_sql(getattr(jobs_sql, job.__name__.upper()), messy_source))
 
 
+def test_the_byte_limit_cuts_uneven_logs_at_one_seq(spark, messy_tables, tmp_path, output):
+    commands = logs_in(messy_tables, "commands")
+    # The brand log is idle after the restart.
+    commands[BRAND] = [command for command in commands[BRAND] if command["seq"] < 500]
+    session = session_with(spark, {MAX_BATCH_BYTES: 25_000})
+    for is_early in (True, False):
+        for files, (entity, rows) in enumerate(commands.items(), start=1):
+            arrived = [command for command in rows if (command["seq"] < 500) == is_early]
+            for number in range(files if arrived else 0):
+                add_file(tmp_path, f"{entity}_commands", arrived[number::files])
+        changes = jobs.catalog_stream(session, str(tmp_path), output, deliveries=0)
+
+    expected = [
+        change | {"entity": entity.name, "is_tombstone": change["payload"] is None}
+        for entity, emitted in CatalogModel().apply(commands).items()
+        for change in emitted
+    ]
+    assert_same_rows(changes, [flat_row(change, changes.columns) for change in expected])
+    assert len(OutputFolder(spark, output).table("product_changelog").batches()) > 2
+    assert not list(Path(output, "inbox").rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("failing", [intake.RetryFilter, service.CatalogService])
+def test_a_running_chain_survives_a_repeated_batch(
+    spark, messy_tables, messy_source, tmp_path, output, monkeypatch, failing
+):
+    def send(is_early: bool) -> None:
+        for name in COMMAND_LOGS:
+            rows = [r for r in messy_tables[name] if (r["seq"] < 500) == is_early]
+            add_file(tmp_path, name, rows)
+
+    def fail_once_the_view_has_the_batch(self, rows, batch):
+        handle(self, rows, batch)
+        deadline = time.monotonic() + 120
+        while not view.batches() and time.monotonic() < deadline:
+            time.sleep(0.1)
+        raise RuntimeError("lost before saving progress")
+
+    handle, view = failing.handle, OutputFolder(spark, f"{output}/view").table("product_table")
+    send(is_early=True)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+        patch.setattr(failing, "handle", fail_once_the_view_has_the_batch)
+        jobs.stream_service_chain(spark, str(tmp_path), output, interval="100 milliseconds")
+    assert list(view.batches()) == [0]
+
+    send(is_early=False)
+    table = jobs.stream_service_chain(spark, str(tmp_path), output, deliveries=1)
+    assert_same_rows(table, run_sql(jobs_sql.STREAM_SERVICE_CHAIN, messy_source))
+    changes = OutputFolder(spark, f"{output}/catalog").table("product_changelog").read()
+    assert changes.where("seq <> command_seq").isEmpty()
+
+
+def test_remembered_rows_are_written_once_and_read_by_day(spark, output):
+    days = [log_frame(spark, BRAND, [row(day, minute=1440 * day)]) for day in range(4)]
+    log = DailyLog(OutputFolder(spark, output), "seen", BRAND.log_schema)
+    for batch, rows in enumerate(days):
+        log.append(rows, batch)
+    assert len(list(Path(output).rglob("*.parquet"))) == 4
+    assert len(log.around(days[2], before=4).inputFiles()) == 1
+    assert tuples_of(log.around(days[2], before=3, margin_us=1), "seq") == [(1,), (2,)]
+
+
 def test_the_recovery_drill_really_repeats_a_batch(spark, messy_source, output):
     jobs.catalog_stream_restart(spark, messy_source, output, deliveries=2, failing_batch=0)
     attempts = Path(output, "product_changelog").glob("*/*")
@@ -100,7 +167,7 @@ def test_a_running_service_applies_late_commands_when_they_arrive(spark, tmp_pat
     first = {BRAND: brand("Alder"), CATEGORY: category("Tea"), PRODUCT: product("Sencha")}
     for entity, payload in first.items():
         add_file(tmp_path, f"{entity}_commands", [row(10, payload)])
-    streams = {e: stream_table(spark, str(tmp_path), f"{e}_commands") for e in ENTITIES}
+    streams = {e: table.stream() for e, table in command_tables(spark, str(tmp_path)).items()}
     running = service.CatalogService(streams, OutputFolder(spark, output))
     query = running.start(interval="100 milliseconds")
     try:
@@ -150,11 +217,10 @@ def test_a_view_follows_the_output_of_a_service_that_reads_json_lines(spark, tmp
         (tmp_path / f"{entity}_commands.jsonl").write_text(line)
     jobs.catalog_stream(spark, str(tmp_path), output, deliveries=0)
 
-    table = jobs.stream_catalog_table(spark, output, deliveries=1)
+    table = jobs.stream_catalog_table(spark, output, deliveries=0)
     assert tuples_of(table, "name") == [("Sencha",)]
-    with pytest.raises(ValueError, match="deliveries"):
-        jobs.stream_catalog_table(spark, output, deliveries=0)
+    jobs.brand_listener(spark, str(tmp_path), f"{tmp_path}/log")
     with pytest.raises(ValueError, match="must go on following files"):
-        jobs.catalog_stream(spark, str(tmp_path), output, deliveries=1)
+        jobs.brand_listener(spark, str(tmp_path), f"{tmp_path}/log", deliveries=1)
     with pytest.raises(FileExistsError, match="stream"):
         catalog_replay(spark, str(tmp_path), output)

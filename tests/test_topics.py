@@ -1,15 +1,16 @@
-"""The service between topics. They are folders here; Kafka's row formats are checked apart."""
+"""The service between topics, batch by batch, and Kafka's row formats. No broker takes part."""
 
 from datetime import UTC
+from unittest.mock import Mock
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from shelflog import BRAND, CATEGORY, PRODUCT
+from shelflog.operators.wire import UndecodableRecord
 from shelflog.sources.output import OutputFolder
 from shelflog.sources.tables import WIRE_RECORDS
-from shelflog.sources.topics import FolderBroker, KafkaBroker, from_kafka, open_broker, to_kafka
-from shelflog.streaming.jobs import serve_topics
+from shelflog.sources.topics import KafkaBroker, from_kafka, to_kafka
+from shelflog.streaming.service import BrokerService
 from tests.builders import (
     START,
     arrow_table,
@@ -24,61 +25,40 @@ from tests.model import decoded
 from tests.support import rows_of, tuples_of
 
 
-class Topics:
-    """Sends records to topics in a folder and runs the service on them."""
+def handle(spark, output: str, batch: int, records: list[dict], strict=False) -> list[dict]:
+    """The records that the service publishes for one batch."""
+    broker = Mock(KafkaBroker)
+    rows = spark.createDataFrame(arrow_table("wire_records", records), WIRE_RECORDS)
+    BrokerService(broker, OutputFolder(spark, output), strict).handle(rows, batch)
+    sent = [row for call in broker.publish.call_args_list for row in rows_of(call.args[1])]
+    return [record(row["topic"], 10 + batch, row["value_bytes"], row["key_bytes"]) for row in sent]
 
-    def __init__(self, spark, path: str, output: str):
-        self._spark, self._path, self._output = spark, path, output
-        self._broker = FolderBroker(spark, path)
-        self._sent = 0
 
-    def send(self, topic: str, value: bytes | None, key: str | None = None) -> None:
-        self._sent += 1
-        sent = arrow_table("wire_records", [record(topic, 0, value, key and key.encode())])
-        rows = self._spark.createDataFrame(sent, WIRE_RECORDS)
-        self._broker.publish(topic, rows.selectExpr("*", f"{self._sent} AS seq"))
+def products(records: list[dict]) -> list[tuple]:
+    payloads = [decoded(PRODUCT, r)["payload"] for r in records if r["topic"] == "products"]
+    return [(payload["status"], payload["brand"]["picture"]) for payload in payloads]
 
-    def serve(self, **options) -> None:
-        serve_topics(self._spark, self._path, self._output, **options)
 
-    def products(self) -> list[dict | None]:
-        records = rows_of(self._broker.read("products").orderBy("partition_no", "log_offset"))
-        return [decoded(PRODUCT, published)["payload"] for published in records]
+def test_the_service_follows_its_own_and_other_writers_changes(spark, output):
+    sencha = wire_value(PRODUCT, product("Sencha", id=product_id("Sencha", "Alder")))
+    theirs = wire_value(BRAND, brand("Alder", "theirs.png", "CREATED"))
+    tea = record("in-categories", 0, wire_value(CATEGORY, category("Tea")))
+    arrivals = [[record("brands", 0, theirs, b"Alder"), tea], [], [record("brands", 1, key=b"Alder")]]
+    published, outcomes = [], []
+    for batch, others in enumerate(arrivals):
+        records = [*published, *others, record("in-products", batch, sencha)]
+        outcomes.append(products(published := handle(spark, output, batch, records)))
+    assert outcomes == [[("CREATED", "theirs.png")], [("UPDATED", "theirs.png")], []]
 
 
-@pytest.fixture
-def topics(spark, tmp_path, output) -> Topics:
-    return Topics(spark, str(tmp_path / "topics"), output)
-
-
-def test_the_service_follows_its_own_and_other_writers_changes(topics):
-    sencha = product("Sencha", id=product_id("Sencha", "Alder"))
-    topics.send("brands", wire_value(BRAND, brand("Alder", "theirs.png", "CREATED")), "Alder")
-    topics.send("in-categories", wire_value(CATEGORY, category("Tea")))
-    for _ in range(2):
-        topics.send("in-products", wire_value(PRODUCT, sencha))
-        topics.serve()
-    topics.send("brands", None, "Alder")
-    topics.send("in-products", wire_value(PRODUCT, sencha))
-    topics.serve()
-    published = [(p["status"], p["brand"]["picture"]) for p in topics.products()]
-    assert published == [("CREATED", "theirs.png"), ("UPDATED", "theirs.png")]
-
-
-def test_a_batch_that_a_bad_record_stopped_settles_before_later_commands(spark, topics, output):
-    topics.send("in-brands", wire_value(BRAND, brand("Alder")))
-    topics.send("in-categories", wire_value(CATEGORY, category("Tea")))
+def test_a_bad_record_stops_a_strict_service_and_is_otherwise_set_aside(spark, output):
     # A deliberately undecodable value.
-    topics.send("in-products", b"not a message", "sencha")
-    with pytest.raises(StreamingQueryException, match="bad_header"):
-        topics.serve(strict=True)
-
-    topics.send("in-products", wire_value(PRODUCT, product("Sencha")))
-    for _ in range(2):
-        topics.serve()
+    records = [record("in-products", 0, b"not a message", b"sencha")]
+    with pytest.raises(UndecodableRecord, match="bad_header"):
+        handle(spark, output, 0, records, strict=True)
+    assert handle(spark, output, 0, records) == []
     quarantine = OutputFolder(spark, output).table("quarantine").read()
     assert tuples_of(quarantine, "value_bytes") == [(b"not a message",)]
-    assert [published["name"] for published in topics.products()] == ["Sencha"]
 
 
 def test_kafka_rows_become_records(spark):
@@ -98,6 +78,12 @@ def test_one_task_sends_each_key_to_kafka_in_order(spark):
     assert list(values) == list(range(57, -1, -3)) and len(set(tasks)) == 1
 
 
-def test_the_address_chooses_the_broker(spark, output):
-    assert isinstance(open_broker(spark, "kafka://broker.invalid:9092"), KafkaBroker)
-    assert isinstance(open_broker(spark, output), FolderBroker)
+def test_the_client_gets_the_address_and_the_session_settings(spark, output):
+    session = spark.newSession()
+    session.conf.set("spark.shelflog.kafka.security.protocol", "SSL")
+    assert KafkaBroker(session, "kafka://broker.invalid:9092").options == {
+        "kafka.bootstrap.servers": "broker.invalid:9092",
+        "kafka.security.protocol": "SSL",
+    }
+    with pytest.raises(ValueError, match="kafka://"):
+        KafkaBroker(spark, output)

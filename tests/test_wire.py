@@ -1,16 +1,31 @@
 """The wire format, checked against the Protobuf library, and the jobs on serialised records."""
 
+import json
 from collections import Counter
 
 import pytest
+from google.protobuf.descriptor_pb2 import FileDescriptorSet
 
-from shelflog import BRAND, ENTITIES, PRODUCT
+from shelflog import BRAND, CATEGORY, ENTITIES, PRODUCT
+from shelflog.functions.protobuf import message_classes
+from shelflog.functions.wire_schema import MESSAGES, WireSchema
+from shelflog.model import union_all
 from shelflog.operators.wire import UndecodableRecord
 from shelflog.plans import wire
 from shelflog.sources.output import OutputFolder
 from shelflog.streaming.jobs import stream_wire_ingest
-from tests.builders import brand, product, record, row, wire_value, write_tables
-from tests.model import CatalogModel, decoded_commands, flat_row
+from tests.builders import (
+    brand,
+    category,
+    product,
+    product_id,
+    record,
+    row,
+    stored,
+    wire_value,
+    write_tables,
+)
+from tests.model import CatalogModel, decoded, decoded_commands, flat_row, logs_in
 from tests.support import assert_same_rows, rows_of, tuples_of
 
 HEADER = bytes([0, 0, 0, 0, 99, 0])
@@ -24,6 +39,7 @@ DAMAGED = [
     (HEADER[:5] + b"\x01" + NAME, "bad_header"),
     (HEADER[:5] + b"\x04\x02", "bad_header"),
     (HEADER[:5] + b"\x02\x80", "bad_header"),
+    (HEADER[:5] + b"\xff" * 2**20 + b"\x00", "bad_header"),
     (HEADER + NAME[:-1], "bad_message"),
     (HEADER + b"\x0a\x01\xff", "bad_message"),
     (HEADER + b"\x18", "bad_message"),
@@ -64,7 +80,15 @@ def test_only_a_null_value_decodes_to_no_payload(spark, odd_capture):
     assert tuples_of(decoded, *columns) == expected
 
 
-@pytest.mark.parametrize("job", [wire.decode_records, wire.catalog_wire_service])
+@pytest.mark.parametrize(
+    "job",
+    [
+        wire.decode_records,
+        wire.catalog_wire_service,
+        wire.catalog_wire_resume,
+        wire.migrate_record_schema,
+    ],
+)
 def test_strict_mode_fails_before_writing(spark, odd_capture, tmp_path, job):
     with pytest.raises(UndecodableRecord):
         job(spark, odd_capture, str(tmp_path / "output"), strict=True)
@@ -116,9 +140,10 @@ def test_the_wire_service_gives_the_changes_of_the_model(any_plan, messy_source,
 
 
 def test_ingest_lands_each_record_once_despite_redelivery(
-    spark, messy_source, messy_tables, output
+    spark, messy_source, messy_tables, tmp_path, output
 ):
-    stream_wire_ingest(spark, messy_source, output)
+    some = write_tables(tmp_path / "some", wire_records=messy_tables["wire_records"][::2])
+    stream_wire_ingest(spark, some, output)
     counts = rows_of(stream_wire_ingest(spark, messy_source, output, deliveries=1))
     commands = sum(decoded_commands(messy_tables["wire_records"]).values(), [])
     kinds = Counter(
@@ -137,8 +162,84 @@ def test_ingest_lands_each_record_once_despite_redelivery(
         wire.undecodable_records,
         wire.encode_records,
         wire.catalog_wire_service,
+        wire.catalog_wire_resume,
+        wire.migrate_record_schema,
         stream_wire_ingest,
     ],
 )
 def test_no_records_give_no_rows(spark, empty_source, job):
     assert job(spark, empty_source).isEmpty()
+
+
+def test_resuming_on_records_gives_the_changes_of_the_model_once(
+    spark, messy_source, messy_tables, output
+):
+    model = CatalogModel(logs_in(messy_tables, "changelog"))
+    emitted = model.apply(decoded_commands(messy_tables["wire_records"]))
+    expected = []
+    for entity, changes in emitted.items():
+        for change in changes:
+            value = wire_value(entity, change["payload"])
+            payload = decoded(entity, {"key_bytes": None, "value_bytes": value})["payload"]
+            flags = {"topic": entity.changelog_topic, "is_tombstone": value is None}
+            expected.append(change | flags | {"payload": payload})
+    wire.catalog_wire_resume(spark, messy_source, output)
+    actual = wire.catalog_wire_resume(spark, messy_source, output)
+    actual = actual.select([name for name in actual.columns if "unknown" not in name])
+    assert_same_rows(actual, [flat_row(change, actual.columns) for change in expected])
+
+
+def test_unknown_fields_survive_storing_embedding_and_a_later_run(spark, tmp_path, output):
+    # Fields 15 and 16, the first with a varint that is longer than it need be.
+    extra, more = b"\x78\x85\x00", b"\x82\x01\x02hi"
+    sencha = wire_value(PRODUCT, product("Sencha", id=product_id("Sencha", "Alder")))
+    first = [
+        record("in-brands", 0, HEADER + more + b"\x0a\x05Alder\x18\x01" + extra),
+        record("in-products", 5, sencha + extra),
+    ]
+    late = [record("in-products", 3, sencha), record("in-products", 4, key=b"gone")]
+    for run, records in enumerate([first, first + late]):
+        tables = {"wire_records": records, "category_changelog": stored(CATEGORY, [category("Tea")])}
+        listed = wire.catalog_wire_resume(spark, write_tables(tmp_path / str(run), **tables), output)
+    unknown = "unknown_hex", "brand_unknown_hex", "category_unknown_hex"
+    assert tuples_of(listed, "log_offset", "status", *unknown) == [
+        (0, "CREATED", (more + extra).hex(), None, None),
+        (3, "UPDATED", "", (more + extra).hex(), ""),
+        (4, None, None, None, None),
+        (5, "CREATED", extra.hex(), (more + extra).hex(), ""),
+    ]
+
+
+def test_migration_renumbers_what_it_knows_and_keeps_the_rest(spark, tmp_path):
+    rewrites = {
+        "": "",
+        "7805 120141 2801 3000": "1a0141 3004 3800 7805",
+        "1a07 7805 0a0142 1802 2200": "2207 0803 120142 7805 2a00",
+        "28ffffffffffffffffff01 3a0143": "0a0143 30ffffffffffffffffff01",
+    }
+    values = [HEADER + bytes.fromhex(message) for message in rewrites]
+    records = [record("in-products", n, value) for n, value in enumerate([*values, None, b""])]
+    migrated = wire.migrate_record_schema(spark, write_tables(tmp_path, wire_records=records * 2))
+    expected = ["000000002b00" + message.replace(" ", "") for message in rewrites.values()]
+    assert tuples_of(migrated, "log_offset", "value_hex") == list(enumerate([*expected, None]))
+
+
+def test_records_round_trip_through_a_callers_descriptor(spark, messy_source, tmp_path, output):
+    fields = {m: {f: 900 - 20 * n for n, f in enumerate(MESSAGES[m])} for m in MESSAGES}
+    statuses = {"PENDING": 300, "CREATED": 7, "UPDATED": 1, "REJECTED": 2}
+    schema_ids = {"brand": 70_000, "category": 2, "product": 3}
+    descriptors = FileDescriptorSet()
+    own_class = message_classes(WireSchema(fields, statuses, schema_ids))["product"]
+    own_class.DESCRIPTOR.file.CopyToProto(descriptors.file.add())
+    (tmp_path / "own.desc").write_bytes(descriptors.SerializeToString())
+    schema = tmp_path / "own.json"
+    schema.write_text(json.dumps({"descriptor_set": "own.desc", "schema_ids": schema_ids}))
+
+    wire.migrate_record_schema(spark, messy_source, output, target_schema=str(schema))
+    migrated = union_all(*[OutputFolder(spark, output).table(f"{e}_topic").read() for e in ENTITIES])
+    migrated.write.parquet(f"{tmp_path}/wire_records.parquet")
+    for (value,) in tuples_of(migrated.where("topic = 'in-products'"), "value_bytes"):
+        canonical = value and own_class.FromString(value[6:]).SerializeToString()
+        assert value is None or value == bytes([0, 0, 0, 0, 3, 0]) + canonical
+    read_back = wire.decode_records(spark, str(tmp_path), schema=str(schema))
+    assert_same_rows(read_back, wire.decode_records(spark, messy_source))
