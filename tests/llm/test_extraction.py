@@ -29,7 +29,7 @@ def pages(spark, rows):
         ("<div class='top ad-slot'>a</div><div id=cookieNotice>c</div><div class=shadow>x", "x"),
         ("<p>x <span class=promo>a<span>b</span>c</span>y<span hidden>z</span></p>", "x y"),
         ("<body class=nav><div class='has-sidebar'>x</div>", "x"),
-        ("<div><a href=/>Home</a> | <a href=/b>Blog</a></div><p>see <a href=/>this</a>", "see this"),
+        ("<div><a href=/>Home</a> | <a href=/>Blog</a></div><p>see <a href=/>this</a>", "see this"),
         ("<p>o</p><article><header><h1>T</h1></header><p>x<footer>f</footer></article>", "T x"),
         ("<main><p>x</p><section id=comments><article>c</article></section></main>", "x"),
         ("<form><input name=q>Go<article>x</article></form>", "x"),

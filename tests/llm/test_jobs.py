@@ -67,7 +67,7 @@ def test_the_shard_manifest_describes_every_text(spark, sample_source, sample_te
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, unlabelled):
     bodies = [*map(prose, range(12)), prose(12, 100_000)]
-    rows = [(n, f"{body}\nShared footer", None if n % 2 else "web") for n, body in enumerate(bodies)]
+    rows = [(n, f"{body}\nA footer", None if n % 2 else "web") for n, body in enumerate(bodies)]
     rows += [rows[1], (20, f"{bodies[0]} more", "web"), *enumerate(ODD_TEXTS, start=30)]
     clashing = ("kept", "n_words", "n_lines", "component_id", "shard", "epoch")
     docs, seen = with_extras(documents(spark, rows), *clashing), {}

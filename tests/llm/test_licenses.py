@@ -17,7 +17,11 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_same_rows, rows_of, tuples_of
 
-BASE = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+BASE = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 
 
 def brute_force(doc_id: int, text: str | None) -> dict:
@@ -42,18 +46,20 @@ def test_every_place_of_a_base_phrase_is_found(spark, tmp_path):
     parts = ["Under the", "MIT", "license", "MIT-License", "Apache_License,", "Version 2.0", "20"]
     parts += ["CC", "BY", "nc", "cc by", "ncé", "MİT", "\n"]
     soups = [" ".join(random.Random(seed).choices(parts, k=150)) for seed in range(60)]
-    texts = [*ODD_TEXTS, *BASE, "mit license", "by nc", "under the mit", *soups, "cc by nc " * 20_000]
+    texts = [*ODD_TEXTS, *BASE, "mit license", "by nc", "under the mit", *soups]
+    texts.append("cc by nc " * 20_000)
     rows = [*enumerate(texts), (7, texts[7]), (None, "cc-by-nc")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     report = license_scan(spark, str(tmp_path))
     assert_same_rows(report.drop("labels", "score"), [brute_force(*row) for row in rows])
     for row in rows_of(report.where("n_base > 0")):
-        assert row["score"] == 1 and set(row["base_labels"].split(",")) <= {*row["labels"].split(",")}
+        assert row["score"] == 1
+        assert set(row["base_labels"].split(",")) <= {*row["labels"].split(",")}
     assert_native(report)
 
 
 def test_each_notice_is_found_once_where_it_stands(spark):
-    rows = [(n, f"{prose(n, 30)}. {notice.wording}. {prose(n)}") for n, notice in enumerate(NOTICES)]
+    rows = [(n, f"{prose(n, 30)}. {said.wording}. {prose(n)}") for n, said in enumerate(NOTICES)]
     for number, matches in tuples_of(scan_licenses(documents(spark, rows)), "doc_id", "licenses"):
         assert [(m.start, m.score) for m in matches if m.notice == number] == [(30, 1.0)]
 

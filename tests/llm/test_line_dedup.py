@@ -37,7 +37,8 @@ def brute_force(rows: list[tuple], min_documents: int) -> list[dict]:
 def test_lines_go_from_the_threshold_on_whatever_the_batches(spark, plan, batches):
     def text(n: int) -> str:
         lines = [f"own {n}", "", " Footer\r" if n % 2 else "\x0bfOOTER", "  "]
-        lines += ["in ten"] * (n < 10) + ["in nine"] * 3 * (n < 9) + ["É" if n % 2 else "é"] * (n < 18)
+        lines += ["in ten"] * (n < 10) + ["in nine"] * 3 * (n < 9)
+        lines += ["É" if n % 2 else "é"] * (n < 18)
         return "\n".join(lines)
 
     long = "\n".join(f"line {n}\nfooter" for n in range(20_000))

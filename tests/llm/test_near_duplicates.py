@@ -89,7 +89,8 @@ def test_no_link_is_lost_or_invented(spark, plan, block_rows):
     rows = [*enumerate(texts, start=-20), (-20, texts[0]), (None, prose(2))]
 
     docs = with_extras(documents(session_with(spark, PLANS[plan]), rows), "component", "kept")
-    result, expected = rows_of(find_near_duplicates(docs, SIMILARITY, block_rows)), brute_force(rows)
+    result = rows_of(find_near_duplicates(docs, SIMILARITY, block_rows))
+    expected = brute_force(rows)
     assert_same_rows([{name: row[name] for name in expected[0]} for row in result], expected)
     assert_carried(result, "component")
 

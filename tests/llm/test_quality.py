@@ -1,6 +1,5 @@
 """Text statistics against plain Python, and the trees on held-out examples."""
 
-import random
 from collections import Counter
 
 import numpy as np
@@ -79,7 +78,7 @@ def test_held_out_labels_are_predicted(spark, sample_source):
 
 def test_odd_rows_and_labels(spark):
     # Deliberately corrupted text that the base rules let through.
-    junk = [" ".join(w + random.Random(n).choice("#$%") for w in prose(n).split()) for n in range(21)]
+    junk = [" ".join(word + "#$%"[n % 3] for word in prose(n).split()) for n in range(21)]
     clean = [prose(n) for n in range(20)] + [prose(1, 20), prose(2, 200_000)]
     rows = [*enumerate([*junk, *clean, prose(3, 19), prose(4, 12) * 5, *ODD_TEXTS])]
     rows += [rows[30], (None, prose(5))]
