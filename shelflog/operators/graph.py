@@ -8,6 +8,7 @@ a number of passes that grows with the logarithm of its length.
 
 from collections.abc import Callable
 from itertools import count
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +76,52 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
     return routes
 
 
+class Forest(NamedTuple):
+    """The edges that are their source's only way onward, where these lead to an end.
+
+    ``jumps[n]`` leads each ``node`` to the one ``above`` it by exactly ``2 ** n`` steps, and
+    ``roots`` to its ``root``, at which the walk ends or forks. Roots themselves have no row.
+    """
+
+    jumps: list[DataFrame]
+    roots: DataFrame
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> Self:
+        """``edges`` must be distinct."""
+        ways = edges.groupBy(F.col("source").alias("node")).agg(
+            F.min("target").alias("above"), (F.count("*") == 1).alias("is_exact")
+        )
+        rows, going = materialize_counting(ways.where("is_exact"))
+        jumps, before = [], None
+        # If no walk has ended in a pass, those that are left run into cycles.
+        while going and going != before:
+            jumps.append(rows.where("is_exact").drop("is_exact"))
+            onward = rows.selectExpr("node AS above", "struct(above, is_exact) AS onward")
+            doubled = lookup_join(rows, onward, ["above"], "node", "left").selectExpr(
+                "node", "coalesce(onward.above, above) AS above", "onward.is_exact"
+            )
+            before, (rows, going) = going, materialize_counting(doubled, F.col("is_exact"))
+        roots = rows.where("is_exact IS NULL").selectExpr("node", "above AS root")
+        return cls([j.join(roots, "node", "left_semi") for j in jumps] if going else jumps, roots)
+
+    def summed_up(self, values: DataFrame, keys: list[str]) -> DataFrame:
+        """Per ``node`` and ``keys``, the sums of all other columns over its subtree."""
+        keys = ["node", *keys]
+        sums = [F.sum(name).alias(name) for name in values.columns if name not in keys]
+        values = materialize(values.groupBy(keys).agg(*sums))
+        for jump in self.jumps:
+            lifted = lookup_join(values, jump, ["node"], keys[1]).withColumn("node", F.col("above"))
+            values = materialize(union_all(values, lifted.drop("above")).groupBy(keys).agg(*sums))
+        return values
+
+    def with_root(self, rows: DataFrame, node: str, spread_by: str) -> DataFrame:
+        """Add the ``root`` of the node in a column."""
+        roots = self.roots.withColumnRenamed("node", node)
+        joined = lookup_join(rows, roots, [node], spread_by, "left")
+        return joined.withColumn("root", F.coalesce("root", node))
+
+
 def edges_on_cycles(edges: DataFrame) -> DataFrame:
     """The ``edge`` ids that lie on a directed cycle, found without listing connected pairs.
 

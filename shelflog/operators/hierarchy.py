@@ -105,8 +105,10 @@ def subtree_counts(edges: DataFrame, product_changelog: DataFrame) -> DataFrame:
     """Per category: its own live products, and the categories, products and brands below it.
 
     Categories that share a name share their descendants, and those that share a parent name
-    share their ancestors. Counts are therefore summed per parent name, and then passed up once
-    to each name above. Each category adds itself last, unless a cycle has already counted it.
+    share their ancestors. Counts are therefore summed per parent name, and then up the trees of
+    names that have one parent name, in doubling strides. Only the root of such a tree, if it has
+    several, is paired with all names above it, and passes its total to each of them once. Each
+    category adds itself last, unless a cycle has already counted it.
     """
     categories = edges.selectExpr("edge AS category_key", "source AS name", "target AS parent")
 
@@ -115,17 +117,25 @@ def subtree_counts(edges: DataFrame, product_changelog: DataFrame) -> DataFrame:
         counts = placed.groupBy("category_key", "brand_key").agg(F.count("*").alias("products"))
         return lookup_join(counts, categories, ["category_key"], "brand_key")
 
-    routes, stock = together(
-        edges.sparkSession,
-        lambda: materialize(_names_above(edges).drop("distance")),
-        lambda: materialize(stock_per_brand()),
+    links = materialize(_name_links(edges))
+    forest, stock = together(
+        edges.sparkSession, lambda: graph.Forest.of(links), lambda: materialize(stock_per_brand())
     )
-    # Rows without a brand count categories rather than products.
-    sums = [F.sum(column).alias(column) for column in ("products", "categories")]
+    # Rows without a brand count categories, and those with an ``origin`` only show its way up.
+    counts = "brand_key", "products", "categories"
     contents = union_all(stock, categories.withColumn("categories", F.lit(1)))
-    per_parent = contents.groupBy("parent", "brand_key").agg(*sums)
-    passed_up = lookup_join(per_parent, routes, ["parent"], "brand_key")
-    below = materialize(passed_up.groupBy("name", "brand_key").agg(*sums))
+    contents = contents.where(F.isnotnull("parent")).selectExpr("parent AS node", *counts)
+    summed = forest.summed_up(union_all(contents, _ways_on(links, forest)), ["brand_key", "origin"])
+    in_tree = summed.where(F.isnull("origin")).selectExpr("node AS name", *counts)
+    routes = summed.where(F.isnotnull("origin")).selectExpr("origin AS root", "node AS name")
+
+    # A name that its own root leads back to gets the whole tree from there.
+    unrepeated = forest.with_root(in_tree, "name", "brand_key")
+    unrepeated = lookup_join(unrepeated, routes, ["root", "name"], "brand_key", "left_anti")
+    trees = in_tree.withColumnRenamed("name", "root")
+    passed_up = lookup_join(trees, routes, ["root"], "brand_key")
+    sums = [F.sum(column).alias(column) for column in ("products", "categories")]
+    below = materialize(union_all(unrepeated, passed_up).groupBy("name", "brand_key").agg(*sums))
 
     totals_below = below.groupBy("name").agg(*sums, F.count("brand_key").alias("brands"))
     brands_below = below.selectExpr("name", "brand_key", "true AS is_below")
@@ -137,9 +147,11 @@ def subtree_counts(edges: DataFrame, product_changelog: DataFrame) -> DataFrame:
             F.count_if(F.isnull("is_below")).alias("further_brands"),
         )
     )
+    rooted = forest.with_root(categories, "parent", "category_key")
     rows = (
-        lookup_join(categories, totals_below, ["name"], "category_key", "left")
-        .join(routes.withColumn("cyclic", F.lit(1)), ["parent", "name"], "left")
+        lookup_join(rooted, totals_below, ["name"], "category_key", "left")
+        .join(routes.withColumn("leads_back", F.lit(True)), ["root", "name"], "left")
+        .withColumn("cyclic", F.expr("int(leads_back OR name = parent)"))
         .join(own, "category_key", "left")
     )
     return rows.fillna(0).selectExpr(
@@ -187,12 +199,30 @@ def _at_or_below(edges: DataFrame) -> DataFrame:
     return graph.least_reachable(labelled).where("label").select("edge")
 
 
+def _parent_names(edges: DataFrame) -> DataFrame:
+    return edges.where(F.isnotnull("target")).selectExpr("target AS source").distinct()
+
+
+def _name_links(edges: DataFrame) -> DataFrame:
+    """The distinct steps from a parent name to another one directly above it."""
+    children = edges.where("source <> target")
+    inner = lookup_join(children, _parent_names(edges), ["source"], "edge", "left_semi")
+    return inner.select("source", "target").distinct()
+
+
 def _names_above(edges: DataFrame) -> DataFrame:
     """Each ``parent`` name, every ``name`` at or above it, and its ``distance`` from a child."""
-    children = edges.where(F.isnotnull("target"))
-    parents = children.selectExpr("target AS source").distinct()
-    inner = lookup_join(children, parents, ["source"], "edge", "left_semi")
     return union_all(
-        graph.shortest_distances(inner),
-        parents.selectExpr("source", "source AS target", "0 AS distance"),
+        graph.shortest_distances(_name_links(edges)),
+        _parent_names(edges).selectExpr("source", "source AS target", "0 AS distance"),
     ).selectExpr("source AS parent", "target AS name", "distance + 1 AS distance")
+
+
+def _ways_on(links: DataFrame, forest: graph.Forest) -> DataFrame:
+    """Each root as an ``origin``, and every ``node`` at which a route from it enters a tree."""
+    forks = links.join(forest.roots.selectExpr("node AS source"), "source", "left_anti")
+    forks = materialize(forest.with_root(forks, "target", "source"))
+    between_roots = graph.shortest_distances(forks.selectExpr("source", "root AS target"))
+    reached = between_roots.selectExpr("source AS origin", "target AS source")
+    further = lookup_join(reached, forks, ["source"], "origin").select("origin", "target")
+    return forks.selectExpr("source AS origin", "target AS node").union(further)

@@ -7,7 +7,7 @@ from shelflog.functions.keys import or_empty, product_id_for
 from shelflog.functions.records import has_payload, is_pending
 from shelflog.model import BRAND, PRODUCT, REFERENCES, Entity, Logs, union_all
 from shelflog.operators import audit, products
-from shelflog.operators.changelog import RECORD_KEY, narrowed, with_previous
+from shelflog.operators.changelog import RECORD_KEY, live_rows, narrowed, with_previous
 from shelflog.operators.history import ENTITY_KEY, lifespans
 from shelflog.operators.joins import Lookup, as_of_join, lookup_join
 from shelflog.operators.ordered import least, look_ahead, nearest

@@ -3,8 +3,8 @@
 Products with the same words in their name and the same brand, however spelt, form a listing.
 Two listings are candidates if their names are similar, or if a product of one used to carry
 the name and brand of the other. A logistic regression judges the candidates. It needs no manual
-labels: renames in the changelog show what a match looks like, and neighbouring listings of one
-brand that no rename connects show the opposite.
+labels: renames in the changelog show what a match looks like, and plainly different neighbours
+among one brand's listings show the opposite. Editors' reviews are learned from too, if given.
 """
 
 from dataclasses import dataclass
@@ -29,7 +29,9 @@ from shelflog.runtime import materialize
 # The brand is no feature: every counterexample is within one brand, so it would give labels away.
 FEATURES = ("word_overlap", "name_contained", "category", "price", "description")
 
-_SIMILAR_NAMES = Fraction(4, 5)
+_SIMILAR_NAMES = Fraction(7, 10)
+# Neighbours that are this alike may well be one article, so they teach nothing.
+_LIKELY_DUPLICATE = "name_contained = 1 OR word_overlap > 0.5 OR price + description = 2"
 _HELD_OUT_SHARE = 0.2
 
 
@@ -82,10 +84,31 @@ def build_profiles(product_changelog: DataFrame, brand_changelog: DataFrame) ->
     return Profiles(products, materialize(listings), renames)
 
 
-def training_pairs(profiles: Profiles) -> DataFrame:
+def verdicts(reviews: DataFrame, profiles: Profiles) -> DataFrame:
+    """The last verdict on each pair of live products as ``label``, with both their profiles.
+
+    A pair is ``held_out`` if any of its reviews is.
+    """
+    keys = F.least("left_key", "right_key"), F.greatest("left_key", "right_key")
+    pairs = (
+        reviews.where("left_key <> right_key AND same_article IS NOT NULL")
+        .groupBy(keys[0].alias("one_key"), keys[1].alias("other_key"))
+        .agg(
+            F.max_by("same_article", "review_id").cast("double").alias("label"),
+            F.expr("bool_or(held_out IS NOT FALSE) AS held_out"),
+        )
+    )
+    for side, opposite in (("one", "other"), ("other", "one")):
+        described = profiles.products.selectExpr(f"record_key AS {side}_key", f"profile AS {side}")
+        pairs = lookup_join(pairs, described, [f"{side}_key"], f"{opposite}_key")
+    return materialize(pairs)
+
+
+def training_pairs(profiles: Profiles, reviewed: DataFrame | None = None) -> DataFrame:
     """The ``count`` of example pairs per `FEATURES`, ``label`` and whether it is ``held_out``.
 
-    Whole brands are held out, so that no product is on both sides.
+    Whole brands are held out, so that no product is on both sides. Of the ``reviewed`` pairs,
+    those that are themselves held out are not used at all.
     """
     renames = profiles.renames.selectExpr("former AS one", "profile AS other", "1D AS label")
     in_order = profiles.listings.select("profile.block", "profile.name", "profile")
@@ -93,12 +116,19 @@ def training_pairs(profiles: Profiles) -> DataFrame:
         look_back(in_order, ["block"], ["name"], before=adjacent("profile"))
         .where(F.isnotnull("before"))
         .selectExpr("before.profile AS one", "profile AS other", "0D AS label")
+        .select("*", *_features())
+        .where(f"NOT ({_LIKELY_DUPLICATE})")
+        .drop(*FEATURES)
     )
     held_out = F.pmod(F.xxhash64("other.block"), F.lit(100)) < 100 * _HELD_OUT_SHARE
+    pairs = union_all(renames, neighbours)
+    if reviewed is not None:
+        usable = reviewed.where(~F.col("held_out") & ~held_out)
+        pairs = union_all(pairs, usable.select(pairs.columns))
     example = F.struct("label", held_out.alias("held_out"), *_features()).alias("example")
     pair = fingerprint(F.sort_array(F.array("one.listing", "other.listing")))
-    described = union_all(renames, neighbours).select(pair.alias("pair"), example)
-    # Each pair of listings counts once, as a match if any rename connects them.
+    described = pairs.select(pair.alias("pair"), example)
+    # Each pair of listings counts once, as a match if anything says that it is one.
     examples = described.groupBy("pair").agg(F.max("example").alias("example"))
     return materialize(examples.groupBy("example").count().select("example.*", "count"))
 
@@ -116,8 +146,7 @@ def train(examples: DataFrame) -> MatchModel:
 def held_out_quality(model: MatchModel, examples: DataFrame, threshold: float) -> DataFrame:
     """One row that says how well the model finds the renames of brands that it never saw.
 
-    Only a lower bound on the precision is known, since a pair that no rename connects may be one
-    article all the same.
+    The precision is only that against plainly different neighbours; see `reviewed_quality`.
     """
     is_match = (model.probability() >= threshold).cast("int")
     return (
@@ -125,12 +154,26 @@ def held_out_quality(model: MatchModel, examples: DataFrame, threshold: float) -
         .withColumn("matched", is_match * F.col("count"))
         .selectExpr(
             "coalesce(sum(count), 0) AS pairs",
-            "try_divide(sum(matched * label), sum(matched)) AS least_precision",
+            "try_divide(sum(matched * label), sum(matched)) AS precision",
             "try_divide(sum(matched * label), sum(count * label)) AS recall",
         )
     )
 
 
+def reviewed_quality(groups: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """One row that sets the final groups against the editors' held-out `verdicts`."""
+    pairs = reviewed.where("held_out").select("one_key", "other_key", "label")
+    for side, opposite in (("one", "other"), ("other", "one")):
+        members = groups.selectExpr(f"record_key AS {side}_key", f"group_id AS {side}_group")
+        pairs = lookup_join(pairs, members, [f"{side}_key"], f"{opposite}_key", "left")
+    found = "count_if(one_group = other_group AND label = 1)"
+    return pairs.selectExpr(
+        "count(*) AS pairs",
+        f"try_divide({found}, count_if(one_group = other_group)) AS precision",
+        f"try_divide({found}, sum(label)) AS recall",
+    )
+
+
 def candidate_pairs(profiles: Profiles) -> DataFrame:
     """``source`` and ``target`` listings worth judging, with their `FEATURES`."""
     sets = profiles.listings.selectExpr("listing AS set_id", "profile.block", "profile.words")

@@ -1,7 +1,7 @@
 """Bringing outside data in: JSON exports, seller feeds, retired keys and product masters.
 
-Jobs that write commands number them from ``first_seq``. To send those to a running catalog,
-start beyond the last ``seq`` that it has applied.
+Jobs that write commands number them from ``first_seq``. A running catalog applies them after all
+that it has, whatever their numbers.
 """
 
 from pyspark.sql import DataFrame, SparkSession

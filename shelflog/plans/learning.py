@@ -1,5 +1,7 @@
 """Jobs that learn from the catalog. Each also writes a report of how well it does."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,13 +57,17 @@ def match_same_products(
 
     Two listings are joined if the learned probability of a match reaches ``threshold``. Writes
     ``product_groups`` and lists it, with the product to merge each group into. ``match_model``
-    gets the weights and their quality on held-out brands.
+    gets the weights and their quality on held-out brands. If the source has ``pair_reviews``, the
+    model also learns from those, and ``match_quality`` measures the groups on the held-out ones.
     """
     logs = read_changelogs(spark, source, (BRAND, PRODUCT))
     profiles = matching.build_profiles(logs[PRODUCT], logs[BRAND])
+    reviewed = None
+    with suppress(FileNotFoundError):
+        reviewed = matching.verdicts(read_table(spark, source, "pair_reviews"), profiles)
 
     def learn() -> tuple[DataFrame, matching.MatchModel]:
-        examples = matching.training_pairs(profiles)
+        examples = matching.training_pairs(profiles, reviewed)
         return examples, matching.train(examples)
 
     (examples, model), candidates = together(
@@ -74,4 +80,8 @@ def match_same_products(
         {f"{name}_weight": F.lit(weight) for name, weight in weights.items()}
     )
     tables = {"product_groups": matching.article_groups(profiles, matches), "match_model": report}
-    return OutputFolder(spark, output).publish_all(tables)["product_groups"]
+    folder = OutputFolder(spark, output)
+    groups = folder.publish_all(tables)["product_groups"]
+    if reviewed is not None:
+        folder.publish("match_quality", matching.reviewed_quality(groups, reviewed))
+    return groups

@@ -13,6 +13,7 @@ from shelflog.operators.references import reference_changes
 from shelflog.operators.service import apply_commands, apply_reference_commands, starting_state
 from shelflog.plans.layout import flat_changes, flatten, tombstone_flag
 from shelflog.sources.output import OutputFolder
+from shelflog.sources.progress import Backlog
 from shelflog.sources.tables import command_tables, read_changelogs, read_commands, read_table
 
 
@@ -23,9 +24,9 @@ def catalog_replay(spark: SparkSession, source: str, output: str | None = None)
     ``<entity>_changelog`` with nested payloads, and ``progress``, from which `catalog_resume`
     can go on in the same folder. A rerun replaces the changelogs. Lists them as read back.
     """
-    commands = command_tables(spark, source)
+    commands, files = Backlog.of(spark, command_tables(spark, source))
     catalog = Catalog(OutputFolder(spark, output), schemas_of(commands))
-    return flat_changes(catalog.rebuild(commands))
+    return flat_changes(catalog.rebuild(commands, files))
 
 
 def catalog_resume(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """Which input a job has taken so far, so that it takes every row once, whenever it arrives."""
 
-from collections.abc import Hashable
-from typing import NamedTuple
+from collections.abc import Container, Hashable
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflog.model import union_all
@@ -19,43 +19,46 @@ class Backlog(NamedTuple):
     rows: dict[Hashable, DataFrame]
     files: list[File]
 
+    @classmethod
+    def of(
+        cls, spark: SparkSession, tables: dict[Hashable, InputTable], read: Container[File] = ()
+    ) -> Self:
+        """All rows in the tables' files, other than those already ``read``."""
+        # A job that writes several logs ends each batch with the last, so that bounds the others.
+        before = list(tables.values())[-1].next_batch()
+        unread = {
+            name: [file for file in table.files(before) if file not in read]
+            for name, table in reversed(tables.items())
+        }
+        rows = concurrently(spark, lambda name: tables[name].read_files(unread[name]), tables)
+        return cls(rows, [file for files in unread.values() for file in files])
+
 
 class Progress:
-    """The files of some tables that a job has read, and ``receipts`` for all of their rows.
+    """The files that a job has read, and ``receipts`` for all of their rows.
 
     The greatest position would not do, since a row may come late or from a producer that numbers
     from the start again. Nor would the files alone, since a rewritten file or a repeated batch of
     another job brings old rows again. Receipts are compared only where positions overlap.
     """
 
-    def __init__(
-        self, receipts: Table, tables: dict[Hashable, InputTable], from_start: bool = False
-    ):
+    def __init__(self, receipts: Table, from_start: bool = False):
         self._spark = receipts.spark
-        self._tables = tables
         self._receipts = receipts
         notes = {} if from_start else receipts.notes()
         self._read = {File(*file) for note in notes.values() for file in note["read"]}
         self.last_batch = max(notes, default=0)
         self.last_note = notes.get(self.last_batch)
 
-    def backlog(self) -> Backlog | None:
+    def backlog(self, tables: dict[Hashable, InputTable]) -> Backlog | None:
         """What has arrived since the last `record`; ``None`` if there was one and no file has."""
-        # A job that writes several logs ends each batch with the last, so that bounds the others.
-        before = list(self._tables.values())[-1].next_batch()
-        unread = {
-            name: [file for file in table.files(before) if file not in self._read]
-            for name, table in reversed(self._tables.items())
-        }
-        if self.last_note and not any(unread.values()):
+        new = Backlog.of(self._spark, tables, self._read)
+        if not self.last_note:
+            return new
+        if not new.files:
             return None
-
-        def untaken(name: Hashable) -> DataFrame:
-            rows = self._tables[name].read_files(unread[name])
-            return self._without_receipt(name, rows) if self.last_note and unread[name] else rows
-
-        rows = concurrently(self._spark, untaken, self._tables)
-        return Backlog(rows, [file for files in unread.values() for file in files])
+        untaken = concurrently(self._spark, lambda n: self._without_receipt(n, new.rows[n]), tables)
+        return new._replace(rows=untaken)
 
     def record(self, taken: Backlog, **note) -> None:
         """Save, in one step and as the next batch, that a backlog has been taken."""

@@ -1,19 +1,21 @@
 """Hierarchies and chains far deeper and more tangled than real ones."""
 
 import random
+from functools import cache
+from pathlib import Path
 
 import pytest
+from pyarrow.dataset import dataset
 
 from shelflog import CATEGORY, PRODUCT
 from shelflog.operators.graph import connected_components
 from shelflog.plans import hierarchy, hierarchy_sql
-from shelflog.runtime import materialize
-from tests.builders import category, product, stored, write_tables
-from tests.support import PLANS, assert_same_rows, run_sql, session_with
+from shelflog.runtime import materialize, scratch_folder, scratch_scope
+from tests.builders import category, product, stored, stored_key, write_tables
+from tests.support import PLANS, assert_same_rows, run_sql, session_with, tuples_of
 
 
-@pytest.fixture(scope="module")
-def tangled_source(tmp_path_factory) -> str:
+def tangled_links() -> list[tuple]:
     """A deep chain, a long cycle, two cycles joined by a path, and a random tangle."""
     pick = random.Random(4)
     links = [("chain 0", ""), *[(f"chain {n + 1}", f"chain {n}") for n in range(130)]]
@@ -21,31 +23,113 @@ def tangled_source(tmp_path_factory) -> str:
     links += [("loop", "loop"), ("loop", "bridge"), ("bridge", "ring 5"), ("leaf", "loop")]
     links += [(f"knot {pick.randrange(25)}", f"knot {pick.randrange(28)}") for _ in range(40)]
     links += [("knot 0", "chain 2"), ("knot 1", None), (None, "knot 3"), ("chain 90", "chain 70")]
-    placed = [product(str(n), pick.choice("ABC"), *pick.choice(links)) for n in range(80)]
+    return links
+
+
+CATEGORIES = {stored_key(CATEGORY, category(*link)): link for link in tangled_links()}
+PARENTS = {
+    key: [other for other, (name, _) in CATEGORIES.items() if parent and name == parent]
+    for key, (_, parent) in CATEGORIES.items()
+}
+# The brand and category of each product.
+PLACES = list(zip("ABC" * 27, random.Random(4).choices(list(CATEGORIES), k=80)))
+RETIRED = ("chain 10:chain 9", "ring 3:ring 4")
+
+
+@cache
+def steps_up(key: str) -> dict[str, int]:
+    """A category's ancestors, itself included, by breadth-first search."""
+    steps, queue = {key: 0}, [key]
+    for child in queue:
+        for parent in PARENTS[child]:
+            if parent not in steps:
+                steps[parent] = steps[child] + 1
+                queue.append(parent)
+    return steps
+
+
+def depth(key: str) -> int | None:
+    return min((n for above, n in steps_up(key).items() if not CATEGORIES[above][1]), default=None)
+
+
+def walked_paths():
+    for key in CATEGORIES:
+        route = [key]
+        while depth(route[-1]):
+            route.append(min((depth(p), p) for p in PARENTS[route[-1]] if depth(p) is not None)[1])
+        names = " > ".join(CATEGORIES[step][0] or "" for step in reversed(route))
+        found = depth(key), [*route, None][1], route[-1], names
+        yield key, *([None] * 4 if depth(key) is None else found)
+
+
+def walked_ancestors():
+    return [(key, *pair) for key in CATEGORIES for pair in steps_up(key).items()]
+
+
+def walked_faults():
+    for key, parents in PARENTS.items():
+        faults = {
+            "missing_parent": not parents,
+            "ambiguous_parent": len(parents) > 1,
+            "on_cycle": any(key in steps_up(parent) for parent in parents),
+            "unrooted": depth(key) is None,
+        }
+        name = CATEGORIES[key][1]
+        yield from [(key, fault, name, len(parents)) for fault in faults if name and faults[fault]]
+
+
+def walked_subtrees():
+    for key in CATEGORIES:
+        brands = [brand for brand, place in PLACES if key in steps_up(place)]
+        members = sum(key in steps_up(other) for other in CATEGORIES)
+        yield key, sum(place == key for _, place in PLACES), members, len(brands), len(set(brands))
+
+
+def walked_retirement():
+    gone = [key for key in CATEGORIES if steps_up(key).keys() & RETIRED]
+    yield from [("category", key, "listed" if key in RETIRED else "ancestor") for key in gone]
+    yield from [("product", str(n), "category") for n, (_, at) in enumerate(PLACES) if at in gone]
+
+
+@pytest.fixture(scope="module")
+def tangled_source(tmp_path_factory) -> str:
+    placed = [product("", name, *CATEGORIES[at], id=str(n)) for n, (name, at) in enumerate(PLACES)]
     return write_tables(
         tmp_path_factory.mktemp("tangled"),
-        category_changelog=stored(CATEGORY, [category(*link) for link in links]),
+        category_changelog=stored(CATEGORY, [category(*link) for link in CATEGORIES.values()]),
         product_changelog=stored(PRODUCT, placed),
-        retired_keys=[
-            {"entity": "category", "record_key": key}
-            for key in ("chain 10:chain 9", "ring 3:ring 4")
-        ],
+        retired_keys=[{"entity": "category", "record_key": key} for key in RETIRED],
     )
 
 
 @pytest.mark.parametrize(
-    "job",
+    "job, walk",
     [
-        hierarchy.category_paths,
-        hierarchy.category_ancestors,
-        hierarchy.category_faults,
-        hierarchy.category_subtree_counts,
-        hierarchy.cascade_retirement,
+        (hierarchy.category_paths, walked_paths),
+        (hierarchy.category_ancestors, walked_ancestors),
+        (hierarchy.category_faults, walked_faults),
+        (hierarchy.category_subtree_counts, walked_subtrees),
+        (hierarchy.cascade_retirement, walked_retirement),
     ],
 )
-def test_routes_of_any_length_are_followed(spark, tangled_source, job):
-    expected = run_sql(getattr(hierarchy_sql, job.__name__.upper()), tangled_source)
-    assert_same_rows(job(spark, tangled_source), expected)
+def test_routes_of_any_length_are_followed(spark, tangled_source, job, walk):
+    actual = job(spark, tangled_source).toArrow()
+    assert_same_rows(actual, [dict(zip(actual.column_names, values)) for values in walk()])
+    assert_same_rows(actual, run_sql(getattr(hierarchy_sql, job.__name__.upper()), tangled_source))
+
+
+def test_a_deep_chain_is_rolled_up_without_listing_its_pairs(spark, tmp_path):
+    chain = [category(str(n), str(n - 1) if n else "") for n in range(1000)]
+    source = write_tables(
+        tmp_path,
+        category_changelog=stored(CATEGORY, chain),
+        product_changelog=stored(PRODUCT, [product("", name, "999", "998") for name in "ABC"]),
+    )
+    with scratch_scope(spark):
+        counts = hierarchy.category_subtree_counts(spark, source)
+        assert tuples_of(counts, *counts.columns[2:]) == [(n, 3, 3) for n in range(1, 1001)]
+        tables = Path(scratch_folder(spark)).parent.glob("*/rows")
+        assert max(dataset(table).count_rows() for table in tables) <= 4000
 
 
 @pytest.mark.parametrize("plan, chain", [("plain", 300), ("shuffled", 6)])

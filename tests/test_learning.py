@@ -105,9 +105,13 @@ def test_planted_articles_are_matched_and_no_others(spark, tmp_path, output):
     groups = learning.match_same_products(spark, source, output)
     assert tuples_of(groups, "record_key", "group_id") == sorted(articles)
     quality = report(spark, output, "match_model")
-    assert quality["recall"] == 1
-    # Every match above is right, but the copies that no rename explains count against the bound.
-    assert 0 < quality["least_precision"] < 1
+    assert quality["recall"] == quality["precision"] == 1
+
+
+def test_groups_agree_with_held_out_reviews(spark, sample_source, output):
+    learning.match_same_products(spark, sample_source, output)
+    quality = report(spark, output, "match_quality")
+    assert quality["pairs"] > 100 and quality["precision"] > 0.95 and quality["recall"] > 0.85
 
 
 @pytest.mark.parametrize(

@@ -43,7 +43,8 @@ def test_the_service_follows_its_own_and_other_writers_changes(spark, output):
     sencha = wire_value(PRODUCT, product("Sencha", id=product_id("Sencha", "Alder")))
     theirs = wire_value(BRAND, brand("Alder", "theirs.png", "CREATED"))
     tea = record("in-categories", 0, wire_value(CATEGORY, category("Tea")))
-    arrivals = [[record("brands", 0, theirs, b"Alder"), tea], [], [record("brands", 1, key=b"Alder")]]
+    created, deleted = record("brands", 0, theirs, b"Alder"), record("brands", 1, key=b"Alder")
+    arrivals = [[created, tea], [], [deleted]]
     published, outcomes = [], []
     for batch, others in enumerate(arrivals):
         records = [*published, *others, record("in-products", batch, sencha)]

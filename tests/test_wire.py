@@ -199,8 +199,9 @@ def test_unknown_fields_survive_storing_embedding_and_a_later_run(spark, tmp_pat
     ]
     late = [record("in-products", 3, sencha), record("in-products", 4, key=b"gone")]
     for run, records in enumerate([first, first + late]):
-        tables = {"wire_records": records, "category_changelog": stored(CATEGORY, [category("Tea")])}
-        listed = wire.catalog_wire_resume(spark, write_tables(tmp_path / str(run), **tables), output)
+        tea = stored(CATEGORY, [category("Tea")])
+        source = write_tables(tmp_path / str(run), wire_records=records, category_changelog=tea)
+        listed = wire.catalog_wire_resume(spark, source, output)
     unknown = "unknown_hex", "brand_unknown_hex", "category_unknown_hex"
     assert tuples_of(listed, "log_offset", "status", *unknown) == [
         (0, "CREATED", (more + extra).hex(), None, None),
@@ -236,7 +237,8 @@ def test_records_round_trip_through_a_callers_descriptor(spark, messy_source, tm
     schema.write_text(json.dumps({"descriptor_set": "own.desc", "schema_ids": schema_ids}))
 
     wire.migrate_record_schema(spark, messy_source, output, target_schema=str(schema))
-    migrated = union_all(*[OutputFolder(spark, output).table(f"{e}_topic").read() for e in ENTITIES])
+    folder = OutputFolder(spark, output)
+    migrated = union_all(*[folder.table(f"{entity}_topic").read() for entity in ENTITIES])
     migrated.write.parquet(f"{tmp_path}/wire_records.parquet")
     for (value,) in tuples_of(migrated.where("topic = 'in-products'"), "value_bytes"):
         canonical = value and own_class.FromString(value[6:]).SerializeToString()
