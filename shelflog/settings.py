@@ -15,19 +15,25 @@ _MIB = 1024**2
 
 @dataclass(frozen=True)
 class Setting:
-    """A whole-number session setting."""
+    """A whole-number session setting. Its default is at most ``heap_share`` of the JVM's heap."""
 
     name: str
     default: int
+    heap_share: float | None = None
 
     def of(self, spark: SparkSession) -> int:
-        return int(spark.conf.get(self.name, str(self.default)))
+        default = self.default
+        if self.heap_share:
+            heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+            default = min(default, int(self.heap_share * heap))
+        return int(spark.conf.get(self.name, str(default)))
 
 
 # Inputs up to this stored size are not searched for hot keys: no key of theirs can slow a task.
 SMALL_INPUT_BYTES = Setting("spark.shelflog.smallInputBytes", 8 * _MIB)
-# A table is broadcast only if its measured, uncompressed rows stay within this size.
-MAX_BROADCAST_BYTES = Setting("spark.shelflog.maxBroadcastBytes", 128 * _MIB)
+# A table is broadcast only if its measured, uncompressed rows stay within this size. Building
+# the broadcast takes several times as much, and a query may hold a few.
+MAX_BROADCAST_BYTES = Setting("spark.shelflog.maxBroadcastBytes", 128 * _MIB, heap_share=1 / 128)
 # No key with fewer rows than this counts as hot.
 MIN_HOT_KEY_ROWS = Setting("spark.shelflog.minHotKeyRows", 50_000)
 # A stream takes in about this many stored bytes per micro-batch, at most.
