@@ -63,10 +63,10 @@ _OPTION_HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] = JOBS) -> None:
     """Run one job, and save its report or show the first rows of it."""
-    options = vars(build_parser().parse_args(arguments))
-    job, report = JOBS[options.pop("job")], options.pop("report")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, report = jobs[options.pop("job")], options.pop("report")
     spark = build_session(options.pop("master"), dict(options.pop("conf")))
     rows = job(spark, **options)
     if report:
@@ -75,10 +75,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         rows.show()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelflog", description="Run a catalog job on Spark.")
+def build_parser(jobs: dict[str, Job] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shelflog", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("`", "")
         command = commands.add_parser(
             name,
