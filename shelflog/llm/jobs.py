@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelflog.llm.columns import text_or_empty
 from shelflog.llm.extraction import extract_text
+from shelflog.llm.fingerprints import fingerprint
 from shelflog.llm.language_model import score_documents, train_language_model
 from shelflog.llm.license_notices import BASE_NOTICES
 from shelflog.llm.licenses import scan_licenses
@@ -114,6 +115,11 @@ def pseudo_likelihoods(spark: SparkSession, source: str) -> DataFrame:
     return score_documents(docs, train_language_model(docs)).drop("text")
 
 
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's fingerprint, from which that of a later version can be subtracted."""
+    return fingerprint(read_documents(spark, source)).select("doc_id", "fingerprint")
+
+
 def stratified_shards(spark: SparkSession, source: str, shards: int = 8) -> DataFrame:
     """Each document's place in shards that have equal row counts and the same mix of sources."""
     content = text_or_empty().cast("binary")
