@@ -153,16 +153,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node``, ``component`` (its least node) and ``size``, for nodes linked to another one.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each pass merges every node into
-    the best-ranked node around it, so the graph shrinks by a constant factor per pass.
+    the best-ranked node around it, so the graph shrinks by a constant factor per pass. The first
+    pass ranks nodes by their own order, which settles stars around a least node at once.
     """
     ends = "struct(source, target), struct(target AS source, source AS target)"
     mirrored = links.where("source <> target").selectExpr(f"inline(array({ends}))")
     edges, remaining = materialize_counting(mirrored)
     passes = []
     while remaining or not passes:
-        best = F.min(F.least(_rank("source", len(passes)), _rank("target", len(passes))))
-        leaders = edges.groupBy(F.col("source").alias("node")).agg(best["node"].alias("leader"))
-        passes.append(reusable(leaders))
+        ranks = [_rank(end, len(passes)) if passes else F.col(end) for end in ("source", "target")]
+        best = F.min(F.least(*ranks))
+        leader = (best["node"] if passes else best).alias("leader")
+        passes.append(materialize(edges.groupBy(F.col("source").alias("node")).agg(leader)))
         halfway = reusable(_renamed(edges, "source", passes[-1], spread_by="target"))
         merged = _renamed(halfway, "target", passes[-1], spread_by="source")
         edges, remaining = materialize_counting(merged.where("source <> target").distinct())
