@@ -45,6 +45,10 @@ class Similarity:
         if min(self.shingle_words, self.samples) < 1 or not 0 < self.threshold <= 1:
             raise ValueError("shingle_words and samples must be positive, and threshold in (0, 1]")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator()
+
     @property
     def band_length(self) -> int:
         def miss(length: int) -> float:
@@ -107,7 +111,7 @@ class Similarity:
         plausible = self._plausible_pairs(tile)
         shingles, offsets = self.shingle_sets(tile["text"].combine_chunks())
         sizes, sets = np.diff(offsets), _bit_sets(shingles, offsets)
-        wanted = Fraction(self.threshold).limit_denominator()
+        wanted = self.exact_threshold
         names, groups = np.unique(tile["component"].to_numpy(), return_inverse=True)
         before = groups.copy()
         for row in range(len(groups) - 1):

@@ -4,11 +4,12 @@
 2. Those that share a band join the *circle* of the least id with that band.
 3. A circle is cut into tiles of bounded size. Odd sketches rule out the documents that have no
    similar partner in their tile. Only the others' texts are fetched, to confirm links.
-4. A circle of several tiles is by now mostly one component. Its strays are compared with the
-   rest of it in further tiles, so that no candidate pair is left out.
+4. A circle of several tiles may still have strays outside its largest component. Those with too
+   many shingles of their own can be linked to nothing. The others are compared with the rest of
+   the circle in further tiles, so that no link is lost.
 
-A tile returns fewer links than it has rows, so a large group of copies costs linear work. Only
-the strays of one circle, such as many texts just below the threshold, cost more than that.
+A tile returns fewer links than it has rows, so a large group of copies costs linear work, and so
+do many different texts around one passage. Only the strays that remain in step 4 cost more.
 """
 
 from collections.abc import Iterator
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 
 from shelflog.llm.columns import Carried, document_key
 from shelflog.llm.minhash import SIGNATURE, Similarity
+from shelflog.llm.private_shingles import count_private_shingles
 from shelflog.operators.graph import connected_components
 from shelflog.operators.joins import lookup_join
-from shelflog.runtime import materialize, materialize_counting, reusable
+from shelflog.runtime import materialize, materialize_counting, materialize_observing, reusable
 
 BLOCK_ROWS = 512
 
@@ -81,14 +83,16 @@ def _groups(docs: DataFrame, similarity: Similarity, block_rows: int = BLOCK_ROW
     def merges(tiles: DataFrame) -> DataFrame:
         return connected_components(_links(tiles, sketches, texts, similarity)).drop("size")
 
-    members, in_split_circles = materialize_counting(
-        _circles(representatives, block_rows), F.col("blocks") > 1
+    is_split = F.col("blocks") > 1
+    members, in_split_circles = materialize_observing(
+        _circles(representatives, block_rows), shingles=F.sum(F.when(is_split, F.col("n_shingles")))
     )
     within_blocks = materialize(merges(_single_blocks(members)))
     grouped = _merged(classed.select("document", "node", "n_shingles", "component"), within_blocks)
-    if in_split_circles:
-        split = materialize(_merged(members.where("blocks > 1"), within_blocks))
-        grouped = _merged(grouped, merges(_block_pairs(split)))
+    if shingles := in_split_circles["shingles"]:
+        linkable = _linkable(members.where(is_split), texts, similarity, shingles)
+        tiles = _block_pairs(materialize(_merged(linkable, within_blocks)))
+        grouped = _merged(grouped, merges(tiles))
     return grouped.groupBy("document", "n_shingles", "component").agg(F.count("*").alias("rows"))
 
 
@@ -109,17 +113,18 @@ def _with_class(signed: DataFrame) -> DataFrame:
 def _circles(representatives: DataFrame, block_rows: int) -> DataFrame:
     """Each ``circle``'s nodes, the ``share`` of a block that each fills, and its ``blocks``."""
     share = F.greatest(F.col("n_shingles") / _SHINGLES_PER_ROW, F.lit(1.0)) / block_rows
-    bands = representatives.select(
-        "node", F.least(share, F.lit(0.5)).alias("share"), F.explode("bands").alias("band")
-    )
+    bands = representatives.select("node", "n_shingles", F.explode("bands").alias("band"))
     buckets = (
         bands.groupBy("band")
         .agg(F.min("node").alias("circle"), F.max("node").alias("greatest"))
         .where("circle < greatest")
     )
     in_buckets = lookup_join(bands, buckets.drop("greatest"), ["band"], "node")
-    members = materialize(in_buckets.select("circle", "node", "share").distinct())
-    sizes = members.groupBy("circle").agg(_blocks_for(F.sum("share")).alias("blocks"))
+    members = materialize(in_buckets.select("circle", "node", "n_shingles").distinct())
+    members = members.withColumn("share", F.least(share, F.lit(0.5)))
+    sizes = members.groupBy("circle").agg(
+        _blocks_for(F.sum("share")).alias("blocks"), F.min("n_shingles").alias("least_shingles")
+    )
     sized = lookup_join(members, sizes.where("blocks > 1"), ["circle"], "node", "left")
     return sized.withColumns({"blocks": F.coalesce("blocks", F.lit(1)), "component": F.col("node")})
 
@@ -132,6 +137,19 @@ def _single_blocks(members: DataFrame) -> DataFrame:
     return members.withColumn("block", F.explode(blocks)).withColumn("other_block", F.col("block"))
 
 
+def _linkable(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, shingles: int
+) -> DataFrame:
+    """The members that share enough shingles with the others to reach the threshold with one."""
+    nodes = members.select("node").distinct()
+    own_texts = lookup_join(texts, nodes, ["node"], "node", "left_semi")
+    counted = members.join(count_private_shingles(own_texts, similarity, shingles), "node", "left")
+    most_shared = F.col("n_shingles") - F.zeroifnull("private")
+    least_union = F.col("n_shingles") + F.greatest(F.col("least_shingles") - most_shared, F.lit(0))
+    wanted = similarity.exact_threshold
+    return counted.where(most_shared * wanted.denominator >= least_union * wanted.numerator)
+
+
 def _block_pairs(members: DataFrame) -> DataFrame:
     """Tiles that pair each block of strays with every other block of their circle.
 

@@ -1,6 +1,7 @@
 """Near-duplicate groups against comparing every pair."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -10,6 +11,7 @@ import pytest
 
 from shelflog.llm.minhash import Similarity
 from shelflog.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from shelflog.llm.private_shingles import count_private_shingles
 from tests.llm.corpus import (
     ODD_TEXTS,
     ascii_lower,
@@ -95,6 +97,15 @@ def test_no_link_is_lost_or_invented(spark, plan, block_rows):
     assert_carried(result, "component")
 
 
+def test_private_shingles_are_counted_across_tasks(spark):
+    texts = [f"{prose(0)} {prose(n // 2 if n < 8 else n, n)}" for n in range(30)] + [None]
+    rows = documents(spark, enumerate(texts)).selectExpr("doc_id AS node", "text").coalesce(3)
+    times = Counter(shingle for text in texts for shingle in shingles(text))
+    private = {n: sum(times[s] == 1 for s in shingles(text)) for n, text in enumerate(texts)}
+    counted = dict(count_private_shingles(rows, SIMILARITY, times.total()).collect())
+    assert counted == {node: count for node, count in private.items() if count}
+
+
 def test_dropping_leaves_one_row_of_each_group(spark):
     rows = [(5, prose(0, 200)), (3, edited(prose(0, 200), 2, 0)), (7, None), (8, None)]
     rows += [(9, prose(1)), (9, prose(1)), (None, prose(1))]
