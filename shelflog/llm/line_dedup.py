@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelflog.llm.columns import Carried, ascii_lower, document_key, stripped, text_or_empty
 from shelflog.operators.joins import lookup_join
-from shelflog.runtime import QUICK_PARQUET, scratch_folder
+from shelflog.runtime import QUICK_PARQUET, materialize, scratch_folder
 from shelflog.settings import shuffle_partitions
 
 
@@ -107,7 +107,7 @@ def drop_common_lines(docs: DataFrame, runs: LineRuns | None = None, batches: in
         runs.add(lines.where(F.col("batch") == batch))
 
     dropped = (
-        lookup_join(lines, runs.common(), ["line_hash"], "document", "left_semi")
+        lookup_join(lines, materialize(runs.common()), ["line_hash"], "document", "left_semi")
         .groupBy("document")
         .agg(F.collect_set("line_no").alias("dropped"))
     )
