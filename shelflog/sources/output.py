@@ -41,7 +41,11 @@ class Table:
 
     def start_with(self, files: list[str]) -> None:
         """Make Parquet files that lie elsewhere the table's batch 0, without copying them."""
-        with self.attempt(0, files=files) as folder:
+        self.write_note(0, files=files)
+
+    def write_note(self, batch: int, **note) -> None:
+        """Finish a batch that has nothing but its note."""
+        with self.attempt(batch, **note) as folder:
             filesystem.make_folder(self.spark, folder)
 
     @contextmanager
