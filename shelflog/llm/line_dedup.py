@@ -7,7 +7,10 @@ run on the next. All runs have the same buckets, so the joins shuffle only the n
 """
 
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,64 +19,85 @@ from shelflog.llm.columns import Carried, ascii_lower, document_key, stripped, t
 from shelflog.operators.joins import lookup_join
 from shelflog.runtime import QUICK_PARQUET, materialize, scratch_folder
 from shelflog.settings import shuffle_partitions
+from shelflog.sources.output import Table
 
 
 class LineRuns:
     """Counts in how many documents each line occurs, batch by batch.
 
     A line's key is the line without white space at its ends and with A to Z in lower case. Keys
-    are compared by 128-bit hashes. A document must not be added in more than one batch. The runs
-    are kept in shared scratch space, and ``fanout`` of them fill a level.
+    are compared by 128-bit hashes. A document must not be added in more than one batch.
+
+    ``fanout`` runs fill a level. They are kept in shared scratch space, or under ``path``, where
+    a later job finds them again. A batch counts only once the list of ``levels`` is saved, so a
+    failure leaves the earlier state. Runs that were compacted are not deleted.
     """
 
-    def __init__(self, spark: SparkSession, min_documents: int = 10, fanout: int = 3):
+    def __init__(
+        self, spark: SparkSession, min_documents: int = 10, fanout: int = 3, path: str | None = None
+    ):
         if min_documents < 1 or fanout < 2:
             raise ValueError("min_documents must be at least 1, and fanout at least 2")
-        self._spark, self._fanout = spark, fanout
+        self._spark, self._fanout, self._path = spark, fanout, path or scratch_folder(spark)
         self._is_common = F.col("documents") >= min_documents
-        self._buckets = shuffle_partitions(spark)
-        self.levels: list[list[DataFrame]] = []
-
-    def add(self, lines: DataFrame) -> None:
-        """Take in the `hashed_lines` of a batch of documents."""
+        self._manifests = Table(spark, f"{self._path}/manifests")
+        saved = list(self._manifests.notes().values())
+        self._batches = [manifest["name"] for manifest in saved]
+        self._layout = {"min_documents": min_documents, "buckets": shuffle_partitions(spark)}
+        self.levels: list[list[str]] = []
+        if saved:
+            self._layout, self.levels = saved[-1]["layout"], saved[-1]["levels"]
+            if self._layout["min_documents"] != min_documents:
+                raise ValueError(f"the runs in {path} were counted with another min_documents")
+
+    def add(self, lines: DataFrame, name: str) -> None:
+        """Take in the `hashed_lines` of a batch of documents, unless one of that name was."""
+        if name in self._batches:
+            return
         counts = (
             lines.select("document.doc_id", "line_hash")
             .distinct()
             .groupBy("line_hash")
             .agg(F.count("*").alias("documents"))
         )
-        for run in self._runs():
+        for run in map(self._read_run, chain(*self.levels)):
             counts = counts.join(run.where(self._is_common).hint("merge"), "line_hash", "left_anti")
-        self._push(counts, level=0)
+
+        levels, carried = [], [self._write_run(counts)]
+        for runs in [*self.levels, []]:
+            runs, carried = runs + carried, []
+            if len(runs) >= self._fanout:
+                runs, carried = [], [self._write_run(_merged(map(self._read_run, runs)))]
+            levels.append(runs)
+        levels = levels if levels[-1] else levels[:-1]
+        manifest = {"name": name, "layout": self._layout, "levels": levels}
+        self._manifests.write_note(len(self._batches), **manifest)
+        self.levels, self._batches = levels, [*self._batches, name]
 
     def common(self) -> DataFrame:
         """The ``line_hash`` of each line that is in ``min_documents`` documents or more so far."""
         if not self.levels:
             return self._spark.range(0).select(F.lit(b"").alias("line_hash"))
-        return _merged(self._runs()).where(self._is_common).select("line_hash")
-
-    def _runs(self) -> list[DataFrame]:
-        return [run for level in self.levels for run in level]
-
-    def _push(self, counts: DataFrame, level: int) -> None:
-        if level == len(self.levels):
-            self.levels.append([])
-        runs = [*self.levels[level], self._write_run(counts)]
-        if len(runs) == self._fanout:
-            self._push(_merged(runs), level + 1)
-            runs = []
-        self.levels[level] = runs
-
-    def _write_run(self, counts: DataFrame) -> DataFrame:
-        # Only a catalog table can declare buckets. Its files and its DataFrame outlive the entry.
-        name = f"line_run_{uuid.uuid4().hex}"
-        writer = counts.repartition(self._buckets, "line_hash").write.format("parquet")
-        writer = writer.bucketBy(self._buckets, "line_hash").sortBy("line_hash")
-        writer.saveAsTable(name, path=f"{scratch_folder(self._spark)}/run", **QUICK_PARQUET)
-        try:
+        counts = _merged(map(self._read_run, chain(*self.levels)))
+        return counts.where(self._is_common).select("line_hash")
+
+    def _write_run(self, counts: DataFrame) -> str:
+        run, buckets = uuid.uuid4().hex, self._layout["buckets"]
+        writer = counts.repartition(buckets, "line_hash").write.format("parquet")
+        writer = writer.bucketBy(buckets, "line_hash").sortBy("line_hash")
+        with _passing_table_name(self._spark) as name:
+            writer.saveAsTable(name, path=f"{self._path}/runs/{run}", **QUICK_PARQUET)
+        return run
+
+    def _read_run(self, run: str) -> DataFrame:
+        location = f"{self._path}/runs/{run}".replace("\\", "\\\\").replace("'", "\\'")
+        with _passing_table_name(self._spark) as name:
+            self._spark.sql(
+                f"CREATE TABLE {name} (line_hash binary, documents long) USING parquet"
+                " CLUSTERED BY (line_hash) SORTED BY (line_hash)"
+                f" INTO {self._layout['buckets']} BUCKETS LOCATION '{location}'"
+            )
             return self._spark.table(name)
-        finally:
-            self._spark.sql(f"DROP TABLE {name}")
 
 
 def hashed_lines(docs: DataFrame) -> DataFrame:
@@ -86,12 +110,15 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
     return lines.where(key != "").select("document", "line_no", line_hash.alias("line_hash"))
 
 
-def drop_common_lines(docs: DataFrame, runs: LineRuns | None = None, batches: int = 4) -> DataFrame:
+def drop_common_lines(
+    docs: DataFrame, runs: LineRuns | None = None, batches: int = 4, name: str | None = None
+) -> DataFrame:
     """Remove every line that is common from ``text``, and add ``n_lines`` and ``n_dropped``.
 
     The documents are added to ``runs`` in this many ``batches``, which changes no result. Pass
     the same runs again to clean later documents of the lines that all so far have made common.
-    By default, a line is common from ten documents on.
+    A ``name``, such as the date of a crawl, keeps a repeated call from counting them twice. By
+    default, a line is common from ten documents on.
 
     Lines end at line feeds, and blank ones always stay. A null or empty text is one empty line,
     and comes back empty, as does a text that loses all its lines. Rows with the same ``doc_id``,
@@ -100,11 +127,11 @@ def drop_common_lines(docs: DataFrame, runs: LineRuns | None = None, batches: in
     """
     if batches < 1:
         raise ValueError("batches must be at least 1")
-    runs = runs or LineRuns(docs.sparkSession)
+    runs, name = runs or LineRuns(docs.sparkSession), name or uuid.uuid4().hex
     carried = Carried(docs, "doc_id", "text")
     lines = _in_batches(hashed_lines(carried.rows), batches)
     for batch in range(batches):
-        runs.add(lines.where(F.col("batch") == batch))
+        runs.add(lines.where(F.col("batch") == batch), f"{name}/{batch}")
 
     dropped = (
         lookup_join(lines, materialize(runs.common()), ["line_hash"], "document", "left_semi")
@@ -128,7 +155,17 @@ def _lines() -> Column:
     return F.split(text_or_empty(), "\n")
 
 
-def _merged(runs: list[DataFrame]) -> DataFrame:
+@contextmanager
+def _passing_table_name(spark: SparkSession) -> Iterator[str]:
+    """Only a catalog table can declare buckets. Its files and its DataFrame outlive the entry."""
+    name = f"line_run_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _merged(runs: Iterable[DataFrame]) -> DataFrame:
     """The runs' counts added up by merge joins.
 
     An aggregate over their union would be wrong in Spark 4.1, which can take a union of bucketed

@@ -1,6 +1,7 @@
 """Line dedup against counting in plain Python."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -54,18 +55,21 @@ def test_lines_go_from_the_threshold_on_whatever_the_batches(spark, plan, batche
     assert_native(cleaned)
 
 
-def test_later_batches_build_on_sorted_and_compacted_runs(spark):
-    runs = LineRuns(spark, min_documents=2, fanout=2)
-    cleaned = [
-        tuples_of(drop_common_lines(documents(spark, [row]), runs, batches=1), "text")
-        for row in enumerate(["a\nb\n" + "\n".join("fghijklm"), "A\nc", "a\nc\nd"])
-    ]
-    assert cleaned[1:] == [[("c",)], [("d",)]]
-    (newest,), (compacted,) = runs.levels
-    assert newest.count() == 2 and compacted.count() == 11
-    for file in compacted.inputFiles():
-        hashes = pq.read_table(file)["line_hash"].to_pylist()
-        assert hashes == sorted(hashes)
+def test_later_jobs_build_on_sorted_and_compacted_runs(spark, output):
+    texts, cleaned = ["a\nb\n" + "\n".join("fghijklm"), "A\nc", "a\nc\nd"], []
+    for day in (0, 1, 1, 2):
+        runs = LineRuns(spark, min_documents=2, fanout=2, path=output)
+        docs = documents(spark, [(day, texts[day])])
+        cleaned += tuples_of(drop_common_lines(docs, runs, batches=1, name=f"day {day}"), "text")
+    assert cleaned == [(texts[0],), ("c",), ("c",), ("d",)]
+
+    def hashes_per_file(run: str) -> list[list[bytes]]:
+        files = Path(output, "runs", run).glob("*.parquet")
+        return [pq.read_table(file)["line_hash"].to_pylist() for file in files]
+
+    newest, compacted = (hashes_per_file(run) for (run,) in runs.levels)
+    assert sum(map(len, newest)) == 2 and sum(map(len, compacted)) == 11
+    assert all(hashes == sorted(hashes) for hashes in compacted)
 
 
 def test_no_documents(spark):
