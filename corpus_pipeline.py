@@ -4,9 +4,12 @@ Each stage is a function of a session, the documents that the stage before it ke
 source folder. All but the last return the columns of the documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflog import build_session
 from shelflog.llm.columns import Carried
 from shelflog.llm.jobs import read_documents, read_labels, training_mix
 from shelflog.llm.line_dedup import drop_common_lines
@@ -75,3 +78,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the encoded corpus")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.source).write.parquet(arguments.output)
