@@ -43,7 +43,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 50
     """Learn from ``labels`` with a ``doc_id`` and a ``quality`` of 0 or 1.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id. That bounds
-    what is broadcast and collected; their statistics are computed where the texts are.
+    what is broadcast and collected; their statistics are computed where the texts are. Those that
+    fail the base rules are left out, so that the trees learn what remains for them to decide.
 
     Labels with a null id or quality, or without a document, are ignored. A repeated id counts
     once, with its lowest label. Without any example, the model scores every text one half.
@@ -63,7 +64,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 50
         .groupBy("doc_id", "good")
         .agg(F.min("features").alias("features"))
     )
-    table = described.toArrow().sort_by("doc_id")
+    table = described.toArrow().drop_null().sort_by("doc_id")
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     directions = [direction for _, _, direction in FEATURES]
     return fit_forest(features, table["good"].to_numpy().astype(float), directions)
@@ -75,8 +76,8 @@ def judge_quality(docs: DataFrame, model: Forest, min_score: float = 0.5) -> Dat
     Words are split at ASCII white space. The statistics are ``n_words``, ``word_chars`` (code
     points in words), ``n_symbols`` (of `SYMBOLS`), ``n_dup_lines`` (lines with a word that equal
     an earlier one) and ``n_repeat_words`` (words in a run of eight that occurs more than once).
-    The base rules fail a text with under 20 words or over 30% repeated ones. Any other is kept
-    if its score reaches ``min_score``.
+    The base rules fail a text with under 20 words or over 30% repeated ones. It scores 0.
+    Any other is kept if its score reaches ``min_score``.
 
     A null or empty text has all counts 0 and fails. Each row is judged whole and by itself, so
     repeated rows get equal results, no other column matters, and an empty table stays empty.
@@ -85,12 +86,10 @@ def judge_quality(docs: DataFrame, model: Forest, min_score: float = 0.5) -> Dat
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in in_slices(batches):
             counts = text_statistics(texts)
-            words, repeats = counts["n_words"], counts["n_repeat_words"]
-            failed = (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
-            score = model.probability(_features(counts))
+            failed, score = _fails_base_rules(counts), model.probability(_features(counts))
             kept = ~failed & (score >= min_score)
             fields = {name: counts[name] for name in _REPORTED}
-            fields.update(base_failed=failed, quality_score=score, kept=kept)
+            fields.update(base_failed=failed, quality_score=score * ~failed, kept=kept)
             yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     schema = ", ".join([*[f"{name} long" for name in _REPORTED], _VERDICTS])
@@ -144,12 +143,18 @@ def _in_repeated_window(word_keys: np.ndarray, words: Spans) -> np.ndarray:
     return covered
 
 
+def _fails_base_rules(counts: dict[str, np.ndarray]) -> np.ndarray:
+    words, repeats = counts["n_words"], counts["n_repeat_words"]
+    return (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
+
+
 def _features(counts: dict[str, np.ndarray]) -> np.ndarray:
     return np.column_stack([counts[top] / np.maximum(counts[per], 1) for top, per, _ in FEATURES])
 
 
 def _feature_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in in_slices(batches):
-        features = _features(text_statistics(texts))
+        counts = text_statistics(texts)
         offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(FEATURES)
-        yield pa.ListArray.from_arrays(offsets, features.ravel())
+        left_out = pa.array(_fails_base_rules(counts))
+        yield pa.ListArray.from_arrays(offsets, _features(counts).ravel(), mask=left_out)
