@@ -31,11 +31,11 @@ _FURNITURE_TAGS = frozenset(
     "aside button dialog footer form menu nav search select svg template".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb"
-    " breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer"
-    " gdpr masthead menu menubar modal nav navbar navigation newsletter notice pager pagination"
-    " popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar"
-    " topbar".split()
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs"
+    " comment comments complementary consent contentinfo cookie cookies copyright dialog foot"
+    " footer gdpr masthead menu menubar modal nav navbar navigation newsletter notice pager"
+    " pagination popup promo recommended related replies reply respond share sidebar sidenav signup"
+    " social sponsor sponsored subscribe toolbar topbar topnav".split()
 )
 # Words that make a class describe the page, as in "has-sidebar" or "tag-social".
 _STATE_WORDS = frozenset("category closed has no open tag with without".split())

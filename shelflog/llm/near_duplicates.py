@@ -37,8 +37,8 @@ def find_near_duplicates(
 ) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` (the least ``doc_id`` reachable by links) and ``kept``.
 
-    Words are split at ASCII white space, with A to Z in lower case. Every link is confirmed on
-    whole sets of 64-bit shingle hashes. ``block_rows`` bounds a task's memory, not the result.
+    Ids are integers. Words are split at ASCII white space, with A to Z in lower case. Every link
+    is confirmed on whole sets of shingle hashes. ``block_rows`` bounds a tile, not the result.
 
     A null, empty or blank text is linked with nothing. So is a row with a null id, which is kept
     and has no component. Repeated rows are all returned, with equal results; an id that is the
