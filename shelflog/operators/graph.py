@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from shelflog.functions.records import differs
 from shelflog.model import union_all
 from shelflog.operators.joins import lookup_join
-from shelflog.runtime import materialize, materialize_counting, reusable
+from shelflog.runtime import Passes, materialize, materialize_counting, reusable
 
 
 def until_stable(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Repeat ``step`` until it marks no row as ``changed``. ``rows`` should be materialized."""
+    passes = Passes(rows.sparkSession)
     while True:
-        rows, changed = materialize_counting(step(rows), F.col("changed"))
+        with passes.next():
+            rows, changed = materialize_counting(step(rows), F.col("changed"))
         if not changed:
             return rows.drop("changed")
 
@@ -57,22 +59,27 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
 
     Each pass extends only the longest known routes, by any known route, which doubles the reach.
     """
-    direct = edges.select("source", "target").where("source <> target").distinct()
-    routes, longest = materialize_counting(direct.withColumn("distance", F.lit(1)))
-    reach = 1
-    while longest:
+
+    def doubled(routes: DataFrame, reach: int) -> DataFrame:
         first_legs = routes.where(F.col("distance") == reach).selectExpr("source", "target AS via")
         second_legs = routes.selectExpr(
             "source AS via", "target", f"distance + {reach} AS distance"
         )
         extended = lookup_join(first_legs, second_legs, ["via"], "source").drop("via")
-        shortest = (
+        return (
             union_all(routes, extended.where("source <> target"))
             .groupBy("source", "target")
             .agg(F.min("distance").alias("distance"))
         )
+
+    direct = edges.select("source", "target").where("source <> target").distinct()
+    routes, longest = materialize_counting(direct.withColumn("distance", F.lit(1)))
+    passes, reach = Passes(edges.sparkSession), 1
+    while longest:
+        with passes.next():
+            is_longest = F.col("distance") == 2 * reach
+            routes, longest = materialize_counting(doubled(routes, reach), is_longest)
         reach *= 2
-        routes, longest = materialize_counting(shortest, F.col("distance") == reach)
     return routes
 
 

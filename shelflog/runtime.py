@@ -61,6 +61,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.release_temporary_folder(spark, folder)
 
 
+class Passes:
+    """Scratch space for a loop in which each pass needs only the tables of the one before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._previous: str | None = None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Run a pass inside the block, and free the space of the previous one at its end."""
+        folder = scratch_folder(self._spark)
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+        if self._previous:
+            filesystem.remove_own_folder(self._spark, self._previous)
+        self._previous = folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 

@@ -9,7 +9,7 @@ import pytest
 
 from shelflog import PRODUCT, apply_commands
 from shelflog.plans import history, reports, service, steps
-from shelflog.runtime import materialize, scratch_folder, scratch_scope
+from shelflog.runtime import Passes, materialize, scratch_folder, scratch_scope
 from shelflog.settings import SMALL_INPUT_BYTES
 from shelflog.sources.filesystem import release_temporary_folder
 from shelflog.sources.tables import read_commands
@@ -80,6 +80,15 @@ def test_scratch_data_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     assert not file.exists()
 
 
+def test_a_loop_keeps_only_its_last_pass(spark):
+    passes, rows, files = Passes(spark), spark.range(1), []
+    for _ in range(3):
+        with passes.next():
+            rows = materialize(rows)
+        files.append(Path(urlparse(rows.inputFiles()[0]).path))
+    assert [file.exists() for file in files] == [False, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
