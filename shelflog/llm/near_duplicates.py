@@ -15,7 +15,7 @@ do many different texts around one passage. Only the strays that remain in step
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelflog.llm.columns import Carried, document_key
@@ -186,10 +186,14 @@ def _links(
     def confirm(tile: pa.Table) -> pa.Table:
         return similarity.confirm(tile)
 
+    def by_tile(rows: DataFrame) -> GroupedData:
+        # A repeated input row must not swell its tile. Dropping repeats shares the tiles' shuffle.
+        return rows.repartition(*_TILE).distinct().groupBy(_TILE)
+
     sketched = tiles.select(*_TILE, "node", "component").join(sketches, "node")
-    plausible = sketched.groupBy(_TILE).applyInArrow(screen, sketched.schema)
+    plausible = by_tile(sketched).applyInArrow(screen, sketched.schema)
     fetched = lookup_join(texts, materialize(plausible), ["node"], "node")
-    return fetched.groupBy(_TILE).applyInArrow(confirm, "source long, target long")
+    return by_tile(fetched).applyInArrow(confirm, "source long, target long")
 
 
 def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ def test_private_shingles_are_counted_across_tasks(spark):
 
 def test_dropping_leaves_one_row_of_each_group(spark):
     rows = [(5, prose(0, 200)), (3, edited(prose(0, 200), 2, 0)), (7, None), (8, None)]
-    rows += [(9, prose(1)), (9, prose(1)), (None, prose(1))]
+    rows += [(9, prose(1)), (9, prose(1)), (None, prose(1)), *[rows[0]] * 2000]
     result = rows_of(drop_near_duplicates(with_extras(documents(spark, rows), "kept", "rows")))
     assert sorted(row["doc_id"] or 0 for row in result) == [0, 3, 7, 8, 9]
     assert_carried(result, "kept", "rows")
