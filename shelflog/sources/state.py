@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -23,7 +23,8 @@ class KeyedTable:
     since. Reads name the batch they are made for and see only earlier ones, so a repeated batch
     never sees its own first attempt.
 
-    Per key the row that is greatest in ``order`` wins; ``batch_no`` is available there.
+    Per key the row that is greatest in the column ``order`` wins, by default the latest. Unless
+    rows can be ``late``, that is older than those of earlier batches, snapshots drop tombstones.
     """
 
     def __init__(
@@ -32,20 +33,18 @@ class KeyedTable:
         name: str,
         schema: StructType,
         keys: Sequence[str] = RECORD_KEY,
-        order: Sequence[str] = (BATCH,),
+        order: str = BATCH,
+        late: bool = False,
     ):
         fields = [field for field in schema if field.name != BATCH]
         stored = StructType([*fields, StructField(BATCH, LongType())])
         self._changes = output.table(name, stored)
         self._snapshots = output.table(f"{name}_snapshots", stored)
         self._keys = keys
-        self._order = order
+        self.order = order
+        self._late = late
         self._interval = BATCHES_PER_SNAPSHOT.of(output.spark)
 
-    @property
-    def order(self) -> Column:
-        return F.struct(*self._order)
-
     def start_from(self, table: InputTable) -> None:
         """Make an input table batch 0, by reference if its Parquet files hold whole rows."""
         rows, files = table.read(), table.files()
@@ -90,8 +89,7 @@ class KeyedTable:
         """Save the state before a batch, unless an earlier attempt of that batch did."""
         if self._snapshots.batches(before, before + 1):
             return
-        # Tombstones matter only as long as a later batch can bring an older row.
-        compact = live_rows if self._order[0] == BATCH else last_changes
+        compact = last_changes if self._late else live_rows
         rows = compact(self.recent_history(before), keys=self._keys, order=self.order)
         # Sorted files let a reader skip the row groups and pages outside a range of keys.
         self._snapshots.write(rows.sortWithinPartitions(*self._keys), before)

@@ -96,7 +96,9 @@ class InputTable:
 
     def next_batch(self) -> int | None:
         """For another job's output, the number of the first batch that it has not finished."""
-        return max(Table(self._spark, self._path).batches()) + 1 if self.is_output else None
+        if not self.is_output:
+            return None
+        return max(Table(self._spark, self._path).batches(), default=-1) + 1
 
     def files(self, before: int | None = None) -> list[File]:
         """The files that hold the rows now; of another job's output, only earlier batches."""
