@@ -3,10 +3,11 @@
 Every element's subtree is hashed, and Spark counts the hashes per host. Subtrees that recur on
 many of a host's pages are its template, whatever their markup looks like, and are deleted.
 Adverts and comments differ from page to page, and a small host shows no template, so what the
-markup itself declares to be furniture is removed afterwards.
+markup itself declares to be furniture, or puts outside the article, is removed afterwards.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Container, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh128_digest
 
 from shelflog.llm.columns import Carried, ascii_lower, text_or_empty
-from shelflog.llm.html_blocks import UNMARKED, Page
+from shelflog.llm.html_blocks import ARTICLE, UNMARKED, Block, Page
 from shelflog.llm.text_arrays import SLICE_BYTES, as_bytes, in_slices, slice_bounds
 from shelflog.operators.joins import lookup_join
 from shelflog.runtime import materialize
@@ -79,17 +80,32 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
     return carried.restore(matched, text=F.arrow_udf(_main_texts, "string")("html", "template"))
 
 
-def main_text(page: Page, template: Collection[int] = ()) -> str:
-    """What is left without template and furniture; only the article, if the page marks one."""
+def main_text(page: Page, template: Container[int] = ()) -> str:
+    """What is left of a page's article without template and furniture."""
     deleted: set[int] = set()
     # Outer subtrees come first this way, so that those within them can be skipped.
     for subtree in reversed(page.subtrees):
         if subtree.hash in template and subtree.blocks[0] not in deleted:
             deleted.update(subtree.blocks)
-    rest = [block for number, block in enumerate(page.blocks) if number not in deleted]
-    content = [block for block in rest if not block.is_furniture]
-    region = max((block.region for block in content), default=UNMARKED)
-    return " ".join(block.text for block in content if block.region == region)
+    rest = {n: b for n, b in enumerate(page.blocks) if n not in deleted and not b.is_furniture}
+    region = max((block.region for block in rest.values()), default=UNMARKED)
+    content = {number: block for number, block in rest.items() if block.region == region}
+    article = content if region == ARTICLE else _under_headings(page, content)
+    return " ".join(block.text for number, block in content.items() if number in article)
+
+
+def _under_headings(page: Page, content: dict[int, Block]) -> Container[int]:
+    """The blocks of the innermost element that has all headings and most of the other content."""
+    headings = [number for number, block in content.items() if block.is_heading]
+    if not headings:
+        return content
+    sizes = (len(b.text) * (n in content and not b.is_heading) for n, b in enumerate(page.blocks))
+    before = list(accumulate(sizes, initial=0))
+    for _, blocks, _ in page.subtrees:
+        has_most = 2 * (before[blocks.stop] - before[blocks.start]) > before[-1]
+        if has_most and headings[0] in blocks and headings[-1] in blocks:
+            return blocks
+    return content
 
 
 def _host() -> Column:

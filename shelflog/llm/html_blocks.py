@@ -14,6 +14,7 @@ _BLOCK_TAGS = frozenset(
     " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p"
     " pre search section summary table tbody td tfoot th thead tr ul".split()
 )
+_HEADINGS = ("h1", "h2")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _RAW_TEXT_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 # The open elements that a start tag closes, besides a paragraph.
@@ -59,6 +60,7 @@ class Block(NamedTuple):
     text: str
     region: int
     is_furniture: bool
+    is_heading: bool
 
 
 class Subtree(NamedTuple):
@@ -170,7 +172,8 @@ class Page:
         if self._runs and (text := " ".join("".join(self._runs).split())):
             element = next(e for e in reversed(self._open) if not e.tag or e.tag in _BLOCK_TAGS)
             is_menu = element.region == UNMARKED and not self._has_plain_text
-            self.blocks.append(Block(text, element.region, bool(element.furniture) or is_menu))
+            is_furniture = bool(element.furniture) or is_menu
+            self.blocks.append(Block(text, element.region, is_furniture, element.tag in _HEADINGS))
             element.content.update(text.encode() + b"\n")
         self._runs.clear()
         self._has_plain_text = False

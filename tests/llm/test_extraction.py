@@ -32,6 +32,8 @@ def pages(spark, rows):
         ("<div><a href=/>Home</a> | <a href=/>Blog</a></div><p>see <a href=/>this</a>", "see this"),
         ("<p>o</p><article><header><h1>T</h1></header><p>x<footer>f</footer></article>", "T x"),
         ("<main><p>x</p><section id=comments><article>c</article></section></main>", "x"),
+        ("<div>ad</div><div><div><h1>T</h1>by</div><p>story<p>on</div><p>wow", "T by story on"),
+        ("<div><h1>A</h1><p>long part</div><div><h2>B</h2><p>x</div>", "A long part B x"),
         ("<form><input name=q>Go<article>x</article></form>", "x"),
         ("<table><tr><td class=menu>m<td>x<tr><td>y</table>", "x y"),
         ("<p>x<script>never closed", "x"),
