@@ -37,24 +37,29 @@ class Lookup(NamedTuple):
 def lookup_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join on ``keys`` when some of them may be hot in ``facts``.
-
-    If ``table`` cannot be broadcast, hot keys are salted by ``spread_by``, a column that tells
-    their facts apart, and only their rows of ``table`` are repeated per salt. ``how`` is inner,
-    left, left_semi or left_anti.
-    """
+    """A broadcast join if ``table`` is measured to be small enough, and else a `salted_join`."""
     keys = list(keys)
     if is_small(facts):
         return facts.join(table, keys, how)
     table, fits_broadcast, _ = check_size(table)
     if fits_broadcast:
         return facts.join(F.broadcast(table), keys, how)
+    return salted_join(facts, table, keys, spread_by, how)
+
+
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Shuffle and join on ``keys`` when some of them may be hot in ``facts``.
 
+    Hot keys are salted by ``spread_by``, a column that tells their facts apart, and only their
+    rows of ``table`` are repeated per salt. ``how`` is inner, left, left_semi or left_anti.
+    """
     # The hint keeps Spark from broadcasting the table on the strength of its compressed size.
     facts, table = reusable(facts), table.hint("merge")
     slices = find_slices(facts, keys, F.xxhash64(spread_by))
     if slices is None:
-        return facts.join(table, keys, how)
+        return facts.join(table, list(keys), how)
     return slices.assign(facts).join(slices.repeat(table), [*keys, SLICE], how).drop(SLICE)
 
 
