@@ -55,6 +55,11 @@ def document_key(*content: str) -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(*content).alias("content"))
 
 
+def join_decisions(docs: DataFrame, key: Column, decisions: DataFrame, how: str) -> DataFrame:
+    """Join a table with rows per ``document``. It grows with the corpus, so is never broadcast."""
+    return docs.withColumn("document", key).join(decisions.hint("merge"), "document", how)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

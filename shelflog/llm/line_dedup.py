@@ -15,7 +15,14 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflog.llm.columns import Carried, ascii_lower, document_key, stripped, text_or_empty
+from shelflog.llm.columns import (
+    Carried,
+    ascii_lower,
+    document_key,
+    join_decisions,
+    stripped,
+    text_or_empty,
+)
 from shelflog.operators.joins import lookup_join
 from shelflog.runtime import QUICK_PARQUET, materialize, scratch_folder
 from shelflog.settings import shuffle_partitions
@@ -138,8 +145,7 @@ def drop_common_lines(
         .groupBy("document")
         .agg(F.collect_set("line_no").alias("dropped"))
     )
-    keyed = carried.rows.withColumn("document", document_key("text"))
-    marked = lookup_join(keyed, dropped, ["document"], "doc_id", "left").withColumns(
+    marked = join_decisions(carried.rows, document_key("text"), dropped, "left").withColumns(
         {"lines": _lines(), "dropped": F.coalesce("dropped", F.array().cast("array<int>"))}
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")

@@ -17,6 +17,7 @@ from shelflog.llm.columns import (
     Carried,
     constant,
     document_key,
+    join_decisions,
     quotient,
     seeded_fraction,
     text_or_empty,
@@ -56,8 +57,8 @@ class Mix:
 
     def rows(self) -> DataFrame:
         """The mixed corpus, with ``epoch`` and ``shard``. Each shard is together and shuffled."""
-        keyed = self._input.rows.withColumn("document", document_key("source", "text"))
-        drawn = lookup_join(keyed, self.draws.drop("size"), ["document"], "doc_id")
+        key = document_key("source", "text")
+        drawn = join_decisions(self._input.rows, key, self.draws.drop("size"), "inner")
         tasks = min(self.shards, shuffle_partitions(drawn.sparkSession))
         place = seeded_fraction(self._seed, "epoch", "document")
         shuffled = drawn.repartitionById(tasks, "shard").sortWithinPartitions("shard", place)

@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelflog.llm.columns import Carried, document_key
+from shelflog.llm.columns import Carried, document_key, join_decisions
 from shelflog.llm.minhash import SIGNATURE, Similarity
 from shelflog.llm.private_shingles import count_private_shingles
 from shelflog.operators.graph import connected_components
-from shelflog.operators.joins import lookup_join
+from shelflog.operators.joins import lookup_join, salted_join
 from shelflog.runtime import materialize, materialize_counting, materialize_observing, reusable
 
 BLOCK_ROWS = 512
@@ -46,9 +46,8 @@ def find_near_duplicates(
     """
     carried = Carried(docs, "doc_id", "text")
     groups = _groups(carried.rows, similarity, block_rows)
-    keyed = carried.rows.withColumn("document", document_key("text"))
     return carried.restore(
-        lookup_join(keyed, groups, ["document"], "doc_id"),
+        join_decisions(carried.rows, document_key("text"), groups, "inner"),
         n_shingles=F.col("n_shingles"),
         component_id=F.col("component"),
         kept=F.col("doc_id").eqNullSafe(F.col("component")),
@@ -62,8 +61,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     kept = F.col("document.doc_id").eqNullSafe(F.col("component")).alias("kept")
     notable = groups.select("document", "rows", kept).where("NOT kept OR rows > 1")
     notable, repeated = materialize_counting(notable, F.col("kept"))
-    keyed = carried.rows.withColumn("document", document_key("text"))
-    rest = lookup_join(keyed, notable.where("NOT kept"), ["document"], "doc_id", "left_anti")
+    dropped = notable.where("NOT kept")
+    rest = join_decisions(carried.rows, document_key("text"), dropped, "left_anti")
     return carried.restore(rest.dropDuplicates(["document"]) if repeated else rest)
 
 
@@ -78,21 +77,22 @@ def _groups(docs: DataFrame, similarity: Similarity, block_rows: int = BLOCK_ROW
     signed = docs.select(document_key("text").alias("document"), node, signature)
     classed = _with_class(materialize(signed.select("document", "node", "signature.*")))
     representatives = classed.where("node = component AND n_shingles > 0")
-    sketches, texts = representatives.select("node", "sketch"), docs.select(node, "text")
-
-    def merges(tiles: DataFrame) -> DataFrame:
-        return connected_components(_links(tiles, sketches, texts, similarity)).drop("size")
+    sketches = representatives.select("node", "sketch")
 
     is_split = F.col("blocks") > 1
     members, in_split_circles = materialize_observing(
         _circles(representatives, block_rows), shingles=F.sum(F.when(is_split, F.col("n_shingles")))
     )
-    within_blocks = materialize(merges(_single_blocks(members)))
+    tiles, split = _screened(_single_blocks(members), sketches, similarity), members.where(is_split)
+    wanted = tiles.select("node").union(split.select("node"))
+    texts = materialize(docs.select(node, "text").join(wanted.hint("merge"), "node", "left_semi"))
+
+    within_blocks = materialize(_confirmed_merges(tiles, texts, similarity))
     grouped = _merged(classed.select("document", "node", "n_shingles", "component"), within_blocks)
     if shingles := in_split_circles["shingles"]:
-        linkable = _linkable(members.where(is_split), texts, similarity, shingles)
-        tiles = _block_pairs(materialize(_merged(linkable, within_blocks)))
-        grouped = _merged(grouped, merges(tiles))
+        linkable = _merged(_linkable(split, texts, similarity, shingles), within_blocks)
+        tiles = _screened(_block_pairs(materialize(linkable)), sketches, similarity)
+        grouped = _merged(grouped, _confirmed_merges(tiles, texts, similarity))
     return grouped.groupBy("document", "n_shingles", "component").agg(F.count("*").alias("rows"))
 
 
@@ -119,13 +119,13 @@ def _circles(representatives: DataFrame, block_rows: int) -> DataFrame:
         .agg(F.min("node").alias("circle"), F.max("node").alias("greatest"))
         .where("circle < greatest")
     )
-    in_buckets = lookup_join(bands, buckets.drop("greatest"), ["band"], "node")
+    in_buckets = salted_join(bands, materialize(buckets.drop("greatest")), ["band"], "node")
     members = materialize(in_buckets.select("circle", "node", "n_shingles").distinct())
     members = members.withColumn("share", F.least(share, F.lit(0.5)))
     sizes = members.groupBy("circle").agg(
         _blocks_for(F.sum("share")).alias("blocks"), F.min("n_shingles").alias("least_shingles")
     )
-    sized = lookup_join(members, sizes.where("blocks > 1"), ["circle"], "node", "left")
+    sized = lookup_join(members, materialize(sizes.where("blocks > 1")), ["circle"], "node", "left")
     return sized.withColumns({"blocks": F.coalesce("blocks", F.lit(1)), "component": F.col("node")})
 
 
@@ -175,25 +175,30 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _links(
-    tiles: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Links between components that hold similar documents of one tile."""
+def _screened(tiles: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes of each tile whose odd sketch is close to one in another component."""
 
     def screen(tile: pa.Table) -> pa.Table:
         return similarity.screen(tile)
 
+    sketched = tiles.select(*_TILE, "node", "component").join(sketches.hint("merge"), "node")
+    return materialize(_by_tile(sketched).applyInArrow(screen, sketched.schema))
+
+
+def _confirmed_merges(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each former component, as ``node``, and the ``component`` that links in tiles join it to."""
+
     def confirm(tile: pa.Table) -> pa.Table:
         return similarity.confirm(tile)
 
-    def by_tile(rows: DataFrame) -> GroupedData:
-        # A repeated input row must not swell its tile. Dropping repeats shares the tiles' shuffle.
-        return rows.repartition(*_TILE).distinct().groupBy(_TILE)
+    fetched = tiles.join(texts.hint("merge"), "node")
+    links = _by_tile(fetched).applyInArrow(confirm, "source long, target long")
+    return connected_components(links).drop("size")
+
 
-    sketched = tiles.select(*_TILE, "node", "component").join(sketches, "node")
-    plausible = by_tile(sketched).applyInArrow(screen, sketched.schema)
-    fetched = lookup_join(texts, materialize(plausible), ["node"], "node")
-    return by_tile(fetched).applyInArrow(confirm, "source long, target long")
+def _by_tile(rows: DataFrame) -> GroupedData:
+    # A repeated input row must not swell its tile. Dropping repeats shares the tiles' shuffle.
+    return rows.repartition(*_TILE).distinct().groupBy(_TILE)
 
 
 def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
