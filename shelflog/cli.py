@@ -82,7 +82,7 @@ def build_parser(jobs: dict[str, Job] = JOBS) -> argparse.ArgumentParser:
         description = inspect.getdoc(job).replace("`", "")
         command = commands.add_parser(
             name,
-            help=description.splitlines()[0],
+            help=description.splitlines()[0].replace("%", "%%"),
             description=description,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )

@@ -35,6 +35,13 @@ def test_a_job_that_writes_tables_needs_an_output_folder():
         build_parser().parse_args(["catalog_replay", "in"])
 
 
+def test_a_summary_may_hold_a_percent_sign():
+    def job(spark, source):
+        """Keep 85% of the rows."""
+
+    assert "85% of" in build_parser({"job": job}).format_help()
+
+
 def test_the_readme_lists_every_job():
     readme = Path(__file__).parents[1].joinpath("README.md").read_text()
     assert [name for name in JOBS if f"`{name}`" not in readme] == []
