@@ -3,22 +3,29 @@
 Every word is predicted from the words on both its sides, and a document's score is the sum of
 these log probabilities (Salazar et al., 2020). Spark counts the vocabulary over all documents.
 Training also reads every word once: each task trains a copy of the network on its partition, and
-Spark averages the copies. Only the vocabulary and the average, both of fixed size, are collected.
+Spark averages the copies.
+
+The network has a token for each common word, and one per length for all rarer ones. A rare word
+takes the share of that token's probability that it has of the token's count, as in a class-based
+model (Brown et al., 1992). The model thus knows every word of the corpus. Those counts stay in a
+table that is joined; only the common words and the network, both of fixed size, are collected.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflog.llm.columns import Carried, seeded_fraction
+from shelflog.llm.columns import Carried, document_key, join_decisions, seeded_fraction
 from shelflog.llm.text_arrays import Spans, Texts, in_slices
 from shelflog.llm.window_network import REACH, TOKENS, WIDTH, Runner, WindowNetwork
+from shelflog.operators.joins import salted_join
 from shelflog.runtime import materialize
 
 # Words outside the vocabulary share a token per length in bytes, which a word's key ends with.
@@ -32,30 +39,43 @@ _COUNTING_BYTES = 4 * 1024 * 1024
 _STRETCHES = (0, 1 / 64, 1 / 8, 1)
 # A task starts with small steps, so that it also learns from little text.
 _MIN_STEP_WORDS, _MAX_STEP_WORDS = 256, 4096
+_PREDICTION = "n_tokens long, log_likelihood double, rare_words array<long>"
+
+
+class Tokenized(NamedTuple):
+    """Tokens with gaps around each text, each word's place in them, and each text's rare keys."""
+
+    tokens: np.ndarray
+    places: np.ndarray
+    words: Spans
+    rare_words: pa.Array
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ``keys`` of the commonest words, and per token its ``counts`` and distinct ``words``."""
+    """The ``keys`` of the commonest words, and the ``counts`` of all tokens."""
 
     keys: pd.Index
     counts: np.ndarray
-    words: np.ndarray
 
-    def tokenize(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray, Spans]:
-        """All tokens with gaps around each text, the place of each word's token, and the words."""
+    def tokenize(self, batch: pa.Array) -> Tokenized:
         keys, words = _word_keys(batch)
         ranks = self.keys.get_indexer(keys)
         places = np.arange(len(keys)) + REACH * (words.text_numbers + 1)
         tokens = np.zeros(len(keys) + REACH * (len(batch) + 1), np.intp)
         tokens[places] = np.where(ranks < 0, 1 + keys % _LENGTHS, _FIRST_WORD + ranks)
-        return tokens, places, words
+        rare = np.flatnonzero(ranks < 0)
+        bounds = rare.searchsorted(words.offsets).astype(np.int32)
+        return Tokenized(tokens, places, words, pa.ListArray.from_arrays(bounds, keys[rare]))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """``word_counts`` has the ``key`` and ``count`` of every word that was trained on."""
+
     vocabulary: Vocabulary
     network: WindowNetwork
+    word_counts: DataFrame
 
 
 def train_language_model(
@@ -75,41 +95,70 @@ def train_language_model(
     if not 0 <= max_words <= MAX_WORDS:
         raise ValueError(f"max_words must be from 0 to {MAX_WORDS}")
     texts = docs.select("text")
-    vocabulary = _count_vocabulary(texts, max_words)
-    model = LanguageModel(vocabulary, WindowNetwork.untrained(vocabulary.counts, seed))
+    partial = texts.mapInArrow(_count_words, "key long, count long")
+    word_counts = materialize(partial.groupBy("key").agg(F.sum("count").alias("count")))
+    vocabulary = _vocabulary_of(word_counts, max_words)
+    network = WindowNetwork.untrained(vocabulary.counts, seed)
     for epoch in range(epochs):
         turn = seeded_fraction(seed + epoch, "text")
         for start, end in pairwise(_STRETCHES):
             stretch = texts.where((turn >= start) & (turn < end))
-            model = _train_and_average(stretch, model, learning_rate, seed + epoch)
-    return model
+            network = _train_and_average(stretch, vocabulary, network, learning_rate, seed + epoch)
+    return LanguageModel(vocabulary, network, word_counts)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``n_tokens``, their ``pseudo_log_likelihood`` and the ``pseudo_perplexity`` per token.
 
-    A word outside the vocabulary gets an equal share of its token's probability. Texts are scored
+    A word that the model has never seen scores like one that it has seen once. Texts are scored
     whole. A null, empty or blank one has no tokens, a log likelihood of 0 and a null perplexity.
-    Each row is scored by itself, so no other column matters, repeated rows stay, and an empty
-    table gives an empty result.
+    A score depends on no other column or row: a null ``doc_id`` is an id like any other, repeated
+    rows stay and get equal scores, and an empty table gives an empty result.
     """
-
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        runner, log_words = Runner(model.network), np.log(np.maximum(model.vocabulary.words, 1))
+    carried, key = Carried(docs, "doc_id", "text"), document_key("text")
+    # Every rare word is shuffled with its row's number, which is final once the rows are stored.
+    predictions = carried.rows.select(
+        key.alias("document"),
+        F.monotonically_increasing_id().alias("row"),
+        _prediction(model.vocabulary, model.network).alias("prediction"),
+    )
+    predicted = materialize(predictions.select("document", "row", "prediction.*"))
+    scores = (
+        predicted.drop("rare_words")
+        .join(_log_counts(predicted, model.word_counts).hint("merge"), "row", "left")
+        .groupBy("document", "n_tokens")
+        .agg(F.min(F.col("log_likelihood") + F.zeroifnull("log_counts")).alias("total"))
+    )
+    return carried.restore(
+        join_decisions(carried.rows, key, scores, "inner"),
+        n_tokens=F.col("n_tokens"),
+        pseudo_log_likelihood=F.col("total"),
+        pseudo_perplexity=F.exp(-F.try_divide("total", "n_tokens")),
+    )
+
+
+def _prediction(vocabulary: Vocabulary, network: WindowNetwork) -> Column:
+    """Each text's `_PREDICTION`, with all its rare words scored as if they had been seen once."""
+    log_counts = np.log(np.maximum(vocabulary.counts, 1)) * (np.arange(TOKENS) < _FIRST_WORD)
+
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        runner = Runner(network)
         for batch in in_slices(batches):
-            tokens, places, words = model.vocabulary.tokenize(batch)
-            each = runner.log_probabilities(tokens, places) - log_words[tokens[places]]
+            tokens, places, words, rare_words = vocabulary.tokenize(batch)
+            each = runner.log_probabilities(tokens, places) - log_counts[tokens[places]]
             total = np.bincount(words.text_numbers, each, len(batch)).astype(np.float64)
-            perplexity = np.exp(-total / np.maximum(words.counts, 1))
             yield pa.StructArray.from_arrays(
-                [words.counts, total, pa.array(perplexity, mask=words.counts == 0)],
-                ["n_tokens", "pseudo_log_likelihood", "pseudo_perplexity"],
+                [words.counts, total, rare_words], ["n_tokens", "log_likelihood", "rare_words"]
             )
 
-    schema = "n_tokens long, pseudo_log_likelihood double, pseudo_perplexity double"
-    # Otherwise a filter on the score is pushed below it, and every text is scored twice.
-    scores = F.arrow_udf(score, schema).asNondeterministic()
-    return Carried(docs, "text").with_fields(scores("text"))
+    return F.arrow_udf(predict, _PREDICTION)("text")
+
+
+def _log_counts(predicted: DataFrame, word_counts: DataFrame) -> DataFrame:
+    """What each ``row``'s log likelihood gains from rare words that were seen more than once."""
+    uses = predicted.select("row", F.explode("rare_words").alias("key"))
+    counted = salted_join(uses, word_counts.where("count > 1"), ["key"], "row")
+    return counted.groupBy("row").agg(F.sum(F.log("count")).alias("log_counts"))
 
 
 def _word_keys(batch: pa.Array) -> tuple[np.ndarray, Spans]:
@@ -125,36 +174,33 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
 
 
-def _count_vocabulary(texts: DataFrame, max_words: int) -> Vocabulary:
-    partial = texts.mapInArrow(_count_words, "key long, count long")
-    totals = materialize(partial.groupBy("key").agg(F.sum("count").alias("count")))
-    commonest = totals.orderBy(F.desc("count"), "key").limit(max_words).toArrow()
-    by_length = totals.groupBy(F.pmod("key", F.lit(_LENGTHS))).agg(F.sum("count"), F.count("*"))
+def _vocabulary_of(word_counts: DataFrame, max_words: int) -> Vocabulary:
+    commonest = word_counts.orderBy(F.desc("count"), "key").limit(max_words).toArrow()
+    by_length = word_counts.groupBy(F.pmod("key", F.lit(_LENGTHS))).agg(F.sum("count"))
 
-    counts, words = np.zeros((2, TOKENS), np.int64)
-    for length, count, distinct in by_length.collect():
-        counts[1 + length], words[1 + length] = count, distinct
-    keys, own = commonest["key"].to_numpy(), slice(_FIRST_WORD, _FIRST_WORD + len(commonest))
-    counts[own], words[own] = commonest["count"].to_numpy(), 1
-    np.subtract.at(counts, 1 + keys % _LENGTHS, commonest["count"].to_numpy())
-    np.subtract.at(words, 1 + keys % _LENGTHS, 1)
-    return Vocabulary(pd.Index(keys), counts, words)
+    counts = np.zeros(TOKENS, np.int64)
+    for length, count in by_length.collect():
+        counts[1 + length] = count
+    keys, own_counts = commonest["key"].to_numpy(), commonest["count"].to_numpy()
+    counts[_FIRST_WORD : _FIRST_WORD + len(keys)] = own_counts
+    np.subtract.at(counts, 1 + keys % _LENGTHS, own_counts)
+    return Vocabulary(pd.Index(keys), counts)
 
 
 def _train_and_average(
-    texts: DataFrame, model: LanguageModel, learning_rate: float, seed: int
-) -> LanguageModel:
+    texts: DataFrame, vocabulary: Vocabulary, network: WindowNetwork, rate: float, seed: int
+) -> WindowNetwork:
     """Train a copy per partition, and average the copies by the number of words they read."""
     columns = [f"value_{number}" for number in range(WIDTH)]
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runner, random, read = Runner(model.network), np.random.default_rng(seed), 0
+        runner, random, read = Runner(network), np.random.default_rng(seed), 0
         for part in in_slices(batch["text"] for batch in batches):
-            tokens, places, _ = model.vocabulary.tokenize(part)
+            tokens, places, *_ = vocabulary.tokenize(part)
             random.shuffle(places)
             while len(places):
                 size = min(max(_MIN_STEP_WORDS, read // 64), _MAX_STEP_WORDS, len(places))
-                runner.learn(tokens, places[:size], learning_rate)
+                runner.learn(tokens, places[:size], rate)
                 places, read = places[size:], read + size
         if read:
             rows = np.arange(len(runner.parameters))
@@ -166,6 +212,6 @@ def _train_and_average(
     means = [(F.sum(name) / F.sum("words")).cast("float").alias(name) for name in columns]
     average = texts.mapInArrow(train, schema).groupBy("row").agg(*means).toArrow().sort_by("row")
     if not len(average):
-        return model
+        return network
     parameters = np.column_stack([average[name].to_numpy() for name in columns])
-    return replace(model, network=replace(model.network, parameters=parameters))
+    return replace(network, parameters=parameters)

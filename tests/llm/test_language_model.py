@@ -18,7 +18,7 @@ from tests.llm.corpus import (
     with_extras,
     words_of,
 )
-from tests.support import rows_of
+from tests.support import PLANS, rows_of, session_with
 
 TRAINING = range(300)
 
@@ -30,7 +30,11 @@ def paired(seed: int, pairs: int = 150) -> str:
 
 
 def training_text(seed: int) -> str:
-    return f"{paired(seed)} rare{seed:03}"
+    """Ends in a word outside the vocabulary. That of the first 20 texts is the same."""
+    return f"{paired(seed)} rare{max(seed, 19):03}"
+
+
+COUNTS = Counter(word for seed in TRAINING for word in training_text(seed).split())
 
 
 @pytest.fixture(scope="module")
@@ -40,11 +44,10 @@ def model(spark):
 
 
 def test_the_vocabulary_counts_every_word(model):
-    counts = Counter(word for seed in TRAINING for word in training_text(seed).split())
-    tokens, places, _ = model.vocabulary.tokenize(pa.array([f"{WORDS[0].upper()} rare007"]))
-    assert model.vocabulary.counts[tokens[places]].tolist() == [counts[WORDS[0]], len(TRAINING)]
-    assert model.vocabulary.counts.sum() == counts.total()
-    assert model.vocabulary.words.sum() == len(counts)
+    tokens, places, *_ = model.vocabulary.tokenize(pa.array([f"{WORDS[0].upper()} rare007"]))
+    assert model.vocabulary.counts[tokens[places]].tolist() == [COUNTS[WORDS[0]], len(TRAINING)]
+    assert model.vocabulary.counts.sum() == COUNTS.total()
+    assert sorted(row["count"] for row in rows_of(model.word_counts)) == sorted(COUNTS.values())
 
 
 def test_the_chances_of_all_tokens_in_a_gap_add_up_to_one(model):
@@ -55,7 +58,7 @@ def test_the_chances_of_all_tokens_in_a_gap_add_up_to_one(model):
 
 
 def test_held_out_words_are_predicted_from_either_side(model):
-    tokens, places, _ = model.vocabulary.tokenize(pa.array([paired(-1, 500)]))
+    tokens, places, *_ = model.vocabulary.tokenize(pa.array([paired(-1, 500)]))
     each = Runner(model.network).log_probabilities(tokens, places)
     from_the_right, from_the_left = np.exp(each.reshape(-1, 2).mean(axis=0))
     assert min(from_the_right, from_the_left) > 0.5
@@ -63,22 +66,39 @@ def test_held_out_words_are_predicted_from_either_side(model):
 
 def test_scores_are_sums_over_whole_texts_and_punish_shuffling(spark, model):
     shuffled = " ".join(random.Random(0).sample(paired(-2).split(), 300))
-    rows = [*enumerate([paired(-2), shuffled, paired(-3, 100_000), *ODD_TEXTS]), (None, "one")] * 2
-    docs = with_extras(documents(spark, rows), "n_tokens").coalesce(2)
+    texts = [paired(-2), shuffled, paired(-3, 100_000), training_text(0), *ODD_TEXTS]
+    rows = [*enumerate(texts), (None, "one"), (None, "rare019 rare019 rare020")] * 2
+    docs = with_extras(documents(spark, rows), "n_tokens", "row", "document").coalesce(2)
     result, runner = rows_of(score_documents(docs, model)), Runner(model.network)
     assert len(result) == len(rows)
-    assert 20 * result[0]["pseudo_perplexity"] < result[1]["pseudo_perplexity"]
+    perplexity = {row["doc_id"]: row["pseudo_perplexity"] for row in result}
+    assert 20 * perplexity[0] < perplexity[1]
     for row in result:
-        tokens, places, _ = model.vocabulary.tokenize(pa.array([row["text"]], "string"))
-        sharing = np.maximum(model.vocabulary.words[tokens[places]], 1)
-        total = (runner.log_probabilities(tokens, places) - np.log(sharing)).sum()
+        tokens, places, *_ = model.vocabulary.tokenize(pa.array([row["text"]], "string"))
+        rare = [word for word in words_of(row["text"]) if word not in COUNTS or "rare" in word]
+        # All rare words of the training texts have seven bytes.
+        shares = [max(COUNTS[word], 1) / len(TRAINING) for word in rare if len(word.encode()) == 7]
+        total = runner.log_probabilities(tokens, places).sum() + np.log(shares).sum()
         assert row["n_tokens"] == len(words_of(row["text"]))
         assert row["pseudo_log_likelihood"] == pytest.approx(total, rel=1e-4)
         if len(places):
             assert math.log(row["pseudo_perplexity"]) == pytest.approx(-total / len(places), 1e-4)
         else:
             assert row["pseudo_perplexity"] is None
-    assert_carried(result)
+    assert_carried(result, "row", "document")
+
+
+@pytest.mark.parametrize("plan", ["plain", "shuffled"])
+def test_words_outside_the_vocabulary_are_as_likely_as_they_are_frequent(spark, plan):
+    session, counts = session_with(spark, PLANS[plan]), {"hot": 600, "mid": 7, "two": 2, "one": 1}
+    texts = [*Counter(counts).elements()]
+    model = train_language_model(documents(session, enumerate(texts)).coalesce(1), max_words=0)
+    scored = rows_of(score_documents(documents(session, enumerate([*texts, "new"])), model))
+    assert len(scored) == len(texts) + 1
+    once = next(row["pseudo_log_likelihood"] for row in scored if row["text"] == "one")
+    for row in scored:
+        odds = math.exp(row["pseudo_log_likelihood"] - once)
+        assert odds == pytest.approx(counts.get(row["text"], 1), rel=1e-4)
 
 
 def test_no_documents(spark):
