@@ -3,9 +3,11 @@
 Forward filtering sums the weight of all ways to reach each position. Backward sampling then
 picks the last piece in proportion to its weight times that of all ways to reach its start, and
 goes on from there (Kudo, 2018). Texts are first cut wherever no piece can cross. The fragments
-are independent, so each distinct one is filtered once, and all are sampled side by side.
+are independent, so each distinct one is filtered once, and all are sampled side by side. Only a
+very long fragment, such as a run of one character, is walked by itself.
 """
 
+import math
 from dataclasses import dataclass
 from typing import Self
 
@@ -16,6 +18,9 @@ import pyarrow.compute as pc
 
 from shelflog.llm.text_arrays import GOLDEN, as_bytes, buffers, mix
 
+# Array operations pay off only while many fragments reach a position, and few are longer than this.
+LONG_FRAGMENT_BYTES = 512
+
 _NONE = -1
 
 
@@ -70,7 +75,9 @@ class PieceLattice:
             prefix=prefix,
         )
 
-    def sample(self, texts: pa.Array, seeds: np.ndarray) -> pa.Array:
+    def sample(
+        self, texts: pa.Array, seeds: np.ndarray, long_bytes: int = LONG_FRAGMENT_BYTES
+    ) -> pa.Array:
         """A list of piece ids per text, which depends on nothing but the text and its seed."""
         content = as_bytes(texts)
         prefix, nothing = pa.array([self.prefix, b""], pa.large_binary())
@@ -89,14 +96,21 @@ class PieceLattice:
         distinct, bounds = buffers(fragments.dictionary)
         origins, sizes = bounds[:-1] + np.arange(len(bounds) - 1), np.diff(bounds)
         longest = self._longest_pieces(np.insert(distinct, bounds[:-1], 0), origins)
-        forward = self._filter_forward(longest, origins, sizes)
+        is_short = sizes <= long_bytes
+        forward = self._filter_forward(longest, origins[is_short], sizes[is_short])
 
         # The random number at a byte depends on its text's seed and its place in that text.
         streams = seeds.view(np.uint64) - offsets[:-1].view(np.uint64) * GOLDEN
         streams = np.repeat(streams, np.diff(cuts.searchsorted(offsets)))
-        ends = (origins + sizes)[fragments.indices.to_numpy()]
-        chosen = np.full(len(data) + 1, _NONE, np.int32)
-        self._sample_backward(longest, forward, ends, cuts[1:], streams, chosen)
+        kinds = fragments.indices.to_numpy()
+        ends, short = (origins + sizes)[kinds], is_short[kinds]
+        places, chosen = cuts[1:][short], np.full(len(data) + 1, _NONE, np.int32)
+        self._sample_backward(longest, forward, ends[short], places, streams[short], chosen)
+        for number in np.flatnonzero(~short):
+            start, end = cuts[number], cuts[number + 1] + 1
+            nodes = longest[origins[kinds[number]] : ends[number] + 1]
+            luck = _luck(streams[number], np.arange(start, end))
+            self._sample_alone(nodes.tolist(), luck, chosen[start:end])
 
         piece_ends = np.flatnonzero(chosen != _NONE)
         firsts = piece_ends.searchsorted(offsets, side="right").astype(np.int32)
@@ -162,9 +176,8 @@ class PieceLattice:
         """Walk each fragment back from its last node, and note each piece at the place it ends."""
         pieces = longest[nodes]
         while len(nodes):
-            luck = (mix(streams + places.view(np.uint64) * GOLDEN) >> np.uint64(11)) * 2.0**-53
             undecided = np.flatnonzero(self.shorter[pieces] != _NONE)
-            luck = luck[undecided]
+            luck = _luck(streams[undecided], places[undecided])
             while len(undecided):
                 at, offered = nodes[undecided], pieces[undecided]
                 luck -= np.exp(self._through(forward, at, offered) - forward[at])
@@ -180,6 +193,36 @@ class PieceLattice:
             going = np.flatnonzero(pieces != _NONE)
             nodes, places, pieces, streams = (a[going] for a in (nodes, places, pieces, streams))
 
+    def _sample_alone(self, longest: list[int], luck: np.ndarray, chosen: np.ndarray) -> None:
+        """Filter and sample one fragment node by node, with the same draws as side by side."""
+        offers = {piece: self._ending_with(piece) for piece in set(longest)}
+        forward = [0.0]
+        for piece in longest[1:]:
+            paths = [forward[-length] + weight for _, length, weight in offers[piece]]
+            best = max(paths)
+            forward.append(best + math.log(sum([math.exp(path - best) for path in paths])))
+        node = len(forward) - 1
+        while node:
+            left = float(luck[node])
+            for piece, length, weight in offers[longest[node]]:
+                left -= math.exp(forward[node - length] + weight - forward[node])
+                if left < 0:
+                    break
+            chosen[node] = piece
+            node -= length
+
+    def _ending_with(self, piece: int) -> list[tuple[int, int, float]]:
+        """The id, length and log weight of a piece and of each shorter one that it ends with."""
+        if piece == _NONE:
+            return []
+        own = piece, int(self.lengths[piece]), float(self.log_weights[piece])
+        return [own, *self._ending_with(int(self.shorter[piece]))]
+
     def _through(self, forward: np.ndarray, nodes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """The log weight of all paths that reach each node by its piece."""
         return forward[nodes - self.lengths[pieces]] + self.log_weights[pieces]
+
+
+def _luck(streams: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The random fraction at each place of a stream."""
+    return (mix(streams + places.view(np.uint64) * GOLDEN) >> np.uint64(11)) * 2.0**-53

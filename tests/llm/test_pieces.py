@@ -58,6 +58,19 @@ def test_any_text_survives_the_round_trip(lattice, texts):
     assert lattice.decode(piece_ids[1:]).cast("string").to_pylist() == texts[1:]
 
 
+def test_fragments_get_the_same_pieces_alone_and_side_by_side(lattice):
+    runs = [unit * 700 for unit in ("a", " ", "=", "ab", "é", "the")]
+    texts = pa.array([*ODD_TEXTS, *runs, " x ".join(runs * 2), prose(3, 500)], "string")
+    seeds = np.arange(len(texts)) - 3
+    alone, mixed, side_by_side = (lattice.sample(texts, seeds, limit) for limit in (0, 512, 10**6))
+    assert alone == mixed == side_by_side
+
+
+def test_a_very_long_run_of_one_character_is_encoded_whole(lattice):
+    texts = ["a" * 300_000, f"x{' ' * 100_000}y"]
+    assert lattice.decode(sample(lattice, texts)).cast("string").to_pylist() == texts
+
+
 def test_a_large_alpha_gives_the_usual_segmentation(library):
     text = "The quick brown dog is here."
     assert sample(load_lattice(alpha=100), [text]).to_pylist() == [library.encode(text)]
