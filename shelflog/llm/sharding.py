@@ -1,8 +1,11 @@
 """Shards that each have the corpus's mixture of sources, by proportional interleaving.
 
 The rows of each source are ranked in a seeded random order, and rank ``r`` of ``n`` becomes the
-fraction ``(r + 1/2) / n``. Sorting all rows by that fraction spaces every source evenly through
+fraction ``(r + phase) / n``. Sorting all rows by that fraction spaces every source evenly through
 the corpus, so any stretch of it, be it a shard or the start of one, has the whole's mixture.
+
+Each source has its own seeded phase between 0 and 1. With one phase for all, sources of a few
+rows would all fall on the same fractions, and so crowd into one shard and one task.
 """
 
 from collections.abc import Sequence
@@ -41,7 +44,8 @@ def assign_shards(
 
     sized = lookup_join(rows, strata, ["_stratum"], "_draw")
     ranked = with_total_before(sized, "_rank", F.lit(1), ["_stratum"], ["_draw", *key])
-    spaced = ranked.withColumn("_fraction", (F.col("_rank") + 0.5) / F.col("_rows"))
+    phase = seeded_fraction(seed, "source")
+    spaced = ranked.withColumn("_fraction", (F.col("_rank") + phase) / F.col("_rows"))
     merged = with_total_before(spaced, "_position", F.lit(1), [], ["_fraction", "_stratum"])
 
     shard = quotient(F.col("_position") * shards, size)

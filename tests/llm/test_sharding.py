@@ -21,10 +21,11 @@ def test_every_shard_has_the_mixture(spark, plan):
     sharded = assign_shards(docs, shards=8, seed=5)
     placed = tuples_of(sharded, "shard", "slot", "doc_id")
 
+    phases = dict(docs.select("source", seeded_fraction(5, "source")).collect())
     ranks, order = Counter(), []
     for _, doc_id in tuples_of(docs.select(seeded_fraction(5, "doc_id", "text"), "doc_id")):
         source = sources[doc_id]
-        order.append(((ranks[source] + 0.5) / SIZES[source], source or "", doc_id))
+        order.append(((ranks[source] + phases[source]) / SIZES[source], source or "", doc_id))
         ranks[source] += 1
     assert [doc_id for *_, doc_id in placed] == [doc_id for *_, doc_id in sorted(order)]
     for shard in range(8):
@@ -34,6 +35,13 @@ def test_every_shard_has_the_mixture(spark, plan):
         assert all(abs(mixture[source] - size / 8) < 2 for source, size in SIZES.items())
 
 
+def test_many_tiny_sources_are_spread_over_all_shards(spark):
+    rows = [(n, "x", "web" if n % 3 else f"site{n}") for n in range(6000)]
+    sharded = assign_shards(documents(spark, rows), shards=8)
+    tiny = Counter(shard for shard, source in tuples_of(sharded, "shard", "source") if source < "w")
+    assert [tiny[shard] for shard in range(8)] == pytest.approx([250] * 8, rel=0.2)
+
+
 def test_odd_rows_each_get_a_slot_and_are_written_in_order(spark, output):
     rows = [*enumerate([*ODD_TEXTS, prose(0, 100_000)]), (None, None, None), *[(9, "again")] * 4]
     docs = with_extras(documents(spark, rows), "_rank", "_stripe", "_draw", "Shard")
