@@ -44,6 +44,26 @@ def compare_versions(versions: DataFrame, old: str, new: str, width: int = WIDTH
     return Carried(versions, old, new).with_fields(compared)
 
 
+def compare_fingerprints(versions: DataFrame, old: str, new: str) -> DataFrame:
+    """Subtract two columns of stored fingerprints of one width, without the texts.
+
+    Adds ``solved`` and the sorted digests of the paragraphs ``removed`` and ``added``. These are
+    null where it is false: the change is too large for the width, the widths differ or a
+    fingerprint is null. Only such rows need their texts, for `compare_versions`.
+    """
+
+    def described(peeled: Column) -> Column:
+        solved = F.coalesce(peeled["solved"], F.lit(False))
+        removed, added = (F.when(solved, _with_sign(peeled["found"], sign)) for sign in (1, -1))
+        return F.struct(solved.alias("solved"), removed.alias("removed"), added.alias("added"))
+
+    def peel(both: Column) -> Column:
+        return F.when(F.size(both[0]) == F.size(both[1]), _peel(_minus(both[0], both[1])))
+
+    tables = F.array(_from_string(F.col(old)), _from_string(F.col(new)))
+    return Carried(versions, old, new).with_fields(let(let(tables, peel), described))
+
+
 def paragraph_digest(paragraph: Column) -> Column:
     return F.xxhash64(stripped(paragraph))
 
@@ -91,13 +111,12 @@ def difference(old: Column, new: Column) -> Column:
         return F.when(earlier["solved"], earlier).otherwise(_peel(_minus(table(old), table(new))))
 
     def summary(peeled: Column) -> Column:
-        removed = F.filter(peeled["found"], lambda entry: entry["sign"] > 0)["digest"]
-        added = F.filter(peeled["found"], lambda entry: entry["sign"] < 0)["digest"]
+        removed, added = _with_sign(peeled["found"], 1), _with_sign(peeled["found"], -1)
         before = F.size(old["digests"])
         likeness = F.try_divide(before - F.size(removed), before + F.size(added))
         described = F.struct(
-            F.sort_array(removed).alias("removed"),
-            F.sort_array(added).alias("added"),
+            removed.alias("removed"),
+            added.alias("added"),
             peeled["cells"].alias("cells"),
             F.coalesce(likeness, F.lit(1.0)).alias("likeness"),
         )
@@ -108,6 +127,21 @@ def difference(old: Column, new: Column) -> Column:
     return F.aggregate(growths, untried, attempt, summary)
 
 
+def _from_string(fingerprint: Column) -> Column:
+    """The table that `as_string` wrote."""
+
+    def read(cell: Column) -> Column:
+        # A negative base reads the 64 bits as a signed number.
+        count, *sums = (F.conv(F.split(cell, ":")[n], 16, -10).cast("long") for n in range(3))
+        return _cell(count.cast("int"), *sums)
+
+    return F.transform(F.split(fingerprint, ","), read)
+
+
+def _with_sign(entries: Column, sign: int) -> Column:
+    return F.sort_array(F.filter(entries, lambda entry: entry["sign"] == sign)["digest"])
+
+
 def _entries(digests: Column) -> Column:
     return F.transform(digests, lambda digest: _entry(digest, F.lit(1)))
 

@@ -5,7 +5,12 @@ import random
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from shelflog.llm.fingerprints import compare_versions, fingerprint, paragraph_digest
+from shelflog.llm.fingerprints import (
+    compare_fingerprints,
+    compare_versions,
+    fingerprint,
+    paragraph_digest,
+)
 from tests.llm.corpus import ODD_TEXTS, assert_carried, assert_native, documents, with_extras
 from tests.support import rows_of
 
@@ -53,5 +58,28 @@ def test_fingerprints_have_one_size_and_tell_paragraph_sets_apart(spark):
     assert_carried(result, "digests")
 
 
+def test_stored_fingerprints_give_up_small_changes_without_the_texts(spark):
+    texts = [numbered(range(3000)), numbered(range(2, 3001)), numbered(range(2000)), None, "new"]
+    docs = documents(spark, enumerate(texts))
+    base, edited, cut, empty, short = (row["fingerprint"] for row in rows_of(fingerprint(docs)))
+    wider = fingerprint(docs, width=9).first()["fingerprint"]
+    pairs = [(base, edited), (base, base), (empty, short), (base, cut), (base, wider), (None, base)]
+    stored = spark.createDataFrame(pa.table(list(zip(*pairs)), ["old", "new"]))
+    compared = compare_fingerprints(with_extras(stored, "solved"), "old", "new")
+
+    def digests(*lines: str) -> list[int]:
+        return sorted(spark.range(1).select(*map(paragraph_digest, map(F.lit, lines))).first())
+
+    result = rows_of(compared)
+    assert [(row["solved"], row["removed"], row["added"]) for row in result] == [
+        (True, digests("Paragraph 0.", "Paragraph 1."), digests("Paragraph 3000.")),
+        (True, [], []),
+        (True, [], digests("new")),
+        *[(False, None, None)] * 3,
+    ]
+    assert_carried(result)
+    assert_native(compared)
+
+
 def test_no_documents(spark):
     assert fingerprint(documents(spark)).collect() == []
