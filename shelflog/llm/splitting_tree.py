@@ -14,6 +14,7 @@ from shelflog.llm.columns import let, quotient, seeded_fraction
 # Outcomes further from the mean than this many standard deviations have no measurable chance.
 _DEVIATIONS = 10
 _LEVELS_PER_SHUFFLE = 6
+_SOURCES_PER_RUN = 256
 
 
 def deal_quotas(root: DataFrame, shards: int, seed: int) -> DataFrame:
@@ -87,12 +88,33 @@ def _halves(seed: int) -> Column:
             node(shard, half, left, firsts), node(shard + half, shards - half, right, right_firsts)
         )
 
-    blocks = F.aggregate(quotas, F.lit(0).cast("long"), lambda total, quota: total + quota)
     key = F.xxhash64(F.lit(seed), shard, shards)
-    return let(_draw_from_each(quotas, blocks, quotient(blocks * half, shards), key), children)
+    return let(_draw_from_each(quotas, quotient(_total(quotas) * half, shards), key), children)
 
 
-def _draw_from_each(counts: Column, population: Column, draws: Column, key: Column) -> Column:
+def _draw_from_each(counts: Column, draws: Column, key: Column) -> Column:
+    """A multivariate hypergeometric draw, first among runs of counts and then within each run.
+
+    Drawing in turn copies its result at every step, which only a short run can afford. Deep in
+    the tree most runs get no draw, and are skipped.
+    """
+
+    def run(start: Column) -> Column:
+        return F.slice(counts, start + 1, _SOURCES_PER_RUN)
+
+    def draw(runs: Column) -> Column:
+        def within(share: Column, number: Column) -> Column:
+            nothing = F.array_repeat(share, F.size(runs[number]))
+            drawn = _draw_in_turn(runs[number], share, F.xxhash64(key, F.lit("run"), number))
+            return F.when(share == 0, nothing).otherwise(drawn)
+
+        return F.flatten(F.transform(_draw_in_turn(F.transform(runs, _total), draws, key), within))
+
+    starts = F.sequence(F.lit(0), F.size(counts), F.lit(_SOURCES_PER_RUN))
+    return let(F.transform(starts, run), draw)
+
+
+def _draw_in_turn(counts: Column, draws: Column, key: Column) -> Column:
     """A multivariate hypergeometric draw, as one draw per count given those before it."""
 
     def urn(population: Column, draws: Column, taken: Column) -> Column:
@@ -105,4 +127,9 @@ def _draw_from_each(counts: Column, population: Column, draws: Column, key: Colu
             lambda drawn: urn(population - count, draws - drawn, F.concat(taken, F.array(drawn))),
         )
 
-    return F.aggregate(counts, urn(population, draws, F.array().cast("array<long>")), step)["taken"]
+    full = urn(_total(counts), draws, F.array().cast("array<long>"))
+    return F.aggregate(counts, full, step)["taken"]
+
+
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from shelflog.llm.mixing import mix_sources
+from shelflog.llm.mixing import MAX_SOURCES, mix_sources
 from shelflog.llm.splitting_tree import deal_quotas, hypergeometric
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -42,6 +42,17 @@ def test_the_tree_deals_every_block_once_to_equal_shards(spark, shards):
     assert sorted(sizes) == list(range(shards)) and max(sizes.values()) - min(sizes.values()) <= 1
 
 
+def test_the_tree_deals_the_greatest_number_of_sources_evenly(spark):
+    quotas = F.transform(F.sequence(F.lit(0), F.lit(MAX_SOURCES - 1)), lambda n: n % 3)
+    root = spark.range(1).select(quotas.cast("array<long>").alias("quotas"))
+    dealt, early = Counter(), Counter()
+    for shard, source_no, _, blocks in deal_quotas(root, 4, seed=3).collect():
+        dealt[source_no] += blocks
+        early[shard] += blocks * (source_no < 6000)
+    assert dealt == {n: n % 3 for n in range(MAX_SOURCES) if n % 3}
+    assert list(early.values()) == pytest.approx([1500] * 4, rel=0.1)
+
+
 def test_sources_reach_their_capped_targets_in_any_plan(spark):
     sizes = {"B": 10, "a": 300, "é": 40, None: 50}
     named = [source for source, count in sizes.items() for _ in range(count)]
