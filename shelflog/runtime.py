@@ -137,11 +137,13 @@ def check_size(rows: DataFrame, **metrics: Column) -> SizeCheck:
 def across_cores(rows: DataFrame, key: str) -> DataFrame:
     """Spread a table by a unique ``key`` if it may have too few row groups to keep all cores busy.
 
-    This pays off ahead of costly work on each row, such as parsing.
+    This pays off ahead of costly work on each row, such as parsing. A table whose files already
+    give most cores a task stays as it is.
     """
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    return rows.repartition(tasks, key) if tasks > 1 and size < _ROW_GROUP_BYTES else rows
+    is_narrow = tasks > 1 and size < _ROW_GROUP_BYTES and 2 * len(rows.inputFiles()) <= tasks
+    return rows.repartition(tasks, key) if is_narrow else rows
 
 
 def concurrently(

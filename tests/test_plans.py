@@ -9,7 +9,7 @@ import pytest
 
 from shelflog import PRODUCT, apply_commands
 from shelflog.plans import history, reports, service, steps
-from shelflog.runtime import Passes, materialize, scratch_folder, scratch_scope
+from shelflog.runtime import Passes, across_cores, materialize, scratch_folder, scratch_scope
 from shelflog.settings import SMALL_INPUT_BYTES
 from shelflog.sources.filesystem import release_temporary_folder
 from shelflog.sources.tables import read_commands
@@ -80,6 +80,12 @@ def test_scratch_data_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     assert not file.exists()
 
 
+@pytest.mark.parametrize("files, is_shuffled", [(1, True), (8, False)])
+def test_only_a_table_in_too_few_files_is_spread_across_cores(spark, files, is_shuffled):
+    rows = materialize(spark.range(0, 400_000, 1, files).selectExpr("xxhash64(id) AS id"))
+    assert ("Exchange" in plan_of(across_cores(rows, "id"))) == is_shuffled
+
+
 def test_a_loop_keeps_only_its_last_pass(spark):
     passes, rows, files = Passes(spark), spark.range(1), []
     for _ in range(3):
