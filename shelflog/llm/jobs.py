@@ -16,12 +16,18 @@ from shelflog.llm.near_duplicates import find_near_duplicates
 from shelflog.llm.pieces import decode_pieces, encode_pieces, load_lattice
 from shelflog.llm.quality import fit_quality_model, judge_quality
 from shelflog.llm.sharding import assign_shards
+from shelflog.runtime import across_cores
 
 
 def read_documents(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(f"{source}/documents.parquet")
 
 
+def spread_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The documents for costly work on each, on all cores even if they are one small file."""
+    return across_cores(read_documents(spark, source), "doc_id")
+
+
 def read_labels(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(f"{source}/labels.parquet")
 
@@ -33,7 +39,7 @@ def training_mix(docs: DataFrame) -> Mix:
 
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of every web page, without its site's template."""
-    extracted = extract_text(spark.read.parquet(f"{source}/pages.parquet"))
+    extracted = extract_text(across_cores(spark.read.parquet(f"{source}/pages.parquet"), "page_id"))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars)
 
@@ -53,7 +59,7 @@ def license_scan(spark: SparkSession, source: str) -> DataFrame:
 
     found = F.col("licenses")
     base = F.filter(found, lambda match: match["notice"] < len(BASE_NOTICES))
-    return scan_licenses(read_documents(spark, source)).select(
+    return scan_licenses(spread_documents(spark, source)).select(
         "doc_id",
         "n_words",
         F.size(base).cast("long").alias("n_base"),
@@ -90,7 +96,7 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """A sampled segmentation of every document, and whether it decodes to the very same text."""
     lattice = load_lattice(model)
-    encoded = encode_pieces(read_documents(spark, source), lattice)
+    encoded = encode_pieces(spread_documents(spark, source), lattice)
     lossless = F.col("decoded").eqNullSafe(F.col("text")).alias("lossless")
     decoded = decode_pieces(encoded, lattice, "decoded")
     return decoded.select("doc_id", "n_pieces", "piece_ids", lossless)
@@ -111,7 +117,7 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
 
 def pseudo_likelihoods(spark: SparkSession, source: str) -> DataFrame:
     """How predictable each document is to a language model that is trained on all of them."""
-    docs = read_documents(spark, source).select("doc_id", "text")
+    docs = spread_documents(spark, source).select("doc_id", "text")
     return score_documents(docs, train_language_model(docs)).drop("text")
 
 
