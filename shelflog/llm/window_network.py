@@ -32,6 +32,8 @@ _SHAPES = (
 # With hidden values within 1 of 0, this keeps the exponential of any logit finite.
 _MAX_OUTPUT_WEIGHT = 64 / _HIDDEN
 _SCORING_ROWS = 1024
+# Adding this to the bits of a 32-bit float doubles it.
+_FLOAT_OCTAVE = 1 << 23
 
 
 class _Layers(NamedTuple):
@@ -112,15 +114,11 @@ class Runner:
         errors[seen.answers] -= 1
         errors = errors.reshape(len(places), -1)
         np.matmul(seen.hidden.T, errors, out=slopes.output)
-        errors = (errors @ layers.output.T) * (1 - seen.hidden * seen.hidden)
+        errors = errors @ layers.output.T
+        errors *= 1 - seen.hidden * seen.hidden
         np.matmul(seen.inputs.T, errors, out=slopes.hidden)
         slopes.bias[:] = np.ones(len(places), np.float32) @ errors
-        # A row per embedding column, with the errors of all first neighbours, then the second.
-        by_column = layers.hidden.reshape(len(_SIDES), WIDTH, _HIDDEN).swapaxes(0, 1)
-        errors = (by_column.reshape(-1, _HIDDEN) @ errors.T).reshape(WIDTH, -1)
-        neighbours = seen.neighbours.T.ravel()
-        for column, values in zip(slopes.embeddings.T, errors):
-            column[:] = np.bincount(neighbours, values, len(column))
+        _sum_rows(slopes.embeddings, seen.neighbours.ravel(), errors @ layers.hidden.T)
 
         self._steps += 1
         self._momentum += 0.1 * (self._gradient - self._momentum)
@@ -134,7 +132,28 @@ class Runner:
         neighbours = self._embedding_of.take(tokens.take(places[:, None] + _SIDES))
         inputs = layers.embeddings.take(neighbours, axis=0).reshape(len(places), -1)
         hidden = np.tanh(inputs @ layers.hidden + layers.bias)
-        odds = np.exp(hidden @ layers.output).reshape(-1, _BASE)
+        odds = _rough_exp(hidden @ layers.output).reshape(-1, _BASE)
         odds *= self._priors.take(self._priors_of.take(targets, axis=0).ravel(), axis=0)
         answers = np.arange(0, odds.size, _BASE) + self._digits_of.take(targets, axis=0).ravel()
         return _Pass(neighbours, inputs, hidden, odds, odds @ np.ones(_BASE, np.float32), answers)
+
+
+def _rough_exp(logits: np.ndarray) -> np.ndarray:
+    """The exponential, with straight lines between the powers of two (Schraudolph, 1999).
+
+    Each logit is written into the exponent bits of a float. The odds are normalised afterwards,
+    and are the same in training and scoring, so the chances still add up to exactly one.
+    """
+    bits = np.multiply(logits, _FLOAT_OCTAVE / np.log(np.float32(2)), out=logits).astype(np.int32)
+    bits += np.float32(1).view(np.int32)
+    return bits.view(np.float32)
+
+
+def _sum_rows(sums: np.ndarray, targets: np.ndarray, rows: np.ndarray) -> None:
+    """Set each row of ``sums`` to the total of the ``rows`` that have it as their target."""
+    # As complex numbers, two columns are added at a time.
+    pairs = rows.view(np.complex64).reshape(len(targets), -1)
+    totals = np.zeros((pairs.shape[1], len(sums)), np.complex64)
+    for total, column in zip(totals, pairs.T):
+        np.add.at(total, targets, column)
+    sums.view(np.complex64)[:] = totals.T
