@@ -25,10 +25,15 @@ from shelflog.sizes import is_small, likely_fits_broadcast
 # Kinds of ``attempt`` on one id. Most commands carry their own derived id; their two attempts
 # travel as one upsert, which halves the shuffle.
 UPDATE, CREATE, UPSERT, DELETE = range(4)
+# Another writer's changes decide whether an id exists, and emit nothing.
+OUTSIDE_WRITE, OUTSIDE_DELETE = range(4, 6)
 
 
 def product_changes(
-    commands: DataFrame, references: Logs, stored_ids: DataFrame | None = None
+    commands: DataFrame,
+    references: Logs,
+    stored_ids: DataFrame | None = None,
+    outside: DataFrame | None = None,
 ) -> DataFrame:
     """The changelog rows that product commands emit, with the commands' columns.
 
@@ -36,12 +41,12 @@ def product_changes(
     so then only the `identities` are judged, and the rest of each payload is joined on at the end.
     """
     if is_small(commands) or all(map(likely_fits_broadcast, references.values())):
-        return _judged_changes(commands, references, stored_ids)
+        return _judged_changes(commands, references, stored_ids, outside)
 
     # The digest tells apart commands that two producers gave the same number.
     sent = commands.withColumn("_digest", F.xxhash64("payload"))
     slim = materialize(identities(sent))
-    changes = _judged_changes(slim, references, stored_ids)
+    changes = _judged_changes(slim, references, stored_ids, outside)
     payloads = sent.where(is_pending()).selectExpr("seq", "_digest", "payload AS _sent")
     payload = F.when(has_payload(), F.col("_sent"))
     for name in slim.schema["payload"].dataType.names:
@@ -97,18 +102,20 @@ def judge_attempts(
     stored: DataFrame | None = None,
     blank_id: bool = False,
     screen: Callable[[DataFrame, Logs], DataFrame] = valid_products,
+    outside: DataFrame | None = None,
 ) -> Timeline:
     """Each id's attempts in order, with ``existed``: whether it was live just before.
 
     The attempts are the `fan_out` of the commands that pass ``screen``, and a delete for each
     tombstone. A screen may instead give a command a ``refusal``; its ``attempt`` is then null and
     has no effect. The rows of ``stored`` exist at the start, as creations with a null ``seq``.
+    Those of ``outside``, a changelog of other writers, take effect at their own ``seq``.
     """
-    blank_id = blank_id or blank_id_matters(commands, stored)
+    blank_id = blank_id or any(blank_id_matters(commands, rows) for rows in (stored, outside))
     products, slices = together(
         commands.sparkSession,
         lambda: screen(commands, references),
-        lambda: _hot_ids(commands, blank_id),
+        lambda: _hot_ids(commands, blank_id, outside),
     )
     attempts = fan_out(reusable(products) if slices else products, blank_id)
     if "refusal" in products.columns:
@@ -117,8 +124,12 @@ def judge_attempts(
     if stored is not None:
         touched = restricted_to(stored, attempts.select("record_key"))
         attempts = union_all(attempts, touched.withColumn("attempt", F.lit(CREATE)))
+    if outside is not None:
+        kind = F.when(has_payload(), OUTSIDE_WRITE).otherwise(OUTSIDE_DELETE)
+        attempts = union_all(attempts, outside.select("seq", "record_key", kind.alias("attempt")))
 
-    leaves_present = F.expr(f"CASE WHEN attempt <> {UPDATE} THEN attempt <> {DELETE} END")
+    removes = F.col("attempt").isin(DELETE, OUTSIDE_DELETE)
+    leaves_present = F.when(F.col("attempt") != UPDATE, ~removes)
     return (
         Timeline.cut(attempts, RECORD_KEY, ["seq"], slices)
         .look_back(existed=nearest(leaves_present))
@@ -151,17 +162,21 @@ def stored_payload() -> Column:
     return with_status(identified, F.expr(f"if(existed, '{UPDATED}', '{CREATED}')"))
 
 
-def _judged_changes(commands: DataFrame, references: Logs, stored: DataFrame | None) -> DataFrame:
-    judged = judge_attempts(commands, references, stored).rows()
+def _judged_changes(
+    commands: DataFrame, references: Logs, stored: DataFrame | None, outside: DataFrame | None
+) -> DataFrame:
+    judged = judge_attempts(commands, references, stored, outside=outside).rows()
     changes = judged.where(F.isnotnull("seq") & is_change())
     return changes.withColumn("payload", stored_payload()).select(*commands.columns)
 
 
-def _hot_ids(commands: DataFrame, blank_id: bool) -> Slices | None:
-    """The ids that many commands address. The raw commands show them without any lookup."""
+def _hot_ids(commands: DataFrame, blank_id: bool, outside: DataFrame | None) -> Slices | None:
+    """The ids that many rows address. The raw commands show them without any lookup."""
     carried = F.when(has_payload(), product_key("payload")).otherwise(F.col("record_key"))
     identity = F.when(has_payload(), composite_key("payload.name", "payload.brand.name"))
     sent = commands.select("seq", carried.alias("carried"), identity.alias("identity"))
+    if outside is not None:
+        sent = union_all(sent, outside.selectExpr("seq", "record_key AS carried"))
 
     def addressed(sample: DataFrame) -> DataFrame:
         ids = F.array_distinct(F.array("carried", name_uuid("identity")))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflog.functions.records import has_payload, is_empty_record, is_pending, with_status
-from shelflog.model import CREATED, Entity
+from shelflog.model import CREATED, Entity, union_all
 from shelflog.operators.changelog import RECORD_KEY, on_top_of
 from shelflog.operators.ordered import Measure, Timeline, look_back, nearest
 
@@ -24,29 +24,35 @@ def addressed(entity: Entity, commands: DataFrame) -> DataFrame:
 
 
 def judge_references(
-    entity: Entity, commands: DataFrame, stored: DataFrame | None = None
+    entity: Entity,
+    commands: DataFrame,
+    stored: DataFrame | None = None,
+    outside: DataFrame | None = None,
 ) -> DataFrame:
     """The addressed commands with their ``outcome``.
 
-    ``stored`` holds the live rows that precede all commands. Another writer may have left one
-    of them pending. If the first command for its key has a payload, of whatever status, that
-    command creates the stored payload instead of its own.
+    ``stored`` holds the live rows that precede all commands, and ``outside`` the changes that
+    other writers make between them. Either may leave a row pending. If the next command for its
+    key has a payload, of whatever status, it creates the stored payload instead of its own.
     """
     rows = addressed(entity, commands)
-    if stored is None:
+    if stored is None and outside is None:
         scanned = look_back(rows, RECORD_KEY, ["seq"], existed=_existence())
         return scanned.select(*commands.columns, _outcome().alias("outcome"))
 
-    left_pending = F.when(F.isnull("seq") & is_pending(), F.col("payload"))
+    rows, is_written = rows.withColumn("_is_command", F.lit(True)), F.isnull("_is_command")
+    if outside is not None:
+        rows = union_all(rows, outside)
+    left_pending = F.when(is_written & is_pending(), F.col("payload"))
     scanned = look_back(
-        on_top_of(stored, rows),
+        rows if stored is None else on_top_of(stored, rows),
         RECORD_KEY,
         ["seq"],
-        existed=_existence(),
+        existed=_existence(is_written),
         before=nearest(F.struct(left_pending.alias("pending"))),
     )
     confirms = has_payload() & F.isnotnull("before.pending")
-    judged = scanned.where(F.isnotnull("seq")).withColumns(
+    judged = scanned.where(~is_written).withColumns(
         {
             "outcome": F.when(confirms, "created").otherwise(_outcome()),
             "payload": F.when(confirms, F.col("before.pending")).otherwise(F.col("payload")),
@@ -56,10 +62,13 @@ def judge_references(
 
 
 def reference_changes(
-    entity: Entity, commands: DataFrame, stored: DataFrame | None = None
+    entity: Entity,
+    commands: DataFrame,
+    stored: DataFrame | None = None,
+    outside: DataFrame | None = None,
 ) -> DataFrame:
     """The changelog rows that brand or category commands emit, with the commands' columns."""
-    judged = judge_references(entity, commands, stored)
+    judged = judge_references(entity, commands, stored, outside)
     emitted = judged.where("payload IS NULL OR outcome = 'created'").drop("outcome")
     return emitted.withColumn("payload", with_status(F.col("payload"), CREATED))
 
@@ -81,9 +90,9 @@ def with_creation_in_force(entity: Entity, commands: DataFrame) -> DataFrame:
     )
 
 
-def _existence() -> Measure:
-    """Stored rows and pending commands leave a key present, and tombstones leave it absent."""
-    return nearest(F.when(F.isnull("seq") | is_pending() | ~has_payload(), has_payload()))
+def _existence(is_written: Column | bool = False) -> Measure:
+    """Written rows and pending commands leave a key present, and tombstones leave it absent."""
+    return nearest(F.when(is_pending() | ~has_payload() | is_written, has_payload()))
 
 
 def _outcome() -> Column:

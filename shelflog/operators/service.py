@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 
 from shelflog.functions.keys import reference_keys
-from shelflog.model import BRAND, PRODUCT, REFERENCES, Entity, Logs
+from shelflog.model import BRAND, PRODUCT, REFERENCES, Entity, Logs, union_all
 from shelflog.operators import products
 from shelflog.operators.changelog import live_keys, live_rows, on_top_of
 from shelflog.operators.joins import restricted_to
@@ -20,30 +20,47 @@ from shelflog.runtime import concurrently, reusable
 Sink = Callable[[Entity, DataFrame], DataFrame]
 
 
-def apply_commands(commands: Logs, stored: Logs | None = None, sink: Sink | None = None) -> Logs:
+def apply_commands(
+    commands: Logs,
+    stored: Logs | None = None,
+    sink: Sink | None = None,
+    outside: Logs | None = None,
+) -> Logs:
     """The changes that the commands emit, per entity.
 
     ``stored`` holds the live rows to start from; they precede every command. ``sink`` writes
     one entity's changes and returns them as read back, so that products are checked against
     the written brands and categories instead of computing them again.
+
+    ``outside`` holds what other writers put straight into the changelogs, each row under a
+    ``seq`` of its own. Later commands see those changes, which are neither checked nor emitted.
+    One without a key has no effect.
     """
+    outside = outside and {entity: _keyed_changes(log) for entity, log in outside.items()}
     before = stored and _touched_references(commands, stored)
-    changes = apply_reference_commands(commands, before, sink)
+    changes = apply_reference_commands(commands, before, sink, outside)
+    written = {e: union_all(changes[e], outside[e]) for e in REFERENCES} if outside else changes
     emitted = products.product_changes(
         commands[PRODUCT],
-        reference_history(before, changes),
+        reference_history(before, written),
         stored and stored[PRODUCT].select("record_key"),
+        outside and outside[PRODUCT],
     )
     return {**changes, PRODUCT: sink(PRODUCT, emitted) if sink else emitted}
 
 
 def apply_reference_commands(
-    commands: Logs, stored: Logs | None = None, sink: Sink | None = None
+    commands: Logs,
+    stored: Logs | None = None,
+    sink: Sink | None = None,
+    outside: Logs | None = None,
 ) -> Logs:
     """The brand and category changes alone; see `apply_commands`."""
 
     def changes_of(entity: Entity) -> DataFrame:
-        changes = reference_changes(entity, commands[entity], stored and stored[entity])
+        changes = reference_changes(
+            entity, commands[entity], stored and stored[entity], outside and outside[entity]
+        )
         return sink(entity, changes) if sink else reusable(changes)
 
     return concurrently(commands[BRAND].sparkSession, changes_of, REFERENCES)
@@ -60,6 +77,10 @@ def starting_state(changelogs: Logs, order: Column | str = "seq") -> Logs:
     return {**references, PRODUCT: live_keys(changelogs[PRODUCT], order=order)}
 
 
+def _keyed_changes(changelog: DataFrame) -> DataFrame:
+    return changelog.where("record_key IS NOT NULL").select("seq", "record_key", "payload")
+
+
 def _touched_references(commands: Logs, stored: Logs) -> Logs:
     """The stored brands and categories that the commands can touch."""
     referred = commands[PRODUCT].withColumns(reference_keys())

@@ -128,6 +128,13 @@ def sequenced(records: DataFrame) -> DataFrame:
     return timed.withColumn("seq", F.struct(*arrival_order())).drop("effective_ts")
 
 
+def applied_offsets(records: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each partition's ``last_offset`` and number of ``records``, on top of an earlier result."""
+    taken = records.selectExpr(*PARTITION, "log_offset AS last_offset", "1L AS records")
+    both = taken.unionByName(earlier).groupBy(*PARTITION)
+    return both.agg(F.max("last_offset").alias("last_offset"), F.sum("records").alias("records"))
+
+
 def offset_runs(records: DataFrame) -> DataFrame:
     """Each partition's runs of consecutive offsets, with their repeats and the gap that follows."""
     offsets = records.groupBy(*RECORD_ID).agg((F.count("*") - 1).alias("repeats"))

@@ -7,16 +7,16 @@ if it is not the standard one; see `load_wire_schema`.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from shelflog.catalog import Catalog
 from shelflog.functions.protobuf import whole_payload
 from shelflog.functions.records import field_paths, flat_fields, has_payload
 from shelflog.functions.wire_schema import ROTATED_SCHEMA, WireSchema
-from shelflog.model import ENTITIES, PRODUCT, REFERENCES, Entity, stack, struct_of, union_all
+from shelflog.model import ENTITIES, PRODUCT, REFERENCES, Entity, Logs, stack, struct_of, union_all
 from shelflog.operators import wire
 from shelflog.operators.ordered import number_rows
-from shelflog.operators.service import apply_commands
+from shelflog.operators.service import apply_commands, starting_state
 from shelflog.plans.layout import flatten, tombstone_flag
 from shelflog.runtime import concurrently, materialize
 from shelflog.sources.json_lines import read_json_lines, write_json_lines
@@ -33,6 +33,9 @@ from shelflog.sources.tables import (
 Schema = WireSchema | str | None
 
 _ORIGIN = ("partition_no", "log_offset")
+_APPLIED_OFFSETS = struct_of(
+    topic=StringType(), partition_no=LongType(), last_offset=LongType(), records=LongType()
+)
 
 
 def decode_records(
@@ -131,14 +134,40 @@ def catalog_wire_service(
     if strict:
         wire.fail_on_faults(decoded)
     changes = apply_commands(wire.typed_logs(decoded))
-    tables = {f"{e}_topic": wire.encode(e, rows, schema=schema) for e, rows in changes.items()}
-    written = OutputFolder(spark, output).publish_all(tables | {"quarantine": wire.faulty(decoded)})
-    logs = {
-        entity: wire.decode_topic(rows, entity.changelog_topic, entity, schema=schema)
-        for entity, rows in zip(changes, written.values())
-    }
-    origin = "topic", "seq.partition_no", "seq.log_offset"
-    return flatten(logs, *origin, "record_key", tombstone_flag()).drop("entity")
+    return _publish_records(OutputFolder(spark, output), changes, decoded, schema)
+
+
+def catalog_shared_topics(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    strict: bool = False,
+    schema: Schema = None,
+) -> DataFrame:
+    """Apply serialised commands to the stored catalog while other tools also write to its topics.
+
+    ``outside_records`` is a capture of what those tools wrote. Both captures are merged as in
+    `order_wire_commands`, with outside records first on a tie. Such a record replaces or deletes
+    its key unchecked, and later commands are judged against it. Writes and lists the service's
+    own changes as `catalog_wire_service` does; ``quarantine`` and ``strict`` cover both captures.
+    """
+    schema = load_wire_schema(spark, schema)
+    captures = {"wire_records": wire.COMMAND_TOPICS, "outside_records": wire.CHANGELOG_TOPICS}
+
+    def decode(capture: str) -> DataFrame:
+        records = wire.sequenced(read_wire_records(spark, source, capture))
+        return materialize(wire.decode(records, captures[capture], schema=schema))
+
+    commands, others = concurrently(spark, decode, captures).values()
+    decoded = union_all(commands, others)
+    if strict:
+        wire.fail_on_faults(decoded)
+    changes = apply_commands(
+        wire.typed_logs(commands),
+        starting_state(read_changelogs(spark, source)),
+        outside=wire.typed_logs(others, wire.CHANGELOG_TOPICS),
+    )
+    return _publish_records(OutputFolder(spark, output), changes, decoded, schema)
 
 
 def catalog_wire_resume(
@@ -152,14 +181,16 @@ def catalog_wire_resume(
 
     As in `catalog_resume`, the first run takes over the source's changelogs, and ``progress``
     makes each record apply once. A run appends to ``<entity>_changelog``, to ``<entity>_topic``
-    and to ``quarantine``; if ``strict``, an undecodable record fails it instead. Lists all
-    records written so far, decoded again, with their unknown fields in hexadecimal.
+    and to ``quarantine``; if ``strict``, an undecodable record fails it instead. Its batch of
+    ``applied_offsets`` says how far each partition has been taken by then, quarantine included.
+    Lists all records written so far, decoded again, with their unknown fields in hexadecimal.
     """
     folder = OutputFolder(spark, output)
     codec = {"schema": load_wire_schema(spark, schema), "whole": True}
     schemas = {entity: _whole_log_schema(entity) for entity in ENTITIES}
     catalog = Catalog(folder, schemas)
     topics = {entity: folder.table(f"{entity}_topic") for entity in ENTITIES}
+    offsets = folder.table("applied_offsets", _APPLIED_OFFSETS)
 
     def apply_records(inputs: dict[str, DataFrame], batch: int) -> None:
         timed = wire.with_effective_ts(inputs["records"].select(*WIRE_RECORDS.names))
@@ -173,6 +204,7 @@ def catalog_wire_resume(
             for entity, changes in catalog.apply(commands, batch).items()
         }
         writes[folder.table("quarantine")] = wire.faulty(decoded)
+        writes[offsets] = wire.applied_offsets(decoded, offsets.read(batch - 1, batch))
         number = F.lit(batch).cast("long").alias("batch_no")
         concurrently(spark, lambda t: t.write(writes[t].select("*", number), batch), writes)
 
@@ -246,6 +278,20 @@ def changelog_json_export(spark: SparkSession, source: str, output: str | None =
     )
 
 
+def _publish_records(
+    folder: OutputFolder, changes: Logs, decoded: DataFrame, schema: WireSchema
+) -> DataFrame:
+    """Write changes as records, and the faults among ``decoded``. List the former, read back."""
+    tables = {f"{e}_topic": wire.encode(e, rows, schema=schema) for e, rows in changes.items()}
+    written = folder.publish_all(tables | {"quarantine": wire.faulty(decoded)})
+    logs = {
+        entity: wire.decode_topic(rows, entity.changelog_topic, entity, schema=schema)
+        for entity, rows in zip(changes, written.values())
+    }
+    origin = "topic", "seq.partition_no", "seq.log_offset"
+    return flatten(logs, *origin, "record_key", tombstone_flag()).drop("entity")
+
+
 def _whole_log_schema(entity: Entity) -> StructType:
     """A log with whole payloads, whose rows name the record that they came from."""
     columns = {field.name: field.dataType for field in entity.log_schema}

@@ -38,6 +38,7 @@ SCHEMAS = {
     **{f"{entity.name}_commands": entity.log_schema for entity in ENTITIES},
     **{f"{entity.name}_changelog": entity.log_schema for entity in ENTITIES},
     "wire_records": WIRE_RECORDS,
+    "outside_records": WIRE_RECORDS,
     "catalog_lines": struct_of(line_no=LongType(), line_text=StringType()),
     "product_feed": struct_of(
         row_id=LongType(),
@@ -146,9 +147,9 @@ def read_changelogs(
     return concurrently(spark, lambda e: read_table(spark, source, f"{e.name}_changelog"), entities)
 
 
-def read_wire_records(spark: SparkSession, source: str) -> DataFrame:
+def read_wire_records(spark: SparkSession, source: str, name: str = "wire_records") -> DataFrame:
     """Captured records with just their declared columns, so that repeats are equal rows."""
-    return read_table(spark, source, "wire_records").select(*WIRE_RECORDS.names)
+    return read_table(spark, source, name).select(*WIRE_RECORDS.names)
 
 
 def _mismatches(declared: StructType, actual: StructType, prefix: str = "") -> Iterator[str]:

@@ -20,14 +20,18 @@ class CatalogModel:
             for change in sorted(rows, key=lambda change: change["seq"]):
                 self._store(entity, change["record_key"], change["payload"])
 
-    def apply(self, commands: Rows) -> Rows:
-        """The changes that the commands emit."""
-        arrivals = [(entity, command) for entity in ENTITIES for command in commands[entity]]
+    def apply(self, commands: Rows, outside: Rows | None = None) -> Rows:
+        """The changes that the commands emit, amid the ``outside`` changes of other writers."""
+        arrivals = [(entity, row, False) for entity in ENTITIES for row in commands[entity]]
+        arrivals += [(e, row, True) for e, rows in (outside or {}).items() for row in rows]
         changes = {entity: [] for entity in ENTITIES}
-        for entity, command in sorted(arrivals, key=lambda arrival: arrival[1]["seq"]):
-            for key, payload in list(self._effects(entity, command)):
+        for entity, row, is_outside in sorted(arrivals, key=lambda arrival: arrival[1]["seq"]):
+            if is_outside:
+                self._store(entity, row["record_key"], row["payload"])
+                continue
+            for key, payload in list(self._effects(entity, row)):
                 self._store(entity, key, payload)
-                changes[entity].append(command | {"record_key": key, "payload": payload})
+                changes[entity].append(row | {"record_key": key, "payload": payload})
         return changes
 
     def _effects(self, entity: Entity, command: dict):

@@ -163,6 +163,7 @@ def test_ingest_lands_each_record_once_despite_redelivery(
         wire.encode_records,
         wire.catalog_wire_service,
         wire.catalog_wire_resume,
+        wire.catalog_shared_topics,
         wire.migrate_record_schema,
         stream_wire_ingest,
     ],
@@ -209,6 +210,13 @@ def test_unknown_fields_survive_storing_embedding_and_a_later_run(spark, tmp_pat
         (4, None, None, None, None),
         (5, "CREATED", extra.hex(), (more + extra).hex(), ""),
     ]
+    offsets = OutputFolder(spark, output).table("applied_offsets").read()
+    assert tuples_of(offsets, "batch_no", "topic", "partition_no", "last_offset", "records") == [
+        (1, "in-brands", 0, 0, 1),
+        (1, "in-products", 0, 5, 1),
+        (2, "in-brands", 0, 0, 1),
+        (2, "in-products", 0, 5, 3),
+    ]
 
 
 def test_migration_renumbers_what_it_knows_and_keeps_the_rest(spark, tmp_path):
