@@ -32,8 +32,6 @@ from shelflog.settings import shuffle_partitions
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
-# A node of the splitting tree has a count per source in one row, so more sources are refused.
-MAX_SOURCES = 65_536
 _MIN_SHARDS = 8
 _SHARD_WORDS = 4_000_000
 # A prime above any quota, so that stepping by it visits each block of a source exactly once.
@@ -80,7 +78,7 @@ def mix_sources(
     sources in code point order, null last. No target exceeds ``max_epochs`` times its source;
     the excess goes to the others by weight. A source ends within half a document of its target.
     The default number of ``shards`` follows the volume. Only the data and ``seed`` decide the
-    result, not the partitioning.
+    result, not the partitioning. There may be any number of sources.
 
     A null source is a source of its own, and a null ``doc_id`` an id like any other. Null, empty
     and blank texts have size 0 and are never drawn. Texts are never cut. Rows equal in id, source
@@ -95,11 +93,8 @@ def mix_sources(
     sizes = materialize(_sizes(carried.rows))
     sources, totals = materialize_observing(
         _targets(sizes, weights, volume, max_epochs),
-        count=F.count("*"),
         words=F.coalesce(F.sum(F.ceil("target")), F.lit(0)),
     )
-    if totals["count"] > MAX_SOURCES:
-        raise ValueError(f"cannot mix {totals['count']} sources; group them into {MAX_SOURCES}")
     if totals["words"] >= block_words * (_STRIDE - 1):
         raise ValueError("too many blocks; raise block_words")
     shards = shards or max(_MIN_SHARDS, math.ceil(totals["words"] / _SHARD_WORDS))
@@ -177,11 +172,7 @@ def _copies(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
 
 def _blocks(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     """The ``shard`` that draws each ``block`` of each source."""
-    in_order = F.sort_array(F.collect_list(F.struct("source_no", "quota")))
-    ranges = deal_quotas(sources.agg(in_order["quota"].alias("quotas")), shards, seed)
-    # Two numbers for each of at most `MAX_SOURCES` sources.
-    quotas = F.broadcast(sources.select("source_no", "quota"))
-    turns = quotas.join(ranges, "source_no").withColumn(
+    turns = deal_quotas(sources, shards, seed).withColumn(
         "turn", F.explode(F.sequence("first", F.col("first") + F.col("blocks") - 1))
     )
     shift = F.pmod(F.xxhash64(F.lit(seed), "source_no"), "quota")

@@ -4,42 +4,57 @@ A node is a range of shards and the number of blocks that it holds of each sourc
 two by drawing, without replacement, exactly as many blocks as its left half has room for. The
 leaves are then distributed as if all blocks had been shuffled and cut into equal shards, yet
 only counts were handled, and the nodes of a level are independent rows.
+
+A node has a count per source, so a tree takes a bounded number of sources, and further ones get
+trees of their own. The room that a tree has in each shard follows from numbering all blocks, tree
+after tree, and dealing the numbers in turn. The shards are thus equal however many trees there are.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflog.llm.columns import let, quotient, seeded_fraction
 
+SOURCES_PER_TREE = 16_384
+
 # Outcomes further from the mean than this many standard deviations have no measurable chance.
 _DEVIATIONS = 10
 _LEVELS_PER_SHUFFLE = 6
 _SOURCES_PER_RUN = 256
+_NODE = ("shard", "shards", "quotas", "firsts")
 
 
-def deal_quotas(root: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Split ``quotas``, an array of block counts per source in a single row, among shards.
+def deal_quotas(
+    sources: DataFrame, shards: int, seed: int, sources_per_tree: int = SOURCES_PER_TREE
+) -> DataFrame:
+    """Split the ``quota`` of blocks of each ``source_no``, from 0 without gaps, among shards.
 
-    Returns ``shard``, ``source_no`` and the range of that source's draws that the shard gets, as
+    Returns these two, a ``shard`` and the range of that source's draws that the shard gets, as
     ``first`` and ``blocks``. The ranges are disjoint and add up to the quota, and the shards'
     totals are at most one block apart.
     """
-    cores = root.sparkSession.sparkContext.defaultParallelism
-    nodes = root.select(
+    cores = sources.sparkSession.sparkContext.defaultParallelism
+    nodes = _trees(sources, sources_per_tree).select(
+        "tree",
         F.lit(0).cast("long").alias("shard"),
         F.lit(shards).cast("long").alias("shards"),
-        "quotas",
-        F.transform("quotas", lambda quota: quota * 0).alias("firsts"),
+        "tree.quotas",
+        F.transform("tree.quotas", lambda quota: quota * 0).alias("firsts"),
     )
     for level in range(1, (shards - 1).bit_length() + 1):
-        unsplit = F.array(F.struct(*nodes.columns))
-        children = F.when(F.col("shards") > 1, _halves(seed)).otherwise(unsplit)
-        nodes = nodes.select(F.inline(children))
+        unsplit = F.array(F.struct(*_NODE))
+        children = F.when(F.col("shards") > 1, _halves(shards, seed)).otherwise(unsplit)
+        nodes = nodes.select("tree", F.inline(children))
         if level % _LEVELS_PER_SHUFFLE == 0:
-            nodes = nodes.repartition(min(1 << level, cores), "shard")
-    leaves = nodes.select("shard", "firsts", F.posexplode("quotas").alias("source_no", "blocks"))
-    first = F.col("firsts")[F.col("source_no")]
-    return leaves.where("blocks > 0").select("shard", "source_no", first.alias("first"), "blocks")
+            nodes = nodes.repartition(cores, "tree.first_source", "shard")
+    leaves = nodes.select("tree", "shard", "firsts", F.posexplode("quotas").alias("at", "blocks"))
+    return leaves.where("blocks > 0").selectExpr(
+        "tree.first_source + at AS source_no",
+        "tree.quotas[at] AS quota",
+        "shard",
+        "firsts[at] AS first",
+        "blocks",
+    )
 
 
 def hypergeometric(population: Column, marked: Column, draws: Column, key: Column) -> Column:
@@ -73,13 +88,32 @@ def hypergeometric(population: Column, marked: Column, draws: Column, key: Colum
     return F.when(least < most, drawn).otherwise(least)
 
 
-def _halves(seed: int) -> Column:
+def _trees(sources: DataFrame, size: int) -> DataFrame:
+    """Each ``tree``: its ``first_source``, its ``quotas``, and where its blocks start and end."""
+    first_source = F.col("source_no") - F.col("source_no") % size
+    grouped = sources.groupBy(first_source.alias("first_source"))
+    in_order = F.sort_array(F.collect_list(F.struct("source_no", "quota")))
+    # This window sees one number per tree.
+    end = F.sum("total").over(Window.orderBy("first_source"))
+    spans = grouped.agg(F.sum("quota").alias("total")).select(
+        "first_source", (end - F.col("total")).alias("start"), end.alias("end")
+    )
+    trees = grouped.agg(in_order["quota"].alias("quotas")).join(spans.hint("merge"), "first_source")
+    return trees.select(F.struct(*trees.columns).alias("tree"))
+
+
+def _halves(all_shards: int, seed: int) -> Column:
     """A node's two children."""
-    shard, shards, quotas, firsts = map(F.col, ["shard", "shards", "quotas", "firsts"])
+    shard, shards, quotas, firsts = map(F.col, _NODE)
     half = quotient(shards, 2)
 
     def node(*fields: Column) -> Column:
-        return F.struct(*map(Column.alias, fields, ["shard", "shards", "quotas", "firsts"]))
+        return F.struct(*map(Column.alias, fields, _NODE))
+
+    def dealt_left(blocks: Column) -> Column:
+        """How many of so many blocks, dealt to all shards in turn, reach the left half."""
+        in_last_turn = F.least(F.greatest(blocks % all_shards - shard, F.lit(0)), half)
+        return quotient(blocks, all_shards) * half + in_last_turn
 
     def children(left: Column) -> Column:
         right = F.zip_with(quotas, left, lambda quota, taken: quota - taken)
@@ -88,8 +122,9 @@ def _halves(seed: int) -> Column:
             node(shard, half, left, firsts), node(shard + half, shards - half, right, right_firsts)
         )
 
-    key = F.xxhash64(F.lit(seed), shard, shards)
-    return let(_draw_from_each(quotas, quotient(_total(quotas) * half, shards), key), children)
+    key = F.xxhash64(F.lit(seed), "tree.first_source", shard, shards)
+    room = dealt_left(F.col("tree.end")) - dealt_left(F.col("tree.start"))
+    return let(_draw_from_each(quotas, room, key), children)
 
 
 def _draw_from_each(counts: Column, draws: Column, key: Column) -> Column:

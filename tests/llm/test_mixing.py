@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from shelflog.llm.mixing import MAX_SOURCES, mix_sources
+from shelflog.llm.mixing import mix_sources
 from shelflog.llm.splitting_tree import deal_quotas, hypergeometric
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -29,12 +29,14 @@ def test_hypergeometric_draws_have_the_exact_distribution(spark):
         assert counts.get(marked, 0) / 20_000 == pytest.approx(chance, abs=0.01)
 
 
-@pytest.mark.parametrize("shards", [1, 7, 70])
-def test_the_tree_deals_every_block_once_to_equal_shards(spark, shards):
+@pytest.mark.parametrize("shards, per_tree", [(1, 5), (7, 5), (70, 5), (13, 2), (13, 1)])
+def test_the_trees_deal_every_block_once_to_equal_shards(spark, shards, per_tree):
     quotas = [7000, 0, 1, 350, 2649]
-    root = spark.range(1).select(F.lit(quotas).cast("array<long>").alias("quotas"))
+    sources = spark.createDataFrame(enumerate(quotas), "source_no long, quota long")
+    ranges = deal_quotas(sources, shards, seed=3, sources_per_tree=per_tree)
     turns, sizes = defaultdict(list), Counter()
-    for shard, source_no, first, blocks in deal_quotas(root, shards, seed=3).collect():
+    for source_no, quota, shard, first, blocks in ranges.collect():
+        assert quota == quotas[source_no]
         turns[source_no] += range(first, first + blocks)
         sizes[shard] += blocks
         assert source_no or blocks == pytest.approx(7000 / shards, rel=0.25)
@@ -42,14 +44,15 @@ def test_the_tree_deals_every_block_once_to_equal_shards(spark, shards):
     assert sorted(sizes) == list(range(shards)) and max(sizes.values()) - min(sizes.values()) <= 1
 
 
-def test_the_tree_deals_the_greatest_number_of_sources_evenly(spark):
-    quotas = F.transform(F.sequence(F.lit(0), F.lit(MAX_SOURCES - 1)), lambda n: n % 3)
-    root = spark.range(1).select(quotas.cast("array<long>").alias("quotas"))
-    dealt, early = Counter(), Counter()
-    for shard, source_no, _, blocks in deal_quotas(root, 4, seed=3).collect():
+def test_the_trees_deal_very_many_sources_evenly(spark):
+    sources = spark.range(100_002).selectExpr("id AS source_no", "id % 3 AS quota")
+    dealt, early, sizes = Counter(), Counter(), Counter()
+    for source_no, _, shard, _, blocks in deal_quotas(sources, 4, seed=3).collect():
         dealt[source_no] += blocks
+        sizes[shard] += blocks
         early[shard] += blocks * (source_no < 6000)
-    assert dealt == {n: n % 3 for n in range(MAX_SOURCES) if n % 3}
+    assert dealt == {n: n % 3 for n in range(100_002) if n % 3}
+    assert sorted(sizes.values()) == [25_000, 25_000, 25_001, 25_001]
     assert list(early.values()) == pytest.approx([1500] * 4, rel=0.1)
 
 
