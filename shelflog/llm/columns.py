@@ -29,15 +29,14 @@ class Carried:
 
     def restore(self, rows: DataFrame, /, **results: Column) -> DataFrame:
         """The input's columns and the ``results``, which take the place of their namesakes."""
-        replaced = {name.lower() for name in self._names.values()} & results.keys()
-        pending = dict(results)
-        columns = []
+        pending = {name.lower(): value.alias(name) for name, value in results.items()}
+        replaced, columns = set(pending), []
         for hidden, name in self._names.items():
             if name.lower() not in replaced:
                 columns.append(F.col(hidden).alias(name))
             elif name.lower() in pending:
-                columns.append(pending.pop(name.lower()).alias(name.lower()))
-        return rows.select(*columns, *[value.alias(name) for name, value in pending.items()])
+                columns.append(pending.pop(name.lower()))
+        return rows.select(*columns, *pending.values())
 
     def with_fields(self, result: Column) -> DataFrame:
         """The input's columns and the fields of a struct, which is computed once per row."""
