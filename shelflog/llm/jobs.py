@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflog.llm import model_store
 from shelflog.llm.columns import text_or_empty
 from shelflog.llm.extraction import extract_text
 from shelflog.llm.fingerprints import fingerprint
@@ -102,10 +103,20 @@ def sampled_pieces(spark: SparkSession, source: str, model: str | None = None) -
     return decoded.select("doc_id", "n_pieces", "piece_ids", lossless)
 
 
-def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's statistics, and whether the rules and the trees keep it."""
+def quality_verdicts(spark: SparkSession, source: str, model_path: str | None = None) -> DataFrame:
+    """Each document's statistics, and whether the rules and the trees keep it.
+
+    With a ``model_path``, the first run saves its trees there. Later runs use those, and need
+    no labels.
+    """
     docs = read_documents(spark, source).select("doc_id", "text")
-    return judge_quality(docs, fit_quality_model(docs, read_labels(spark, source))).drop("text")
+    if model_path and model_store.has_model(spark, model_path):
+        model = model_store.load_quality_model(spark, model_path)
+    else:
+        model = fit_quality_model(docs, read_labels(spark, source))
+        if model_path:
+            model_store.save_quality_model(spark, model, model_path)
+    return judge_quality(docs, model).drop("text")
 
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
@@ -115,10 +126,21 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
 
-def pseudo_likelihoods(spark: SparkSession, source: str) -> DataFrame:
-    """How predictable each document is to a language model that is trained on all of them."""
+def pseudo_likelihoods(
+    spark: SparkSession, source: str, model_path: str | None = None
+) -> DataFrame:
+    """How predictable each document is to a language model that is trained on all of them.
+
+    With a ``model_path``, the first run saves its model there, and later runs only score.
+    """
     docs = spread_documents(spark, source).select("doc_id", "text")
-    return score_documents(docs, train_language_model(docs)).drop("text")
+    if model_path and model_store.has_model(spark, model_path):
+        model = model_store.load_language_model(spark, model_path)
+    else:
+        model = train_language_model(docs)
+        if model_path:
+            model_store.save_language_model(spark, model, model_path)
+    return score_documents(docs, model).drop("text")
 
 
 def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
