@@ -22,3 +22,9 @@ def codecs_in(folder: Path) -> set[str]:
 def test_replayed_commands_are_stored_compactly(spark, messy_source, output):
     next(Replay(OutputFolder(spark, output), command_tables(spark, messy_source)).deliveries(2))
     assert codecs_in(Path(output, "staging")) == codecs_in(Path(output, "inbox")) == {"ZSTD"}
+
+
+def test_changelogs_and_receipts_are_stored_compactly(spark, messy_source, output):
+    jobs.catalog_stream(spark, messy_source, output, deliveries=1)
+    for table in ("product_changelog", "delivered"):
+        assert codecs_in(Path(output, table)) == {"ZSTD"}
