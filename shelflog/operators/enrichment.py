@@ -8,10 +8,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflog.functions.keys import reference_keys
+from shelflog.functions.keys import brand_key, reference_keys
 from shelflog.functions.records import has_payload, is_pending
-from shelflog.model import REFERENCES, Entity, Logs
+from shelflog.model import BRAND, CATEGORY, REFERENCES, Entity, Logs
+from shelflog.operators.changelog import narrowed
 from shelflog.operators.joins import Lookup, as_of_join
+from shelflog.runtime import materialize
 
 
 def with_references(products: DataFrame, references: Logs) -> DataFrame:
@@ -20,8 +22,7 @@ def with_references(products: DataFrame, references: Logs) -> DataFrame:
     Adds ``brand_key`` and ``category_key``, and ``stored_brand`` and ``stored_category``: the
     ``(seq, payload)`` of the change then in force. A key exists if that payload is not null.
     """
-    lookups = {f"stored_{e.name}": Lookup(f"{e.name}_key", log) for e, log in references.items()}
-    return as_of_join(products.withColumns(reference_keys()), **lookups)
+    return _look_up(products.withColumns(reference_keys()), references)
 
 
 def unknown_reference() -> Column:
@@ -48,3 +49,35 @@ def enrich(commands: DataFrame, references: Logs) -> DataFrame:
 def valid_products(commands: DataFrame, references: Logs) -> DataFrame:
     """The pending commands that pass `enrich`, which are the ones that make attempts."""
     return enrich(commands.where(is_pending()), references).select(*commands.columns)
+
+
+def stored_copies(keys: DataFrame, references: Logs) -> DataFrame:
+    """As `enrich`, for rows that have ``brand_key`` and ``category_key`` in place of a payload.
+
+    Adds ``_copies``, a struct of the stored ``brand`` and ``category``.
+    """
+    # Brands have pictures, so they are picked up last and travel through one shuffle less.
+    checked = _look_up(keys, {entity: references[entity] for entity in (CATEGORY, BRAND)})
+    copies = [F.col(f"stored_{entity.name}.payload").alias(entity.name) for entity in REFERENCES]
+    return checked.where(F.isnull(unknown_reference())).withColumn("_copies", F.struct(*copies))
+
+
+def with_stored_brand_name(products: DataFrame, brands: DataFrame) -> DataFrame:
+    """Give products with a ``brand_key`` the brand name that `enrich` would embed.
+
+    That is the key itself, unless another writer stored the brand under a different one. Only
+    such keys are looked up, so the products move only if even those outgrow a broadcast.
+    """
+    names = narrowed(brands, name=brand_key("payload"))
+    misnamed = names.where("payload.name <> record_key").select("record_key")
+    if misnamed.isEmpty():
+        return products
+    history = materialize(names.join(misnamed.distinct(), "record_key", "left_semi"))
+    found = as_of_join(products, _stored=Lookup("brand_key", history))
+    brand = F.struct(F.coalesce("_stored.payload.name", "brand_key").alias("name"))
+    return found.withColumn("payload", F.col("payload").withField("brand", brand)).drop("_stored")
+
+
+def _look_up(keys: DataFrame, references: Logs) -> DataFrame:
+    lookups = {f"stored_{e.name}": Lookup(f"{e.name}_key", log) for e, log in references.items()}
+    return as_of_join(keys, **lookups)

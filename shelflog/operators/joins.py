@@ -99,6 +99,14 @@ def split_off_repeats(rows: DataFrame, earlier: DataFrame) -> tuple[DataFrame, D
     return part("left_anti"), part("left_semi")
 
 
+def check_versions(changes: DataFrame) -> SizeCheck:
+    """What `as_of_join` needs of a changelog, and whether it could broadcast that."""
+    columns = "record_key", "seq", "payload"
+    ends = [f"seq AS end_{length}" for length in _RUN_LENGTHS]
+    size = check_size(changes.selectExpr(*columns, "0 AS version_no", *ends))
+    return size._replace(rows=size.rows.select(*columns))
+
+
 def as_of_join(probes: DataFrame, **lookups: Lookup) -> DataFrame:
     """Add a column per lookup: the ``(seq, payload)`` of the change then in force, or null.
 

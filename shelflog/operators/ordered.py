@@ -111,6 +111,17 @@ class Timeline:
         """Add a column per measure, taken over the key's later rows; null if there are none."""
         return replace(self, _rows=self._scan(measures, ahead=True))
 
+    def share_among_ties(self, column: str, *equal: str) -> Self:
+        """Fill in ``column`` from a row with the same key, order and ``equal`` columns."""
+        ties = Window.partitionBy(*self._parts(), *self._order, *equal)
+        shared = F.first(column, ignorenulls=True).over(ties)
+        rows = self._rows.repartition(*self._parts())
+        return replace(self, _rows=rows.withColumn(column, shared))
+
+    def split_by(self, *keys: str) -> Self:
+        """Tell each key's rows apart by further ``keys``, which needs no further shuffle."""
+        return replace(self, _keys=[*self._keys, *keys])
+
     def where(self, condition: Column) -> Self:
         return replace(self, _rows=self._rows.where(condition))
 
@@ -121,9 +132,12 @@ class Timeline:
     def rows(self) -> DataFrame:
         return self._rows.drop(SLICE) if self._slices else self._rows
 
+    def _parts(self) -> list[str]:
+        return [*self._keys, SLICE] if self._slices else list(self._keys)
+
     def _scan(self, measures: dict[str, Measure], ahead: bool) -> DataFrame:
         direction = F.desc if ahead else F.asc
-        parts = [*self._keys, SLICE] if self._slices else list(self._keys)
+        parts = self._parts()
         window = Window.partitionBy(*parts).orderBy(*map(direction, self._order))
         scanned = self._rows.withColumns({n: m.before_row(window) for n, m in measures.items()})
         if not self._slices:

@@ -11,16 +11,29 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflog.functions.keys import composite_key, derived_id, name_uuid, product_key
-from shelflog.functions.records import has_payload, is_pending, is_tombstone, with_status
-from shelflog.model import CREATED, UPDATED, Logs, union_all
+from shelflog.functions.keys import (
+    composite_key,
+    derived_id,
+    name_uuid,
+    product_id_for,
+    product_key,
+    reference_keys,
+)
+from shelflog.functions.records import (
+    computed_once,
+    has_payload,
+    is_pending,
+    is_tombstone,
+    with_status,
+)
+from shelflog.model import BRAND, CREATED, REFERENCES, UPDATED, Logs, union_all
 from shelflog.operators.changelog import RECORD_KEY, narrowed
-from shelflog.operators.enrichment import valid_products
-from shelflog.operators.joins import restricted_to
+from shelflog.operators.enrichment import stored_copies, valid_products, with_stored_brand_name
+from shelflog.operators.joins import check_versions, restricted_to
 from shelflog.operators.ordered import Timeline, nearest
 from shelflog.operators.skew import Slices, find_slices
-from shelflog.runtime import materialize, reusable, together
-from shelflog.sizes import is_small, likely_fits_broadcast
+from shelflog.runtime import COMPACT_PARQUET, concurrently, materialize, reusable, together
+from shelflog.sizes import is_small
 
 # Kinds of ``attempt`` on one id. Most commands carry their own derived id; their two attempts
 # travel as one upsert, which halves the shuffle.
@@ -28,6 +41,9 @@ UPDATE, CREATE, UPSERT, DELETE = range(4)
 # Another writer's changes decide whether an id exists, and emit nothing.
 OUTSIDE_WRITE, OUTSIDE_DELETE = range(4, 6)
 
+# A short hash of an id. It only picks the task: ids that share one are still judged apart.
+_ROUTE = "_route"
+
 
 def product_changes(
     commands: DataFrame,
@@ -37,22 +53,19 @@ def product_changes(
 ) -> DataFrame:
     """The changelog rows that product commands emit, with the commands' columns.
 
-    With broadcast references, commands are shuffled once. Larger references take a shuffle each,
-    so then only the `identities` are judged, and the rest of each payload is joined on at the end.
+    Payloads are shuffled once, by id. References that fit a broadcast are embedded before that
+    shuffle, and larger ones after it; see `_judge_routed`.
     """
-    if is_small(commands) or all(map(likely_fits_broadcast, references.values())):
-        return _judged_changes(commands, references, stored_ids, outside)
-
-    # The digest tells apart commands that two producers gave the same number.
-    sent = commands.withColumn("_digest", F.xxhash64("payload"))
-    slim = materialize(identities(sent))
-    changes = _judged_changes(slim, references, stored_ids, outside)
-    payloads = sent.where(is_pending()).selectExpr("seq", "_digest", "payload AS _sent")
-    payload = F.when(has_payload(), F.col("_sent"))
-    for name in slim.schema["payload"].dataType.names:
-        payload = payload.withField(name, F.col(f"payload.{name}"))
-    joined = changes.join(payloads.hint("merge"), ["seq", "_digest"], "left")
-    return joined.withColumn("payload", payload).select(*commands.columns)
+    judge = judge_attempts
+    if not is_small(commands):
+        spark = commands.sparkSession
+        sizes = concurrently(spark, lambda entity: check_versions(references[entity]), references)
+        references = {entity: size.rows for entity, size in sizes.items()}
+        if not all(size.fits_broadcast for size in sizes.values()):
+            judge = _judge_routed
+    judged = judge(commands, references, stored_ids, outside=outside).rows()
+    changes = judged.where(F.isnotnull("seq") & is_change())
+    return changes.withColumn("payload", stored_payload()).select(*commands.columns)
 
 
 def identities(commands: DataFrame) -> DataFrame:
@@ -125,16 +138,8 @@ def judge_attempts(
         touched = restricted_to(stored, attempts.select("record_key"))
         attempts = union_all(attempts, touched.withColumn("attempt", F.lit(CREATE)))
     if outside is not None:
-        kind = F.when(has_payload(), OUTSIDE_WRITE).otherwise(OUTSIDE_DELETE)
-        attempts = union_all(attempts, outside.select("seq", "record_key", kind.alias("attempt")))
-
-    removes = F.col("attempt").isin(DELETE, OUTSIDE_DELETE)
-    leaves_present = F.when(F.col("attempt") != UPDATE, ~removes)
-    return (
-        Timeline.cut(attempts, RECORD_KEY, ["seq"], slices)
-        .look_back(existed=nearest(leaves_present))
-        .with_columns(existed=F.expr("existed IS TRUE"))
-    )
+        attempts = union_all(attempts, _outside_attempts(outside))
+    return _with_existence(Timeline.cut(attempts, RECORD_KEY, ["seq"], slices))
 
 
 def is_update() -> Column:
@@ -162,12 +167,89 @@ def stored_payload() -> Column:
     return with_status(identified, F.expr(f"if(existed, '{UPDATED}', '{CREATED}')"))
 
 
-def _judged_changes(
-    commands: DataFrame, references: Logs, stored: DataFrame | None, outside: DataFrame | None
-) -> DataFrame:
-    judged = judge_attempts(commands, references, stored, outside=outside).rows()
-    changes = judged.where(F.isnotnull("seq") & is_change())
-    return changes.withColumn("payload", stored_payload()).select(*commands.columns)
+def _outside_attempts(outside: DataFrame) -> DataFrame:
+    kind = F.when(has_payload(), OUTSIDE_WRITE).otherwise(OUTSIDE_DELETE)
+    return outside.select("seq", "record_key", kind.alias("attempt"))
+
+
+def _with_existence(attempts: Timeline) -> Timeline:
+    removes = F.col("attempt").isin(DELETE, OUTSIDE_DELETE)
+    leaves_present = F.when(F.col("attempt") != UPDATE, ~removes)
+    scanned = attempts.look_back(existed=nearest(leaves_present))
+    return scanned.with_columns(existed=F.expr("existed IS TRUE"))
+
+
+def _judge_routed(
+    commands: DataFrame, references: Logs, stored_ids: DataFrame | None, outside: DataFrame | None
+) -> Timeline:
+    """As `judge_attempts`, for references that are too large to broadcast.
+
+    Each lookup then takes a shuffle, so only an attempt's reference keys, ``seq`` and route pass
+    through them. The copies found follow that route, and meet the payload in the shuffle by id.
+    """
+    blank_id = any(blank_id_matters(commands, rows) for rows in (stored_ids, outside))
+    keys = reference_keys()
+    pending = commands.where(is_pending()).withColumns(keys)
+    attempts = fan_out(with_stored_brand_name(pending, references[BRAND]), blank_id)
+    sent = union_all(_packed(_routed(attempts)), _routed(deletes(commands)))
+    sent = materialize(sent, COMPACT_PARQUET)
+
+    # The digest tells apart commands that two producers gave the same number.
+    digest = F.xxhash64(*keys).alias("_digest")
+    rows = sent.select("*", digest).drop(*keys)
+    if outside is not None:
+        rows = union_all(rows, _routed(_outside_attempts(outside)))
+    copies, slices = together(
+        commands.sparkSession,
+        lambda: stored_copies(sent.where(~is_delete()).select("seq", _ROUTE, *keys), references),
+        lambda: find_slices(rows, [_ROUTE], F.col("seq")),
+    )
+    rows = union_all(rows, copies.select("seq", _ROUTE, digest, "_copies"))
+    if stored_ids is not None:
+        touched = restricted_to(_routed(stored_ids.select("record_key")), sent.select(_ROUTE))
+        rows = union_all(rows, touched.withColumn("attempt", F.lit(CREATE)))
+
+    valid = (
+        Timeline.cut(rows, [_ROUTE], ["seq"], slices)
+        .share_among_ties("_copies", "_digest")
+        .where(F.expr("attempt IS NOT NULL AND (_is_packed IS NULL OR _copies IS NOT NULL)"))
+    )
+    return _with_existence(_unpacked(valid).split_by(*RECORD_KEY))
+
+
+def _routed(attempts: DataFrame) -> DataFrame:
+    return attempts.withColumn(_ROUTE, F.hash("record_key"))
+
+
+def _packed(attempts: DataFrame) -> DataFrame:
+    """Leave out the references, which will be replaced, and ids that can be derived again.
+
+    The name moves out of the payload, so that hot ids are summed up without reading the rest.
+    """
+    payload = F.col("payload").withField("id", F.expr("if(payload.id = '', '', NULL)"))
+    for field in ("name", *[entity.name for entity in REFERENCES]):
+        payload = payload.withField(field, F.lit(None).cast("string"))
+    return attempts.withColumns(
+        {
+            "record_key": F.expr(f"if(attempt = {UPDATE}, record_key, NULL)"),
+            "payload": payload,
+            "_name": F.col("payload.name"),
+            "_is_packed": F.lit(True),
+        }
+    )
+
+
+def _unpacked(attempts: Timeline) -> Timeline:
+    """Embed the stored ``_copies`` in `_packed` attempts, and give them their ids back."""
+    payload = F.col("payload").withField("name", F.col("_name"))
+    payload = payload.withField("id", F.expr("if(record_key = '', payload.id, record_key)"))
+    for entity in REFERENCES:
+        payload = payload.withField(entity.name, F.col(f"_copies.{entity.name}"))
+    return (
+        attempts.with_columns(_derived=computed_once(product_id_for("_name", "_copies.brand.name")))
+        .with_columns(record_key=F.coalesce("record_key", "_derived"))
+        .with_columns(payload=payload)
+    )
 
 
 def _hot_ids(commands: DataFrame, blank_id: bool, outside: DataFrame | None) -> Slices | None:

@@ -85,7 +85,7 @@ class Passes:
         self._previous = folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: dict[str, str] = QUICK_PARQUET) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
     The copy outlives any executor, ends the lineage, lets each reader prune columns and gives
@@ -93,7 +93,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.options(**QUICK_PARQUET).parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -28,3 +28,10 @@ def test_changelogs_and_receipts_are_stored_compactly(spark, messy_source, outpu
     jobs.catalog_stream(spark, messy_source, output, deliveries=1)
     for table in ("product_changelog", "delivered"):
         assert codecs_in(Path(output, table)) == {"ZSTD"}
+
+
+def test_resuming_does_not_join_changes_back_to_their_commands(spark, messy_source):
+    session = session_with(spark, PLANS["shuffled"])
+    with executed_plans(session) as plans:
+        service.catalog_resume(session, messy_source)
+    assert plans and not any(re.search(r"SortMergeJoin \[seq", plan) for plan in plans)
