@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflog.functions.records import has_payload
@@ -77,7 +77,19 @@ def merge_into(table: DataFrame, changes: DataFrame) -> DataFrame:
     ``merge_action`` says whether each remaining row was kept, replaced or inserted.
     """
     latest = last_changes(changes.select("record_key", "seq", "payload"))
-    both = table.selectExpr("record_key", "payload AS stored").join(latest, "record_key", "full")
+    # Unlike a full join, this leaves the rows partitioned by key for the next step.
+    rows = union_all(
+        table.selectExpr("record_key", "payload AS stored").repartition("record_key"),
+        latest.selectExpr("record_key", "struct(seq, payload) AS own"),
+    )
+    same_key, is_stored = Window.partitionBy("record_key"), F.isnull("own")
+    matched = rows.withColumns(
+        {
+            "change": F.first("own", ignorenulls=True).over(same_key),
+            "in_table": F.bool_or(is_stored).over(same_key),
+        }
+    )
+    both = matched.where(is_stored | ~F.col("in_table")).select("record_key", "stored", "change.*")
     unchanged = F.isnull("seq")
     action = F.when(unchanged, "kept").when(F.isnull("stored"), "inserted").otherwise("replaced")
     payload = F.when(unchanged, F.col("stored")).otherwise(F.col("payload"))

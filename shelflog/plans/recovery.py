@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflog.functions.records import PRODUCT_FIELDS, flat_fields, has_payload
-from shelflog.model import PRODUCT, REFERENCES, stack
+from shelflog.model import PRODUCT, REFERENCES, Logs, stack
 from shelflog.operators import audit, losses, reports
 from shelflog.operators.changelog import live_rows, merge_into
 from shelflog.operators.service import apply_commands, apply_reference_commands, starting_state
@@ -107,7 +107,8 @@ def rebuild_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     Run it before resetting the service. A product is live ``only_resumed`` or ``only_rebuilt``,
     or differs in its ``content`` or just in its brand's ``picture``. Status is ignored.
     """
-    commands, changelogs = read_commands(spark, source), read_changelogs(spark, source)
+    commands = _without_metadata(read_commands(spark, source))
+    changelogs = _without_metadata(read_changelogs(spark, source))
     resumed, rebuilt = together(
         spark,
         lambda: apply_commands(commands, starting_state(changelogs))[PRODUCT],
@@ -127,3 +128,8 @@ def rebuild_reconciliation(spark: SparkSession, source: str) -> DataFrame:
         "resumed.payload.name AS resumed_name",
         "rebuilt.payload.name AS rebuilt_name",
     )
+
+
+def _without_metadata(logs: Logs) -> Logs:
+    """Just what decides a catalog, since the service carries every column it is given."""
+    return {entity: log.select("seq", "record_key", "payload") for entity, log in logs.items()}

@@ -35,3 +35,11 @@ def test_resuming_does_not_join_changes_back_to_their_commands(spark, messy_sour
     with executed_plans(session) as plans:
         service.catalog_resume(session, messy_source)
     assert plans and not any(re.search(r"SortMergeJoin \[seq", plan) for plan in plans)
+
+
+def test_reconciling_shuffles_each_log_once_and_without_its_times(spark, messy_source):
+    session = session_with(spark, {SMALL_INPUT_BYTES: -1})
+    schemas = shuffled_schemas(recovery.rebuild_reconciliation(session, messy_source))
+    # The stored products, and the commands for each of the two sides.
+    assert sum("description" in schema for schema in schemas) == 3
+    assert not any("TIMESTAMP" in schema for schema in schemas)
