@@ -92,6 +92,7 @@ def event_time_replay_diff(spark: SparkSession, source: str) -> DataFrame:
     """
     commands = read_commands(spark, source)
     orders = {"arrival": commands, "event_time": reports.in_sent_order(commands)}
+    orders = {side: _without_metadata(logs) for side, logs in orders.items()}
     sides = concurrently(spark, lambda s: live_rows(apply_commands(orders[s])[PRODUCT]), orders)
     return reports.compare_catalogs(sides, {"payload": None}).selectExpr(
         "product_id",

@@ -43,3 +43,9 @@ def test_reconciling_shuffles_each_log_once_and_without_its_times(spark, messy_s
     # The stored products, and the commands for each of the two sides.
     assert sum("description" in schema for schema in schemas) == 3
     assert not any("TIMESTAMP" in schema for schema in schemas)
+
+
+def test_comparing_orders_stores_no_times_beside_the_order(spark, messy_source):
+    session = session_with(spark, PLANS["shuffled"])
+    files = recovery.event_time_replay_diff(session, messy_source).inputFiles()
+    assert files and not any("ts" in pq.read_schema(file).names for file in files)
